@@ -8,7 +8,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import sum_or_zero
 from ordermill.functions.times import day_of
 from ordermill.models.orders import purchase_time, total_items
 from ordermill.session import map_concurrently
@@ -88,25 +87,25 @@ def cluster_by_value(orders: DataFrame, items: DataFrame, clusters: int = 3) ->
     measures = [F.log1p("lifetime_value"), F.log("total_orders"), -F.col("last_day")]
     moments = (F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)
     today, *scales = customers.agg(F.max("last_day"), *moments).first()
-    scaled = [(measure - mean) / spread if spread else F.lit(0.0) for measure, (mean, spread) in zip(measures, scales)]
+    scaled = [(measure - mean) / spread for measure, (mean, spread) in zip(measures, scales) if (spread or 0) > 1e-9]
     described = customers.withColumn("recency_days", F.lit(today).cast("int") - F.col("last_day"))
     columns = ["customer_id", "lifetime_value", "total_orders", "recency_days"]
-    if not any(spread for _, spread in scales):
+    if not scaled:
         return described.select(*columns, F.lit(1).alias("cluster"))
 
     grid = customers.groupBy(*(F.floor(value / GRID_STEP).alias(f"cell_{n}") for n, value in enumerate(scaled))).agg(
         array_to_vector(F.array(*map(F.avg, scaled))).alias("features"),
         F.count("*").alias("weight"),
-        sum_or_zero("lifetime_value").alias("value"),
     )
     with materialized(grid) as cells:
-        models = map_concurrently(
-            orders.sparkSession,
-            lambda seed: KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=40, tol=0.003).fit(cells),
-            range(CLUSTERING_STARTS),
-        )
+        k = min(clusters, cells.count())
+        starts = [
+            KMeans(k=k, weightCol="weight", initMode="random", seed=seed, maxIter=40, tol=0.003)
+            for seed in range(CLUSTERING_STARTS)
+        ]
+        models = map_concurrently(orders.sparkSession, lambda start: start.fit(cells), starts)
         best = min(models, key=lambda model: model.summary.trainingCost)
-        means = best.transform(cells).groupBy("prediction").agg((F.sum("value") / F.sum("weight")).alias("mean"))
-        by_value = [row.prediction for row in means.orderBy("mean", "prediction").take(clusters)]
     assigned = best.transform(described.withColumn("features", array_to_vector(F.array(*scaled))))
-    return assigned.select(*columns, F.array_position(F.lit(by_value), F.col("prediction")).cast("int").alias("cluster"))
+    means = assigned.groupBy("prediction").agg(F.avg("lifetime_value").alias("mean"))
+    by_value = F.lit([row.prediction for row in means.orderBy("mean", "prediction").take(clusters)])
+    return assigned.select(*columns, F.array_position(by_value, F.col("prediction")).cast("int").alias("cluster"))

@@ -33,7 +33,7 @@ def predict_delivery_days(
     is_training = F.col("actual_days").isNotNull() & (F.col("delivered") < F.lit(cutoff))
     is_new = F.col("purchased") >= F.lit(cutoff)
     count, mean, spread = examples.where(is_training).agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
-    if not spread:
+    if (spread or 0) < 1e-9:
         guess = F.expm1(F.lit(mean) if count else F.col("log_promised"))
         return examples.where(is_new).select("order_id", "actual_days", guess.alias("predicted_days"))
 

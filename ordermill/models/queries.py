@@ -24,7 +24,7 @@ def _read_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _define_staging_view(spark: SparkSession, data_dir: str, target: str | None, table: str) -> DataFrame:
     warehouse = Warehouse(spark, target)
-    warehouse.attach(table, table_path(data_dir, f"raw_{table}"))
+    warehouse.attach(table, table_path(spark, data_dir, f"raw_{table}"))
     return warehouse.define_view(f"stg_{table}", staging.STAGING_VIEWS[f"stg_{table}"])
 
 

@@ -7,7 +7,7 @@ fails leaves its table as it was and doesn't stop the others.
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import matches_whole
@@ -17,6 +17,7 @@ from ordermill.quality.profiling import control_totals
 from ordermill.session import map_concurrently
 from ordermill.sources import deliveries, files
 from ordermill.sources.csv_folder import RAW_SOURCES, CsvSource, read_csv
+from ordermill.sources.database import Database
 from ordermill.sources.deliveries import field
 from ordermill.sources.scratch import materialized
 from ordermill.sources.tables import RAW_COLUMNS, RAW_TABLES, small_table
@@ -31,20 +32,22 @@ INTEGER_TEXT = "-?[0-9]{1,9}"
 AMOUNT_TEXT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
 
 
-def load_folder(warehouse: Warehouse, folder: str, sources: Mapping[str, CsvSource] = RAW_SOURCES) -> dict[str, str]:
+def load_folder(
+    target: Warehouse | Database, folder: str, sources: Mapping[str, CsvSource] = RAW_SOURCES
+) -> dict[str, str]:
     """Replace one table per source from a folder of exports; return 'loaded', 'missing' or 'failed' for each."""
-    spark = warehouse.spark
+    spark = target.spark
 
     def load(table: str) -> str:
         if not files.count_matches(spark, f"{folder}/{sources[table].pattern}"):
             return _skip(table)
         # Overwriting clears a table first, so the files are parsed to their end before it is touched.
         with materialized(read_csv(spark, folder, sources[table])) as rows:
-            warehouse.overwrite(table, rows)
+            target.overwrite(table, rows)
         log.info("Loaded table %s", table)
         return "loaded"
 
-    return _load_each(warehouse, list(sources), load)
+    return _load_each(spark, list(sources), load)
 
 
 def ingest_folder(warehouse: Warehouse, folder: str, sources: Mapping[str, CsvSource] = RAW_SOURCES) -> DataFrame:
@@ -90,7 +93,7 @@ def ingest_deliveries(warehouse: Warehouse, delivered: DataFrame, tables: Sequen
             log.info("Loaded %d rows into table %s", rows_loaded[table], table)
             return "loaded"
 
-        statuses = _load_each(warehouse, list(counts), load)
+        statuses = _load_each(spark, list(counts), load)
     return small_table(
         spark,
         [(table, status, *counts[table], rows_loaded.get(table)) for table, status in statuses.items()],
@@ -163,7 +166,7 @@ def _storable_names(header_names: Sequence[str]) -> list[str]:
     return names
 
 
-def _load_each(warehouse: Warehouse, tables: Sequence[str], load: Callable[[str], str]) -> dict[str, str]:
+def _load_each(spark: SparkSession, tables: Sequence[str], load: Callable[[str], str]) -> dict[str, str]:
     def attempt(table: str) -> str:
         try:
             return load(table)
@@ -171,7 +174,7 @@ def _load_each(warehouse: Warehouse, tables: Sequence[str], load: Callable[[str]
             log.exception("Table %s was not loaded", table)
             return "failed"
 
-    return dict(zip(tables, map_concurrently(warehouse.spark, attempt, tables)))
+    return dict(zip(tables, map_concurrently(spark, attempt, tables)))
 
 
 def _skip(table: str) -> str:

@@ -21,7 +21,7 @@ CATCH_UP_BATCHES = 3
 def _warehouse_over(spark: SparkSession, data_dir: str, target: str | None, *tables: str) -> Warehouse:
     warehouse = Warehouse(spark, target)
     for table in tables:
-        warehouse.attach(table, table_path(data_dir, f"raw_{table}"))
+        warehouse.attach(table, table_path(spark, data_dir, f"raw_{table}"))
     return warehouse
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermill.sources import files
+
 # Columns and types of the seven raw tables. Times stay text until staging, because many don't parse.
 RAW_COLUMNS = {
     "orders": {
@@ -79,14 +81,19 @@ CSV_FILES_SCHEMA = (
 )
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table: one Parquet file, or a folder of them, called NAME.parquet."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table: one Parquet file, or a folder of them, called NAME.parquet.
+
+    A warehouse that the ingest job has filled serves as a data folder too; there raw_orders is `orders`.
+    """
+    folder = str(data_dir).rstrip("/")
+    exported, ingested = f"{folder}/{name}.parquet", f"{folder}/{name.removeprefix('raw_')}"
+    return ingested if not files.exists(spark, exported) and files.exists(spark, ingested) else exported
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
 def read_raw(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

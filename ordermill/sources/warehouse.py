@@ -45,8 +45,9 @@ class Warehouse:
 
     def attach(self, name: str, path: str) -> None:
         """Make Parquet files kept elsewhere available under a name, without copying them."""
-        table = self._catalog_name(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.{_quoted(path)}")
+        if path != self.path(name):
+            view = self._catalog_name(name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(path)}")
 
     def define_view(self, name: str, query: str) -> DataFrame:
         """Define or replace a view. Each {name} in `query` stands for a table or view of this warehouse."""
