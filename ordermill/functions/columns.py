@@ -6,17 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
-    """Generator: one output row per mapping of names to values.
+    """Generator: one output row per mapping of names to values. All mappings have the same names.
 
     The values may be aggregates, which turns one pass over a table into a report of many rows.
     """
-    return F.inline(F.array(*(F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)))
+    rows = list(rows)
+    labels = {name: F.lit(name) for name in rows[0]}
+    structs = (F.named_struct(*(part for name in labels for part in (labels[name], row[name]))) for row in rows)
+    return F.inline(F.array(*structs))
 
 
 def commonest(value: str, count: str) -> Column:

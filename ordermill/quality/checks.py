@@ -64,7 +64,7 @@ class Check:
             return "no pattern"
         return None
 
-    def within_bounds(self, value: Column) -> Column:
+    def _within_bounds(self, value: Column) -> Column:
         """Whether a value is present and within this check's bounds."""
         within = value.isNotNull()
         if self.min_value is not None:
@@ -82,7 +82,7 @@ class Check:
             case "in_set":
                 return value.isNotNull() & ~value.cast("string").isin(list(self.value_set))
             case "between":
-                return value.isNotNull() & ~self.within_bounds(value)
+                return value.isNotNull() & ~self._within_bounds(value)
             case "match_regex":
                 return value.isNotNull() & ~value.rlike(java_pattern(self.regex))
         raise ValueError(f"{self.label} cannot be judged from one row")

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import java_pattern
-from ordermill.operators.combine import union_all
-from ordermill.quality.checks import Check
-from ordermill.quality.evaluation import run_checks
+from ordermill.quality.checks import Check, Suite
+from ordermill.quality.evaluation import run_suites
 from ordermill.sources.tables import small_table
 
 RULES_SCHEMA = (
@@ -50,15 +49,13 @@ def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
             checks = planned.setdefault(rule.table, {})
             placements.append((rule.rule_id, checks.setdefault(rule.check, len(checks)), None))
 
+    suites = [Suite(table, table, tuple(checks)) for table, checks in planned.items()]
     no_figures = small_table(spark, [], _FIGURES_SCHEMA)
-    figures = [
-        run_checks(tables[name], list(checks)).withColumn("table_name", F.lit(name)).select(no_figures.columns)
-        for name, checks in planned.items()
-    ]
+    figures = run_suites(tables, suites).select(no_figures.columns) if suites else no_figures
     status = F.when(F.col("fault").isNotNull(), "error").when(F.col("success"), "passed").otherwise("failed")
     return (
         rules.join(small_table(spark, placements, "rule_id bigint, check_no int, fault string"), "rule_id")
-        .join(union_all([no_figures, *figures]), ["table_name", "check_no"], "left")
+        .join(figures, ["table_name", "check_no"], "left")
         .select(*rules.columns, status.alias("status"), "fault", "element_count", "unexpected_count", "observed_value")
         .withColumn("suite_passed", F.bool_and(F.col("status") == "passed").over(Window.partitionBy("suite_name")))
     )

@@ -65,9 +65,10 @@ def _describe(tables: Mapping[str, DataFrame]) -> list[Row]:
     with materialized(value_frequencies(tables)) as frequencies:
         # Numbers are binned by their two leading digits, so a column has at most a few thousand bins.
         step = F.pow(10, F.floor(F.log10(F.greatest(F.abs("number"), F.lit(10)))) - 1)
+        steps = F.col("number") / step
         bins = (
             frequencies.where(F.abs("number") < math.inf)
-            .groupBy("column_no", (F.floor(F.col("number") / step) * step).alias("low"), (F.ceil(F.col("number") / step) * step).alias("high"))
+            .groupBy("column_no", (F.floor(steps) * step).alias("low"), (F.ceil(steps) * step).alias("high"))
             .agg(F.sum(rows).alias("rows"))
             .groupBy("column_no")
             .agg(F.sort_array(F.collect_list(F.struct("low", "high", "rows"))).alias("bins"))

@@ -11,6 +11,8 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 SESSION_DEFAULTS = {
+    # Recording Python call sites costs about twenty calls into the JVM for every column operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -98,7 +98,8 @@ def judge_by_hand(rule, tables):
 
 def test_stored_rules_agree_with_judging_each_by_hand(spark, any_dir):
     tables = {f"raw_{name}": read_rows(any_dir, f"raw_{name}") for name in RAW_COLUMNS}
-    judged = [(rule["rule_id"], rule["suite_name"], *judge_by_hand(rule, tables)) for rule in read_rows(any_dir, "check_rules")]
+    rules = read_rows(any_dir, "check_rules")
+    judged = [(rule["rule_id"], rule["suite_name"], *judge_by_hand(rule, tables)) for rule in rules]
     spoilt = {suite for _, suite, status, *_ in judged if status != "passed"}
     assert_rows(queries.run_check_rules(spark, any_dir), [(*row, row[1] not in spoilt) for row in judged])
 
@@ -113,7 +114,8 @@ def test_suggested_rules_describe_the_bulk_and_catch_later_damage(spark):
     proposed = {(rule.check_type, rule.column_name): rule for rule in rules.collect()}
     assert proposed["in_set", "payment_method"].value_set == ["card", "wallet"]
     assert (proposed["between", "installments"].min_value, proposed["between", "installments"].max_value) == (1, 6)
-    assert (proposed["unique", "order_id"].severity, proposed["match_regex", "order_id"].severity) == ("critical", "warning")
+    assert proposed["unique", "order_id"].severity == "critical"
+    assert proposed["match_regex", "order_id"].severity == "warning"
     assert ("not_null", "payment_value") not in proposed
 
     def failures(rows):
@@ -126,6 +128,8 @@ def test_suggested_rules_describe_the_bulk_and_catch_later_damage(spark):
 
 def test_every_suggested_rule_can_run(spark, any_dir):
     proposed = queries.suggest_check_suites(spark, any_dir).collect()
-    filled = {f"raw_{name}" for name in ("products", "sellers", "payments", "reviews") if read_rows(any_dir, f"raw_{name}")}
+    unchecked = ("raw_products", "raw_sellers", "raw_payments", "raw_reviews")
+    filled = {name for name in unchecked if read_rows(any_dir, name)}
     assert {rule.table_name for rule in proposed} == filled
-    assert all(rule.status != "error" and (rule.unexpected_count or 0) <= 0.05 * rule.element_count for rule in proposed)
+    assert all(rule.status != "error" for rule in proposed)
+    assert all((rule.unexpected_count or 0) <= 0.05 * rule.element_count for rule in proposed)
