@@ -2,9 +2,9 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +48,10 @@ def predict_repeat_purchases(orders: DataFrame, cutoff: date, horizon_days: int
     )
     examples, repeats = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < repeats < examples:
-        current = LogisticRegression(regParam=RIDGE, tol=1e-5, maxIter=50).fit(training).transform(current)
-        probability = F.round(vector_to_array(F.col("probability"))[1], 4)
+        # With so few features, reweighted least squares needs a handful of passes where L-BFGS needs dozens.
+        model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3).fit(training)
+        current = model.transform(current)
+        probability = F.round("prediction", 4)
     else:
         probability = F.lit((repeats + 1) / (examples + 2))
     return current.select("customer_id", "past_orders", "bought_again", probability.alias("probability"))

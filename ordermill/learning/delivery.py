@@ -38,7 +38,9 @@ def predict_delivery_days(
         return examples.where(is_new).select("order_id", "actual_days", guess.alias("predicted_days"))
 
     inputs = ["log_promised", "has_promise", "customer_state", "same_state", "month"]
-    hasher = FeatureHasher(inputCols=inputs, categoricalCols=["month"], numFeatures=HASHED_FEATURES, outputCol="features")
+    hasher = FeatureHasher(
+        inputCols=inputs, categoricalCols=["month"], numFeatures=HASHED_FEATURES, outputCol="features"
+    )
     featured = hasher.transform(examples)
     model = LinearRegression(regParam=RIDGE, solver="normal").fit(featured.where(is_training))
     scored = model.transform(featured)

@@ -20,6 +20,19 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     )
 
 
+def newer_changes(updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """`latest_changes`, less those for which `applied` holds the same change or a later one of that order.
+
+    `applied` is first narrowed to the batch's orders, so a small batch does not shuffle a large table.
+    """
+    latest = latest_changes(updates)
+    known = applied.join(latest.select("order_id"), "order_id", "left_semi").select(
+        F.col("order_id").alias("applied_id"), F.struct(*CHANGE_ORDER).alias("applied")
+    )
+    is_stale = (F.col("order_id") == F.col("applied_id")) & (F.struct(*CHANGE_ORDER) <= F.col("applied"))
+    return latest.join(known, is_stale, "left_anti").select(updates.columns)
+
+
 def status_history(updates: DataFrame) -> DataFrame:
     """One row per unbroken period that an order spent in one status, numbered by `version`.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.amounts import TOTAL, rounded_mean
 from ordermill.functions.times import calendar_days, month_start, parse_time
 from ordermill.models.domain import STANDARD_SEGMENTS, Segments
-from ordermill.operators.lookup import lookup
+from ordermill.operators.lookup import shuffled_lookup
 
 ORDER_KEY = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
 
@@ -56,8 +56,9 @@ def total_items(heads: DataFrame, items: DataFrame, grain: tuple[str, ...], *fig
             F.count("order_item_id").alias("items"),
         )
     )
+    # The totals grow with the orders, so they are never broadcast. The join's shuffle serves the grouping too.
     return (
-        lookup(heads, totals, "order_id", "inner")
+        shuffled_lookup(heads, totals.hint("merge"), "order_id", "inner")
         .groupBy(*grain)
         .agg(F.sum("value").cast(TOTAL).alias("total_value"), F.sum("items").alias("items_count"), *figures)
     )

@@ -19,14 +19,24 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key; `how` is inner or one of the left joins.
 
-    A dimension within the session's broadcast threshold is broadcast. Beyond it both sides are shuffled:
-    the facts of each hot key are spread over all partitions, and only those keys' dimension rows are
-    copied. If `facts` is costly to compute, `sample_from` names a cheaper frame with the same hot keys.
+    A dimension within the session's broadcast threshold is broadcast. Beyond it, this is `shuffled_lookup`.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    return shuffled_lookup(facts, dimension, key, how, sample_from)
+
+
+def shuffled_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """`lookup` for a dimension of any size.
+
+    The facts of each hot key are spread over all partitions, and only those keys' dimension rows are copied.
+    If `facts` is costly to compute, `sample_from` names a cheaper frame with the same hot keys.
+    """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(facts if sample_from is None else sample_from, key, max_keys=2 * partitions)
+    sampled = facts if sample_from is None else sample_from
+    hot = [] if fits_broadcast(sampled) else hot_keys(sampled, key, max_keys=2 * partitions)
     if not hot:
         return facts.join(dimension, key, how)
 

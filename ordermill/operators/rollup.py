@@ -1,0 +1,47 @@
+"""A detail table and its summary, kept in step by redoing only the partitions that a batch touches."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from ordermill.operators.combine import union_all
+from ordermill.sources.atomic import AtomicTable
+
+
+@dataclass(frozen=True)
+class Rollup:
+    """`summary` always equals `summarize(detail)`. Both tables are partitioned alike, such as by month.
+
+    Touched partitions are summarised anew, so figures that cannot be taken back, such as distinct counts and
+    minima, stay exact. The summary is committed before the detail: if a run stops between the two, the
+    repeated batch finds the detail unchanged and arrives at the same partitions and the same summary.
+    """
+
+    detail: AtomicTable
+    summary: AtomicTable
+    summarize: Callable[[DataFrame], DataFrame]
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Build both tables from all detail rows."""
+        self._replace(rows, None)
+
+    def merge(self, rows: DataFrame, changes: DataFrame, key: str) -> None:
+        """Replace the detail rows of every `key` in `changes` by `rows`. Doing so twice changes nothing.
+
+        `changes` is a written table with the column that the tables are partitioned by, and `rows` lie in its
+        partitions. That spares computing `rows` just to learn where they go.
+        """
+        if not self.detail.exists():
+            self.overwrite(rows)
+            return
+        keys = changes.select(key)
+        leaving = self.detail.read().join(keys, key, "left_semi")
+        if partitions := self.detail.partitions_of(union_all([leaving, changes])):
+            self._replace(rows.unionByName(self.detail.read(partitions).join(keys, key, "left_anti")), partitions)
+
+    def _replace(self, rows: DataFrame, partitions: set[str] | None) -> None:
+        def follow(written: DataFrame) -> None:
+            self.summary.replace_partitions(self.summarize(written), partitions)
+
+        self.detail.replace_partitions(rows, partitions, before_commit=follow)

@@ -1,23 +1,22 @@
 """Keeping orders, and the revenue tables on top of them, current from the change log.
 
-The tables are stored by purchase month, and a batch rewrites only the months that it touches. A deleted
-order stays behind as a marked row, so that a late, older change cannot bring it back.
+The tables are stored by purchase month, and a batch rewrites only the months that it touches. Each order's
+last applied change is remembered, deletions included, so that a late, older change cannot undo it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import month_label
-from ordermill.models.history import latest_changes
-from ordermill.models.orders import monthly_revenue, order_metrics, purchase_time
-from ordermill.session import map_concurrently
+from ordermill.models.history import CHANGE_ORDER, newer_changes
+from ordermill.models.orders import monthly_revenue, order_heads, order_metrics, purchase_time
+from ordermill.operators.rollup import Rollup
 from ordermill.sources.scratch import materialized
-from ordermill.sources.tables import RAW_COLUMNS
+from ordermill.sources.tables import RAW_COLUMNS, small_table
 from ordermill.sources.warehouse import Warehouse
 
 ORDER_COLUMNS = tuple(RAW_COLUMNS["orders"])
+APPLIED_SCHEMA = "order_id string, changed_at timestamp_ntz, update_id bigint"
 
 
 def arrival_batches(log: DataFrame, count: int) -> list[DataFrame]:
@@ -53,26 +52,12 @@ class CurrentOrders:
         }
         self._table.overwrite(orders.select(*ORDER_COLUMNS).withColumns(unchanged))
 
-    def apply(self, updates: DataFrame, first: Callable[[DataFrame, set[str]], None] | None = None) -> None:
-        """Merge a batch, all or nothing. Changes that are not newer than the stored ones are ignored.
-
-        `first` lets dependent tables follow: it gets the effective changes and their months before this
-        table moves on, so a batch that is repeated after a stop hands it the very same again.
-        """
+    def apply(self, updates: DataFrame) -> None:
+        """Merge a batch, all or nothing. Changes that are not newer than the stored ones are ignored."""
         stored = self._table.read()
-        applied = stored.where(F.col("update_id").isNotNull()).select(
-            F.col("order_id").alias("applied_id"), F.struct("changed_at", "update_id").alias("applied")
-        )
-        is_stale = (F.col("order_id") == F.col("applied_id")) & (F.struct("changed_at", "update_id") <= F.col("applied"))
-        newer = latest_changes(updates.select(stored.columns)).join(applied, is_stale, "left_anti")
-        with materialized(newer.select(stored.columns)) as changes:
-            entered = self._table.partitions_of(changes)
-            if not entered:
-                return
-            left = self._table.partitions_of(stored.join(changes, "order_id", "left_semi"))
-            if first:
-                first(changes, left | entered)
-            self._table.merge(changes, changes.select("order_id"), partitions=left)
+        applied = stored.where(F.col("update_id").isNotNull())
+        with materialized(newer_changes(updates.select(stored.columns), applied)) as changes:
+            self._table.merge(changes, changes.select("order_id"))
 
     def read(self) -> DataFrame:
         """The orders as they stand; `last_update_id` is null for rows that the log never touched."""
@@ -81,41 +66,41 @@ class CurrentOrders:
 
 
 class CurrentRevenue:
-    """`order_metrics` and `monthly_revenue`, kept equal to a full rebuild from the current orders."""
+    """`current_order_metrics` and `current_monthly_revenue`, kept equal to a full rebuild from changed orders.
+
+    A change carries its whole order row, so no copy of the orders is needed, only a log of `applied_changes`.
+    That log is committed last: a batch that was cut short counts as new when it is repeated.
+    """
 
     def __init__(self, warehouse: Warehouse, order_items: DataFrame):
-        self._spark = warehouse.spark
         self._items = order_items
-        self._orders = CurrentOrders(Warehouse(warehouse.spark, warehouse.path("incremental")))
-        self._metrics = warehouse.atomic("incremental/order_metrics", month_label("order_purchase_timestamp"))
-        self._months = warehouse.atomic("incremental/monthly_revenue", month_label("month"))
+        self._applied = warehouse.atomic("applied_changes", month_label("changed_at"))
+        self._tables = Rollup(
+            warehouse.atomic("current_order_metrics", month_label("order_purchase_timestamp")),
+            warehouse.atomic("current_monthly_revenue", month_label("month")),
+            monthly_revenue,
+        )
 
     def exists(self) -> bool:
         """Whether the tables were started."""
-        return self._orders.exists() and self._months.exists()
+        return self._applied.exists()
 
     def start_from(self, orders: DataFrame) -> None:
         """Begin anew from a full export."""
-
-        def build_revenue(rows: DataFrame) -> None:
-            self._metrics.overwrite(order_metrics(rows, self._items))
-            self._months.overwrite(monthly_revenue(self._metrics.read()))
-
-        map_concurrently(self._spark, lambda build: build(orders), [build_revenue, self._orders.start_from])
+        self._tables.overwrite(order_metrics(orders, self._items))
+        self._applied.overwrite(small_table(orders.sparkSession, [], APPLIED_SCHEMA))
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of changes, replacing only the months that gain, lose or change an order."""
-        self._orders.apply(updates, first=self._follow)
+        with materialized(newer_changes(updates, self._applied.read())) as changes:
+            live = changes.where(~F.col("is_deleted"))
+            changed = order_metrics(live, self._items.join(live, "order_id", "left_semi"))
+            self._tables.merge(changed, order_heads(changes), "order_id")
+            self._applied.append(changes.select("order_id", *CHANGE_ORDER))
 
     def read(self) -> DataFrame:
-        """The current `monthly_revenue`."""
-        return self._months.read()
-
-    def _follow(self, changes: DataFrame, months: set[str]) -> None:
-        live = changes.where(~F.col("is_deleted"))
-        changed = order_metrics(live, self._items.join(live, "order_id", "left_semi"))
-        self._metrics.merge(changed, changes.select("order_id"), partitions=months)
-        self._months.replace_partitions(monthly_revenue(self._metrics.read(months)), months)
+        """The current monthly revenue."""
+        return self._tables.summary.read()
 
 
 def catch_up(tables: CurrentOrders | CurrentRevenue, orders: DataFrame, log: DataFrame, batches: int) -> DataFrame:

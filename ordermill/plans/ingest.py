@@ -41,9 +41,7 @@ def load_folder(
     def load(table: str) -> str:
         if not files.count_matches(spark, f"{folder}/{sources[table].pattern}"):
             return _skip(table)
-        # Overwriting clears a table first, so the files are parsed to their end before it is touched.
-        with materialized(read_csv(spark, folder, sources[table])) as rows:
-            target.overwrite(table, rows)
+        target.publish(table, read_csv(spark, folder, sources[table]))
         log.info("Loaded table %s", table)
         return "loaded"
 
@@ -74,9 +72,8 @@ def ingest_deliveries(warehouse: Warehouse, delivered: DataFrame, tables: Sequen
     file fails its whole table.
     """
     spark = warehouse.spark
-    wanted = deliveries.latest_files(delivered.where(F.col("table_name").isin(list(tables))))
-    parsed = deliveries.parse_files(wanted).select("fault", "header", "records", "table_name")
-    with materialized(parsed, partition_by=("table_name",)) as parsed:
+    wanted = deliveries.parse_latest(delivered, *tables).select("fault", "header", "records", "table_name")
+    with materialized(wanted, partition_by=("table_name",)) as parsed:
         tallies = parsed.groupBy("table_name").agg(F.count("*"), F.count("fault")).collect()
         counts = dict.fromkeys(tables, (0, 0)) | {table: (sent, broken) for table, sent, broken in tallies}
         rows_loaded = {}
@@ -89,7 +86,7 @@ def ingest_deliveries(warehouse: Warehouse, delivered: DataFrame, tables: Sequen
                 log.error("Table %s was not loaded: %d of its %d files are broken", table, broken, sent)
                 return "failed"
             records = _typed_records(parsed.where(F.col("table_name") == table))
-            rows_loaded[table] = warehouse.overwrite(table, records).count()
+            rows_loaded[table] = warehouse.publish(table, records).count()
             log.info("Loaded %d rows into table %s", rows_loaded[table], table)
             return "loaded"
 
@@ -103,7 +100,7 @@ def ingest_deliveries(warehouse: Warehouse, delivered: DataFrame, tables: Sequen
 
 def load_reviews(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Replace `reviews` by the delivered review records. Text is kept as sent; bad scores and times are null."""
-    records = deliveries.file_records(deliveries.readable_files(delivered, "reviews"))
+    records = deliveries.file_records(deliveries.parse_latest(delivered, "reviews"))
     score = F.col("review_score")
     reviews = records.withColumns({name: field(name) for name in RAW_COLUMNS["reviews"]}).select(
         "file_name",
@@ -114,7 +111,7 @@ def load_reviews(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
         "review_text",
         parse_time("review_timestamp").alias("review_ts"),
     )
-    return warehouse.overwrite("reviews", reviews)
+    return warehouse.publish("reviews", reviews)
 
 
 def load_items(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
@@ -133,7 +130,7 @@ def load_items(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
         .when(misfits("order_item_id", INTEGER_TEXT), "bad_integer")
         .when(misfits("price", AMOUNT_TEXT) | misfits("freight_value", AMOUNT_TEXT), "bad_amount")
     )
-    records = deliveries.file_records(deliveries.readable_files(delivered, "order_items"))
+    records = deliveries.file_records(deliveries.parse_latest(delivered, "order_items"))
     with materialized(records.select("file_name", "record_no", reason.alias("reason"), "header", "fields")) as judged:
         typed = [field(name).try_cast(data_type).alias(name) for name, data_type in columns.items()]
         loaded, quarantined = warehouse.overwrite_all(
@@ -142,7 +139,8 @@ def load_items(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
                 "order_items_quarantine": judged.where(F.col("reason").isNotNull()),
             }
         ).values()
-    return union_all([loaded.withColumn("outcome", F.lit("loaded")), quarantined.withColumnRenamed("reason", "outcome")])
+    outcomes = [loaded.withColumn("outcome", F.lit("loaded")), quarantined.withColumnRenamed("reason", "outcome")]
+    return union_all(outcomes)
 
 
 def _typed_records(parsed: DataFrame) -> DataFrame:

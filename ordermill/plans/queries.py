@@ -12,6 +12,7 @@ from ordermill.functions.amounts import with_doubles
 from ordermill.plans import changes, ingest, modelling, reporting, transform, validate
 from ordermill.quality.evaluation import run_suites
 from ordermill.quality.suites import CHECKED_TABLES, STANDING_SUITES
+from ordermill.session import map_concurrently
 from ordermill.sources.tables import RAW_TABLES, read_raw, read_raw_by_name, read_table, table_path
 from ordermill.sources.warehouse import Warehouse
 
@@ -20,8 +21,7 @@ CATCH_UP_BATCHES = 3
 
 def _warehouse_over(spark: SparkSession, data_dir: str, target: str | None, *tables: str) -> Warehouse:
     warehouse = Warehouse(spark, target)
-    for table in tables:
-        warehouse.attach(table, table_path(spark, data_dir, f"raw_{table}"))
+    map_concurrently(spark, lambda table: warehouse.attach(table, table_path(spark, data_dir, f"raw_{table}")), tables)
     return warehouse
 
 
@@ -104,5 +104,6 @@ def upsert_orders(spark: SparkSession, data_dir: str, target: str | None = None)
 def incremental_monthly_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring stored monthly revenue up to date with the change log, rewriting only the months it touches."""
     orders, items = read_raw(spark, data_dir, "orders", "order_items")
+    log = read_table(spark, data_dir, "order_updates")
     revenue = changes.CurrentRevenue(Warehouse(spark, target), items)
-    return with_doubles(changes.catch_up(revenue, orders, read_table(spark, data_dir, "order_updates"), CATCH_UP_BATCHES))
+    return with_doubles(changes.catch_up(revenue, orders, log, CATCH_UP_BATCHES))

@@ -20,7 +20,9 @@ from ordermill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def validate(warehouse: Warehouse, tables: Mapping[str, DataFrame], suites: Sequence[Suite] = STANDING_SUITES) -> DataFrame:
+def validate(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], suites: Sequence[Suite] = STANDING_SUITES
+) -> DataFrame:
     """Store the suites, run each on its whole table, and write every outcome to `validation_results`.
 
     Each table's verdict is logged. Failed checks are results, not errors.
@@ -38,7 +40,8 @@ def report_verdicts(outcomes: DataFrame) -> DataFrame:
     verdicts = evaluation.table_verdicts(outcomes)
     tables = sorted(verdicts.collect())
     for table in tables:
-        log.info("%s %s: %d of %d checks passed", table.table_name, table.status, table.checks_passed, table.checks_total)
+        tally = f"{table.checks_passed} of {table.checks_total}"
+        log.info("%s %s: %s checks passed", table.table_name, table.status, tally)
     if tables and tables[0].failed_tables:
         log.warning("%d of %d tables passed. FAILED: %s", tables[0].tables_passed, len(tables), tables[0].failed_tables)
     return small_table(outcomes.sparkSession, tables, verdicts.schema)

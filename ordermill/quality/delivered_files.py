@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import matches_whole
 from ordermill.operators.lookup import lookup
-from ordermill.sources.deliveries import field, readable_files
+from ordermill.sources.deliveries import field, parse_latest
 from ordermill.sources.scratch import materialize
 
 ZIP_PREFIX_TEXT = "[0-9]{5}"
@@ -13,7 +13,7 @@ ZIP_PREFIX_TEXT = "[0-9]{5}"
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Files whose header is not their table's commonest one, and which columns they lack, add or move."""
-    headers = materialize(readable_files(files).select("table_name", "file_name", "file_id", "header"))
+    headers = materialize(parse_latest(files).select("table_name", "file_name", "file_id", "header")).dropna()
     usual = (
         headers.groupBy("table_name", "header")
         .agg(F.struct(-F.count("*"), F.min("file_id")).alias("rank"))
@@ -38,11 +38,11 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 
 def check_format(files: DataFrame, table: str, column: str, pattern: str) -> DataFrame:
-    """Per file of a table, how many of a column's values don't wholly match a pattern as they were sent."""
+    """Per readable file of a table, how many of a column's values don't wholly match a pattern as sent."""
     is_record, value = F.col("fields").isNotNull(), F.col("value")
     unexpected = F.count_if(~matches_whole(value, pattern))
     return (
-        readable_files(files, table)
+        parse_latest(files, table)
         .withColumn("fields", F.explode_outer("records"))
         .withColumn("value", field(column))
         .groupBy("file_name")
@@ -51,5 +51,8 @@ def check_format(files: DataFrame, table: str, column: str, pattern: str) -> Dat
             F.count_if(is_record & value.isNull()).alias("null_count"),
             unexpected.alias("unexpected_count"),
             (unexpected == 0).alias("success"),
+            (F.count("header") > 0).alias("is_readable"),
         )
+        .where("is_readable")
+        .drop("is_readable")
     )

@@ -135,7 +135,7 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every delivered column, judged by all its values."""
-    parsed = deliveries.parse_files(deliveries.latest_files(read_table(spark, data_dir, "csv_files")))
+    parsed = deliveries.parse_latest(read_table(spark, data_dir, "csv_files"))
     return deliveries.infer_columns(parsed).drop("position")
 
 

@@ -9,7 +9,7 @@ commit file lists it, next to the partitions that it left alone:
 """
 
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.sources import files
-from ordermill.sources.tables import small_table
 
 # A partition that has been added to this many times is compacted by the next write.
 MAX_FOLDERS_PER_PARTITION = 32
+WHOLE_TABLE = "all"
 
 
 @dataclass(frozen=True)
@@ -38,119 +38,144 @@ class Commit:
 class AtomicTable:
     """A Parquet table with one writer at a time, whose readers see each write whole or not at all.
 
-    `partition` is an expression over the table's columns with few values, such as a month. A write that
-    names a stream's `batch_id` is skipped if that batch is already committed, so replays double nothing.
+    `partition` is an expression over the table's columns with few values, such as a month. `rebalance` gathers
+    each partition's rows before they are written; leave it off if every write fills just one partition.
+    A write that names a stream's `batch_id` is skipped if that batch is committed, so replays double nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None, rebalance: bool = True):
         self.spark = spark
         self.path = path
-        self._label = F.lit("all") if partition is None else F.ifnull(partition.cast("string"), F.lit("none"))
+        self._label = None if partition is None else F.ifnull(partition.cast("string"), F.lit("none"))
+        self._rebalance = rebalance
+        self._seen = Commit()
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._latest_version() > 0
+        return self._latest().version > 0
+
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether a stream's batch is already committed."""
+        return batch_id is not None and batch_id <= self._latest().batch_id
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the committed rows, or only those of some partitions, oldest first."""
+        return self._paths([name for name in self._latest().folders if _is_among(name, partitions)])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or only those of some partitions."""
-        commit = self._commit(self._latest_version())
+        commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        schema = StructType.fromJson(commit.schema)
-        wanted = [name for name in commit.folders if partitions is None or _partition_of(name) in partitions]
-        if not wanted:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in wanted))
+        wanted = [name for name in commit.folders if _is_among(name, partitions)]
+        return self._scan(wanted, StructType.fromJson(commit.schema))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which the given rows belong."""
+        if self._label is None:
+            return {WHOLE_TABLE}
         return {row[0] for row in rows.select(self._label).distinct().collect()}
 
     def overwrite(
-        self,
-        rows: DataFrame,
-        batch_id: int | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, batch_id: int | None = None, audit: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Replace the whole table. `audit` sees the written rows first, and blocks them by raising."""
-        self._write(rows, None, batch_id, audit)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None
-    ) -> None:
-        """Drop the named partitions and add `rows`. No other partition's rows change."""
-        self._write(rows, partitions, batch_id)
+        self.replace_partitions(rows, None, batch_id, audit)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
-        self._write(rows, (), batch_id)
+        self.replace_partitions(rows, (), batch_id)
 
     def merge(
-        self,
-        rows: DataFrame,
-        keys: DataFrame,
-        batch_id: int | None = None,
-        partitions: Collection[str] | None = None,
+        self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None, partitions: Collection[str] | None = None
     ) -> None:
         """Drop the stored rows that match a row of `keys`, and add `rows`.
 
-        Only partitions that hold one of the keys are rewritten. They are found by a scan of the key
-        columns, unless the caller knows them. Both joins have a plain scan on the table's side, so adaptive
-        execution splits a key that many stored rows share.
+        Only partitions that hold one of the keys are rewritten. They are found by a scan of the key columns,
+        unless the caller knows them. `keys` should be a written table: Spark then broadcasts it if it is
+        small, and otherwise splits a key that many stored rows share.
         """
         if not self.exists():
             self.append(rows, batch_id)
-            return
-        if partitions is None:
-            partitions = self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))
-        kept = self.read(partitions).join(keys, keys.columns, "left_anti")
-        self.replace_partitions(rows.unionByName(kept), partitions, batch_id)
-
-    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that only older versions use. They are left for the owner's retention job to remove."""
-        latest = self._latest_version()
-        commits = [self._commit(version) for version in range(latest, 0, -1)]
-        live = {name for commit in commits[: max(keep_versions, 1)] for name in commit.folders}
-        committed = {name for commit in commits for name in commit.folders}
-        return [f"{self.path}/data/{name}" for name in sorted(committed - live)]
+        elif not self.has_batch(batch_id):
+            if partitions is None:
+                partitions = self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))
+            kept = self.read(partitions).join(keys, keys.columns, "left_anti")
+            self.replace_partitions(rows.unionByName(kept), partitions, batch_id)
 
-    def _write(
+    def replace_partitions(
         self,
         rows: DataFrame,
-        replaced: Collection[str] | None,
-        batch_id: int | None,
-        audit: Callable[[DataFrame], None] | None = None,
+        partitions: Collection[str] | None,
+        batch_id: int | None = None,
+        before_commit: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        base = self._commit(self._latest_version())
-        if batch_id is not None and batch_id <= base.batch_id:
+        """Drop the named partitions, or all for None, and add `rows`. No other partition's rows change.
+
+        `before_commit` is given the rows as written, while readers still see the earlier ones.
+        """
+        base = self._latest()
+        if self.has_batch(batch_id):
             return
-        kept = [name for name in base.folders if replaced is not None and _partition_of(name) not in replaced]
+        kept = [name for name in base.folders if not _is_among(name, partitions)]
         sizes = Counter(map(_partition_of, kept))
         if crowded := {label for label, folders in sizes.items() if folders >= MAX_FOLDERS_PER_PARTITION}:
             rows = self.read(crowded).unionByName(rows)
-            kept = [name for name in kept if _partition_of(name) not in crowded]
+            kept = [name for name in kept if not _is_among(name, crowded)]
 
-        write_id = uuid4().hex
-        target = f"{self.path}/data/{write_id}"
-        # Rebalancing gives a small partition one file, and still splits a large one over many tasks.
-        rows.withColumn("part", self._label).hint("rebalance", "part").write.parquet(target, partitionBy="part")
-        if audit:
-            audit(self.spark.read.schema(rows.schema).parquet(target).select(rows.columns))
-
-        written = [f"{write_id}/{name}" for name in files.matching_names(self.spark, f"{target}/part=*")]
+        written = self._write_aside(rows)
+        if before_commit:
+            before_commit(self._scan(written, rows.schema))
         last_batch = base.batch_id if batch_id is None else batch_id
         commit = Commit(base.version + 1, kept + written, rows.schema.jsonValue(), last_batch)
         files.create_json(self.spark, self._commit_path(commit.version), asdict(commit))
+        self._seen = commit
+
+    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
+        """Folders that only older versions use. They are left for the owner's retention job to remove."""
+        commits = [self._commit(version) for version in range(self._latest().version, 0, -1)]
+        live = {name for commit in commits[: max(keep_versions, 1)] for name in commit.folders}
+        return self._paths(sorted({name for commit in commits for name in commit.folders} - live))
 
-    def _latest_version(self) -> int:
-        return files.count_matches(self.spark, f"{self.path}/commits/*.json")
+    def _write_aside(self, rows: DataFrame) -> list[str]:
+        write_id = uuid4().hex
+        target = f"{self.path}/data/{write_id}"
+        if self._label is None:
+            rows.write.parquet(f"{target}/part={WHOLE_TABLE}")
+        else:
+            # Rebalancing gives a small partition one file, and still splits a large one over many tasks.
+            labelled = rows.withColumn("part", self._label)
+            arranged = labelled.hint("rebalance", "part") if self._rebalance else labelled
+            arranged.write.parquet(target, partitionBy="part")
+        return [f"{write_id}/{name}" for name in files.names_in(self.spark, target) if name.startswith("part=")]
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*self._paths(folders))
+
+    def _latest(self) -> Commit:
+        """The newest commit. Versions have no gaps, so once one is known the folder need not be listed again."""
+        version = self._seen.version or files.count_matches(self.spark, f"{self.path}/commits/*.json")
+        while files.exists(self.spark, self._commit_path(version + 1)):
+            version += 1
+        if version != self._seen.version:
+            self._seen = self._commit(version)
+        return self._seen
 
     def _commit(self, version: int) -> Commit:
-        return Commit(**files.read_json(self.spark, self._commit_path(version))) if version else Commit()
+        return Commit(**files.read_json(self.spark, self._commit_path(version)))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.path}/data/{name}" for name in folders]
+
 
 def _partition_of(folder: str) -> str:
     return unquote(folder.partition("/part=")[2])
+
+
+def _is_among(folder: str, partitions: Collection[str] | None) -> bool:
+    return partitions is None or _partition_of(folder) in partitions

@@ -17,10 +17,14 @@ BIGINT_TEXT = r"[+-]?[0-9]{1,18}"
 DOUBLE_TEXT = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 
-def latest_files(files: DataFrame) -> DataFrame:
-    """Of the files sent under one name for one table, the one that was sent last."""
+def latest_files(files: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Of the files sent under one name for one table, the last one, unless it or a later one is in `loaded`."""
     latest = files.groupBy(*FILE_KEY).agg(F.max("file_id").alias("file_id"))
-    return files.join(latest, "file_id", "left_semi")
+    if loaded is not None:
+        known = loaded.select(*FILE_KEY, F.col("file_id").alias("known_id"))
+        latest = latest.join(known, FILE_KEY, "left").where("known_id IS NULL OR file_id > known_id")
+    # A hash join deals the files out evenly for parsing and sorts no text; a task holds only its files' ids.
+    return files.join(latest.hint("shuffle_hash"), "file_id", "left_semi")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -40,10 +44,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def readable_files(files: DataFrame, table: str | None = None) -> DataFrame:
-    """The parsed latest files, of one table or of all, that have a header and sound quoting."""
-    wanted = files if table is None else files.where(F.col("table_name") == table)
-    return parse_files(latest_files(wanted)).where(F.col("header").isNotNull())
+def parse_latest(files: DataFrame, *tables: str) -> DataFrame:
+    """`parse_files` of the latest files of the named tables, or of all tables if none is named."""
+    return parse_files(latest_files(files.where(F.col("table_name").isin(*tables)) if tables else files))
 
 
 def file_records(parsed: DataFrame) -> DataFrame:

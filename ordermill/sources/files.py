@@ -10,10 +10,21 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system and path objects for a location."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in absolute form. The catalog would resolve a relative one against its own folder."""
+    system, located = locate(spark, path)
+    return (located if located.isAbsolute() else system.makeQualified(located)).toString()
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a file system that the operating system mounts, such as NFS."""
+    return locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, located = locate(spark, path)
@@ -26,10 +37,10 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(located) or ())
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path segments of the files and folders that match a glob pattern."""
-    system, located = locate(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(located) or ()]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders."""
+    system, located = locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(located)]
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermill.session import map_concurrently
 from ordermill.sources import files
+from ordermill.sources.warehouse import Warehouse
 
 # Columns and types of the seven raw tables. Times stay text until staging, because many don't parse.
 RAW_COLUMNS = {
@@ -86,9 +88,11 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
     A warehouse that the ingest job has filled serves as a data folder too; there raw_orders is `orders`.
     """
-    folder = str(data_dir).rstrip("/")
-    exported, ingested = f"{folder}/{name}.parquet", f"{folder}/{name.removeprefix('raw_')}"
-    return ingested if not files.exists(spark, exported) and files.exists(spark, ingested) else exported
+    folder, ingested = str(data_dir).rstrip("/"), name.removeprefix("raw_")
+    exported = f"{folder}/{name}.parquet"
+    if not files.exists(spark, exported) and files.exists(spark, f"{folder}/{ingested}"):
+        return Warehouse(spark, folder).data_path(ingested)
+    return exported
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,8 +101,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Read raw tables, named without their raw_ prefix."""
-    return [read_table(spark, data_dir, f"raw_{table}") for table in tables]
+    """Read raw tables, named without their raw_ prefix. Their files are listed side by side."""
+    return map_concurrently(spark, lambda table: read_table(spark, data_dir, f"raw_{table}"), tables)
 
 
 def read_raw_by_name(

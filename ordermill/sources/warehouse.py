@@ -1,13 +1,17 @@
 """The place where jobs keep their tables and views: a folder, and a catalog database that points at it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from hashlib import sha256
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ordermill.functions.columns import quoted
 from ordermill.session import map_concurrently
-from ordermill.sources.atomic import AtomicTable
+from ordermill.sources import files
+from ordermill.sources.atomic import MAX_FOLDERS_PER_PARTITION, AtomicTable
 from ordermill.sources.scratch import new_folder
 
 
@@ -21,15 +25,23 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None, database: str | None = None):
         self.spark = spark
-        self.location = str(location).rstrip("/") if location else new_folder(spark, "warehouse")
+        self.location = files.absolute(spark, str(location)) if location else new_folder(spark, "warehouse")
         self.database = database or f"ordermill_{sha256(self.location.encode()).hexdigest()[:12]}"
 
     def path(self, name: str) -> str:
         """Where a table or control file of this name is kept."""
         return f"{self.location}/{name}"
 
+    def data_path(self, name: str) -> str:
+        """The folder with the current Parquet files of a table that was overwritten or published."""
+        table = self.atomic(name)
+        folders = table.folders() if table.exists() else [self.path(name)]
+        if len(folders) != 1:
+            raise ValueError(f"Table {name} is merged into and has no single folder; use Warehouse.read")
+        return folders[0]
+
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored."""
+        """Replace a derived table in place and return it as stored. After a failure it must be built again."""
         table = self._catalog_name(name)
         rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=self.path(name))
         return self.spark.table(table)
@@ -39,15 +51,37 @@ class Warehouse:
         stored = map_concurrently(self.spark, lambda name: self.overwrite(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
+    def publish(self, name: str, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Replace a table all or nothing, and return it as stored.
+
+        The rows are written aside. Until that has succeeded and `audit` has seen them without raising,
+        every reader keeps the earlier contents.
+        """
+        table = self.atomic(name)
+        earlier = table.read().dtypes if table.exists() else None
+        table.overwrite(rows, audit=audit)
+        stored, (folder,), entry = table.read(), table.folders(), self._catalog_name(name)
+        if stored.dtypes == earlier and self._is_external(entry):
+            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION ?", [folder])
+        else:
+            self._register(entry, folder, stored.schema)
+        return stored
+
     def atomic(self, name: str, partition: Column | None = None) -> AtomicTable:
         """A table that is merged into, or read while it is replaced."""
         return AtomicTable(self.spark, self.path(name), partition)
 
+    def batch_log(self, name: str) -> AtomicTable:
+        """A table that grows by rows marked with their `batch_id`; consecutive batches share a partition."""
+        partition = F.expr(f"batch_id div {MAX_FOLDERS_PER_PARTITION}")
+        return AtomicTable(self.spark, self.path(name), partition, rebalance=False)
+
     def attach(self, name: str, path: str) -> None:
-        """Make Parquet files kept elsewhere available under a name, without copying them."""
-        if path != self.path(name):
-            view = self._catalog_name(name)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(path)}")
+        """Make Parquet files available to views and SQL clients under a name, without copying them."""
+        entry = self._catalog_name(name)
+        self._register(entry, files.absolute(self.spark, path))
+        if files.count_matches(self.spark, f"{path}/*=*"):
+            self.spark.catalog.recoverPartitions(entry)
 
     def define_view(self, name: str, query: str) -> DataFrame:
         """Define or replace a view. Each {name} in `query` stands for a table or view of this warehouse."""
@@ -61,18 +95,25 @@ class Warehouse:
         table = self.atomic(name)
         return table.read() if table.exists() else self.spark.table(self._registered(name))
 
+    def _register(self, entry: str, path: str, schema: StructType | None = None) -> None:
+        if self._is_external(entry):
+            self.spark.sql(f"DROP TABLE {entry}")
+        elif self.spark.catalog.tableExists(entry):
+            raise ValueError(f"{entry} is a view or a managed table, and is not this warehouse's to replace")
+        self.spark.catalog.createTable(entry, path, "parquet", schema)
+
+    def _is_external(self, entry: str) -> bool:
+        """Whether the catalog has this table and only points at its files, so that dropping it loses nothing."""
+        return self.spark.catalog.tableExists(entry) and self.spark.catalog.getTable(entry).tableType == "EXTERNAL"
+
     def _registered(self, name: str) -> str:
         table = self._catalog_name(name)
         if not self.spark.catalog.tableExists(table):
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION ?", [self.path(name)])
+            self.attach(name, self.data_path(name))
         return table
 
     def _catalog_name(self, name: str) -> str:
-        database = _quoted(self.database)
+        database = quoted(self.database)
         if not self.spark.catalog.databaseExists(database):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [self.location])
-        return f"{database}.{_quoted(name)}"
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+        return f"{database}.{quoted(name)}"

@@ -14,7 +14,7 @@ from ordermill.quality.checks import in_set, not_null
 from ordermill.quality.evaluation import violating_rows
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runtime import batch_log, first_arrivals, running_totals, start
+from ordermill.streaming.runtime import first_arrivals, running_totals, start
 
 # The checks on each update, under the names of their daily counts.
 FEED_CHECKS = {
@@ -32,7 +32,7 @@ def monitor_quality(warehouse: Warehouse, updates: DataFrame, every: str | None
     Each update counts once, and for the day of its change, however late it arrives.
     """
     daily = warehouse.atomic("feed_quality")
-    quarantine = batch_log(warehouse, "feed_quarantine")
+    quarantine = warehouse.batch_log("feed_quarantine")
     counts = {"total_rows": F.lit(1), **{name: check.is_violated() for name, check in FEED_CHECKS.items()}}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from ordermill.sources.deliveries import FILE_KEY, field, file_records, latest_f
 from ordermill.sources.scratch import materialized
 from ordermill.sources.tables import RAW_COLUMNS, RAW_TABLES
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runtime import batch_log, start
+from ordermill.streaming.runtime import start
 
 QUARANTINE = "rejected_files"
 UNDECLARED = "landed_other"
@@ -22,14 +22,10 @@ def ingest_files(warehouse: Warehouse, delivered: DataFrame, every: str | None =
     map `other_fields`. Files for undeclared tables go to `landed_other`, and broken files to `rejected_files`.
     The ledger is committed last, so a batch that was cut short is seen again just as it was.
     """
-    ledger = batch_log(warehouse, "load_ledger")
+    ledger = warehouse.batch_log("load_ledger")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = latest_files(batch)
-        if ledger.exists():
-            known = ledger.read().select(*FILE_KEY, F.col("file_id").alias("known_id"))
-            is_newer = F.col("known_id").isNull() | (F.col("file_id") > F.col("known_id"))
-            arrived = arrived.join(known, FILE_KEY, "left").where(is_newer).drop("known_id")
+        arrived = latest_files(batch, ledger.read() if ledger.exists() else None)
         routed = parse_files(arrived).withColumns({"kept_in": _destination(), "batch_id": F.lit(batch_id)})
 
         with materialized(routed, warehouse.spark, partition_by=("kept_in",)) as parsed:
@@ -42,7 +38,7 @@ def ingest_files(warehouse: Warehouse, delivered: DataFrame, every: str | None =
 
             def store(table: str) -> None:
                 rows = _rows_for(table, parsed.where(F.col("kept_in") == table))
-                batch_log(warehouse, table).merge(rows, names, batch_id, partitions)
+                warehouse.batch_log(table).merge(rows, names, batch_id, partitions)
 
             map_concurrently(warehouse.spark, store, tables)
             ledger.merge(entries, names, batch_id, partitions)

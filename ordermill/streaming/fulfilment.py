@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.functions.amounts import percentage
 from ordermill.functions.times import month_label
 from ordermill.models.history import CHANGE_ORDER, latest_changes
-from ordermill.operators.lookup import lookup
+from ordermill.operators.lookup import lookup, shuffled_lookup
+from ordermill.operators.rollup import Rollup
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runtime import batch_log, start
+from ordermill.streaming.runtime import start
 
 CLOSING_STATUSES = ("delivered", "canceled")
 
@@ -20,21 +21,29 @@ CLOSING_STATUSES = ("delivered", "canceled")
 def maintain_status_board(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `status_board` current: orders per current status, their share, and the longest unchanged.
 
-    The state holds each order's latest change. A minimum cannot be taken back when an order moves on, so each
-    batch recounts the board from that state, where it lies, and shuffles only one row per task and status.
+    The state holds each order's latest change and passes on only the orders that a batch mentions. They are
+    merged into `order_statuses`, stored by month of change. A minimum cannot be taken back when an order moves
+    on, so the months that orders leave or enter are counted again, and the board is added up from the months.
     """
+    month = month_label("changed_at")
+    orders = Rollup(warehouse.atomic("order_statuses", month), warehouse.atomic("status_months", month), _count_months)
     table = warehouse.atomic("status_board")
 
-    def on_batch(current: DataFrame, _: int) -> None:
-        board = (
-            current.where(~F.col("is_deleted"))
-            .groupBy("order_status")
-            .agg(F.count("*").alias("orders"), F.min("changed_at").alias("oldest_change"))
-        )
+    def on_batch(batch: DataFrame, _: int) -> None:
+        with materialized(batch, warehouse.spark) as changes:
+            orders.merge(changes.where(~F.col("is_deleted")), changes, "order_id")
+        statuses = orders.summary.read().groupBy("order_status")
+        board = statuses.agg(F.sum("orders").alias("orders"), F.min("changed_at").alias("oldest_change"))
         table.overwrite(board.withColumn("pct_of_total", percentage("orders", "sum(orders) OVER ()", 1)))
 
     current = latest_changes(updates.select("order_id", *CHANGE_ORDER, "order_status", "is_deleted"))
-    return start(current, warehouse, "status_board", on_batch, "complete", every)
+    return start(current, warehouse, "status_board", on_batch, "update", every)
+
+
+def _count_months(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_status", month_label("changed_at").alias("month")).agg(
+        F.count("*").alias("orders"), F.min("changed_at").alias("changed_at")
+    )
 
 
 def alert_slow_shipments(
@@ -45,7 +54,7 @@ def alert_slow_shipments(
     Time is the feed's own, its greatest `changed_at` so far. A batch judges the orders it mentions and those
     whose deadline it passes, so an alert needs no further update to be raised, and a late one can withdraw it.
     """
-    log = batch_log(warehouse, "shipment_events")
+    log = warehouse.batch_log("shipment_events")
     alerts = warehouse.atomic("slow_shipments", month_label("shipped_at"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -56,10 +65,9 @@ def alert_slow_shipments(
         deadline = F.col("changed_at") + F.lit(allowed)
         falls_due = (F.col("event") == "shipped") & (before <= deadline) & (deadline < now)
         events = events.where(F.col("order_id").isNotNull())
-        affected = events.where(is_new | falls_due).select("order_id").distinct()
-        with materialized(_shipments(lookup(events, affected, "order_id", "left_semi"))) as shipments:
+        with materialized(events.where(is_new | falls_due).select("order_id").distinct()) as affected:
             is_slow = F.coalesce("closed_at", now) > F.col("shipped_at") + F.lit(allowed)
-            alerts.merge(shipments.where(is_slow), shipments.select("order_id"), batch_id)
+            alerts.merge(_shipments(events, affected).where(is_slow), affected, batch_id)
 
     return start(updates, warehouse, "slow_shipments", on_batch, "append", every)
 
@@ -84,12 +92,14 @@ def _feed_times(events: DataFrame, is_new: Column) -> list[Column]:
     return [F.lit(time).cast("timestamp_ntz") for time in found]
 
 
-def _shipments(events: DataFrame) -> DataFrame:
-    """Per shipped order, its first shipping and the first closing from then on."""
-    shipped = events.where(F.col("event") == "shipped").groupBy("order_id").agg(F.min("changed_at").alias("shipped_at"))
+def _shipments(events: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """For those of the given orders that were shipped, the first shipping and the first closing from then on."""
+    relevant = lookup(events, order_ids, "order_id", "left_semi")
+    shippings = relevant.where(F.col("event") == "shipped")
+    shipped = shippings.groupBy("order_id").agg(F.min("changed_at").alias("shipped_at"))
     closes = (F.col("event") == "closed") & (F.col("changed_at") >= F.col("shipped_at"))
     return (
-        lookup(events, shipped, "order_id", "inner")
+        shuffled_lookup(relevant, shipped, "order_id", "inner", sample_from=events)
         .groupBy("order_id", "shipped_at")
         .agg(F.min(F.when(closes, F.col("changed_at"))).alias("closed_at"))
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ordermill.sources.atomic import MAX_FOLDERS_PER_PARTITION, AtomicTable
+from ordermill.sources import files
+from ordermill.sources.atomic import AtomicTable
 from ordermill.sources.warehouse import Warehouse
 
 STATE_DEFAULTS = {
@@ -22,6 +23,12 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted file system renames are atomic anyway, and the default manager starts processes for each one.
+MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def read_inbox(
@@ -48,30 +55,28 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with _unless_configured(stream.sparkSession, STATE_DEFAULTS):
-        return writer.option("checkpointLocation", warehouse.path(f"progress/{name}")).start()
+    progress = warehouse.path(f"progress/{name}")
+    defaults = STATE_DEFAULTS | (MOUNTED_DEFAULTS if files.is_mounted(warehouse.spark, progress) else {})
+    with _unless_configured(stream.sparkSession, defaults):
+        return writer.option("checkpointLocation", progress).start()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. Needs the output mode 'update'.
 
     `dropDuplicates` would send all copies of a row to one task. As an aggregate, copies collapse before the
-    shuffle: the state holds the time of a row's first batch, which Spark keeps when it replays a batch.
+    shuffle. The state holds the earliest and latest time of a batch with the row, which agree only in its
+    first batch; Spark keeps a batch's time when it replays it.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(stream.columns)
-        .agg(F.min("_batch_time").alias("_first_seen"))
-        .where(F.col("_first_seen") == F.current_timestamp())
-        .drop("_first_seen")
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
     )
 
 
-def batch_log(warehouse: Warehouse, name: str) -> AtomicTable:
-    """A table that grows by rows marked with their `batch_id`; consecutive batches share a partition."""
-    return warehouse.atomic(name, F.floor(F.col("batch_id") / MAX_FOLDERS_PER_PARTITION))
-
-
 def running_totals(
     table: AtomicTable, additions: DataFrame, keys: Sequence[str], combine: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:

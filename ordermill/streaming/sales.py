@@ -9,10 +9,10 @@ from ordermill.functions.times import month_label
 from ordermill.models.dimensions import with_category
 from ordermill.models.orders import ORDER_KEY, order_heads
 from ordermill.operators.combine import union_all
-from ordermill.operators.lookup import lookup
+from ordermill.operators.lookup import lookup, shuffled_lookup
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runtime import batch_log, first_arrivals, running_totals, start
+from ordermill.streaming.runtime import first_arrivals, running_totals, start
 
 
 def maintain_order_metrics(
@@ -22,8 +22,9 @@ def maintain_order_metrics(
 
     A stream-to-stream join would hold every row in state and pair up the rows of a repeated order. Instead,
     each batch adds its subtotals per order to a log, and only the orders it touches are put together again.
+    Their ids are written out first, so that a small batch is broadcast and the log is scanned but not shuffled.
     """
-    log = batch_log(warehouse, "order_subtotals")
+    log = warehouse.batch_log("order_subtotals")
     metrics = warehouse.atomic("live_order_metrics", month_label("order_purchase_timestamp"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -35,20 +36,26 @@ def maintain_order_metrics(
         )
         log.append(subtotals.withColumn("batch_id", F.lit(batch_id)), batch_id)
         history = log.read()
-        touched = history.where(F.col("batch_id") == batch_id).select("order_id").distinct()
-        with materialized(_assemble_orders(lookup(history, touched, "order_id", "left_semi"))) as changed:
-            metrics.merge(changed, changed.select("order_id"), batch_id)
+        with materialized(history.where(F.col("batch_id") == batch_id).select("order_id").distinct()) as touched:
+            metrics.merge(_assemble_orders(history, touched), touched, batch_id)
 
     items = order_items.where(F.col("order_id").isNotNull()).select("order_id", "order_item_id", "price")
     sides = [order_heads(orders).withColumn("is_item", F.lit(False)), items.withColumn("is_item", F.lit(True))]
     return start(union_all(sides), warehouse, "live_order_metrics", on_batch, "append", every)
 
 
-def _assemble_orders(subtotals: DataFrame) -> DataFrame:
+def _assemble_orders(subtotals: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """The metrics of the given orders. An order has at most one item subtotal per batch."""
     heads = subtotals.where(~F.col("is_item")).select(*ORDER_KEY, "rows", "delivery_days")
-    totals = subtotals.where("is_item").groupBy("order_id").agg(F.sum("value").alias("value"), F.sum("items").alias("items"))
+    totals = (
+        subtotals.where("is_item")
+        .join(order_ids, "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.sum("value").alias("value"), F.sum("items").alias("items"))
+    )
+    wanted = lookup(heads, order_ids, "order_id", "left_semi")
     return (
-        lookup(heads, totals, "order_id", "inner")
+        shuffled_lookup(wanted, totals.hint("merge"), "order_id", "inner", sample_from=heads)
         .groupBy(*ORDER_KEY)
         .agg(
             F.sum(F.col("value") * F.col("rows")).cast(TOTAL).alias("total_value"),

@@ -12,7 +12,8 @@ MARCH, APRIL = "2024-03-05 10:00:00", "2024-04-05 10:00:00"
 
 def test_batches_hold_every_row_once_in_order_of_arrival(spark):
     log = [update(n, "a", "2023-09-03", received=f"2023-09-03 00:{59 - n}:00") for n in range(30)]
-    batches = [[row.update_id for row in batch.collect()] for batch in arrival_batches(frame(spark, "order_updates", *log), 3)]
+    cut = arrival_batches(frame(spark, "order_updates", *log), 3)
+    batches = [[row.update_id for row in batch.collect()] for batch in cut]
     assert batches == [list(range(20, 30)), list(range(10, 20)), list(range(10))]
 
 
@@ -36,7 +37,7 @@ def test_a_stop_inside_a_batch_leaves_the_orders_as_they_were(spark, warehouse):
     assert_rows(orders.read(), before)
 
 
-@pytest.mark.parametrize("stopped_at", ["order_metrics", "monthly_revenue", "current_orders"])
+@pytest.mark.parametrize("stopped_at", ["current_monthly_revenue", "current_order_metrics", "applied_changes"])
 def test_a_month_empties_and_others_stay_untouched_despite_a_stop(spark, warehouse, stopped_at):
     revenue = CurrentRevenue(warehouse, frame(spark, "raw_order_items", item("a", "1.00"), item("b", "2.00")))
     revenue.start_from(frame(spark, "raw_orders", order("a"), order("b", purchased=APRIL)))

@@ -23,7 +23,8 @@ def test_the_jobs_chain_through_one_warehouse(spark, export_dir, warehouse, tmp_
 
 
 def test_a_failed_table_fails_the_command(warehouse, tmp_path):
-    pq.write_table(arrow_table("csv_files", [csv_file(1, "orders", ""), csv_file(2, "sellers", "a\n1")]), tmp_path / "f")
+    delivered = [csv_file(1, "orders", ""), csv_file(2, "sellers", "a\n1")]
+    pq.write_table(arrow_table("csv_files", delivered), tmp_path / "f")
     command = ["ingest-files", "--files", str(tmp_path / "f"), "--warehouse", warehouse.location]
     assert (main(command), main([*command, "--tables", "sellers"])) == (1, 0)
 

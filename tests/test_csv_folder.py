@@ -44,10 +44,8 @@ def test_a_failing_source_keeps_its_table_and_stops_no_other(warehouse, exports,
     sources = {**NOTES, "other": CsvSource("other.csv"), "absent": CsvSource("absent.csv")}
     report = ingest_folder(warehouse, exports(notes=damaged, other="n\n5\n"), sources)
     nothing = (None,) * 4
-    assert_rows(
-        report,
-        [("notes", "*", "failed", *nothing), ("absent", "*", "missing", *nothing), ("other", "n", "loaded", 1, 0, None, 5.0)],
-    )
+    not_loaded = [("notes", "*", "failed", *nothing), ("absent", "*", "missing", *nothing)]
+    assert_rows(report, [*not_loaded, ("other", "n", "loaded", 1, 0, None, 5.0)])
     assert_rows(warehouse.read("notes"), [(1, "kept")])
     assert "No files for table absent" in caplog.text
 

@@ -111,11 +111,15 @@ def test_numbers_are_typed_and_a_failed_table_keeps_its_contents(spark, warehous
         report = ingest_deliveries(warehouse, frame(spark, "csv_files", *files), ["orders", "sellers", "refunds"])
         return [row.status for row in report.collect()]
 
-    orders = [csv_file(1, "orders", "zip,value,at\n01001,1,2024-01-01 10:00:00"), csv_file(2, "orders", "value,zip\n2.5")]
+    orders = [
+        csv_file(1, "orders", "zip,value,at\n01001,1,2024-01-01 10:00:00"),
+        csv_file(2, "orders", "value,zip\n2.5"),
+    ]
     assert ingest(*orders, csv_file(3, "sellers", "id\nold")) == ["loaded", "loaded", "missing"]
     assert "No files for table refunds" in caplog.text
     # The first file is cut off inside a quote, made up for the test.
-    assert ingest(csv_file(4, "orders", 'zip\n"01'), csv_file(5, "sellers", "id\nnew")) == ["failed", "loaded", "missing"]
+    statuses = ingest(csv_file(4, "orders", 'zip\n"01'), csv_file(5, "sellers", "id\nnew"))
+    assert statuses == ["failed", "loaded", "missing"]
     assert dict(warehouse.read("orders").dtypes) == {"zip": "bigint", "value": "double", "at": "string"}
     assert_rows(warehouse.read("orders").select("zip", "value"), [(1001, 1.0), (None, 2.5)])
     assert_rows(warehouse.read("sellers"), [("new",)])
@@ -123,6 +127,8 @@ def test_numbers_are_typed_and_a_failed_table_keeps_its_contents(spark, warehous
 
 def test_the_quarantine_keeps_fields_and_is_replaced_by_a_rerun(spark, warehouse):
     for _ in range(2):
-        load_items(warehouse, frame(spark, "csv_files", csv_file(1, "order_items", "order_id,price\na,1.5\nb,free", "f")))
+        delivered = csv_file(1, "order_items", "order_id,price\na,1.5\nb,free", "f")
+        load_items(warehouse, frame(spark, "csv_files", delivered))
     assert_rows(warehouse.read("order_items").select("order_id", "price"), [("a", Decimal("1.5"))])
-    assert_rows(warehouse.read("order_items_quarantine"), [("f", 2, "bad_amount", ["order_id", "price"], ["b", "free"])])
+    quarantined = ("f", 2, "bad_amount", ["order_id", "price"], ["b", "free"])
+    assert_rows(warehouse.read("order_items_quarantine"), [quarantined])

@@ -32,7 +32,8 @@ def test_times_in_a_daylight_saving_gap_stay_put(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/Asuncion"}):
         start, end = times.parse_time("a"), times.parse_time("b")
         rows = [("2023-10-01 00:30:00", "2023-10-02 00:30:00")]
-        found = evaluate(spark, "a string, b string", rows, start, times.month_start(end), times.elapsed_days(start, end))
+        figures = [start, times.month_start(end), times.elapsed_days(start, end)]
+        found = evaluate(spark, "a string, b string", rows, *figures)
     assert found == [(datetime(2023, 10, 1, 0, 30), datetime(2023, 10, 1), 1)]
 
 

@@ -75,7 +75,8 @@ def test_published_views_equal_the_reports_and_follow_their_tables(spark, sample
 def test_a_mart_that_fails_its_tests_is_not_published(spark, warehouse):
     items = frame(spark, "raw_order_items", item("a"), item("b"), item("a", "10000.01"))
     publish_gated_mart(warehouse, frame(spark, "raw_orders", order("a"), order("b", purchased="junk")), items)
-    assert_rows(warehouse.read("quarantined_orders").select("order_id", "broken_checks"), [("b", ["not_null:purchase_ts"])])
+    quarantined = warehouse.read("quarantined_orders")
+    assert_rows(quarantined.select("order_id", "broken_checks"), [("b", ["not_null:purchase_ts"])])
     assert_rows(warehouse.read("quarantined_order_items").select("broken_checks"), [(["between:price"],)])
 
     demanding = Suite("size", "mart_order_metrics", (row_count(2),))
@@ -99,7 +100,8 @@ def test_the_nightly_run_resumes_where_it_stopped(spark, export_dir, warehouse,
     report = nightly.run_nightly(warehouse, export_dir, "2024-03-01").collect()
     counts = {row.table_name: row.row_count for row in report}
     assert written_files() == before
-    assert [counts[name] for name in ("orders", "mart_order_metrics", "validation_results", "test_results")] == [2, 1, 15, 9]
+    expected = {"orders": 2, "mart_order_metrics": 1, "validation_results": 15, "test_results": 9}
+    assert {name: counts[name] for name in expected} == expected
 
     new_catalog = Warehouse(spark, warehouse.location, database="after_restart")
     assert_rows(nightly.run_nightly(new_catalog, export_dir, "2024-03-01"), report)

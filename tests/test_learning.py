@@ -178,5 +178,6 @@ def test_planted_faults_that_pass_every_check_are_flagged(spark, sample_dir):
 
 def test_every_order_gets_a_finite_anomaly_score(spark, any_dir):
     scores = queries.order_anomaly_scores(spark, any_dir)
-    assert_matches_sql(scores.select("order_id"), any_dir, "SELECT DISTINCT order_id FROM raw_orders WHERE order_id NOTNULL")
+    known_orders = "SELECT DISTINCT order_id FROM raw_orders WHERE order_id NOTNULL"
+    assert_matches_sql(scores.select("order_id"), any_dir, known_orders)
     assert all(0 <= row.anomaly_score < math.inf for row in scores.collect())

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ordermill.operators.rollup import Rollup
 from ordermill.sources import atomic, files
 from ordermill.sources.scratch import materialized, shared_folder
 from ordermill.sources.tables import small_table
@@ -42,6 +43,64 @@ def test_views_follow_their_tables_and_can_be_replaced(warehouse, rows):
     assert_rows(warehouse.define_view("ids", "SELECT -id AS id FROM {facts}"), [(-2,)])
 
 
+def test_sql_clients_see_a_published_table_only_when_it_is_complete(spark, warehouse, rows):
+    def seen():
+        return spark.table(f"{warehouse.database}.ids")
+
+    warehouse.publish("facts", rows((1, "jan")))
+    warehouse.define_view("ids", "SELECT id FROM {facts}")
+    with pytest.raises(PySparkException):
+        warehouse.publish("facts", rows((2, "feb")).withColumn("id", F.raise_error("boom").cast("int")))
+    warehouse.publish("facts", rows((3, "mar")), audit=lambda _: assert_rows(seen(), [(1,)]))
+    assert_rows(seen(), [(3,)])
+    warehouse.publish("facts", rows().drop("month"))
+    assert_rows(seen(), [])
+
+
+def test_a_new_catalog_finds_a_published_table(spark, warehouse, rows):
+    for number in (1, 2):
+        warehouse.publish("facts", rows((number, "jan")))
+    later = Warehouse(spark, warehouse.location, database="after_publishing")
+    assert_rows(later.define_view("ids", "SELECT id FROM {facts}"), [(2,)])
+
+
+def test_attached_files_may_be_partitioned_and_are_never_touched(spark, warehouse, rows, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    rows((1, "jan"), (2, "feb")).write.parquet(first, partitionBy="month")
+    rows((3, "mar")).write.parquet(second)
+    for path in (first, second, first):
+        warehouse.attach("facts", path)
+        assert_rows(warehouse.read("facts"), spark.read.parquet(path).collect())
+    warehouse.overwrite("facts", rows((4, "apr")))
+    assert [spark.read.parquet(path).count() for path in (first, second)] == [2, 1]
+
+
+def test_a_name_that_someone_else_manages_is_not_taken_over(spark, warehouse, rows):
+    warehouse.overwrite("other", rows())
+    rows((1, "jan")).write.saveAsTable(f"{warehouse.database}.theirs")
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.attach("theirs", warehouse.path("other"))
+    assert_rows(warehouse.read("theirs"), [(1, "jan")])
+
+
+def test_a_reader_follows_another_objects_commits(warehouse, table, rows):
+    warehouse.atomic("facts", F.col("month")).overwrite(rows((8, "may")))
+    assert_rows(table.read(), [(8, "may")])
+
+
+def test_a_rollup_redoes_only_the_partitions_that_keys_leave_or_enter(warehouse, rows):
+    month = F.col("month")
+    rollup = Rollup(
+        warehouse.atomic("detail", month), warehouse.atomic("least", month), lambda part: part.groupBy(month).min("id")
+    )
+    rollup.overwrite(rows((1, "jan"), (2, "jan"), (3, "feb"), (4, None), (5, "may")))
+    untouched = rollup.detail.folders(["may"]) + rollup.summary.folders(["may"])
+    for _ in range(2):
+        rollup.merge(rows((1, "feb")), rows((1, "feb"), (4, "feb")), "id")
+        assert_rows(rollup.summary.read(), [("jan", 2), ("feb", 1), ("may", 5)])
+    assert rollup.detail.folders(["may"]) + rollup.summary.folders(["may"]) == untouched
+
+
 def test_merge_rewrites_only_partitions_that_hold_a_key(table, rows):
     january = table.read(["jan"]).inputFiles()
     table.merge(rows((2, "jan"), (6, "mar")), rows((2, None), (4, None), (5, None)).select("id"))
