@@ -4,9 +4,11 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.learning import queries as learning_queries
 from ordermill.models import queries as model_queries
@@ -31,15 +33,24 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith(("_", "read_"))
 }
 
-# Each streaming job with the subfolders of the inbox that it reads, and the schemas of those.
+
+class Stream(NamedTuple):
+    """A streaming job, the subfolders of the inbox that it reads, and the warehouse tables that it needs."""
+
+    job: Callable[..., StreamingQuery]
+    feeds: Sequence[str]
+    tables: Sequence[str] = ()
+
+
 STREAMS = {
-    "csv_ingest": (file_ingest.ingest_files, "csv_files"),
-    "order_metrics": (sales.maintain_order_metrics, "orders", "order_items"),
-    "category_revenue": (sales.maintain_category_revenue, "order_items"),
-    "quality_monitor": (feed_health.monitor_quality, "order_updates"),
-    "feed_freshness": (feed_health.monitor_freshness, "order_updates"),
-    "status_board": (fulfilment.maintain_status_board, "order_updates"),
-    "slow_shipments": (fulfilment.alert_slow_shipments, "order_updates"),
+    "csv_ingest": Stream(file_ingest.ingest_files, ["csv_files"]),
+    "order_metrics": Stream(sales.maintain_order_metrics, ["orders", "order_items"]),
+    "category_revenue": Stream(sales.maintain_category_revenue, ["order_items"], ["products"]),
+    "quality_monitor": Stream(feed_health.monitor_quality, ["order_updates"]),
+    "feed_freshness": Stream(feed_health.monitor_freshness, ["order_updates"]),
+    "upsert_orders": Stream(fulfilment.maintain_current_orders, ["order_updates"], ["orders"]),
+    "status_board": Stream(fulfilment.maintain_status_board, ["order_updates"]),
+    "slow_shipments": Stream(fulfilment.alert_slow_shipments, ["order_updates"]),
 }
 INBOX_SCHEMAS = {
     "csv_files": CSV_FILES_SCHEMA,
@@ -134,11 +145,9 @@ def _nightly(spark: SparkSession, options: Namespace) -> bool:
 def _stream(spark: SparkSession, options: Namespace) -> bool:
     """Start or resume a streaming job on the Parquet files that land in an inbox."""
     warehouse = _warehouse(spark, options)
-    job, *feeds = STREAMS[options.job]
-    inputs = [read_inbox(spark, f"{options.inbox}/{feed}", INBOX_SCHEMAS[feed], options.max_files) for feed in feeds]
-    if job is sales.maintain_category_revenue:
-        inputs.append(warehouse.read("products"))
-    job(warehouse, *inputs, every=options.every).awaitTermination()
+    job, feeds, tables = STREAMS[options.job]
+    streams = [read_inbox(spark, f"{options.inbox}/{feed}", INBOX_SCHEMAS[feed], options.max_files) for feed in feeds]
+    job(warehouse, *streams, *map(warehouse.read, tables), every=options.every).awaitTermination()
     return True
 
 

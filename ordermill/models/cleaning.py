@@ -1,5 +1,7 @@
 """Resolving repeats: one row per order, and one customer per group of linked accounts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,25 @@ def unrepeated(table: DataFrame, key: str) -> DataFrame:
     return counted.where(F.col("rows") == 1).select(key, "row.*")
 
 
+def best_row(table: DataFrame, key: str, preferences: Sequence[Column]) -> DataFrame:
+    """Per key, the whole row that comes first by `preferences`, nulls last, and the key's `source_rows`.
+
+    The survivor is an aggregate, so copies collapse before the shuffle.
+    """
+    rank = F.struct(*(part for value in preferences for part in (value.isNull(), value)))
+    row = F.struct(*(name for name in table.columns if name != key))
+    return (
+        table.groupBy(key)
+        .agg(F.min_by(row, rank).alias("survivor"), F.count("*").alias("source_rows"))
+        .select(key, "survivor.*", "source_rows")
+    )
+
+
 def deduplicate_orders(staged_orders: DataFrame) -> DataFrame:
     """One whole row per order, and the number of `source_rows` it stands for.
 
     The latest delivery survives, then the latest purchase, then the smallest status and customer, with
-    missing values last. The survivor is an aggregate, so copies collapse before the shuffle.
+    missing values last.
     """
     preferences = [
         _latest_first("delivered_ts"),
@@ -29,13 +45,7 @@ def deduplicate_orders(staged_orders: DataFrame) -> DataFrame:
         F.col("order_status"),
         F.col("customer_id"),
     ]
-    rank = F.struct(*(part for value in preferences for part in (value.isNull(), value)))
-    row = F.struct("customer_id", "order_status", "purchase_ts", "delivered_ts")
-    return (
-        staged_orders.groupBy("order_id")
-        .agg(F.min_by(row, rank).alias("survivor"), F.count("*").alias("source_rows"))
-        .select("order_id", "survivor.*", "source_rows")
-    )
+    return best_row(staged_orders, "order_id", preferences)
 
 
 def _latest_first(time: str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.lookup import lookup
 
+CATEGORY = "product_category_name"
+
 
 def smallest_per_key(table: DataFrame, key: str, attribute: str) -> DataFrame:
     """Each non-null key with its smallest non-null attribute; keys without one get no row."""
@@ -16,7 +18,7 @@ def smallest_per_key(table: DataFrame, key: str, attribute: str) -> DataFrame:
 
 def with_category(items: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
     """Add `product_category_name`. An inner join drops the rows whose product has no category."""
-    return lookup(items, smallest_per_key(products, "product_id", "product_category_name"), "product_id", how)
+    return lookup(items, smallest_per_key(products, "product_id", CATEGORY), "product_id", how)
 
 
 def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:

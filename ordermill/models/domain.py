@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The statuses that an order may have.
+# The statuses that an order may have, in the order in which it can pass through them.
 ORDER_STATUSES = (
     "created",
     "approved",
@@ -16,6 +16,7 @@ ORDER_STATUSES = (
     "canceled",
     "unavailable",
 )
+FINAL_STATUSES = ("delivered", "canceled", "unavailable")
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import TOTAL, rounded_mean
 from ordermill.functions.times import calendar_days, month_start, parse_time
+from ordermill.models.dimensions import CATEGORY, with_category
 from ordermill.models.domain import STANDARD_SEGMENTS, Segments
 from ordermill.operators.lookup import shuffled_lookup
 
@@ -46,6 +47,21 @@ def order_heads(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_months(orders: DataFrame) -> DataFrame:
+    """Each order that has a purchase time, with the `month` of its earliest one."""
+    return orders.groupBy("order_id").agg(month_start(F.min(purchase_time())).alias("month")).dropna()
+
+
+def order_categories(items: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
+    """`line_count` and `revenue` per order and category. With how='inner', uncategorised items drop out."""
+    lines = items.where(F.col("order_id").isNotNull()).select("order_id", "product_id", "price")
+    return (
+        with_category(lines, products, how)
+        .groupBy("order_id", CATEGORY)
+        .agg(F.count("*").alias("line_count"), F.sum("price").alias("revenue"))
+    )
+
+
 def total_items(heads: DataFrame, items: DataFrame, grain: tuple[str, ...], *figures: Column) -> DataFrame:
     """`total_value`, `items_count` and further `figures` per `grain`, for the order rows that have items."""
     totals = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import commonest
 from ordermill.functions.text import fold_spelling
+from ordermill.models.cleaning import best_row
 from ordermill.operators.lookup import lookup
 from ordermill.sources.scratch import materialize
 
@@ -38,3 +39,28 @@ def spelling_variants(table: DataFrame, column: str) -> DataFrame:
         .where(F.col("spellings") > 1)
     )
     return lookup(spellings, shared, "folded", "inner").select(column, "folded", "row_count", "preferred")
+
+
+def repair_customers(customers: DataFrame) -> DataFrame:
+    """One row per account with the proposed repairs applied; `repairs` lists the columns that they changed.
+
+    The account's most complete row survives, ties by its values. Its city gets the commonest spelling, and its
+    state becomes the one that more than half of its zip prefix's rows name, where those rows disagree.
+    """
+    values = [F.col(name) for name in customers.columns if name != "customer_id"]
+    gaps = sum(value.isNull().cast("int") for value in values)
+    accounts = best_row(customers.dropna(subset="customer_id"), "customer_id", [gaps, *values])
+
+    cities = spelling_variants(customers, "customer_city").select("customer_city", "preferred")
+    states = zip_state_conflicts(customers).where("2 * conflicting_rows < row_count")
+    # Once written, the proposals' real sizes decide whether they are broadcast.
+    proposed = accounts
+    for proposals in (cities, states.select("customer_zip_code_prefix", "likely_state")):
+        proposed = lookup(proposed, materialize(proposals), proposals.columns[0], sample_from=customers)
+
+    repaired = {
+        "customer_city": F.coalesce("preferred", "customer_city"),
+        "customer_state": F.coalesce("likely_state", "customer_state"),
+    }
+    repairs = F.concat_ws(",", *(F.when(~value.eqNullSafe(F.col(name)), name) for name, value in repaired.items()))
+    return proposed.withColumn("repairs", repairs).withColumns(repaired).select(*accounts.columns, "repairs")

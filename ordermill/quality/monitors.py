@@ -1,16 +1,18 @@
 """Checks whose expectations come from the data's own history instead of fixed bounds."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import day_of, month_number, parse_time
-from ordermill.models.dimensions import with_category
-from ordermill.models.orders import purchase_time
+from ordermill.models.dimensions import CATEGORY, with_category
+from ordermill.models.orders import order_categories, order_months, purchase_time
 from ordermill.operators.lookup import lookup
 from ordermill.operators.ordering import fill_days, value_at, with_positions
-from ordermill.reports.categories import CATEGORY, order_categories, order_months
+from ordermill.quality.checks import Check
+from ordermill.quality.evaluation import run_checks
 from ordermill.sources.scratch import materialize
 
 
@@ -36,6 +38,29 @@ def daily_volume_anomalies(orders: DataFrame, weeks: int = 8, factor: float = 2)
     )
 
 
+def violation_spikes(
+    table: DataFrame, checks: Sequence[Check], time: str, days: int = 28, deviations: float = 4, min_rows: int = 3
+) -> DataFrame:
+    """Each day's violations of each check, against the rate of the `days` before; days without any get no row.
+
+    On dirty data a check fails nearly every day, which says little. A day `is_spike` if at least `min_rows`
+    rows fail and that is `deviations` binomial standard deviations more than the recent rate predicts.
+    """
+    daily = run_checks(table.withColumn("day", day_of(time)).dropna(subset="day"), checks, by=["day"])
+    lately = Window.partitionBy("check_no").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    found, expected = F.col("unexpected_count"), F.col("expected_count")
+    # Half a violation is added, so that a clean past still leaves room for chance.
+    rate = (F.sum(found).over(lately) + 0.5) / (F.sum("element_count").over(lately) + 1)
+    limit = expected + deviations * F.sqrt(expected * (1 - expected / F.col("element_count")))
+    return (
+        daily.select("day", "check_type", "column_name", "element_count", found, rate.alias("rate"))
+        .withColumn("expected_count", F.col("rate") * F.col("element_count"))
+        .withColumn("is_spike", F.coalesce((found >= min_rows) & (found > limit), F.lit(False)))
+        .where(found > 0)
+        .drop("rate")
+    )
+
+
 def category_mix_drift(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """How far each month's shares of items per category moved from the month before, from 0 to 1.
 

@@ -15,6 +15,7 @@ from ordermill.quality import (
     audits,
     delivered_files,
     evaluation,
+    impact,
     master_data,
     monitors,
     profiling,
@@ -23,7 +24,7 @@ from ordermill.quality import (
     sketches,
     suggestions,
 )
-from ordermill.quality.suites import CHECKED_TABLES, STANDING_SUITES
+from ordermill.quality.suites import CHECKED_TABLES, FEED_CHECKS, ORDER_ITEMS_SUITE, ORDERS_SUITE, STANDING_SUITES
 from ordermill.sources import deliveries
 from ordermill.sources.tables import RAW_TABLES, read_raw, read_raw_by_name, read_table
 from ordermill.sources.warehouse import Warehouse
@@ -62,6 +63,20 @@ def unexpected_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return offenders.drop("table_name", "check_type")
 
 
+def violation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue behind each standing check's violations in orders and items."""
+    tables = read_raw_by_name(spark, data_dir, ["orders", "order_items"])
+    return with_doubles(impact.revenue_at_stake(tables, [ORDERS_SUITE, ORDER_ITEMS_SUITE], tables["order_items"]))
+
+
+def violation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log's violations per day and check, marking bursts that the usual dirt doesn't explain."""
+    checks = list(FEED_CHECKS.values())
+    log = read_table(spark, data_dir, "order_updates")
+    updates = log.select("update_id", "changed_at", *(check.column for check in checks)).distinct()
+    return monitors.violation_spikes(updates, checks, "changed_at")
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys of every raw table, telling plain copies from conflicts."""
     tables = read_raw_by_name(spark, data_dir)
@@ -103,6 +118,12 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.unsettled_orders(*read_raw(spark, data_dir, "order_items", "payments"))
 
 
+def pending_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that merging the change log would add, remove or change, and in which columns."""
+    orders, log = read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "order_updates")
+    return reconciliation.pending_changes(orders, log)
+
+
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's number of orders, judged against the same weekday lately."""
     return monitors.daily_volume_anomalies(*read_raw(spark, data_dir, "orders"))
@@ -133,6 +154,12 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_data.spelling_variants(*read_raw(spark, data_dir, "customers"), "customer_city")
 
 
+def repaired_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write one row per account, with the usual spelling of its city and the likely state of its zip prefix."""
+    repaired = master_data.repair_customers(*read_raw(spark, data_dir, "customers"))
+    return Warehouse(spark, target).overwrite("repaired_customers", repaired)
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every delivered column, judged by all its values."""
     parsed = deliveries.parse_latest(read_table(spark, data_dir, "csv_files"))

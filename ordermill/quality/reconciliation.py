@@ -1,4 +1,4 @@
-"""Why totals that should agree don't: between the order tables, the category view and payments.
+"""Why tables that should agree don't: the order tables, the category view, payments and the change log.
 
 Each comparison stacks its tables and groups them by the shared id, so no table multiplies another.
 """
@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import sum_or_zero
-from ordermill.functions.columns import as_rows
+from ordermill.functions.columns import as_rows, column_named
 from ordermill.functions.times import elapsed_days
+from ordermill.models.history import latest_changes
 from ordermill.models.orders import delivery_days, delivery_time, purchase_time
 from ordermill.operators.combine import union_all
+from ordermill.sources.scratch import materialize
 
 AMOUNT = "decimal(38,2)"
 
@@ -104,3 +106,43 @@ def unsettled_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
         .withColumn("verdict", verdict)
         .where(F.col("verdict").isNotNull())
     )
+
+
+def table_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys that were 'added', 'removed' or 'changed' between two versions of a table.
+
+    Keys may repeat: a key is changed unless both versions hold the same rows for it equally often. Its
+    `changed_columns` are those on which its rows don't all agree, where null equals null.
+    """
+    sides = [before.withColumn("_is_after", F.lit(False)), after.withColumn("_is_after", F.lit(True))]
+    variants = union_all(sides).groupBy(*map(column_named, before.columns))
+    counted = variants.agg(F.count_if(~F.col("_is_after")).alias("_before"), F.count_if("_is_after").alias("_after"))
+
+    def name_if_varied(name: str) -> Column:
+        value = F.struct(column_named(name))
+        return F.when(F.min(value) != F.max(value), name)
+
+    rows_before, rows_after = F.sum("_before"), F.sum("_after")
+    varied = F.concat_ws(",", *(name_if_varied(name) for name in before.columns if name != key))
+    change = (
+        F.when(rows_before == 0, "added")
+        .when(rows_after == 0, "removed")
+        .when(F.bool_or(F.col("_before") != F.col("_after")), "changed")
+    )
+    return (
+        counted.groupBy(column_named(key))
+        .agg(
+            change.alias("change"),
+            rows_before.alias("rows_before"),
+            rows_after.alias("rows_after"),
+            F.when(change == "changed", varied).alias("changed_columns"),
+        )
+        .where(F.col("change").isNotNull())
+    )
+
+
+def pending_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The `table_diff` that merging the change log would make to the orders. Nothing is merged."""
+    latest = materialize(latest_changes(updates))
+    touched = orders.join(latest, "order_id", "left_semi")
+    return table_diff(touched, latest.where(~F.col("is_deleted")), "order_id")

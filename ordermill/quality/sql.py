@@ -1,6 +1,6 @@
 """What the quality reports must return, stated plainly in DuckDB SQL. Tests compare the two."""
 
-from ordermill.models.sql import STATUSES, WITH_MODELS, time_of
+from ordermill.models.sql import STATUSES, WITH_MODELS, ratio, time_of
 from ordermill.quality.audits import TABLE_KEYS, TABLE_LINKS
 from ordermill.sources.tables import RAW_COLUMNS
 
@@ -229,3 +229,86 @@ CITY_SPELLING_VARIANTS_SQL = r"""
     )
     WHERE folded <> '' QUALIFY count(*) OVER (PARTITION BY folded) > 1
 """
+
+REPAIRED_CUSTOMERS_SQL = f"""
+    WITH accounts AS (
+        SELECT *, count(*) OVER (PARTITION BY customer_id) AS source_rows FROM raw_customers
+        WHERE customer_id NOTNULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY customer_id
+            ORDER BY (customer_unique_id ISNULL)::INT + (customer_zip_code_prefix ISNULL)::INT
+                     + (customer_city ISNULL)::INT + (customer_state ISNULL)::INT,
+                     customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
+        )
+    ),
+    proposed AS (
+        SELECT accounts.*, coalesce(preferred, customer_city) AS city,
+               if(2 * conflicting_rows < zips.row_count, likely_state, customer_state) AS state
+        FROM accounts
+        LEFT JOIN ({CITY_SPELLING_VARIANTS_SQL}) USING (customer_city)
+        LEFT JOIN ({ZIP_STATE_CONFLICTS_SQL}) zips USING (customer_zip_code_prefix)
+    )
+    SELECT customer_id, customer_unique_id, customer_zip_code_prefix, city AS customer_city, state AS customer_state,
+           source_rows,
+           concat_ws(',', if(city IS DISTINCT FROM proposed.customer_city, 'customer_city', NULL),
+                     if(state IS DISTINCT FROM proposed.customer_state, 'customer_state', NULL)) AS repairs
+    FROM proposed
+"""
+
+VIOLATION_IMPACT_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{check_type}' AS check_type, '{column}' AS column_name,
+           (SELECT count(*) FROM raw_{table} WHERE {condition}) AS unexpected_count,
+           (SELECT count(DISTINCT order_id) FROM raw_{table} WHERE {condition}) AS orders,
+           coalesce(sum(price), 0)::DOUBLE AS revenue,
+           {ratio("100 * coalesce(sum(price), 0)", "SELECT sum(price) FROM raw_order_items", 2)} AS revenue_share_pct
+    FROM raw_order_items WHERE order_id IN (SELECT order_id FROM raw_{table} WHERE {condition})
+    """
+    for table, check_type, column, condition in VIOLATIONS
+    if table != "customers"
+)
+
+_DAILY_FEED_OUTCOMES = " UNION ALL ".join(
+    f"""
+    SELECT changed_at::DATE AS day, '{check_type}' AS check_type, '{column}' AS column_name,
+           count(*) AS element_count, count(*) FILTER ({condition}) AS unexpected_count
+    FROM (SELECT DISTINCT * FROM order_updates) GROUP BY day
+    """
+    for table, check_type, column, condition in VIOLATIONS
+    if table == "orders" and check_type != "unique"
+)
+
+VIOLATION_SPIKES_SQL = f"""
+    WITH daily AS ({_DAILY_FEED_OUTCOMES}),
+    rated AS (
+        SELECT *, (
+            SELECT (sum(unexpected_count)::DOUBLE + 0.5) / (sum(element_count) + 1) FROM daily past
+            WHERE past.column_name = daily.column_name AND daily.day - past.day BETWEEN 1 AND 28
+        ) AS rate
+        FROM daily WHERE unexpected_count > 0
+    )
+    SELECT * EXCLUDE (rate), rate * element_count AS expected_count,
+           (unexpected_count >= 3 AND unexpected_count > expected_count + 4 * sqrt(expected_count * (1 - rate)))
+           IS TRUE AS is_spike
+    FROM rated
+"""
+
+_VARIED_ORDER_COLUMNS = ", ".join(
+    f"if(bool_or(stored.{name} IS DISTINCT FROM latest.{name}), '{name}', NULL)" for name in RAW_COLUMNS["orders"]
+)
+
+PENDING_ORDER_CHANGES_SQL = f"""
+    WITH latest AS (
+        SELECT * FROM order_updates WHERE order_id NOTNULL
+        QUALIFY 1 = row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, update_id DESC)
+    ),
+    compared AS (
+        SELECT latest.order_id, count(stored.order_id) AS rows_before, (NOT is_deleted)::BIGINT AS rows_after,
+               concat_ws(',', {_VARIED_ORDER_COLUMNS}) AS varied
+        FROM latest LEFT JOIN raw_orders AS stored ON stored.order_id = latest.order_id
+        GROUP BY latest.order_id, is_deleted
+    )
+    SELECT order_id, if(rows_before = 0, 'added', if(rows_after = 0, 'removed', 'changed')) AS change,
+           rows_before, rows_after, if(change = 'changed', varied, NULL) AS changed_columns
+    FROM compared WHERE rows_before <> rows_after OR (rows_after = 1 AND varied <> '')
+"""

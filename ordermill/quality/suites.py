@@ -54,6 +54,14 @@ CUSTOMERS_SUITE = Suite(
 STANDING_SUITES = (ORDERS_SUITE, ORDER_ITEMS_SUITE, CUSTOMERS_SUITE)
 CHECKED_TABLES = tuple(suite.table for suite in STANDING_SUITES)
 
+# What each single change of an order must meet, under the names of the daily counts of violations.
+FEED_CHECKS = {
+    "null_order_ids": not_null("order_id"),
+    "null_customer_ids": not_null("customer_id"),
+    "null_timestamps": not_null("order_purchase_timestamp"),
+    "invalid_statuses": in_set("order_status", ORDER_STATUSES),
+}
+
 # The key tests of the staging views and the order mart.
 MART_TESTS = Suite("mart_order_metrics_keys", "mart_order_metrics", (not_null("order_id"), unique("order_id")))
 MODEL_TESTS = (

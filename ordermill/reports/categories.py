@@ -12,29 +12,12 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import percentage
 from ordermill.functions.times import month_start
-from ordermill.models.dimensions import with_category, with_customer_state
-from ordermill.models.orders import purchase_time
+from ordermill.models.dimensions import CATEGORY, with_category, with_customer_state
+from ordermill.models.orders import order_categories, order_months, purchase_time
 from ordermill.operators.ordering import top_per_group
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import small_table
 
-CATEGORY = "product_category_name"
-
-
-def order_categories(items: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """`line_count` and `revenue` per order and category. With how='inner', uncategorised items drop out."""
-    lines = items.where(F.col("order_id").isNotNull()).select("order_id", "product_id", "price")
-    return (
-        with_category(lines, products, how)
-        .groupBy("order_id", CATEGORY)
-        .agg(F.count("*").alias("line_count"), F.sum("price").alias("revenue"))
-    )
-
-
-def order_months(orders: DataFrame) -> DataFrame:
-    """Each order that has a purchase time, with the `month` of its earliest one."""
-    return orders.groupBy("order_id").agg(month_start(F.min(purchase_time())).alias("month")).dropna()
-
 
 def top_categories_by_month(
     orders: DataFrame, items: DataFrame, products: DataFrame, top: int = 10

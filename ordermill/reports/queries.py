@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.amounts import with_doubles
+from ordermill.models.history import status_history
 from ordermill.models.orders import customer_stats
 from ordermill.models.queries import read_order_metrics
-from ordermill.reports import business, categories, customers, delivery
-from ordermill.sources.tables import read_raw
+from ordermill.reports import business, categories, customers, delivery, orders
+from ordermill.sources.scratch import materialize
+from ordermill.sources.tables import read_raw, read_table
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +103,14 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores by how far delivery missed the promised day."""
     return with_doubles(delivery.review_score_by_delay(*read_raw(spark, data_dir, "reviews", "orders")))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast orders go from each status to each other, and which steps are out of order."""
+    history = materialize(status_history(read_table(spark, data_dir, "order_updates")))
+    return with_doubles(orders.status_transitions(history))
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, share and mean installments of each payment method per purchase month."""
+    return with_doubles(orders.payment_mix(*read_raw(spark, data_dir, "payments", "orders")))

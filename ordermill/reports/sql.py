@@ -1,6 +1,6 @@
 """What the reports must return, stated plainly in DuckDB SQL over the source tables. Tests compare the two."""
 
-from ordermill.models.sql import STATUSES, WITH_MODELS, mean, ratio, segment
+from ordermill.models.sql import ORDER_STATUS_HISTORY_SQL, STATUSES, WITH_MODELS, mean, ratio, segment
 
 KPI_SUMMARY_SQL = f"""{WITH_MODELS}
     SELECT count(DISTINCT order_id) AS total_orders, {mean("value", 2)} AS avg_order_value,
@@ -195,3 +195,30 @@ REVIEW_SCORE_BY_DELAY_SQL = f"""{WITH_MODELS},
     FROM (SELECT DISTINCT * FROM raw_reviews) LEFT JOIN delays USING (order_id)
     WHERE review_score BETWEEN 1 AND 5 GROUP BY delay_days
 """
+
+STATUS_TRANSITIONS_SQL = f"""
+    WITH steps AS (
+        SELECT order_status AS from_status, lead(order_status) OVER life AS to_status,
+               date_sub('second', valid_from, valid_to) AS seconds
+        FROM ({ORDER_STATUS_HISTORY_SQL})
+        WINDOW life AS (PARTITION BY order_id ORDER BY version)
+        QUALIFY lead(version) OVER life NOTNULL
+    )
+    SELECT from_status, to_status, count(*) AS transitions,
+           {ratio("sum(seconds)", "3600 * count(*)", 1)} AS avg_hours, {ratio("max(seconds)", "3600", 1)} AS max_hours,
+           CASE WHEN (from_status IN {STATUSES} AND to_status IN {STATUSES}) IS NOT TRUE THEN 'unknown_status'
+                WHEN from_status = to_status THEN 'restored'
+                WHEN from_status IN ('delivered', 'canceled', 'unavailable') THEN 'reopened'
+                WHEN list_position(list_value{STATUSES}, to_status)
+                     < list_position(list_value{STATUSES}, from_status) THEN 'backward'
+                ELSE 'forward' END AS verdict
+    FROM steps GROUP BY from_status, to_status
+"""
+
+PAYMENT_MIX_SQL = f"""{WITH_MODELS}
+    SELECT month, payment_method, count(DISTINCT order_id) AS orders, count(*) AS payments,
+           sum(payment_value)::DOUBLE AS paid, {mean("installments", 1)} AS avg_installments,
+           {ratio("100 * sum(payment_value)", "sum(sum(payment_value)) OVER (PARTITION BY month)", 2)} AS paid_share_pct
+    FROM raw_payments LEFT JOIN order_places USING (order_id)
+    GROUP BY month, payment_method
+"""

@@ -8,21 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.times import day_of, elapsed_seconds
-from ordermill.models.domain import ORDER_STATUSES
 from ordermill.operators.combine import union_all
-from ordermill.quality.checks import in_set, not_null
 from ordermill.quality.evaluation import violating_rows
+from ordermill.quality.suites import FEED_CHECKS
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runtime import first_arrivals, running_totals, start
 
-# The checks on each update, under the names of their daily counts.
-FEED_CHECKS = {
-    "null_order_ids": not_null("order_id"),
-    "null_customer_ids": not_null("customer_id"),
-    "null_timestamps": not_null("order_purchase_timestamp"),
-    "invalid_statuses": in_set("order_status", ORDER_STATUSES),
-}
 LATE_AFTER_SECONDS = 3600
 
 

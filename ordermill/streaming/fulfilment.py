@@ -1,4 +1,4 @@
-"""Where orders stand right now, from the change feed: the status board and slow-shipment alerts."""
+"""Where orders stand right now, from the change feed: the orders table, the status board and alerts."""
 
 from datetime import timedelta
 
@@ -11,6 +11,7 @@ from ordermill.functions.times import month_label
 from ordermill.models.history import CHANGE_ORDER, latest_changes
 from ordermill.operators.lookup import lookup, shuffled_lookup
 from ordermill.operators.rollup import Rollup
+from ordermill.plans.changes import CurrentOrders
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runtime import start
@@ -18,6 +19,19 @@ from ordermill.streaming.runtime import start
 CLOSING_STATUSES = ("delivered", "canceled")
 
 
+def maintain_current_orders(
+    warehouse: Warehouse, updates: DataFrame, orders: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep `current_orders` equal to the export `orders` with all changes so far merged in.
+
+    The table remembers each order's last change, so the job needs no state and a replayed batch does nothing.
+    """
+    table = CurrentOrders(warehouse)
+    if not table.exists():
+        table.start_from(orders)
+    return start(updates, warehouse, "current_orders", lambda batch, _: table.apply(batch), "append", every)
+
+
 def maintain_status_board(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `status_board` current: orders per current status, their share, and the longest unchanged.
 
