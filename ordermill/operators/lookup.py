@@ -1,17 +1,23 @@
 """A fact-to-dimension join that stays balanced when one key holds much of the facts.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The dimensions
-here come from an aggregate on the join key, which hides the skew from it, so hot keys are salted instead.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing reuses
+that shuffle. The joins here sit next to aggregates on the join key, so hot keys are salted instead.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from typing import Any
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermill.functions.columns import column_named
+from ordermill.sources.tables import small_table
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
-_SALT = "_salt"
+# A hot key is cut so finely that this many of its pieces make an average partition.
+PIECES_PER_PARTITION = 16
 
 
 def lookup(
@@ -31,24 +37,33 @@ def shuffled_lookup(
 ) -> DataFrame:
     """`lookup` for a dimension of any size.
 
-    The facts of each hot key are spread over all partitions, and only those keys' dimension rows are copied.
+    The facts of a hot key are cut into pieces in proportion to its share, and its dimension row is copied once
+    per piece. Hot keys and copies are both bounded by the number of shuffle partitions, whatever the data.
     If `facts` is costly to compute, `sample_from` names a cheaper frame with the same hot keys.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = facts if sample_from is None else sample_from
-    hot = [] if fits_broadcast(sampled) else hot_keys(sampled, key, max_keys=2 * partitions)
-    if not hot:
+    shares = {} if fits_broadcast(sampled) else hot_keys(sampled, key, max_keys=2 * partitions)
+    if not shares:
         return facts.join(dimension, key, how)
 
+    hot = small_table(
+        facts.sparkSession,
+        [(value, math.ceil(share * partitions * PIECES_PER_PARTITION)) for value, share in shares.items()],
+        StructType().add("_hot_key", facts.schema[key].dataType).add("_pieces", "integer"),
+    )
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot), column_named(key).eqNullSafe(F.col("_hot_key")), "left")
+
     # The salt depends on the row and its input partition: exact copies spread out too, and a task that is
     # run again sends every row where it went before.
-    salts = 4 * partitions
-    is_hot = _is_one_of(column_named(key), hot)
-    spread = F.pmod(F.hash(F.spark_partition_id(), *map(column_named, facts.columns)), F.lit(salts))
-    salted = facts.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [key, _SALT], how).drop(_SALT)
+    pieces = F.ifnull("_pieces", F.lit(1))
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *map(column_named, facts.columns)), pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    salted = with_pieces(facts).withColumn("_salt", one_salt).drop(*hot.columns)
+    copied = with_pieces(dimension).withColumn("_salt", every_salt).drop(*hot.columns)
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -57,17 +72,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str, max_keys: int) -> list:
-    """The keys, null included, that hold at least 1/`max_keys` of a sample of the rows.
+def hot_keys(rows: DataFrame, key: str, max_keys: int) -> dict[Any, float]:
+    """The keys, null included, that hold at least 1/`max_keys` of a sample of the rows, with their shares.
 
-    The list only steers how work is spread: a key that is missed or wrongly listed changes no result.
+    They only steer how work is spread: a key that is missed or wrongly listed changes no result.
     """
     sample = rows.select(column_named(key).alias("key")).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(max_keys + 1).collect()
-    return [row.key for row in largest[1:] if row.rows >= max(largest[0].rows / max_keys, MIN_SAMPLED_ROWS)]
-
-
-def _is_one_of(value: Column, candidates: list) -> Column:
-    listed = value.isin([candidate for candidate in candidates if candidate is not None])
-    return listed | value.isNull() if None in candidates else listed
+    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(max_keys + 1)
+    shares = {row.key: row.rows / largest[0].rows for row in largest[1:] if row.rows >= MIN_SAMPLED_ROWS}
+    return {value: share for value, share in shares.items() if share >= 1 / max_keys}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import month_label
 from ordermill.models.history import CHANGE_ORDER, newer_changes
 from ordermill.models.orders import monthly_revenue, order_heads, order_metrics, purchase_time
-from ordermill.operators.rollup import Rollup
+from ordermill.operators.lookup import lookup
+from ordermill.operators.merge import Rollup, merge
 from ordermill.sources.scratch import materialized
 from ordermill.sources.tables import RAW_COLUMNS, small_table
 from ordermill.sources.warehouse import Warehouse
@@ -57,7 +58,7 @@ class CurrentOrders:
         stored = self._table.read()
         applied = stored.where(F.col("update_id").isNotNull())
         with materialized(newer_changes(updates.select(stored.columns), applied)) as changes:
-            self._table.merge(changes, changes.select("order_id"))
+            merge(self._table, changes, changes.select("order_id"))
 
     def read(self) -> DataFrame:
         """The orders as they stand; `last_update_id` is null for rows that the log never touched."""
@@ -73,7 +74,7 @@ class CurrentRevenue:
     """
 
     def __init__(self, warehouse: Warehouse, order_items: DataFrame):
-        self._items = order_items
+        self._items = order_items.select("order_id", "order_item_id", "price")
         self._applied = warehouse.atomic("applied_changes", month_label("changed_at"))
         self._tables = Rollup(
             warehouse.atomic("current_order_metrics", month_label("order_purchase_timestamp")),
@@ -94,7 +95,7 @@ class CurrentRevenue:
         """Merge a batch of changes, replacing only the months that gain, lose or change an order."""
         with materialized(newer_changes(updates, self._applied.read())) as changes:
             live = changes.where(~F.col("is_deleted"))
-            changed = order_metrics(live, self._items.join(live, "order_id", "left_semi"))
+            changed = order_metrics(live, lookup(self._items, live.select("order_id"), "order_id", "left_semi"))
             self._tables.merge(changed, order_heads(changes), "order_id")
             self._applied.append(changes.select("order_id", *CHANGE_ORDER))
 

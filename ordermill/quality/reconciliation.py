@@ -12,6 +12,7 @@ from ordermill.functions.times import elapsed_days
 from ordermill.models.history import latest_changes
 from ordermill.models.orders import delivery_days, delivery_time, purchase_time
 from ordermill.operators.combine import union_all
+from ordermill.operators.lookup import lookup
 from ordermill.sources.scratch import materialize
 
 AMOUNT = "decimal(38,2)"
@@ -144,5 +145,5 @@ def table_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 def pending_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The `table_diff` that merging the change log would make to the orders. Nothing is merged."""
     latest = materialize(latest_changes(updates))
-    touched = orders.join(latest, "order_id", "left_semi")
+    touched = lookup(orders, latest.select("order_id"), "order_id", "left_semi")
     return table_diff(touched, latest.where(~F.col("is_deleted")), "order_id")

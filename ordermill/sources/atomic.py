@@ -86,23 +86,6 @@ class AtomicTable:
         """Add rows."""
         self.replace_partitions(rows, (), batch_id)
 
-    def merge(
-        self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None, partitions: Collection[str] | None = None
-    ) -> None:
-        """Drop the stored rows that match a row of `keys`, and add `rows`.
-
-        Only partitions that hold one of the keys are rewritten. They are found by a scan of the key columns,
-        unless the caller knows them. `keys` should be a written table: Spark then broadcasts it if it is
-        small, and otherwise splits a key that many stored rows share.
-        """
-        if not self.exists():
-            self.append(rows, batch_id)
-        elif not self.has_batch(batch_id):
-            if partitions is None:
-                partitions = self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))
-            kept = self.read(partitions).join(keys, keys.columns, "left_anti")
-            self.replace_partitions(rows.unionByName(kept), partitions, batch_id)
-
     def replace_partitions(
         self,
         rows: DataFrame,

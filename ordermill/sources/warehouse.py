@@ -25,7 +25,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None, database: str | None = None):
         self.spark = spark
-        self.location = files.absolute(spark, str(location)) if location else new_folder(spark, "warehouse")
+        self.location = files.absolute(spark, str(location or new_folder(spark, "warehouse")))
         self.database = database or f"ordermill_{sha256(self.location.encode()).hexdigest()[:12]}"
 
     def path(self, name: str) -> str:
@@ -42,9 +42,9 @@ class Warehouse:
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table in place and return it as stored. After a failure it must be built again."""
-        table = self._catalog_name(name)
-        rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=self.path(name))
-        return self.spark.table(table)
+        entry = self._replaceable(name)
+        rows.write.saveAsTable(entry, format="parquet", mode="overwrite", path=self.path(name))
+        return self.spark.table(entry)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side, and return them as stored."""
@@ -57,11 +57,11 @@ class Warehouse:
         The rows are written aside. Until that has succeeded and `audit` has seen them without raising,
         every reader keeps the earlier contents.
         """
-        table = self.atomic(name)
+        table, entry = self.atomic(name), self._replaceable(name)
         earlier = table.read().dtypes if table.exists() else None
         table.overwrite(rows, audit=audit)
-        stored, (folder,), entry = table.read(), table.folders(), self._catalog_name(name)
-        if stored.dtypes == earlier and self._is_external(entry):
+        stored, (folder,) = table.read(), table.folders()
+        if stored.dtypes == earlier and self.spark.catalog.tableExists(entry):
             self.spark.sql(f"ALTER TABLE {entry} SET LOCATION ?", [folder])
         else:
             self._register(entry, folder, stored.schema)
@@ -78,8 +78,10 @@ class Warehouse:
 
     def attach(self, name: str, path: str) -> None:
         """Make Parquet files available to views and SQL clients under a name, without copying them."""
-        entry = self._catalog_name(name)
-        self._register(entry, files.absolute(self.spark, path))
+        entry, path = self._replaceable(name), files.absolute(self.spark, path)
+        if files.exists(self.spark, self.path(name)) and path != self.data_path(name):
+            raise ValueError(f"The warehouse has its own table {name}; attach {path} to another warehouse")
+        self._register(entry, path)
         if files.count_matches(self.spark, f"{path}/*=*"):
             self.spark.catalog.recoverPartitions(entry)
 
@@ -96,21 +98,22 @@ class Warehouse:
         return table.read() if table.exists() else self.spark.table(self._registered(name))
 
     def _register(self, entry: str, path: str, schema: StructType | None = None) -> None:
-        if self._is_external(entry):
+        if self.spark.catalog.tableExists(entry):
             self.spark.sql(f"DROP TABLE {entry}")
-        elif self.spark.catalog.tableExists(entry):
-            raise ValueError(f"{entry} is a view or a managed table, and is not this warehouse's to replace")
         self.spark.catalog.createTable(entry, path, "parquet", schema)
 
-    def _is_external(self, entry: str) -> bool:
-        """Whether the catalog has this table and only points at its files, so that dropping it loses nothing."""
-        return self.spark.catalog.tableExists(entry) and self.spark.catalog.getTable(entry).tableType == "EXTERNAL"
+    def _replaceable(self, name: str) -> str:
+        """A table's catalog name, provided that any entry under it only points at files and owns none."""
+        entry, catalog = self._catalog_name(name), self.spark.catalog
+        if catalog.tableExists(entry) and catalog.getTable(entry).tableType != "EXTERNAL":
+            raise ValueError(f"{entry} is a view or a managed table, and is not this warehouse's to replace")
+        return entry
 
     def _registered(self, name: str) -> str:
-        table = self._catalog_name(name)
-        if not self.spark.catalog.tableExists(table):
+        entry = self._catalog_name(name)
+        if not self.spark.catalog.tableExists(entry):
             self.attach(name, self.data_path(name))
-        return table
+        return entry
 
     def _catalog_name(self, name: str) -> str:
         database = quoted(self.database)

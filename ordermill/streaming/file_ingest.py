@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.operators.merge import merge
 from ordermill.session import map_concurrently
 from ordermill.sources.deliveries import FILE_KEY, field, file_records, latest_files, parse_files
 from ordermill.sources.scratch import materialized
@@ -11,6 +12,7 @@ from ordermill.sources.tables import RAW_COLUMNS, RAW_TABLES
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runtime import start
 
+LEDGER = "load_ledger"
 QUARANTINE = "rejected_files"
 UNDECLARED = "landed_other"
 
@@ -22,28 +24,33 @@ def ingest_files(warehouse: Warehouse, delivered: DataFrame, every: str | None =
     map `other_fields`. Files for undeclared tables go to `landed_other`, and broken files to `rejected_files`.
     The ledger is committed last, so a batch that was cut short is seen again just as it was.
     """
-    ledger = warehouse.batch_log("load_ledger")
+    ledger = warehouse.batch_log(LEDGER)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = latest_files(batch, ledger.read() if ledger.exists() else None)
         routed = parse_files(arrived).withColumns({"kept_in": _destination(), "batch_id": F.lit(batch_id)})
-
         with materialized(routed, warehouse.spark, partition_by=("kept_in",)) as parsed:
-            names = parsed.select(*FILE_KEY)
             entries = _ledger_entries(parsed)
-            replaced = ledger.read().join(names, FILE_KEY, "left_semi") if ledger.exists() else entries.limit(0)
-            # All these tables are partitioned by batch, so the ledger tells where replaced files lie.
-            partitions = ledger.partitions_of(replaced)
-            tables = [row.kept_in for row in entries.unionByName(replaced).select("kept_in").distinct().collect()]
+            earlier = ledger.read().join(entries, FILE_KEY, "left_semi") if ledger.exists() else entries.limit(0)
+            with materialized(earlier) as replaced:
+                _store(warehouse, parsed, replaced, batch_id)
+
+    return start(delivered, warehouse, LEDGER, on_batch, "append", every)
+
 
-            def store(table: str) -> None:
-                rows = _rows_for(table, parsed.where(F.col("kept_in") == table))
-                warehouse.batch_log(table).merge(rows, names, batch_id, partitions)
+def _store(warehouse: Warehouse, parsed: DataFrame, replaced: DataFrame, batch_id: int) -> None:
+    """Put parsed files in the place of those whose ledger entries they replace."""
+    ledger, entries, old_ids = warehouse.batch_log(LEDGER), _ledger_entries(parsed), replaced.select("file_id")
+    # All these tables are partitioned by batch, so the ledger tells where replaced files lie.
+    partitions = ledger.partitions_of(replaced)
+    tables = [row.kept_in for row in entries.unionByName(replaced).select("kept_in").distinct().collect()]
 
-            map_concurrently(warehouse.spark, store, tables)
-            ledger.merge(entries, names, batch_id, partitions)
+    def store(table: str) -> None:
+        rows = _rows_for(table, parsed.where(F.col("kept_in") == table))
+        merge(warehouse.batch_log(table), rows, old_ids, batch_id, partitions)
 
-    return start(delivered, warehouse, "load_ledger", on_batch, "append", every)
+    map_concurrently(warehouse.spark, store, tables)
+    merge(ledger, entries, old_ids, batch_id, partitions)
 
 
 def _destination() -> Column:

@@ -10,7 +10,7 @@ from ordermill.functions.amounts import percentage
 from ordermill.functions.times import month_label
 from ordermill.models.history import CHANGE_ORDER, latest_changes
 from ordermill.operators.lookup import lookup, shuffled_lookup
-from ordermill.operators.rollup import Rollup
+from ordermill.operators.merge import Rollup, merge
 from ordermill.plans.changes import CurrentOrders
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
@@ -81,7 +81,7 @@ def alert_slow_shipments(
         events = events.where(F.col("order_id").isNotNull())
         with materialized(events.where(is_new | falls_due).select("order_id").distinct()) as affected:
             is_slow = F.coalesce("closed_at", now) > F.col("shipped_at") + F.lit(allowed)
-            alerts.merge(_shipments(events, affected).where(is_slow), affected, batch_id)
+            merge(alerts, _shipments(events, affected).where(is_slow), affected, batch_id)
 
     return start(updates, warehouse, "slow_shipments", on_batch, "append", every)
 

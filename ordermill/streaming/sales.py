@@ -10,6 +10,7 @@ from ordermill.models.dimensions import with_category
 from ordermill.models.orders import ORDER_KEY, order_heads
 from ordermill.operators.combine import union_all
 from ordermill.operators.lookup import lookup, shuffled_lookup
+from ordermill.operators.merge import merge
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runtime import first_arrivals, running_totals, start
@@ -36,26 +37,24 @@ def maintain_order_metrics(
         )
         log.append(subtotals.withColumn("batch_id", F.lit(batch_id)), batch_id)
         history = log.read()
+        if not metrics.exists():
+            metrics.append(_assemble_orders(history, history), batch_id)
+            return
         with materialized(history.where(F.col("batch_id") == batch_id).select("order_id").distinct()) as touched:
-            metrics.merge(_assemble_orders(history, touched), touched, batch_id)
+            relevant = lookup(history, touched, "order_id", "left_semi")
+            merge(metrics, _assemble_orders(relevant, history), touched, batch_id)
 
     items = order_items.where(F.col("order_id").isNotNull()).select("order_id", "order_item_id", "price")
     sides = [order_heads(orders).withColumn("is_item", F.lit(False)), items.withColumn("is_item", F.lit(True))]
     return start(union_all(sides), warehouse, "live_order_metrics", on_batch, "append", every)
 
 
-def _assemble_orders(subtotals: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """The metrics of the given orders. An order has at most one item subtotal per batch."""
+def _assemble_orders(subtotals: DataFrame, sample_from: DataFrame) -> DataFrame:
     heads = subtotals.where(~F.col("is_item")).select(*ORDER_KEY, "rows", "delivery_days")
-    totals = (
-        subtotals.where("is_item")
-        .join(order_ids, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sum("value").alias("value"), F.sum("items").alias("items"))
-    )
-    wanted = lookup(heads, order_ids, "order_id", "left_semi")
+    sums = [F.sum("value").alias("value"), F.sum("items").alias("items")]
+    totals = subtotals.where("is_item").groupBy("order_id").agg(*sums)
     return (
-        shuffled_lookup(wanted, totals.hint("merge"), "order_id", "inner", sample_from=heads)
+        shuffled_lookup(heads, totals.hint("merge"), "order_id", "inner", sample_from)
         .groupBy(*ORDER_KEY)
         .agg(
             F.sum(F.col("value") * F.col("rows")).cast(TOTAL).alias("total_value"),

@@ -34,7 +34,7 @@ def test_salted_lookup_equals_a_plain_join(as_if_large, facts, dimension, how):
 
 
 def test_lookup_spreads_hot_keys_over_tasks(as_if_large, facts, dimension):
-    assert hot_keys(facts, "key", max_keys=16) == [7, None]
+    assert hot_keys(facts, "key", max_keys=16) == pytest.approx({7: 1 / 3, None: 1 / 6}, abs=0.05)
     placed = lookup(facts, dimension, "key").select("label", F.spark_partition_id().alias("task"))
     assert max(Counter(row.task for row in placed.collect()).values()) < 60_000 / 4
 

@@ -57,8 +57,10 @@ def test_suites_on_one_table_share_a_scan_and_a_count_per_value(spark, sample_di
         quality.csv_schema_inference,
     ],
 )
-def test_nothing_is_broadcast_crossed_or_sent_to_python(spark, as_if_large, sample_dir, query):
-    assert not re.search("Broadcast|Cartesian|EvalPython", planned(query(spark, sample_dir)))
+def test_no_table_is_broadcast_crossed_or_sent_to_python(spark, as_if_large, sample_dir, query):
+    plan = planned(query(spark, sample_dir))
+    assert not re.search("NestedLoop|Cartesian|EvalPython", plan)
+    assert all("_hot_key" in join for join in re.findall("BroadcastHashJoin.*", plan))
 
 
 def test_an_order_id_on_a_third_of_both_tables_is_neither_paired_nor_gathered(spark, as_if_large):

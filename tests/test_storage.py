@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ordermill.operators.rollup import Rollup
+from ordermill.operators.merge import Rollup, merge
 from ordermill.sources import atomic, files
 from ordermill.sources.scratch import materialized, shared_folder
 from ordermill.sources.tables import small_table
@@ -73,13 +73,19 @@ def test_attached_files_may_be_partitioned_and_are_never_touched(spark, warehous
         assert_rows(warehouse.read("facts"), spark.read.parquet(path).collect())
     warehouse.overwrite("facts", rows((4, "apr")))
     assert [spark.read.parquet(path).count() for path in (first, second)] == [2, 1]
+    with pytest.raises(ValueError, match="its own table"):
+        warehouse.attach("facts", first)
 
 
-def test_a_name_that_someone_else_manages_is_not_taken_over(spark, warehouse, rows):
+def test_a_name_that_someone_else_manages_is_not_taken_over(spark, tmp_path, rows):
+    spark.sql("CREATE DATABASE shared LOCATION ?", [str(tmp_path / "shared")])
+    rows((1, "jan")).write.saveAsTable("shared.theirs")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), database="shared")
     warehouse.overwrite("other", rows())
-    rows((1, "jan")).write.saveAsTable(f"{warehouse.database}.theirs")
     with pytest.raises(ValueError, match="managed"):
         warehouse.attach("theirs", warehouse.path("other"))
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.overwrite("theirs", rows())
     assert_rows(warehouse.read("theirs"), [(1, "jan")])
 
 
@@ -103,7 +109,7 @@ def test_a_rollup_redoes_only_the_partitions_that_keys_leave_or_enter(warehouse,
 
 def test_merge_rewrites_only_partitions_that_hold_a_key(table, rows):
     january = table.read(["jan"]).inputFiles()
-    table.merge(rows((2, "jan"), (6, "mar")), rows((2, None), (4, None), (5, None)).select("id"))
+    merge(table, rows((2, "jan"), (6, "mar")), rows((2, None), (4, None), (5, None)).select("id"))
     assert_rows(table.read(), [(1, "jan"), (2, "jan"), (3, "feb"), (6, "mar")])
     assert set(january) < set(table.read().inputFiles())
 

@@ -9,6 +9,7 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from ordermill.plans.changes import CurrentOrders
 from ordermill.sources.atomic import AtomicTable
 from ordermill.streaming import feed_health, file_ingest, fulfilment, sales
 from ordermill.streaming.runtime import read_inbox
@@ -100,6 +101,26 @@ def test_the_board_drops_statuses_that_empty(deliver, warehouse):
     assert_rows(warehouse.read("status_board"), [("shipped", 1, datetime(2024, 3, 4), 100)])
 
 
+@pytest.mark.parametrize("stopped_at", ["order_statuses", "status_board"])
+def test_the_boards_oldest_change_moves_on_with_its_order_despite_a_stop(deliver, warehouse, stopped_at):
+    job = fulfilment.maintain_status_board
+    deliver(job, order_updates=[update(1, "a", "2024-01-05", "created"), update(2, "b", "2024-02-05", "created")])
+    with crash_before_commit(stopped_at):
+        deliver(job, order_updates=[update(3, "a", "2024-03-05", "shipped")])
+    deliver(job, order_updates=[])
+    board = [("created", 1, datetime(2024, 2, 5), 50), ("shipped", 1, datetime(2024, 3, 5), 50)]
+    assert_rows(warehouse.read("status_board"), board)
+
+
+def test_the_feed_is_merged_into_the_export_across_restarts(spark, deliver, warehouse):
+    job = partial(fulfilment.maintain_current_orders, orders=frame(spark, "raw_orders", order("a"), order("b")))
+    deliver(job, order_updates=[update(5, "a", "2024-03-02", deleted=True)])
+    with crash_before_commit("current_orders"):
+        deliver(job, order_updates=[update(4, "a", "2024-03-01"), update(6, "c", "2024-03-03")])
+    deliver(job, order_updates=[])
+    assert_rows(CurrentOrders(warehouse).read().select("order_id", "last_update_id"), [("b", None), ("c", 6)])
+
+
 def test_an_alert_is_raised_by_time_alone_and_withdrawn_by_a_late_update(deliver, warehouse):
     def alerts_after(*updates):
         deliver(fulfilment.alert_slow_shipments, order_updates=updates)
