@@ -66,7 +66,8 @@ def score_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
 
     The score is a robust Mahalanobis distance: it grows both with a figure's distance from the median and
     with figures that don't fit each other, such as high freight for one item. An unknown figure counts as
-    typical. Fitting takes two aggregate passes, and the model is an 8 by 8 matrix.
+    typical. `odd_figures` lists those that stand out alone; an anomaly without any is one of combination only.
+    Fitting takes two aggregate passes, and the model is an 8 by 8 matrix.
     """
     figures = materialize(order_figures(orders, items, payments))
     logs = {name: F.signum(name) * F.log1p(F.abs(name)) for name in MIN_SPREADS}
@@ -86,6 +87,7 @@ def score_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
         F.struct((F.abs(f"pull_{name}") / float(np.sqrt(own))).alias("surprise"), F.lit(name).alias("name"))
         for name, own in zip(logs, precision.diagonal())
     ]
+    odd_alone = [F.when(F.abs(f"z_{name}") > CLIP, name) for name in logs]
     squared = sum(F.col(f"z_{name}") * F.col(f"pull_{name}") for name in logs)
     return (
         standard.withColumns(pulls)
@@ -93,6 +95,7 @@ def score_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
             *figures.columns,
             F.round(F.sqrt(F.greatest(squared, F.lit(0.0))), 3).alias("anomaly_score"),
             F.greatest(*surprises)["name"].alias("main_factor"),
+            F.concat_ws(",", *odd_alone).alias("odd_figures"),
         )
         .withColumn("is_anomaly", F.col("anomaly_score") >= ANOMALY_SCORE)
     )
@@ -101,7 +104,10 @@ def score_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
 def _standardised(value: Column, quartiles: list[float] | None, min_spread: float) -> Column:
     lower, median, upper = quartiles or (0.0, 0.0, 0.0)
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-    return F.coalesce((value - median) / max((upper - lower) / 1.349, min_spread), F.lit(0.0))
+    distance = F.coalesce((value - median) / max((upper - lower) / 1.349, min_spread), F.lit(0.0))
+    # Past the anomaly limit, distance grows only by its logarithm, so one wild figure doesn't outrank several.
+    excess = F.greatest(F.abs(distance) - ANOMALY_SCORE, F.lit(0.0))
+    return distance - F.signum(distance) * (excess - F.log1p(excess))
 
 
 def _correlations(standard: DataFrame, scores: list[Column]) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +13,8 @@ from ordermill.sources.scratch import materialize
 HASHED_TERMS = 2**15
 SMOOTHING = 0.01
 HELD_OUT_ENDINGS = ("0", "1", "2")
+# A term is a word, or a size tag such as #weight9.
+TERM = r"#\w+|[\p{L}\p{M}]+"
 
 
 def impute_categories(products: DataFrame, held_out_endings: tuple[str, ...] = HELD_OUT_ENDINGS) -> DataFrame:
@@ -22,11 +24,11 @@ def impute_categories(products: DataFrame, held_out_endings: tuple[str, ...] = H
     their `known_category`, which measures how far the predictions can be trusted.
     """
     known = F.col("known_category")
-    examples = materialize(
-        unrepeated(products, "product_id").select(
-            "product_id", F.col("product_category_name").alias("known_category"), _terms().alias("terms")
-        )
+    described = unrepeated(products, "product_id").select(
+        "product_id", F.col("product_category_name").alias("known_category"), _description().alias("text")
     )
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="terms", pattern=TERM, gaps=False)
+    examples = materialize(tokenizer.transform(described).drop("text"))
     is_training = known.isNotNull() & ~F.right("product_id", F.lit(1)).isin(list(held_out_endings))
     training, wanted = examples.where(is_training), examples.where(~is_training)
     if training.isEmpty():
@@ -39,11 +41,8 @@ def impute_categories(products: DataFrame, held_out_endings: tuple[str, ...] = H
     return model.transform(wanted).select("product_id", known, "predicted_category")
 
 
-def _terms() -> Column:
-    """The words of the whole name, and the doubling ranges in which weight and length fall."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    sizes = [
-        F.concat(F.lit(f"{measure}:"), F.floor(F.log2(measure)).cast("string"))
-        for measure in ("product_weight_g", "product_length_cm")
-    ]
-    return F.concat(words, F.array_compact(F.array(*sizes)))
+def _description() -> Column:
+    """The whole name, and a tag each for the doubling ranges in which weight and length fall."""
+    measures = {"#weight": "product_weight_g", "#length": "product_length_cm"}
+    tags = [F.concat(F.lit(tag), F.floor(F.log2(measure)).cast("string")) for tag, measure in measures.items()]
+    return F.concat_ws(" ", "product_name", *tags)
