@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +78,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _query(spark: SparkSession, options: Namespace) -> bool:
     """Run a named query on a data folder, and show or write its result."""
     query = QUERIES[options.name]
-    writes = "target" in inspect.signature(query).parameters
-    result = query(spark, options.data, **({"target": options.warehouse} if writes else {}))
+    given = {"target": options.warehouse, "cutoff": options.cutoff}
+    accepted = inspect.signature(query).parameters
+    result = query(spark, options.data, **{name: value for name, value in given.items() if value and name in accepted})
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -181,6 +183,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, needs_warehouse=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="folder of source tables, or a warehouse filled by ingest")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="for learned models: learn from before this day")
     query.add_argument("--output", help="new folder to write the result to, as Parquet")
 
     add_exports(command("ingest", _ingest, needs_warehouse=False, jdbc="write to"))

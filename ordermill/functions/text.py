@@ -27,8 +27,15 @@ _POSIX_CLASSES = {
 
 
 def java_pattern(perl_pattern: str) -> str:
-    """A Perl-style pattern for Spark's Java engine: POSIX classes work, and only a line feed ends a line."""
-    return "(?d)" + re.sub(r"\[:\w+:]", lambda found: _POSIX_CLASSES.get(found[0], found[0]), perl_pattern)
+    """A Perl-style pattern for Spark's Java engine.
+
+    POSIX classes and (?P<name>...) groups work, and only a line feed ends a line.
+    """
+    pattern = re.sub(r"\[:\w+:]", lambda found: _POSIX_CLASSES.get(found[0], found[0]), perl_pattern)
+    # Java allows no underscores in group names, so the groups are numbered instead.
+    for number, name in enumerate(re.findall(r"\(\?P<(\w+)>", pattern)):
+        pattern = pattern.replace(f"(?P<{name}>", f"(?<group{number}>").replace(f"(?P={name})", rf"\k<group{number}>")
+    return f"(?d){pattern}"
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

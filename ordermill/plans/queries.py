@@ -53,7 +53,7 @@ def transform_run(spark: SparkSession, data_dir: str, target: str | None = None)
 def validate_raw_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the fifteen standing checks on orders, items and customers, and store every outcome."""
     outcomes = validate.validate(Warehouse(spark, target), read_raw_by_name(spark, data_dir, CHECKED_TABLES))
-    return outcomes.drop("suite_name", "check_no", "repeated_values", "parameters")
+    return outcomes.drop("suite_name", "check_no", "repeated_values", "parameters", "fault")
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.functions.times import month_label, month_start
 from ordermill.models.orders import purchase_time
 from ordermill.operators.combine import union_by_table
-from ordermill.quality import evaluation
+from ordermill.quality import evaluation, violations
 from ordermill.quality.audits import TABLE_KEYS
 from ordermill.quality.checks import Suite
 from ordermill.quality.suites import ORDERS_SUITE, STANDING_SUITES, load_suite, save_suite
@@ -71,11 +70,11 @@ def extract_violations(
     for suite in suites:
         checks[suite.table] += suite.checks
     stored = warehouse.overwrite_all(
-        {f"unexpected_{table}": evaluation.violating_rows(tables[table], checks[table]) for table in checks}
+        {f"unexpected_{table}": violations.violating_rows(tables[table], checks[table]) for table in checks}
     )
     return union_by_table(
         {
-            table: evaluation.list_violations(stored[f"unexpected_{table}"], checks[table], TABLE_KEYS[table][0])
+            table: violations.list_violations(stored[f"unexpected_{table}"], checks[table], TABLE_KEYS[table][0])
             for table in checks
         }
     )

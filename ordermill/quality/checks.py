@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from ordermill.functions.columns import column_named

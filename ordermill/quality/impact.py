@@ -9,7 +9,7 @@ from ordermill.functions.amounts import percentage, sum_or_zero
 from ordermill.functions.columns import as_rows
 from ordermill.operators.combine import union_all
 from ordermill.quality.checks import ROW_CHECKS, Check, Suite
-from ordermill.quality.evaluation import violating_rows
+from ordermill.quality.violations import violating_rows
 
 
 def revenue_at_stake(tables: Mapping[str, DataFrame], suites: Iterable[Suite], items: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from ordermill.operators.combine import union_by_table
 from ordermill.quality import (
     audits,
     delivered_files,
-    evaluation,
     impact,
     master_data,
     monitors,
@@ -23,6 +22,7 @@ from ordermill.quality import (
     rules,
     sketches,
     suggestions,
+    violations,
 )
 from ordermill.quality.suites import CHECKED_TABLES, FEED_CHECKS, ORDER_ITEMS_SUITE, ORDERS_SUITE, STANDING_SUITES
 from ordermill.sources import deliveries
@@ -59,7 +59,7 @@ def suggest_check_suites(spark: SparkSession, data_dir: str, target: str | None
 
 def unexpected_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest offending values of each standing check on values."""
-    offenders = evaluation.commonest_offenders(read_raw_by_name(spark, data_dir, CHECKED_TABLES), STANDING_SUITES)
+    offenders = violations.commonest_offenders(read_raw_by_name(spark, data_dir, CHECKED_TABLES), STANDING_SUITES)
     return offenders.drop("table_name", "check_type")
 
 

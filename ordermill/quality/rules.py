@@ -1,12 +1,11 @@
 """Users' own checks, kept as rows of a rules table."""
 
+from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import java_pattern
 from ordermill.quality.checks import Check, Suite
 from ordermill.quality.evaluation import run_suites
 from ordermill.sources.tables import small_table
@@ -17,17 +16,6 @@ RULES_SCHEMA = (
 )
 # Rules are configuration: they are collected and become part of a query plan, so their number is limited.
 MAX_RULES = 10_000
-_FIGURES_SCHEMA = (
-    "table_name string, check_no int, element_count bigint, unexpected_count bigint, "
-    "observed_value double, success boolean"
-)
-
-
-@dataclass(frozen=True)
-class _Rule:
-    rule_id: int
-    table: str
-    check: Check
 
 
 def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,49 +24,26 @@ def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     A rule that cannot run gets the status 'error' and a `fault` that says why; the others run regardless,
     all rules of a table in shared scans, and a rule that was entered twice only once.
     """
-    spark = rules.sparkSession
-    parsed = _read_rules(rules)
-    invalid = _invalid_patterns(spark, {rule.check.regex for rule in parsed} - {None})
-
-    planned: dict[str, dict[Check, int]] = {}
-    placements = []
-    for rule in parsed:
-        if fault := _fault(rule, tables, invalid):
-            placements.append((rule.rule_id, None, fault))
-        else:
-            checks = planned.setdefault(rule.table, {})
-            placements.append((rule.rule_id, checks.setdefault(rule.check, len(checks)), None))
+    numbers: dict[str, dict[Check, int]] = defaultdict(dict)
+    placements = [
+        (rule_id, numbers[table].setdefault(check, len(numbers[table]))) for rule_id, table, check in _read_rules(rules)
+    ]
+    outcomes = run_suites(tables, [Suite(table, table, tuple(checks)) for table, checks in numbers.items()])
 
-    suites = [Suite(table, table, tuple(checks)) for table, checks in planned.items()]
-    no_figures = small_table(spark, [], _FIGURES_SCHEMA)
-    figures = run_suites(tables, suites).select(no_figures.columns) if suites else no_figures
     status = F.when(F.col("fault").isNotNull(), "error").when(F.col("success"), "passed").otherwise("failed")
+    figures = ["status", "fault", "element_count", "unexpected_count", "observed_value"]
+    place = ["table_name", "check_no"]
     return (
-        rules.join(small_table(spark, placements, "rule_id bigint, check_no int, fault string"), "rule_id")
-        .join(figures, ["table_name", "check_no"], "left")
-        .select(*rules.columns, status.alias("status"), "fault", "element_count", "unexpected_count", "observed_value")
+        rules.join(small_table(rules.sparkSession, placements, "rule_id bigint, check_no int"), "rule_id")
+        .join(outcomes.withColumn("status", status).select(*place, *figures), place)
+        .select(*rules.columns, *figures)
         .withColumn("suite_passed", F.bool_and(F.col("status") == "passed").over(Window.partitionBy("suite_name")))
     )
 
 
-def _read_rules(rules: DataFrame) -> list[_Rule]:
+def _read_rules(rules: DataFrame) -> list[tuple[int, str, Check]]:
     settings = ("check_type", "column_name", "min_value", "max_value", "value_set", "regex", "severity")
     rows = rules.select("rule_id", "table_name", *settings).take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise ValueError(f"More than {MAX_RULES} rules: run them a few suites at a time")
-    return [_Rule(rule_id, table, Check(*given)) for rule_id, table, *given in rows]
-
-
-def _invalid_patterns(spark: SparkSession, patterns: set[str]) -> set[str]:
-    """The patterns that the engine which would run them refuses to compile."""
-    pairs = small_table(spark, [(text, java_pattern(text)) for text in patterns], "given string, java string")
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "java")
-    return {row.given for row in pairs.where(compiled.isNull()).collect()}
-
-
-def _fault(rule: _Rule, tables: Mapping[str, DataFrame], invalid_patterns: set[str]) -> str | None:
-    if rule.table not in tables:
-        return "unknown table"
-    if rule.check.check_type == "match_regex" and rule.check.regex in invalid_patterns:
-        return "invalid pattern"
-    return rule.check.fault(tables[rule.table].schema)
+    return [(rule_id, table, Check(*given)) for rule_id, table, *given in rows]

@@ -7,7 +7,7 @@ it describes the intent behind a column and flags today's exceptions instead of
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import astuple
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from ordermill.sources.tables import small_table
 # The share of rows that must meet a check for it to be proposed.
 MOSTLY = 0.95
 MAX_SET_SIZE = 50
+# A value this many times rarer than its peers is taken for dirt.
+RARITY = 20
 # Fewer values than this say too little about a column's domain, range or uniqueness.
 MIN_VALUES = 20
 # Text formats to try, the most specific first.
@@ -46,10 +48,14 @@ def suggest_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
     Rules that hold today are proposed as critical. Those that some rows already break are warnings.
     """
     spark = next(iter(tables.values())).sparkSession
-    proposals = [(column.table_name, *found) for column in _describe(tables) for found in _propose(column)]
+    proposals = [
+        (column.table_name, *found)
+        for column in _describe(tables)
+        for found in _propose(column, is_first=column.column_name == tables[column.table_name].columns[0])
+    ]
     rows = [
         (number, f"{table}_suggested", table, *astuple(check), reason)
-        for number, (table, check, reason) in enumerate(dict.fromkeys(proposals), 1)
+        for number, (table, check, reason) in enumerate(proposals, 1)
     ]
     tried = run_rules(small_table(spark, rows, f"{RULES_SCHEMA}, reason string"), tables)
     return tried.withColumn("severity", F.when(F.col("status") == "passed", "critical").otherwise("warning"))
@@ -88,28 +94,48 @@ def _describe(tables: Mapping[str, DataFrame]) -> list[Row]:
     return sorted(described, key=lambda column: column.column_no)
 
 
-def _propose(column: Row) -> Iterator[tuple[checks.Check, str]]:
+def _propose(column: Row, is_first: bool) -> Iterator[tuple[checks.Check, str]]:
     name = column.column_name
-    yield checks.row_count(column.rows // 2, column.rows * 2), f"the table has {column.rows} rows today"
+    if is_first:
+        yield checks.row_count(column.rows // 2, column.rows * 2), f"the table has {column.rows} rows today"
     if column.values >= MOSTLY * column.rows:
-        yield checks.not_null(name), f"{column.values / column.rows:.1%} of rows have a value"
+        yield checks.not_null(name), f"{column.values} of {column.rows} rows have a value"
     if column.values < MIN_VALUES:
         return
     if column.bins:
         yield _range(column)
     else:
-        yield from _text_checks(column)
+        yield from _text_checks(column, is_first)
 
 
 def _range(column: Row) -> tuple[checks.Check, str]:
-    """The range of all but the outermost 0.5% on each side. Measures, unlike codes, get room to grow."""
-    tail = 0.005 * column.values
-    low = _first_beyond(sorted(column.bins), tail).low
-    high = _first_beyond(sorted(column.bins, key=lambda found: -found.high), tail).high
-    reason = f"99% of values lie from {low:g} to {high:g}"
-    if column.distinct > MAX_SET_SIZE or column.values < 5 * column.distinct:
-        low, high = min(low / 4, low * 4), max(high / 4, high * 4)
-    return checks.between(column.column_name, low, high), reason
+    """A range around all but the outermost 0.5% of values on each side."""
+    bins, tail = sorted(column.bins), 0.005 * column.values
+    lowest, highest = _first_beyond(bins, tail), _first_beyond(bins[::-1], tail)
+    if column.distinct <= MAX_SET_SIZE and column.values >= 5 * column.distinct:
+        low = _end_of_tail(bins[bins.index(lowest) :: -1]).low
+        high = _end_of_tail(bins[bins.index(highest) :]).high
+    else:
+        # Measures, unlike counts and codes, get room to grow: up to a power of ten beyond their thin tails.
+        low = -_round_up(-max(min(lowest.low / 4, lowest.low * 4), bins[0].low))
+        high = _round_up(min(max(highest.high / 4, highest.high * 4), bins[-1].high))
+    return checks.between(column.column_name, low, high), f"99% of values lie from {lowest.low:g} to {highest.high:g}"
+
+
+def _end_of_tail(outward: list[Row]) -> Row:
+    """Follow rare values outward while they thin out gradually. What lies beyond a cliff or a gap is dirt."""
+    for inner, outer in pairwise(outward):
+        if outer.rows * RARITY < inner.rows or abs(outer.low - inner.low) > max(1, abs(inner.low) / 2):
+            return inner
+    return outward[-1]
+
+
+def _round_up(number: float) -> float:
+    """The nearest power of ten, or negative of one, that is not below the number; 0 stays."""
+    if number == 0:
+        return 0.0
+    magnitude = math.log10(abs(number))
+    return 10.0 ** math.ceil(magnitude) if number > 0 else -(10.0 ** math.floor(magnitude))
 
 
 def _first_beyond(bins: list[Row], rows: float) -> Row:
@@ -117,19 +143,20 @@ def _first_beyond(bins: list[Row], rows: float) -> Row:
     return next((found for found, so_far in zip(bins, passed) if so_far > rows), bins[-1])
 
 
-def _text_checks(column: Row) -> Iterator[tuple[checks.Check, str]]:
+def _text_checks(column: Row, is_first: bool) -> Iterator[tuple[checks.Check, str]]:
     name, proportion = column.column_name, column.distinct / column.values
     # A value belongs to a closed set unless it is a rarity among the set's typical members.
     typical = sum(column.leaders.values()) / len(column.leaders)
-    members = {value: rows for value, rows in column.leaders.items() if rows >= max(2, typical / 20)}
+    members = {value: rows for value, rows in column.leaders.items() if rows >= max(2, typical / RARITY)}
     if sum(members.values()) >= MOSTLY * column.values and proportion <= 0.2:
         share = sum(members.values()) / column.values
         yield checks.in_set(name, sorted(members)), f"{len(members)} values make up {share:.1%} of the column"
         return
     fitting = [(text, rows) for text, rows in zip(FORMATS, column.format_rows) if rows >= MOSTLY * column.values]
     for text, rows in fitting[:1]:
-        yield checks.match_regex(name, text), f"{rows / column.values:.1%} of values have this format"
+        yield checks.match_regex(name, text), f"{rows} of {column.values} values have this format"
     if name.endswith("_id") and proportion >= 0.5:
+        # Only a table's leading id is taken for its key. Ids of other tables may rightly repeat.
         floor = math.floor(95 * proportion) / 100
-        check = checks.unique(name) if proportion >= 0.98 else checks.unique_proportion(name, floor)
+        check = checks.unique(name) if is_first and proportion >= 0.98 else checks.unique_proportion(name, floor)
         yield check, f"{proportion:.1%} of these ids are distinct"

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.times import day_of, elapsed_seconds
 from ordermill.operators.combine import union_all
-from ordermill.quality.evaluation import violating_rows
 from ordermill.quality.suites import FEED_CHECKS
+from ordermill.quality.violations import violating_rows
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runtime import first_arrivals, running_totals, start

@@ -2,15 +2,17 @@
 
 import re
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from ordermill.quality import checks, queries
 from ordermill.quality.checks import Suite
-from ordermill.quality.evaluation import run_checks, violating_rows
+from ordermill.quality.evaluation import run_checks, run_suites
 from ordermill.quality.rules import run_rules
 from ordermill.quality.suggestions import suggest_rules
 from ordermill.quality.suites import ORDERS_SUITE, load_suite, save_suite
+from ordermill.quality.violations import violating_rows
 from ordermill.sources.tables import RAW_COLUMNS, small_table
 from tests.support import assert_rows, frame, read_rows
 
@@ -45,6 +47,20 @@ def test_a_check_that_does_not_fit_is_refused(table):
         run_checks(table, [checks.between("odd.name", 0)])
 
 
+def test_a_suite_reports_checks_that_cannot_run_and_runs_the_rest(table):
+    drifted = Suite("drifted", "facts", (checks.not_null("gone"), checks.match_regex("odd.name", "(")))
+    absent = Suite("absent", "nowhere", (checks.row_count(1),))
+    faults = [(False, "unknown column"), (False, "invalid pattern"), (False, "unknown table")]
+    assert_rows(run_suites({"facts": table}, [drifted, absent]).select("success", "fault"), faults)
+    outcomes = run_suites({"facts": table}, [drifted, absent, Suite("sound", "facts", (checks.row_count(1),))])
+    assert_rows(outcomes.select("success", "fault"), [*faults, (True, None)])
+
+
+@pytest.mark.parametrize("regex", ["^[[:alpha:]]$", r"^(?P<first_letter>\w)(?P=first_letter)?$"])
+def test_perl_spellings_that_java_lacks_are_understood(table, regex):
+    assert run_checks(table, [checks.match_regex("odd.name", regex)]).first().success
+
+
 def test_violating_rows_come_whole_with_all_their_reasons(table):
     found = violating_rows(table, [checks.unique("n"), checks.not_null("odd.name"), checks.row_count(9)])
     expected = [("a", 1, ["unique:n"]), (None, 0, ["not_null:odd.name"]), (None, 1, ["unique:n", "not_null:odd.name"])]
@@ -126,6 +142,14 @@ def test_suggested_rules_describe_the_bulk_and_catch_later_damage(spark):
     assert failures(frame(spark, "raw_payments", *usual[:100], *usual[:100], {})) == {"row_count", "unique", "not_null"}
 
 
+def test_suggested_ranges_keep_thin_tails_and_use_round_bounds(spark):
+    sequence = [1] * 1500 + [2] * 400 + [3] * 60 + [4] * 8 + [5] * 1 + [0, 40]
+    payments = [{"payment_seq": step, "payment_value": Decimal(20 + n % 700)} for n, step in enumerate(sequence)]
+    rules = suggest_rules({"raw_payments": frame(spark, "raw_payments", *payments)}).where("check_type = 'between'")
+    ranges = [("payment_seq", 1, 5), ("payment_value", 10, 1000)]
+    assert_rows(rules.select("column_name", "min_value", "max_value"), ranges)
+
+
 def test_every_suggested_rule_can_run(spark, any_dir):
     proposed = queries.suggest_check_suites(spark, any_dir).collect()
     unchecked = ("raw_products", "raw_sellers", "raw_payments", "raw_reviews")

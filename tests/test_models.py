@@ -7,9 +7,10 @@ from ordermill.models.domain import Segments
 from ordermill.models.history import status_history
 from ordermill.models.marts import mart_order_metrics
 from ordermill.models.orders import customer_stats, order_metrics
-from ordermill.models.staging import stage_order_items, stage_orders
+from ordermill.models.staging import stage_customers, stage_order_items, stage_orders
 from ordermill.reports.business import category_performance, customer_segments, data_quality_summary
 from ordermill.reports.customers import lifetime_value_deciles
+from ordermill.reports.orders import payment_mix, status_transitions
 from tests.support import assert_rows, frame, item, order, update
 
 
@@ -27,6 +28,12 @@ def one_order_each(spark, prices):
     return metrics_of(spark, [order(name, customer=name) for name in names], list(map(item, names, prices)))
 
 
+def test_staged_customers_need_an_id_and_keep_their_repeats(spark):
+    account = {"customer_id": "c", "customer_state": " qa", "customer_zip_code_prefix": -1}
+    staged = stage_customers(frame(spark, "raw_customers", account, account, {"customer_state": "QA"}))
+    assert_rows(staged, [("c", None, " qa", -1)] * 2)
+
+
 def test_repeated_orders_multiply_in_metrics_and_split_in_the_mart(spark):
     orders = [order("a", delivered="2024-01-12 09:00:00"), order("a", delivered="2024-01-15 11:00:00"), order("bare")]
     items = [item("a", "10.00"), item("a", "-1.00"), item("a", None), item("a", "5.00", position=None), item("lost")]
@@ -88,3 +95,23 @@ def test_a_deletion_breaks_a_status_period(spark, as_if_large):
         status_history(frame(spark, "order_updates", *reversed(log), log[0])).drop("order_id"),
         [(1, "created", first, third, False), (2, "created", fourth, fifth, False), (3, None, fifth, None, True)],
     )
+
+
+def test_steps_between_statuses_are_timed_and_judged(spark):
+    statuses = ["created", "shipped", "approved", "canceled", "delivered", "lost"]
+    log = [update(n, "a", f"2024-01-01 0{n}:{n}0:00", status) for n, status in enumerate(statuses)]
+    steps = status_transitions(status_history(frame(spark, "order_updates", *log)))
+    verdicts = ["forward", "backward", "forward", "reopened", "unknown_status"]
+    expected = [(status, Decimal("1.2"), verdict) for status, verdict in zip(statuses, verdicts)]
+    assert_rows(steps.select("from_status", "avg_hours", "verdict"), expected)
+
+
+def test_repeated_orders_do_not_multiply_payments(spark):
+    paid = [("a", "card", 1), ("a", "card", 2), ("a", "wallet", 1), ("unknown", "card", 9)]
+    payments = [{"order_id": key, "payment_method": way, "payment_value": Decimal(value)} for key, way, value in paid]
+    mix = payment_mix(frame(spark, "raw_payments", *payments), frame(spark, "raw_orders", order("a"), order("a")))
+    january = datetime(2024, 1, 1)
+    assert_rows(
+        mix.drop("avg_installments"),
+        [(january, "card", 1, 2, 3, 75), (january, "wallet", 1, 1, 1, 25), (None, "card", 1, 1, 9, 100)],
+    )
