@@ -12,7 +12,8 @@ _QUOTED = r'(?:"[^"]*+")++'
 _FIELD = rf'(?>{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
 _WELL_QUOTED_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-_FIELD_BEFORE_COMMA = rf"({_QUOTED}|[^,]*+),"
+# A field and its comma. The group leaves out the field's outer quotes, if it has any.
+_FIELD_BEFORE_COMMA = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -44,9 +45,5 @@ def records_of(text: Column) -> Column:
 
 def _fields(record: Column) -> Column:
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_BEFORE_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    unescaped = F.transform(as_written, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(record.contains('"'), unescaped).otherwise(F.split(record, ","))

@@ -70,7 +70,7 @@ def score_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
     Fitting takes two aggregate passes, and the model is an 8 by 8 matrix.
     """
     figures = materialize(order_figures(orders, items, payments))
-    logs = {name: F.signum(name) * F.log1p(F.abs(name)) for name in MIN_SPREADS}
+    logs = {name: F.signum(name) * F.log1p(F.abs(F.col(name).cast("double"))) for name in MIN_SPREADS}
     quartiles = figures.agg(*(F.percentile_approx(log, [0.25, 0.5, 0.75]) for log in logs.values())).first()
     standard = figures.withColumns(
         {f"z_{name}": _standardised(logs[name], found, MIN_SPREADS[name]) for name, found in zip(logs, quartiles)}

@@ -190,7 +190,7 @@ PRICE_OUTLIERS_SQL = """
         SELECT product_id, median(price::DECIMAL(28, 3)) AS middle FROM raw_order_items
         GROUP BY product_id HAVING count(price) >= 5
     ) USING (product_id)
-    WHERE middle > 0 AND (price > 5 * middle OR 5 * price < middle)
+    WHERE middle > 0 AND (price > 5 * middle OR 5 * price::DECIMAL(28, 2) < middle)
 """
 
 LEARNED_PRICE_BOUNDS_SQL = f"""{WITH_MODELS},

@@ -181,3 +181,10 @@ def test_every_order_gets_a_finite_anomaly_score(spark, any_dir):
     known_orders = "SELECT DISTINCT order_id FROM raw_orders WHERE order_id NOTNULL"
     assert_matches_sql(scores.select("order_id"), any_dir, known_orders)
     assert all(0 <= row.anomaly_score < math.inf for row in scores.collect())
+
+
+def test_the_smallest_integer_overflows_no_score(spark):
+    orders = frame(spark, "raw_orders", *({"order_id": name} for name in "abcde"))
+    payments = [{"order_id": name, "installments": -(2**31) if name == "a" else 1} for name in "abcde"]
+    scores = anomalies.score_orders(orders, frame(spark, "raw_order_items"), frame(spark, "raw_payments", *payments))
+    assert_rows(scores.where("is_anomaly").select("order_id", "odd_figures"), [("a", "installments")])
