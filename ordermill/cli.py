@@ -1,4 +1,8 @@
-"""The command line. Exits with 1 if a table failed to load, or a check or test failed."""
+"""The command line.
+
+The ingest commands exit with 1 if a table failed to load, `validate` if a check failed and `model` if a test
+did. `nightly` logs and stores failed checks and tests, and fails only if a stage cannot finish.
+"""
 
 import inspect
 import logging
@@ -22,6 +26,7 @@ from ordermill.reports import queries as report_queries
 from ordermill.session import build_session
 from ordermill.sources.csv_folder import RAW_SOURCES, CsvSource
 from ordermill.sources.database import Database
+from ordermill.sources.scratch import removing_intermediates
 from ordermill.sources.tables import CSV_FILES_SCHEMA, ORDER_UPDATES_SCHEMA, RAW_TABLES, raw_schema, read_raw
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import feed_health, file_ingest, fulfilment, sales
@@ -72,7 +77,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    return 0 if options.run(spark, options) else 1
+    with removing_intermediates(spark):
+        return 0 if options.run(spark, options) else 1
 
 
 def _query(spark: SparkSession, options: Namespace) -> bool:

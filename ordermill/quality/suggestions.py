@@ -123,9 +123,13 @@ def _range(column: Row) -> tuple[checks.Check, str]:
 
 
 def _end_of_tail(outward: list[Row]) -> Row:
-    """Follow rare values outward while they thin out gradually. What lies beyond a cliff or a gap is dirt."""
+    """Follow rare values outward while they thin out gradually.
+
+    What lies beyond a cliff or a gap is dirt, and so is a rare 0, which usually stands in for a missing value.
+    """
     for inner, outer in pairwise(outward):
-        if outer.rows * RARITY < inner.rows or abs(outer.low - inner.low) > max(1, abs(inner.low) / 2):
+        is_gap = abs(outer.low - inner.low) > max(1, abs(inner.low) / 2)
+        if outer.rows * RARITY < inner.rows or is_gap or outer.low == outer.high == 0:
             return inner
     return outward[-1]
 

@@ -11,6 +11,9 @@ from ordermill.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made in this process.
+_intermediates: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a single-machine session may leave it unset."""
@@ -33,9 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as a written table.
 
     Unlike a cache, the table has no lineage, lets readers prune columns and tells the planner its real
-    size. It stays in the shared folder, since the frames built on it may be evaluated at any later time.
+    size. The frames built on it may be evaluated at any later time, so only `removing_intermediates` removes it.
     """
-    return _write_and_read(rows, rows.sparkSession, new_folder(rows.sparkSession, "step"), ())
+    folder = new_folder(rows.sparkSession, "step")
+    _intermediates.append(folder)
+    return _write_and_read(rows, rows.sparkSession, folder)
 
 
 @contextmanager
@@ -51,12 +56,26 @@ def materialized(
     try:
         yield _write_and_read(rows, spark, folder, partition_by)
     finally:
-        system, located = files.locate(spark, folder)
-        system.delete(located, True)
+        _remove_step(spark, folder)
+
+
+@contextmanager
+def removing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Wrap a whole run: at its end, the tables that `materialize` wrote during it are removed."""
+    earlier = len(_intermediates)
+    try:
+        yield
+    finally:
+        while len(_intermediates) > earlier:
+            _remove_step(spark, _intermediates.pop())
 
 
-def _write_and_read(
-    rows: DataFrame, spark: SparkSession, folder: str, partition_by: tuple[str, ...]
-) -> DataFrame:
+def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_step(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this module named and wrote."""
+    system, located = files.locate(spark, folder)
+    system.delete(located, True)

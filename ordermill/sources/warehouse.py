@@ -1,5 +1,6 @@
 """The place where jobs keep their tables and views: a folder, and a catalog database that points at it."""
 
+import logging
 from collections.abc import Callable, Mapping
 from hashlib import sha256
 from string import Formatter
@@ -14,6 +15,8 @@ from ordermill.sources import files
 from ordermill.sources.atomic import MAX_FOLDERS_PER_PARTITION, AtomicTable
 from ordermill.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Parquet tables under `location`, registered in the catalog database `database` for SQL clients.
@@ -44,6 +47,7 @@ class Warehouse:
         """Replace a derived table in place and return it as stored. After a failure it must be built again."""
         entry = self._replaceable(name)
         rows.write.saveAsTable(entry, format="parquet", mode="overwrite", path=self.path(name))
+        log.info("Wrote table %s to %s", name, self.path(name))
         return self.spark.table(entry)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -65,6 +69,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {entry} SET LOCATION ?", [folder])
         else:
             self._register(entry, folder, stored.schema)
+        log.info("Published table %s at %s", name, folder)
         return stored
 
     def atomic(self, name: str, partition: Column | None = None) -> AtomicTable:

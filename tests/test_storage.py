@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.merge import Rollup, merge
 from ordermill.sources import atomic, files
-from ordermill.sources.scratch import materialized, shared_folder
+from ordermill.sources.scratch import materialize, materialized, removing_intermediates, shared_folder
 from ordermill.sources.tables import small_table
 from ordermill.sources.warehouse import Warehouse
 from tests.support import assert_rows
@@ -155,6 +155,14 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_block(sp
     assert not files.exists(spark, written)
 
 
+def test_a_run_removes_its_own_intermediate_tables_only(spark, rows):
+    earlier = materialize(rows((1, "jan")))
+    with removing_intermediates(spark):
+        written = materialize(earlier).inputFiles()[0]
+    assert not files.exists(spark, written)
+    assert_rows(earlier, [(1, "jan")])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
