@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import sum_or_zero
+from ordermill.functions.columns import as_rows
 from ordermill.functions.times import calendar_days
 from ordermill.models.orders import delivery_days, promised_time, purchase_time
 from ordermill.operators.combine import union_all
@@ -71,9 +72,9 @@ def score_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
     """
     figures = materialize(order_figures(orders, items, payments))
     logs = {name: F.signum(name) * F.log1p(F.abs(F.col(name).cast("double"))) for name in MIN_SPREADS}
-    quartiles = figures.agg(*(F.percentile_approx(log, [0.25, 0.5, 0.75]) for log in logs.values())).first()
+    quartiles = _quartiles(figures, logs)
     standard = figures.withColumns(
-        {f"z_{name}": _standardised(logs[name], found, MIN_SPREADS[name]) for name, found in zip(logs, quartiles)}
+        {f"z_{name}": _standardised(log, quartiles.get(name), MIN_SPREADS[name]) for name, log in logs.items()}
     )
     scores = [F.col(f"z_{name}") for name in logs]
     precision = np.linalg.inv(_correlations(standard, scores))
@@ -101,6 +102,14 @@ def score_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
     )
 
 
+def _quartiles(figures: DataFrame, logs: dict[str, Column]) -> dict[str, list[float] | None]:
+    """Each logarithm's quartiles to two decimals, from counts whose size and result no partitioning changes."""
+    values = figures.select(as_rows({"name": F.lit(name), "step": F.rint(log * 100)} for name, log in logs.items()))
+    counts = values.groupBy("name", "step").agg(F.count("*").alias("rows"))
+    found = F.percentile(F.col("step") / 100, [0.25, 0.5, 0.75], F.col("rows"))
+    return dict(counts.groupBy("name").agg(found).collect())
+
+
 def _standardised(value: Column, quartiles: list[float] | None, min_spread: float) -> Column:
     lower, median, upper = quartiles or (0.0, 0.0, 0.0)
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.

@@ -14,6 +14,7 @@ from ordermill.models.orders import delivery_time, promised_time, purchase_time
 from ordermill.operators.lookup import lookup
 from ordermill.sources.scratch import materialize
 
+INPUTS = ["log_promised", "has_promise", "customer_state", "same_state", "month"]
 HASHED_FEATURES = 512
 RIDGE = 0.01
 # A seller's own record counts for half once they have this many delivered orders.
@@ -32,18 +33,19 @@ def predict_delivery_days(
     examples = materialize(_examples(orders, items, customers, sellers))
     is_training = F.col("actual_days").isNotNull() & (F.col("delivered") < F.lit(cutoff))
     is_new = F.col("purchased") >= F.lit(cutoff)
-    count, mean, spread = examples.where(is_training).agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
+    # Orders with equal inputs are pooled, so the fit sees a number of rows that hardly grows with the orders.
+    alike = examples.where(is_training).groupBy(INPUTS)
+    cells = materialize(alike.agg(F.avg("label").alias("label"), F.count("*").alias("orders")))
+    count, mean, spread = cells.agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
     if (spread or 0) < 1e-9:
         guess = F.expm1(F.lit(mean) if count else F.col("log_promised"))
         return examples.where(is_new).select("order_id", "actual_days", guess.alias("predicted_days"))
 
-    inputs = ["log_promised", "has_promise", "customer_state", "same_state", "month"]
     hasher = FeatureHasher(
-        inputCols=inputs, categoricalCols=["month"], numFeatures=HASHED_FEATURES, outputCol="features"
+        inputCols=INPUTS, categoricalCols=["month"], numFeatures=HASHED_FEATURES, outputCol="features"
     )
-    featured = hasher.transform(examples)
-    model = LinearRegression(regParam=RIDGE, solver="normal").fit(featured.where(is_training))
-    scored = model.transform(featured)
+    model = LinearRegression(regParam=RIDGE, solver="normal", weightCol="orders").fit(hasher.transform(cells))
+    scored = model.transform(hasher.transform(examples))
     effects = (
         scored.where(is_training)
         .groupBy("seller_id")
