@@ -6,11 +6,11 @@ fails leaves its table as it was and doesn't stop the others.
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import matches_whole
 from ordermill.functions.times import parse_time
 from ordermill.operators.combine import union_all
 from ordermill.quality.profiling import control_totals
@@ -18,7 +18,7 @@ from ordermill.session import map_concurrently
 from ordermill.sources import deliveries, files
 from ordermill.sources.csv_folder import RAW_SOURCES, CsvSource, read_csv
 from ordermill.sources.database import Database
-from ordermill.sources.deliveries import field
+from ordermill.sources.deliveries import field, field_fits, typed_field
 from ordermill.sources.scratch import materialized
 from ordermill.sources.tables import RAW_COLUMNS, RAW_TABLES, small_table
 from ordermill.sources.warehouse import Warehouse
@@ -27,9 +27,6 @@ log = logging.getLogger(__name__)
 
 # More header names than this in one table's files means that they are not files of one table.
 MAX_COLUMNS = 1_000
-# The text that fits an int, and a decimal(18,2).
-INTEGER_TEXT = "-?[0-9]{1,9}"
-AMOUNT_TEXT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
 
 
 def load_folder(
@@ -101,16 +98,8 @@ def ingest_deliveries(warehouse: Warehouse, delivered: DataFrame, tables: Sequen
 def load_reviews(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Replace `reviews` by the delivered review records. Text is kept as sent; bad scores and times are null."""
     records = deliveries.file_records(deliveries.parse_latest(delivered, "reviews"))
-    score = F.col("review_score")
-    reviews = records.withColumns({name: field(name) for name in RAW_COLUMNS["reviews"]}).select(
-        "file_name",
-        "record_no",
-        "review_id",
-        "order_id",
-        F.when(matches_whole(score, INTEGER_TEXT), score.try_cast("int")).alias("review_score"),
-        "review_text",
-        parse_time("review_timestamp").alias("review_ts"),
-    )
+    typed = records.select("file_name", "record_no", *starmap(typed_field, RAW_COLUMNS["reviews"].items()))
+    reviews = typed.withColumn("review_ts", parse_time("review_timestamp")).drop("review_timestamp")
     return warehouse.publish("reviews", reviews)
 
 
@@ -121,14 +110,11 @@ def load_items(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     rows of both tables with their `outcome`.
     """
     columns = RAW_COLUMNS["order_items"]
-
-    def misfits(name: str, pattern: str) -> Column:
-        return ~matches_whole(field(name), pattern)
-
+    misfits = {name: ~field_fits(name, data_type) for name, data_type in columns.items() if data_type != "string"}
     reason = (
         F.when(F.size("fields") != F.size("header"), "field_count")
-        .when(misfits("order_item_id", INTEGER_TEXT), "bad_integer")
-        .when(misfits("price", AMOUNT_TEXT) | misfits("freight_value", AMOUNT_TEXT), "bad_amount")
+        .when(misfits["order_item_id"], "bad_integer")
+        .when(misfits["price"] | misfits["freight_value"], "bad_amount")
     )
     records = deliveries.file_records(deliveries.parse_latest(delivered, "order_items"))
     with materialized(records.select("file_name", "record_no", reason.alias("reason"), "header", "fields")) as judged:

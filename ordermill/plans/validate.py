@@ -55,9 +55,8 @@ def validate_months(warehouse: Warehouse, orders: DataFrame, months: Collection[
     batches = orders.withColumn("month", month_start(purchase_time()))
     if months is not None:
         batches = batches.where(month_label("month").isin(list(months)))
-    checks = [check for check in ORDERS_SUITE.checks if check.check_type != "row_count"]
     history = warehouse.atomic("validation_history", month_label("month"))
-    with materialized(evaluation.run_checks(batches, checks, by=["month"])) as outcomes:
+    with materialized(evaluation.run_checks(batches, ORDERS_SUITE.checks_on_rows, by=["month"])) as outcomes:
         history.replace_partitions(outcomes, history.partitions_of(outcomes) if months is None else months)
     return history.read()
 

@@ -98,6 +98,11 @@ class Suite:
     def __post_init__(self):
         object.__setattr__(self, "checks", tuple(dict.fromkeys(self.checks)))
 
+    @property
+    def checks_on_rows(self) -> tuple[Check, ...]:
+        """The checks that particular rows can break, unlike those on a whole table's size or variety."""
+        return tuple(check for check in self.checks if check.check_type in (*ROW_CHECKS, "unique"))
+
 
 def not_null(column: str) -> Check:
     """No value is null."""

@@ -1,12 +1,19 @@
 """Checks on delivered CSV files, before loading hides what was wrong with them."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import matches_whole
 from ordermill.operators.lookup import lookup
-from ordermill.sources.deliveries import field, parse_latest
+from ordermill.quality.checks import Suite
+from ordermill.quality.evaluation import run_suites
+from ordermill.session import map_concurrently
+from ordermill.sources.deliveries import field, file_records, parse_latest, typed_field
 from ordermill.sources.scratch import materialize
+from ordermill.sources.tables import RAW_COLUMNS
 
 ZIP_PREFIX_TEXT = "[0-9]{5}"
 
@@ -56,3 +63,21 @@ def check_format(files: DataFrame, table: str, column: str, pattern: str) -> Dat
         .where("is_readable")
         .drop("is_readable")
     )
+
+
+def validate_files(files: DataFrame, suites: Sequence[Suite]) -> DataFrame:
+    """The outcomes of the suites' checks on rows, for each readable file that has records.
+
+    Each file is a batch of its own, so a violation points at the delivery that brought it. A number that
+    doesn't parse counts as null. Checks on a whole table, such as its size, are left out.
+    """
+    per_file = [replace(suite, checks=suite.checks_on_rows) for suite in suites]
+
+    def checked_columns(table: str) -> DataFrame:
+        wanted = {check.column for suite in per_file if suite.table == table for check in suite.checks}
+        typed = [typed_field(name, data_type) for name, data_type in RAW_COLUMNS[table].items() if name in wanted]
+        return materialize(file_records(parse_latest(files, table)).select("file_name", *typed))
+
+    tables = list(dict.fromkeys(suite.table for suite in suites))
+    records = map_concurrently(files.sparkSession, checked_columns, tables)
+    return run_suites(dict(zip(tables, records)), per_file, by=["file_name"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.amounts import percentage, sum_or_zero
 from ordermill.functions.columns import as_rows
 from ordermill.operators.combine import union_all
-from ordermill.quality.checks import ROW_CHECKS, Check, Suite
+from ordermill.quality.checks import Check, Suite
 from ordermill.quality.violations import violating_rows
 
 
@@ -22,7 +22,7 @@ def revenue_at_stake(tables: Mapping[str, DataFrame], suites: Iterable[Suite], i
     for suite in suites:
         broken = violating_rows(tables[suite.table], suite.checks)
         sides.append(broken.select("order_id", F.lit(suite.name).alias("suite"), "broken_checks"))
-        checks += [(suite, check) for check in suite.checks if check.check_type in (*ROW_CHECKS, "unique")]
+        checks += [(suite, check) for check in suite.checks_on_rows]
 
     def violations(suite: Suite, check: Check) -> Column:
         return F.count_if((F.col("suite") == suite.name) & F.array_contains("broken_checks", check.label))

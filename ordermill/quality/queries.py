@@ -177,6 +177,14 @@ def zip_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_files.check_format(files, "customers", "customer_zip_code_prefix", delivered_files.ZIP_PREFIX_TEXT)
 
 
+def validate_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standing checks that each delivered file would break, found before it is loaded."""
+    outcomes = delivered_files.validate_files(read_table(spark, data_dir, "csv_files"), STANDING_SUITES)
+    return outcomes.where(~F.col("success")).select(
+        "table_name", "file_name", "check_type", "column_name", "element_count", "unexpected_count"
+    )
+
+
 def approx_unique_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated share of distinct values in each id column."""
     tables = read_raw_by_name(spark, data_dir, list(ID_COLUMNS))

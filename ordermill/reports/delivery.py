@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import percentage, rounded_mean, rounded_ratio
-from ordermill.functions.times import calendar_days
+from ordermill.functions.times import calendar_days, elapsed_seconds, parse_time
 from ordermill.models.dimensions import seller_states, with_customer_state
 from ordermill.models.orders import delivery_days, delivery_time, promised_time
 from ordermill.operators.combine import union_all
@@ -73,6 +73,30 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, sellers: DataFrame, re
     return seller_states(sellers).join(totals, "seller_id", "right")
 
 
+def shipping_compliance(items: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per seller: orders whose shipping the change log records, how many missed the deadline, and by how much.
+
+    An order is shipped at its first change to 'shipped'. A seller's deadline is the earliest on their items.
+    """
+    is_shipping = (F.col("order_status") == "shipped") & ~F.col("is_deleted")
+    shipped = updates.where(is_shipping).groupBy("order_id").agg(F.min("changed_at").alias("shipped_at"))
+    lines = items.select("order_id", "seller_id", "shipping_limit_date").dropna()
+    overrun = elapsed_seconds(parse_time("shipping_limit_date"), F.col("shipped_at"))
+    return (
+        lookup(lines, shipped, "order_id", "inner")
+        .groupBy("seller_id", "order_id")
+        .agg(F.max(overrun).alias("overrun"))
+        .dropna(subset="overrun")
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("shipped_orders"),
+            F.count_if(F.col("overrun") > 0).alias("late_orders"),
+            percentage("count_if(overrun > 0)", "count(*)", 1).alias("late_pct"),
+            rounded_ratio("sum(greatest(overrun, 0))", "3600 * count_if(overrun > 0)", 1).alias("avg_hours_late"),
+        )
+    )
+
+
 def review_score_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Review scores by days of delivery after the promised day; null gathers reviews with no known delay."""
     delays = orders.groupBy("order_id").agg(

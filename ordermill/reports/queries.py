@@ -100,6 +100,12 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(delivery.seller_scorecard(*tables))
 
 
+def seller_shipping_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and by how many hours, each seller ships after the deadline."""
+    items, log = read_table(spark, data_dir, "raw_order_items"), read_table(spark, data_dir, "order_updates")
+    return with_doubles(delivery.shipping_compliance(items, log))
+
+
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores by how far delivery missed the promised day."""
     return with_doubles(delivery.review_score_by_delay(*read_raw(spark, data_dir, "reviews", "orders")))

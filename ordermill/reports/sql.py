@@ -1,6 +1,6 @@
 """What the reports must return, stated plainly in DuckDB SQL over the source tables. Tests compare the two."""
 
-from ordermill.models.sql import ORDER_STATUS_HISTORY_SQL, STATUSES, WITH_MODELS, mean, ratio, segment
+from ordermill.models.sql import ORDER_STATUS_HISTORY_SQL, STATUSES, WITH_MODELS, mean, ratio, segment, time_of
 
 KPI_SUMMARY_SQL = f"""{WITH_MODELS}
     SELECT count(DISTINCT order_id) AS total_orders, {mean("value", 2)} AS avg_order_value,
@@ -222,3 +222,16 @@ PAYMENT_MIX_SQL = f"""{WITH_MODELS}
     FROM raw_payments LEFT JOIN order_places USING (order_id)
     GROUP BY month, payment_method
 """
+
+SELLER_SHIPPING_COMPLIANCE_SQL = f"""
+    WITH shipments AS (
+        SELECT seller_id, date_sub('second', min({time_of("shipping_limit_date")}), min(changed_at)) AS overrun
+        FROM raw_order_items JOIN order_updates USING (order_id)
+        WHERE order_status = 'shipped' AND NOT is_deleted AND seller_id NOTNULL
+        GROUP BY seller_id, order_id
+    )
+    SELECT seller_id, count(*) AS shipped_orders, count(*) FILTER (overrun > 0) AS late_orders,
+           {ratio("100 * late_orders", "shipped_orders", 1)} AS late_pct,
+           {ratio("sum(overrun) FILTER (overrun > 0)", "3600 * late_orders", 1)} AS avg_hours_late
+    FROM shipments WHERE overrun NOTNULL GROUP BY seller_id
+"""

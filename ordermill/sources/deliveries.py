@@ -15,6 +15,8 @@ FILE_KEY = ["table_name", "file_name"]
 INFERRED_TYPES = ("bigint", "double", "string")
 BIGINT_TEXT = r"[+-]?[0-9]{1,18}"
 DOUBLE_TEXT = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+# The text that fits each numeric type of the raw tables.
+DECLARED_TYPE_TEXT = {"int": "-?[0-9]{1,9}", "decimal(18,2)": r"-?[0-9]{1,16}(\.[0-9]{1,2})?"}
 
 
 def latest_files(files: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
@@ -65,6 +67,18 @@ def field(name: Column | str) -> Column:
     return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
 
 
+def field_fits(name: str, data_type: str) -> Column:
+    """Whether a `field` is written as its declared numeric type asks; null without a value."""
+    return matches_whole(field(name), DECLARED_TYPE_TEXT[data_type])
+
+
+def typed_field(name: str, data_type: str) -> Column:
+    """A `field` as a column of its name and declared type; null if it doesn't fit."""
+    if data_type == "string":
+        return field(name).alias(name)
+    return F.when(field_fits(name, data_type), field(name).try_cast(data_type)).alias(name)
+
+
 def infer_columns(parsed: DataFrame) -> DataFrame:
     """Per table and header name: files, non-null values, and the narrowest type that holds them all.
 

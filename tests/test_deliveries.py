@@ -6,6 +6,7 @@ from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 
+from ordermill.models.domain import ORDER_STATUSES
 from ordermill.plans import queries as jobs
 from ordermill.plans.ingest import ingest_deliveries, load_items
 from ordermill.quality import queries as reports
@@ -39,6 +40,38 @@ def test_ingest_outcomes(spark, any_dir):
     assert_rows(jobs.ingest_csv_files(spark, any_dir), expected)
 
 
+def test_checks_that_each_file_breaks(spark, any_dir):
+    def nulls(values):
+        return values.count(None)
+
+    def repeats(values):
+        return sum(value is not None and values.count(value) > 1 for value in values)
+
+    def unknown(values):
+        return sum(value not in (None, *ORDER_STATUSES) for value in values)
+
+    def beyond(limit, pattern):
+        return lambda values: sum(not 0 <= Decimal(text) <= limit for text in values if text and fits(pattern, text))
+
+    counters = [
+        *(("orders", "not_null", name, nulls) for name in ("order_id", "customer_id", "order_purchase_timestamp")),
+        ("orders", "unique", "order_id", repeats),
+        ("orders", "in_set", "order_status", unknown),
+        *(("order_items", "not_null", name, nulls) for name in ("order_id", "product_id", "seller_id")),
+        ("order_items", "between", "price", beyond(10_000, AMOUNT)),
+        ("order_items", "between", "freight_value", beyond(5_000, AMOUNT)),
+        *(("customers", "not_null", name, nulls) for name in ("customer_id", "customer_state")),
+        ("customers", "between", "customer_zip_code_prefix", beyond(99_999, INTEGER)),
+    ]
+    expected = [
+        (table, file.name, check_type, column, len(file.records), unexpected)
+        for table, check_type, column, count in counters
+        for file in readable_files(any_dir, table)
+        if (unexpected := count([file.value(record, column) for record in file.records]))
+    ]
+    assert_rows(reports.validate_delivered_files(spark, any_dir), expected)
+
+
 def test_loaded_reviews(spark, any_dir):
     expected = []
     for file in readable_files(any_dir, "reviews"):
