@@ -73,9 +73,8 @@ def score_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
     figures = materialize(order_figures(orders, items, payments))
     logs = {name: F.signum(name) * F.log1p(F.abs(F.col(name).cast("double"))) for name in MIN_SPREADS}
     quartiles = _quartiles(figures, logs)
-    standard = figures.withColumns(
-        {f"z_{name}": _standardised(log, quartiles.get(name), MIN_SPREADS[name]) for name, log in logs.items()}
-    )
+    distances = {f"z_{name}": _standardised(log, quartiles.get(name), MIN_SPREADS[name]) for name, log in logs.items()}
+    standard = materialize(figures.withColumns(distances).withColumns({name: _damped(name) for name in distances}))
     scores = [F.col(f"z_{name}") for name in logs]
     precision = np.linalg.inv(_correlations(standard, scores))
 
@@ -113,10 +112,14 @@ def _quartiles(figures: DataFrame, logs: dict[str, Column]) -> dict[str, list[fl
 def _standardised(value: Column, quartiles: list[float] | None, min_spread: float) -> Column:
     lower, median, upper = quartiles or (0.0, 0.0, 0.0)
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-    distance = F.coalesce((value - median) / max((upper - lower) / 1.349, min_spread), F.lit(0.0))
-    # Past the anomaly limit, distance grows only by its logarithm, so one wild figure doesn't outrank several.
-    excess = F.greatest(F.abs(distance) - ANOMALY_SCORE, F.lit(0.0))
-    return distance - F.signum(distance) * (excess - F.log1p(excess))
+    return F.coalesce((value - median) * (1 / max((upper - lower) / 1.349, min_spread)), F.lit(0.0))
+
+
+def _damped(distance: str) -> Column:
+    """Past the anomaly limit a distance grows only by its logarithm, so one wild figure doesn't outrank several."""
+    size = F.abs(distance)
+    beyond = F.signum(distance) * (ANOMALY_SCORE + F.log1p(size - ANOMALY_SCORE))
+    return F.when(size > ANOMALY_SCORE, beyond).otherwise(F.col(distance))
 
 
 def _correlations(standard: DataFrame, scores: list[Column]) -> np.ndarray:
