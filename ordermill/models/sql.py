@@ -131,13 +131,19 @@ CUSTOMER_IDENTITY_CLUSTERS_SQL = """
     WITH RECURSIVE holdings AS (
         SELECT DISTINCT customer_id, customer_unique_id FROM raw_customers WHERE customer_id NOTNULL
     ),
+    firsts AS (
+        SELECT customer_id, min(customer_id) OVER (PARTITION BY customer_unique_id) AS first_account
+        FROM holdings WHERE customer_unique_id NOTNULL
+    ),
+    links AS (
+        SELECT customer_id AS near, first_account AS far FROM firsts
+        UNION ALL
+        SELECT first_account, customer_id FROM firsts
+    ),
     reach(customer_id, other) AS (
         SELECT customer_id, customer_id FROM holdings
         UNION
-        SELECT reach.customer_id, far.customer_id
-        FROM reach
-        JOIN holdings near ON near.customer_id = reach.other
-        JOIN holdings far ON far.customer_unique_id = near.customer_unique_id
+        SELECT far, other FROM reach JOIN links ON near = customer_id WHERE other < far
     ),
     members AS (SELECT customer_id, min(other) AS cluster_id FROM reach GROUP BY ALL),
     sizes AS (

@@ -151,7 +151,10 @@ FREQUENT_CATEGORY_SETS_SQL = f"""{WITH_MODELS},
         SELECT order_id, [category], share FROM shared
         UNION ALL
         SELECT order_id, list_append(members, category), chance * share
-        FROM (SELECT * FROM subsets QUALIFY count(*) OVER (PARTITION BY members) >= 10)
+        FROM (
+            SELECT * FROM subsets
+            QUALIFY count(*) OVER (PARTITION BY members) >= (SELECT greatest(10, n / 500) FROM total)
+        )
         JOIN shared USING (order_id) WHERE category > members[-1]
     )
     SELECT array_to_string(members, '|') AS categories, len(members)::INT AS set_size, count(*) AS baskets,
