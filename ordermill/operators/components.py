@@ -7,6 +7,7 @@ wholly within their own rows, as a combiner would.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import as_rows
 from ordermill.operators.lookup import lookup
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialized
 
 LINKS_PER_SHORTCUT = 1_000_000
 
@@ -25,16 +26,19 @@ def connected_components(links: DataFrame, links_per_shortcut: int = LINKS_PER_S
     """Map linked nodes to the smallest node of their component, as columns `node` and `component`.
 
     `links` has two non-null columns of one type. The smallest nodes themselves get no row.
-    `links_per_shortcut` bounds how many links a task holds in memory at a time.
+    `links_per_shortcut` bounds how many links a task holds in memory at a time. Each pass removes the tables
+    that the one before it wrote.
     """
     left, right = links.columns
     pointers = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
-    while True:
-        distinct = pointers.where(F.col("node") != F.col("parent")).distinct()
-        pointers = materialize(_shortcut(distinct, links_per_shortcut))
-        if _all_point_at_roots(pointers):
-            return pointers.withColumnRenamed("parent", "component")
-        pointers = _small_star(materialize(_large_star(pointers)))
+    with ExitStack() as last_pass:
+        while True:
+            distinct = pointers.where(F.col("node") != F.col("parent")).distinct()
+            with materialized(_shortcut(distinct, links_per_shortcut)) as shortened:
+                last_pass.close()
+                if _all_point_at_roots(shortened):
+                    return materialize(shortened.withColumnRenamed("parent", "component"))
+                pointers = _small_star(last_pass.enter_context(materialized(_large_star(shortened))))
 
 
 def _both_ends(pointers: DataFrame) -> DataFrame:

@@ -77,8 +77,12 @@ def hot_keys(rows: DataFrame, key: str, max_keys: int) -> dict[Any, float]:
 
     They only steer how work is spread: a key that is missed or wrongly listed changes no result.
     """
+    return dict(hot_key_shares(rows, key, max_keys).collect())
+
+
+def hot_key_shares(rows: DataFrame, key: str, max_keys: int) -> DataFrame:
+    """`hot_keys` as a frame. The tasks that count the keys also filter them, so at most `max_keys` leave them."""
     sample = rows.select(column_named(key).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(max_keys + 1)
-    shares = {row.key: row.rows / largest[0].rows for row in largest[1:] if row.rows >= MIN_SAMPLED_ROWS}
-    return {value: share for value, share in shares.items() if share >= 1 / max_keys}
+    counted, total = F.col("count"), sample.agg(F.count("*")).scalar()
+    hot = sample.groupBy("key").count().where((counted >= MIN_SAMPLED_ROWS) & (counted * max_keys >= total))
+    return hot.select("key", F.try_divide(counted, total).alias("share"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators.components import connected_components
-from ordermill.operators.lookup import hot_keys, lookup
+from ordermill.operators.lookup import hot_key_shares, hot_keys, lookup
 from ordermill.operators.ordering import fill_days, in_blocks, top_per_group, with_positions
 from ordermill.sources.tables import small_table
 from tests.support import assert_rows, executed_plan
@@ -39,6 +39,13 @@ def test_lookup_spreads_hot_keys_over_tasks(as_if_large, facts, dimension):
     assert max(Counter(row.task for row in placed.collect()).values()) < 60_000 / 4
 
 
+@pytest.mark.parametrize("rows_per_key", [1, 2000])
+def test_evenly_spread_keys_never_leave_the_executors(spark, as_if_large, rows_per_key):
+    even = spark.range(400_000).select(F.expr(f"id div {rows_per_key}").alias("key"))
+    candidates = hot_key_shares(even, "key", max_keys=16)
+    assert candidates.collect() == [] and "TakeOrdered" not in executed_plan(candidates)
+
+
 def test_lookup_broadcasts_only_within_the_threshold(spark, facts, dimension):
     assert "BroadcastHashJoin" in executed_plan(lookup(facts, dimension, "key"))
     large = spark.range(3_000_000).select(F.col("id").alias("key"), F.xxhash64("id").alias("label"))
