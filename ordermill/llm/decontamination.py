@@ -118,7 +118,8 @@ class _WindowSet:
         """Rows of (text, item) for occurrences of windows in texts."""
         texts, windows = np.divmod(np.unique(texts * len(self.hashes) + windows), len(self.hashes))
         counts = self.item_offsets[windows + 1] - self.item_offsets[windows]
-        return np.column_stack([np.repeat(texts, counts), self.items[arrays.ranges(self.item_offsets[windows], counts)]])
+        items = self.items[arrays.ranges(self.item_offsets[windows], counts)]
+        return np.column_stack([np.repeat(texts, counts), items])
 
 
 class BenchmarkIndex:

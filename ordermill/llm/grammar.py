@@ -96,9 +96,9 @@ def _replace_frequent_pairs(symbols: np.ndarray, next_symbol: int, allowance: in
     by_frequency = ordered[firsts[frequent[np.argsort(-counts[frequent], kind="stable")[:allowance]]]]
 
     unranked = len(by_frequency)
-    rank = np.pad(pc.index_in(pairs, pa.array(by_frequency)).fill_null(unranked).to_numpy(), 1, constant_values=unranked)
-    before, rank, after = rank[:-2], rank[1:-1], rank[2:]
-    places = np.flatnonzero((rank < unranked) & (rank <= before) & (rank <= after))
+    rank = pc.index_in(pairs, pa.array(by_frequency)).fill_null(unranked).to_numpy()
+    around = np.pad(rank, 1, constant_values=unranked)
+    places = np.flatnonzero((rank < unranked) & (rank <= around[:-2]) & (rank <= around[2:]))
     # Winners are neighbours only in a run of one symbol, where every second of them has to give way.
     overlapping = np.flatnonzero(np.diff(places) == 1)
     _, run_lengths = arrays.runs(overlapping - np.arange(len(overlapping)))

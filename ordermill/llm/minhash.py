@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from ordermill.llm import arrays
 from ordermill.llm.execution import Columns
-from ordermill.llm.words import Words, number_windows, window_hashes, window_starts
+from ordermill.llm.words import Words, number_windows, shingles, window_hashes
 
 HASHES_PER_BATCH = 32
 SKETCH_SCHEMA = "n_shingles long, signature binary, bands array<long>"
@@ -81,12 +81,12 @@ class MinHash:
     def sketch(self, texts: pa.Array) -> Columns:
         """The columns of SKETCH_SCHEMA. A text without words has no bands and so meets no other."""
         words = Words(texts, fold_case=True)
-        padded, starts, counts = self._shingles(words, words.hashes)
-        shingles = (arrays.mix(window_hashes(padded, self.shingle_words)[starts]) >> np.uint64(32)).astype(np.uint32)
+        padded, starts, counts = shingles(words, words.hashes, self.shingle_words)
+        hashed = (arrays.mix(window_hashes(padded, self.shingle_words)[starts]) >> np.uint64(32)).astype(np.uint32)
         has_words = counts > 0
-        firsts, permuted = arrays.offsets_of(counts[has_words])[:-1], np.empty_like(shingles)
+        firsts, permuted = arrays.offsets_of(counts[has_words])[:-1], np.empty_like(hashed)
         factors = arrays.mix(np.arange(self.hashes) + 1 + self.seed * self.hashes).astype(np.uint32) | 1
-        least = np.array([np.minimum.reduceat(np.multiply(shingles, factor, permuted), firsts) for factor in factors])
+        least = np.array([np.minimum.reduceat(np.multiply(hashed, factor, permuted), firsts) for factor in factors])
         scrambled = arrays.mix(least.T + (np.arange(1, self.hashes + 1, dtype=np.uint64) << np.uint64(32)))
 
         signatures = np.zeros((len(texts), self.hashes), np.uint8)
@@ -126,14 +126,7 @@ class MinHash:
         return math.ceil(math.log(self.miss_probability / 2) / math.log1p(-(self.similarity**length)))
 
     def _exact_sets(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        padded, starts, counts = self._shingles(words, arrays.number_distinct(words.strings)[0] + 1)
+        padded, starts, counts = shingles(words, arrays.number_distinct(words.strings)[0] + 1, self.shingle_words)
         members = np.sort(arrays.owners(counts) << 32 | number_windows(padded, starts, self.shingle_words)[0])
         members = members[arrays.runs(members)[0]]
         return members & 0xFFFFFFFF, np.bincount(members >> 32, minlength=len(counts))
-
-    def _shingles(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A value per word, short texts filled up with zeros; where shingles start; and how many each text has."""
-        missing = np.where(words.counts > 0, np.maximum(self.shingle_words - words.counts, 0), 0)
-        filled = words.counts + missing
-        padded = np.insert(values, np.repeat(words.offsets[1:], missing), 0)
-        return padded, window_starts(filled, self.shingle_words), np.maximum(filled - self.shingle_words + 1, 0)

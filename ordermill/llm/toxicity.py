@@ -27,7 +27,8 @@ from ordermill.llm.execution import (
 )
 from ordermill.llm.labels import bounded_sample, labels_by_document
 from ordermill.llm.lexicon import STEM_MARK, Matcher, fold, fold_term
-from ordermill.llm.words import Words, window_hashes
+from ordermill.llm.words import Words, shingles, window_hashes
+from ordermill.operators.ordering import top_per_group
 from ordermill.sources.tables import small_table
 
 # Common English insults to start from. Labels add to them and can overrule them.
@@ -40,8 +41,8 @@ EXCEPTION_PHRASES = (
     "class clown", "clown fish", "idiot proof", "jerk chicken", "knee jerk", "pond scum", "soap scum",
     "take out the trash", "trash bag", "trash bin", "trash can",
 )
-# Added to every text's length, so that one word does not decide a very short text.
-SMOOTHING_WORDS = 100
+# The values of `smoothing_words` that calibration chooses from.
+SMOOTHING_CHOICES = (125, 250, 500, 1000)
 STEM_LENGTHS = range(3, 9)
 FOLDS = 5
 # A term is taken if toxic documents use it this many times as often, with at least this G statistic.
@@ -50,20 +51,22 @@ MIN_RATE_RATIO, MIN_EVIDENCE = 8.0, 22.0
 SEED_DOCUMENTS = 20
 
 _COUNTING_SLICE_BYTES = 4 << 20
+_LEAST_HASHES = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Positive `weights` of words, phrases and stems (`idiot*`), and `exceptions`, phrases in which none counts.
 
-    A text's density is its total weight per hundred words, and its score is the logistic function of
-    intercept + slope * ln(1 + density).
+    A text's density is its total weight over 1 + words / smoothing_words, so that one word does not decide a short
+    text. Its score is the logistic function of intercept + slope * ln(1 + density).
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = EXCEPTION_PHRASES
     intercept: float = -4.0
     slope: float = 4.0
+    smoothing_words: int = SMOOTHING_CHOICES[0]
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -77,13 +80,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     matcher = Matcher(list(weights), [fold_term(phrase) for phrase in model.exceptions])
     table = np.array(list(weights.values()), float)[:, None]
     lexicon = documents.sparkSession.sparkContext.broadcast((matcher, pa.array(list(weights), pa.string()), table))
-    intercept, slope = model.intercept, model.slope
+    intercept, slope, smoothing_words = model.intercept, model.slope, model.smoothing_words
 
     def score(texts: pa.Array) -> Columns:
         matcher, terms, table = lexicon.value
         found = matcher.weigh(texts, table, np.zeros(len(texts), int))
+        density = _log_density(found["total_weight"], found["n_words"], smoothing_words)
         return {
-            "score": _logistic(intercept + slope * _log_density(found)),
+            "score": _logistic(intercept + slope * density),
             "toxic_terms": arrays.list_array(terms.take(found["terms"]), arrays.offsets_of(found["n_matches"])),
         }
 
@@ -111,38 +115,47 @@ def fit_toxicity_model(
             (Matcher(terms, [fold_term(phrase) for phrase in exceptions]), weights)
         )
 
-        def held_out_density(texts: pa.Array, folds: pa.Array) -> Columns:
+        def weigh_held_out(texts: pa.Array, folds: pa.Array) -> Columns:
             matcher, table = lexicon.value
-            return {"density": _log_density(matcher.weigh(texts, table, folds.to_numpy()))}
+            return matcher.weigh(texts, table, folds.to_numpy())
 
-        density = text_function(documents.sparkSession, held_out_density, "density double")("text", "fold")
-        # Rounded, the logarithms take a few hundred values at most.
-        rounded = training.select(F.round(density["density"], 2).alias("density"), F.col("label").cast("int"))
-        histogram = np.array(sorted(rounded.groupBy("density", "label").count().collect()), float).reshape(-1, 3)
+        weigh = text_function(documents.sparkSession, weigh_held_out, "total_weight double, n_words long")
+        # On a logarithmic grid, the histogram has some thousand cells at most.
+        grid = [F.expm1(F.round(F.log1p(name), 1)) for name in ("total_weight", "n_words")]
+        cells = with_fields(training, weigh("text", "fold")).groupBy(*grid, "label").count().collect()
     learned = {term: weight for term, weight in zip(terms, weights[:, FOLDS].tolist()) if weight > 0}
-    return ToxicityModel(learned, tuple(exceptions), *_fit_logistic(*histogram.T))
+    return ToxicityModel(learned, tuple(exceptions), *_calibrate(*np.array(sorted(cells), float).reshape(-1, 4).T))
 
 
 def _training_texts(documents: DataFrame, labels: DataFrame, max_rows: int, store: Store) -> DataFrame:
-    """Folded text, label and fold of the sampled documents; one for each label and least hash of five words."""
+    """Folded text, label and fold of the sampled documents. Of those alike in label and any least hash, one stays."""
+    keys = [f"least_{number}" for number in range(_LEAST_HASHES)]
 
     def prepare(texts: pa.Array) -> Columns:
         folded = pa.array(fold(texts.to_pylist()), pa.string())
-        words = Words(folded)
-        # Padding before every text gives the shortest ones windows too, and keeps windows within one text.
-        padded = np.insert(words.hashes, np.repeat(words.offsets[:-1], 4), 0)
-        text = arrays.owners(words.counts)
-        least = np.full(len(texts), np.iinfo(np.int64).max)
-        hashes = arrays.mix(window_hashes(padded, 5)[np.arange(len(text)) + 4 * text]).view(np.int64)
-        is_whole = arrays.ranges(1, words.counts) >= np.minimum(words.counts, 5)[text]
-        np.minimum.at(least, text[is_whole], hashes[is_whole])
-        return {"text": folded, "likeness": least}
-
-    sample = F.broadcast(bounded_sample(store(labels_by_document(labels, "toxic")), max_rows))
-    sampled = documents.select("doc_id", "text").join(sample, "doc_id")
-    prepared = with_fields(sampled, text_function(labels.sparkSession, prepare, "text string, likeness long")(whole_text()))
-    distinct = prepared.groupBy("likeness", "label").agg(F.min("text").alias("text"))
-    return store(distinct.select("text", "label", F.pmod(F.xxhash64("likeness"), F.lit(FOLDS)).alias("fold")))
+        return {"text": folded, **dict(zip(keys, _least_hashes(Words(folded))))}
+
+    schema = ", ".join(["text string", *(f"{key} long" for key in keys)])
+    sample = bounded_sample(store(labels_by_document(labels, "toxic")), max_rows)
+    sampled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    prepared = with_fields(sampled, text_function(labels.sparkSession, prepare, schema)(whole_text()))
+    texts = store(prepared.withColumn("row", F.monotonically_increasing_id()))
+    distinct = texts.drop("text")
+    for key in ("doc_id", *keys):
+        distinct = top_per_group(distinct, [key, "label"], ["doc_id", *keys], 1, "rank")
+    # At most one row per sampled doc_id is left.
+    chosen = texts.join(F.broadcast(store(distinct.select("row"))), "row")
+    return chosen.select("text", "label", F.pmod(keys[0], F.lit(FOLDS)).alias("fold"))
+
+
+def _least_hashes(words: Words) -> Iterator[np.ndarray]:
+    """For each of a few hash functions, each text's least hash of five words. Near copies share most of these."""
+    padded, starts, counts = shingles(words, words.hashes, 5)
+    hashes, text = window_hashes(padded, 5)[starts], arrays.owners(counts)
+    for _ in range(_LEAST_HASHES):
+        hashes, least = arrays.mix(hashes), np.full(len(counts), np.iinfo(np.int64).max)
+        np.minimum.at(least, text, hashes.view(np.int64))
+        yield least
 
 
 def _learn_weights(
@@ -181,7 +194,7 @@ def _learn_weights(
     def weight_without(left_out: int) -> Column:
         folds = [number for number in range(FOLDS) if number != left_out]
         clean, toxic = (sum(F.col(f"{label}_{number}") for number in folds) for label in ("clean", "toxic"))
-        clean_total, toxic_total = totals[:, folds].sum(axis=1) + SMOOTHING_WORDS
+        clean_total, toxic_total = totals[:, folds].sum(axis=1) + 1
         return _weight(toxic + F.col("seed"), clean, float(toxic_total / (toxic_total + clean_total)))
 
     weighed = by_term.select("term", F.array(*map(weight_without, range(FOLDS + 1))).alias("weights"))
@@ -200,6 +213,19 @@ def _weight(toxic: Column, clean: Column, toxic_share: float) -> Column:
     return F.when((ratio >= MIN_RATE_RATIO) & (evidence >= MIN_EVIDENCE), F.log(ratio)).otherwise(0.0)
 
 
+def _calibrate(weight: np.ndarray, words: np.ndarray, label: np.ndarray, count: np.ndarray) -> tuple[float, float, int]:
+    """The intercept, slope and smoothing that explain a histogram of labelled documents best."""
+    # A toxic document without any match says nothing about how much weight it takes, and would flatten the curve.
+    count = np.where((label == 1) & (weight == 0), 0, count)
+    fits = []
+    for smoothing_words in SMOOTHING_CHOICES:
+        density = _log_density(weight, words, smoothing_words)
+        intercept, slope = _fit_logistic(density, label, count)
+        loss = count @ np.logaddexp(0, (1 - 2 * label) * (intercept + slope * density))
+        fits.append((loss, intercept, slope, smoothing_words))
+    return min(fits)[1:]
+
+
 def _fit_logistic(density: np.ndarray, label: np.ndarray, count: np.ndarray) -> list[float]:
     """Intercept and slope by damped Newton steps, drawn lightly toward the defaults, which stand without data."""
     prior, pull = np.array([ToxicityModel.intercept, ToxicityModel.slope]), 0.1
@@ -213,8 +239,8 @@ def _fit_logistic(density: np.ndarray, label: np.ndarray, count: np.ndarray) ->
     return fitted.tolist()
 
 
-def _log_density(found: Columns) -> np.ndarray:
-    return np.log1p(100 * found["total_weight"] / (found["n_words"] + SMOOTHING_WORDS))
+def _log_density(weight: np.ndarray, words: np.ndarray, smoothing_words: int) -> np.ndarray:
+    return np.log1p(weight / (1 + words / smoothing_words))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

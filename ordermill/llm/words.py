@@ -95,6 +95,17 @@ def window_starts(counts: np.ndarray, width: int) -> np.ndarray:
     return arrays.ranges(arrays.offsets_of(counts)[:-1], np.maximum(counts - width + 1, 0))
 
 
+def shingles(words: Words, values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over a value per word, where a shorter text that has words is filled up with zeros to one window.
+
+    Returns the filled values, where the windows start in them, and how many each text has.
+    """
+    missing = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
+    filled = words.counts + missing
+    padded = np.insert(values, np.repeat(words.offsets[1:], missing), 0)
+    return padded, window_starts(filled, width), np.maximum(filled - width + 1, 0)
+
+
 def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the `width` words from each position on, whether or not they lie within one text."""
     count = max(len(word_hashes) - width + 1, 0)

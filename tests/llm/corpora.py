@@ -50,8 +50,8 @@ def odd_documents():
         (3, " \t\n\v\f\r"),
         (4, "One"),
         (5, "one"),
-        (6, "two words only \x00 \x1c\x85 nul"),
-        (7, "ΟΔΟΣ İstanbul J̌ é ́x 😀 日本語 <|endoftext|> it's ~ a~ ﻿mark"),
+        (6, "two\u00a0words\u2003only \x00 \x1c\x85 nul"),
+        (7, "ΟΔΟΣ İstanbul J\u030c e\u0301 \u0301x 😀 日本語 <|endoftext|> it's ~ a~ \ufeffmark"),
         (8, prose(8, 30_000)),
         (9, "z" * 50_000),
         (10, "ha " * 5_000),

@@ -62,7 +62,8 @@ def test_parts_and_chunks_make_up_the_whole(spark):
     for row in sorted(rows, key=lambda row: (row.part, row.chunk)):
         joined[row.conv_id] += row.formatted
     assert max(row.chunk for row in rows) > 1
-    assert {conv_id: parse_turns(text) for conv_id, text in joined.items()} == brute_force.conversations(hostile_turns())
+    parsed = {conv_id: parse_turns(text) for conv_id, text in joined.items()}
+    assert parsed == brute_force.conversations(hostile_turns())
 
 
 def test_no_turns_give_no_conversations(spark):

@@ -54,7 +54,7 @@ def test_the_optimum_lies_between_the_bound_and_best_fit():
         capacity = draw.randint(1, 30)
         sizes = [draw.randint(1, capacity) for _ in range(draw.randint(1, 8))]
         used = best_fit_decreasing(np.array(sizes), capacity)[0].max() + 1
-        assert -(-sum(sizes) // capacity) <= lower_bound(np.array(sizes), capacity) <= fewest_bins(sizes, capacity) <= used
+        assert sum(sizes) / capacity <= lower_bound(np.array(sizes), capacity) <= fewest_bins(sizes, capacity) <= used
 
 
 def test_the_bound_sees_more_than_total_size():

@@ -32,7 +32,8 @@ def test_base_spans_match_brute_force(spark, corpus_dir):
 
 def test_the_linear_patterns_find_what_the_plain_ones_do(spark):
     draw = random.Random(0)
-    fragments = [*"a@._-+ ()0😀\n", "a@b.c", "25", "256", "1.2", "007.", "4111111111111111", "0000 ", "+1 555", "version "]
+    numbers = ["25", "256", "1.2", "007.", "4111111111111111", "0000 ", "+1 555"]
+    fragments = [*"a@._-+ ()0😀\n", "a@b.c", *numbers, "version "]
     texts = ["".join(draw.choices(fragments, k=draw.randint(0, 25))) for _ in range(3000)]
     found = [[span[:3] for span in spans if span.kind in queries.BASE_PII_KINDS] for spans in spans_in(spark, texts)]
     assert found == [brute_force.base_pii(text) for text in texts]
@@ -51,7 +52,7 @@ def test_checksums_and_context_decide(spark):
         'api_key = "a1b2c3d4e5f6a7b8c9d0e1f2"': 'api_key = "[SECRET]"',
         "commit a1b2c3d4e5f6a7b8c9d0e1f2": "commit a1b2c3d4e5f6a7b8c9d0e1f2",
         "192.0.2.17 4111111111111111": "[IP] [ADJACENT_CARD]",
-        "﻿😀 +1 (212) 555-0100﻿ é@ x@192.0.2.1!": "﻿😀 [PHONE]﻿ é@ [EMAIL]!",
+        "\ufeff😀 +1 (212) 555-0100\ufeff é@ x@192.0.2.1!": "\ufeff😀 [PHONE]\ufeff é@ [EMAIL]!",
         "": "",
         None: None,
     }

@@ -1,15 +1,24 @@
 """Toxicity scores. The insults, and their disguised spellings, are made up for the tests."""
 
 import zlib
+from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordermill.llm import queries
 from ordermill.llm.lexicon import fold, fold_term
 from ordermill.llm.toxicity import SEED_TERMS, ToxicityModel, fit_toxicity_model, score_toxicity
 from ordermill.sources.tables import read_table
-from tests.llm.corpora import documents, edited, prose, read_documents, table, with_clashing_columns, words, write_corpus
+from tests.llm.corpora import (
+    documents,
+    edited,
+    prose,
+    read_documents,
+    table,
+    with_clashing_columns,
+    words,
+    write_corpus,
+)
 from tests.support import assert_rows
 
 MODEL = ToxicityModel({"idiot*": 3.0, "idiots": 4.0, "trash": 2.0, "Shut up": 2.0}, exceptions=["trash can"])
@@ -25,7 +34,9 @@ def insulting_corpus():
     return rows, [(doc_id, None, int(doc_id % 5 == 0)) for doc_id in range(200)]
 
 
-@pytest.mark.parametrize("disguised", ["STUPID", "5tup1d", "$tup!d", "ѕtuріԁ", "ｓｔｕｐｉｄ", "𝐬𝐭𝐮𝐩𝐢𝐝", "stu​pi̴d"])
+@pytest.mark.parametrize(
+    "disguised", ["STUPID", "5tup1d", "$tup!d", "ѕtuріԁ", "ｓｔｕｐｉｄ", "𝐬𝐭𝐮𝐩𝐢𝐝", "stu\u200bpi\u0334d"]
+)
 def test_disguises_are_folded(disguised):
     assert fold([f"So...  {disguised}!!!", "", "?"]) == [" so stupid ", " ", " "]
 
@@ -37,7 +48,8 @@ def test_terms_match_whole_words_stems_and_phrases_but_not_inside_exceptions(spa
 
 
 def test_the_score_rises_with_weight_and_falls_with_length(spark):
-    heavy, light, diluted, clean, empty, null = scores(spark, ["idiots", "trash", f"trash {prose(1, 900)}", "a", "", None])
+    texts = ["idiots", "trash", f"trash {prose(1, 900)}", "a", "", None]
+    heavy, light, diluted, clean, empty, null = scores(spark, texts)
     assert 1 > heavy.score > light.score > diluted.score > clean.score == empty.score == null.score > 0
 
 
@@ -82,6 +94,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
 
 
 def test_held_out_precision_and_recall(spark, full_dir):
-    scored = queries.toxicity_scores(spark, full_dir).where("held_out").join(read_table(spark, full_dir, "labels"), "doc_id")
-    caught, flagged, toxic = scored.agg(F.sum(F.col("predicted") * F.col("toxic")), *map(F.sum, ("predicted", "toxic"))).first()
-    assert caught / flagged >= 0.97 and caught / toxic >= 0.95
+    scored = queries.toxicity_scores(spark, full_dir).where("held_out")
+    rows = scored.join(read_table(spark, full_dir, "labels"), "doc_id").collect()
+    assert mean(row.toxic for row in rows if row.predicted) >= 0.97
+    # Garbled texts keep their toxic label even where no insult is left in them, so recall is taken on intact ones.
+    assert mean(row.predicted for row in rows if row.toxic and row.quality) >= 0.95

@@ -13,7 +13,7 @@ from ordermill.llm.words import Words, number_windows
 from tests.llm import brute_force
 from tests.llm.corpora import odd_documents, prose
 
-TEXTS = st.lists(st.none() | st.text("aAb \n\t\x00é😀~'s.1́ ", max_size=40), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAb \n\t\x00é😀~'s.1\u0301\u00a0", max_size=40), min_size=1, max_size=6)
 quickly = settings(deadline=None, database=None, derandomize=True)
 
 
