@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +13,17 @@ from ordermill.models.dimensions import with_customer_state
 from ordermill.models.orders import purchase_time
 from ordermill.sources.scratch import materialize
 
-HISTORY_DAYS = 182
-MIN_DAYS_FOR_TREND = 28
+# A day counts half as much as one that is this much more recent.
+HALF_LIFE_DAYS = 56
+# A day is compared with its weekday in this many weeks before and after it.
+NEIGHBOURING_WEEKS = 4
 
 
 def forecast_daily_orders(orders: DataFrame, customers: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """`forecast_orders` per state for the `days` from `cutoff` on, next to the `actual_orders`.
 
     Most states have too few orders a day to show a trend or a weekly rhythm. Both are therefore learned from
-    the total of the last half year, and each state gets its share of that total.
+    the total, and each state gets its share of it. All history counts, with weights that decay with age.
     """
     purchases = orders.select("order_id", "customer_id", day_of(purchase_time()).alias("day"))
     daily = materialize(
@@ -29,9 +32,10 @@ def forecast_daily_orders(orders: DataFrame, customers: DataFrame, cutoff: date,
         .agg(F.count_distinct("order_id").alias("orders"))
     )
     offset = F.col("offset")
-    is_recent = offset.between(-HISTORY_DAYS, -1)
-    totals = dict(daily.where(is_recent).groupBy(offset).agg(F.sum("orders")).collect())
-    share = sum_or_zero(F.when(is_recent, F.col("orders"))) / max(sum(totals.values()), 1)
+    totals = dict(daily.where(offset < 0).groupBy(offset).agg(F.sum("orders")).collect())
+    newest = max(totals, default=0)
+    weighted = sum_or_zero(F.when(offset < 0, F.col("orders") * _weight(offset - newest)))
+    share = weighted / max(sum(count * _weight(day - newest) for day, count in totals.items()), 1)
     actuals = F.map_from_entries(F.collect_list(F.when(offset.between(0, days - 1), F.struct(offset, "orders"))))
     return (
         daily.groupBy("customer_state")
@@ -50,16 +54,39 @@ def forecast_daily_orders(orders: DataFrame, customers: DataFrame, cutoff: date,
 def extend_series(totals: dict[int, int], days: int) -> list[float]:
     """Continue daily totals, keyed by negative day offsets, as a linear trend times a weekday factor.
 
-    Days far from their weekday's median, such as sales and outages, are not learned from.
+    Days far from the median of their weekday in the weeks around, such as sales and outages, are not learned from.
+    Rhythm and trend are shrunk as far as noise could explain them, so a short history gives a nearly flat forecast.
     """
     past, future = np.arange(min(totals, default=-1), 0), np.arange(days)
     counts = np.array([totals.get(day, 0) for day in past], dtype=float)
-    flat = [float(counts.mean())] * days
-    if len(past) < MIN_DAYS_FOR_TREND:
-        return flat
-    typical = np.array([np.median(counts[past % 7 == weekday]) for weekday in range(7)])[past % 7]
+    reach = 7 * NEIGHBOURING_WEEKS
+    around = sliding_window_view(np.pad(counts, reach, constant_values=np.nan), 2 * reach + 1)[:, ::7]
+    typical = np.sort(around)[np.arange(len(past)), np.isfinite(around).sum(axis=1) // 2]
     is_ordinary = np.abs(counts - typical) <= np.maximum(typical / 2, 4 * np.sqrt(typical + 1))
-    past, counts = past[is_ordinary], counts[is_ordinary]
-    rhythm = np.bincount(past % 7, counts, 7) / np.maximum(np.bincount(past % 7, minlength=7), 1)
-    (level, growth), *_ = np.linalg.lstsq(np.column_stack([rhythm[past % 7], rhythm[past % 7] * past]), counts)
-    return np.maximum(rhythm[future % 7] * (level + growth * future), 0).tolist()
+    past, counts, weights = past[is_ordinary], counts[is_ordinary], _weight(past[is_ordinary])
+    mean = np.average(counts, weights=weights)
+    if mean == 0:
+        return [0.0] * days
+
+    weekday, weekday_weights = past % 7, np.bincount(past % 7, weights, 7)
+    swings = np.bincount(weekday, weights * (counts - mean), 7) / np.where(weekday_weights > 0, weekday_weights, 1)
+    rhythm = 1 + swings / mean * _credibility(counts - mean, swings[weekday], weights, parameters=6)
+
+    level, centre = mean * rhythm[weekday], np.average(past, weights=weights * rhythm[weekday] ** 2)
+    drift = level * (past - centre)
+    growth = weights @ (drift * (counts - level)) / (weights @ drift**2 or 1)
+    change = growth * _credibility(counts - level, growth * drift, weights, parameters=1) * (future - centre)
+    # A decline levels off instead of passing zero.
+    return (mean * rhythm[future % 7] * (1 + np.abs(change)) ** np.sign(change)).tolist()
+
+
+def _weight(offset):
+    """The weight of the day at an offset, which may be a number, an array or a column."""
+    return 2.0 ** (offset / HALF_LIFE_DAYS)
+
+
+def _credibility(observed: np.ndarray, fitted: np.ndarray, weights: np.ndarray, parameters: int) -> float:
+    """James-Stein shrinkage, 1 - 1/F: the share of a fit that stands out from its noise. One week shows no noise."""
+    signal = max(weights.sum() ** 2 / (weights @ weights) - 7, 0) * (weights @ fitted**2) / parameters
+    noise = weights @ (observed - fitted) ** 2
+    return 1 - noise / signal if signal > noise else 0.0

@@ -127,6 +127,21 @@ def test_a_sale_and_an_outage_do_not_bend_the_forecast():
     assert forecast.extend_series({**weekly, -3: 900, -9: 0}, 7) == pytest.approx([40] + [100] * 6)
 
 
+def test_orders_older_than_half_a_year_still_count(spark):
+    days = [f"2024-0{month}-{day}" for month in "123" for day in range(10, 29)]
+    old = [order(day, purchased=f"{day} 10:00:00") for day in days]
+    forecasts = forecast.forecast_daily_orders(frame(spark, "raw_orders", *old), frame(spark, "raw_customers"), OCTOBER)
+    assert [0 < row.forecast_orders < 0.2 for row in forecasts.collect()] == [True] * 28
+
+
+def test_one_model_serves_short_and_long_histories():
+    def from_last(days):
+        return forecast.extend_series({day: 100 if day % 7 else 40 for day in range(-days, 0)}, 2)
+
+    assert from_last(3) == pytest.approx([100, 100])
+    assert from_last(21) == pytest.approx(from_last(700)) == [40, 100]
+
+
 def test_later_outcomes_influence_no_prediction(spark, sample_dir):
     orders, items, accounts, sellers = read_raw(spark, sample_dir, "orders", "order_items", "customers", "sellers")
     past = orders.where(purchase_time() < F.lit(OCTOBER))
