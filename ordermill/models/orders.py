@@ -11,7 +11,7 @@ from ordermill.functions.amounts import TOTAL, rounded_mean
 from ordermill.functions.times import calendar_days, month_start, parse_time
 from ordermill.models.dimensions import CATEGORY, with_category
 from ordermill.models.domain import STANDARD_SEGMENTS, Segments
-from ordermill.operators.lookup import shuffled_lookup
+from ordermill.operators.lookup import lookup_and_group
 
 ORDER_KEY = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
 
@@ -72,12 +72,9 @@ def total_items(heads: DataFrame, items: DataFrame, grain: tuple[str, ...], *fig
             F.count("order_item_id").alias("items"),
         )
     )
-    # The totals grow with the orders, so they are never broadcast. The join's shuffle serves the grouping too.
-    return (
-        shuffled_lookup(heads, totals.hint("merge"), "order_id", "inner")
-        .groupBy(*grain)
-        .agg(F.sum("value").cast(TOTAL).alias("total_value"), F.sum("items").alias("items_count"), *figures)
-    )
+    sums = [F.sum("value").cast(TOTAL).alias("total_value"), F.sum("items").alias("items_count"), *figures]
+    # The totals grow with the orders, so they are never broadcast.
+    return lookup_and_group(heads, totals.hint("merge"), "order_id", lambda rows: rows.groupBy(*grain).agg(*sums))
 
 
 def order_metrics(orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ that shuffle. The joins here sit next to aggregates on the join key, so hot keys
 """
 
 import math
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.columns import column_named
+from ordermill.session import estimated_bytes
 from ordermill.sources.tables import small_table
 
 SAMPLE_FRACTION = 0.01
@@ -41,18 +43,39 @@ def shuffled_lookup(
     per piece. Hot keys and copies are both bounded by the number of shuffle partitions, whatever the data.
     If `facts` is costly to compute, `sample_from` names a cheaper frame with the same hot keys.
     """
+    hot = _hot_pieces(facts if sample_from is None else sample_from, key)
+    return facts.join(dimension, key, how) if hot is None else _salted_join(facts, dimension, hot, key, how)
+
+
+def lookup_and_group(
+    facts: DataFrame, dimension: DataFrame, key: str, group: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """An inner `shuffled_lookup` followed by `group`, an aggregate by the key and maybe further columns.
+
+    Only the rows of hot keys are salted and shuffled again; for all others the join's shuffle serves the grouping.
+    """
+    hot = _hot_pieces(facts, key)
+    if hot is None:
+        return group(facts.join(dimension, key))
+    hot_ids = F.broadcast(hot.select(F.col("_hot_key").alias(key)))
+    salted = _salted_join(*(side.join(hot_ids, key, "left_semi") for side in (facts, dimension)), hot, key, "inner")
+    return group(facts.join(hot_ids, key, "left_anti").join(dimension, key)).unionByName(group(salted))
+
+
+def _hot_pieces(facts: DataFrame, key: str) -> DataFrame | None:
+    """Each `_hot_key` and the `_pieces` to cut its rows into; None if no key is hot."""
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = facts if sample_from is None else sample_from
-    shares = {} if fits_broadcast(sampled) else hot_keys(sampled, key, max_keys=2 * partitions)
+    shares = {} if fits_broadcast(facts) else hot_keys(facts, key, max_keys=2 * partitions)
     if not shares:
-        return facts.join(dimension, key, how)
-
-    hot = small_table(
+        return None
+    return small_table(
         facts.sparkSession,
         [(value, math.ceil(share * partitions * PIECES_PER_PARTITION)) for value, share in shares.items()],
         StructType().add("_hot_key", facts.schema[key].dataType).add("_pieces", "integer"),
     )
 
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, hot: DataFrame, key: str, how: str) -> DataFrame:
     def with_pieces(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot), column_named(key).eqNullSafe(F.col("_hot_key")), "left")
 
@@ -69,7 +92,7 @@ def shuffled_lookup(
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within spark.sql.autoBroadcastJoinThreshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def hot_keys(rows: DataFrame, key: str, max_keys: int) -> dict[Any, float]:

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from ordermill.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that `materialize` has made in this process.
-_intermediates: list[str] = []
+# The folders that `materialize` has made in the current run. Runs in other threads, such as streams, have their own.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     size. The frames built on it may be evaluated at any later time, so only `removing_intermediates` removes it.
     """
     folder = new_folder(rows.sparkSession, "step")
-    _intermediates.append(folder)
+    _intermediates.get([]).append(folder)
     return _write_and_read(rows, rows.sparkSession, folder)
 
 
@@ -62,12 +63,14 @@ def materialized(
 @contextmanager
 def removing_intermediates(spark: SparkSession) -> Iterator[None]:
     """Wrap a whole run: at its end, the tables that `materialize` wrote during it are removed."""
-    earlier = len(_intermediates)
+    made: list[str] = []
+    outer = _intermediates.set(made)
     try:
         yield
     finally:
-        while len(_intermediates) > earlier:
-            _remove_step(spark, _intermediates.pop())
+        _intermediates.reset(outer)
+        for folder in made:
+            _remove_step(spark, folder)
 
 
 def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
