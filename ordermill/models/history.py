@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.lookup import lookup
 from ordermill.operators.ordering import in_blocks
 
 # Changes of one order take effect in this order, whenever they arrive.
@@ -33,6 +34,12 @@ def newer_changes(updates: DataFrame, applied: DataFrame) -> DataFrame:
     return latest.join(known, is_stale, "left_anti").select(updates.columns)
 
 
+def with_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The orders after `changes`, which has one row per order: it replaces or removes all rows of that order."""
+    untouched = lookup(orders, changes.select("order_id"), "order_id", "left_anti")
+    return untouched.unionByName(changes.where(~F.col("is_deleted")).select(orders.columns))
+
+
 def status_history(updates: DataFrame) -> DataFrame:
     """One row per unbroken period that an order spent in one status, numbered by `version`.
 

@@ -46,31 +46,31 @@ def stg_customers(spark: SparkSession, data_dir: str, target: str | None = None)
 def order_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each order's value, item count and calendar days to delivery."""
     metrics = read_order_metrics(spark, data_dir)
-    return with_doubles(Warehouse(spark, target).overwrite("order_metrics", metrics))
+    return with_doubles(Warehouse(spark, target).publish("order_metrics", metrics))
 
 
 def customer_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each account's order count, lifetime value, mean delivery time and value segment."""
     stats = orders.customer_stats(read_order_metrics(spark, data_dir))
-    return with_doubles(Warehouse(spark, target).overwrite("customer_stats", stats))
+    return with_doubles(Warehouse(spark, target).publish("customer_stats", stats))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write revenue, distinct customers and orders per purchase month."""
     months = orders.monthly_revenue(read_order_metrics(spark, data_dir))
-    return with_doubles(Warehouse(spark, target).overwrite("monthly_revenue", months)).orderBy("month")
+    return with_doubles(Warehouse(spark, target).publish("monthly_revenue", months)).orderBy("month")
 
 
 def mart_order_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the order fact table of staged rows, with delivery time in whole elapsed days."""
     mart = _read_order_mart(spark, data_dir)
-    return with_doubles(Warehouse(spark, target).overwrite("mart_order_metrics", mart))
+    return with_doubles(Warehouse(spark, target).publish("mart_order_metrics", mart))
 
 
 def mart_delivery_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write mean delivery time and order value per status of the order mart."""
     statuses = marts.mart_delivery_quality(_read_order_mart(spark, data_dir))
-    return with_doubles(Warehouse(spark, target).overwrite("mart_delivery_quality", statuses))
+    return with_doubles(Warehouse(spark, target).publish("mart_delivery_quality", statuses))
 
 
 def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +86,4 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the periods that each order of the change log spent in each status."""
     periods = history.status_history(read_table(spark, data_dir, "order_updates"))
-    return Warehouse(spark, target).overwrite("order_status_history", periods)
+    return Warehouse(spark, target).publish("order_status_history", periods)

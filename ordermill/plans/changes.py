@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import month_label
-from ordermill.models.history import CHANGE_ORDER, newer_changes
+from ordermill.models.history import CHANGE_ORDER, latest_changes, newer_changes, with_changes
 from ordermill.models.orders import monthly_revenue, order_heads, order_metrics, purchase_time
 from ordermill.operators.lookup import lookup
 from ordermill.operators.merge import Rollup, merge
+from ordermill.session import estimated_bytes
 from ordermill.sources.scratch import materialized
 from ordermill.sources.tables import RAW_COLUMNS, small_table
 from ordermill.sources.warehouse import Warehouse
@@ -35,10 +36,14 @@ def arrival_batches(log: DataFrame, count: int) -> list[DataFrame]:
 
 
 class CurrentOrders:
-    """The table `current_orders`: an export of the orders with all changes so far merged in."""
+    """The table `current_orders`: an export of the orders with all changes so far merged in.
+
+    `apply` merges a large batch at once. `defer` only logs a small one, which readers lay over the table.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.atomic("current_orders", month_label(purchase_time()))
+        self._pending = warehouse.batch_log("pending/current_orders")
 
     def exists(self) -> bool:
         """Whether the table was started."""
@@ -51,6 +56,7 @@ class CurrentOrders:
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "is_deleted": F.lit(False),
         }
+        self._clear_pending()
         self._table.overwrite(orders.select(*ORDER_COLUMNS).withColumns(unchanged))
 
     def apply(self, updates: DataFrame) -> None:
@@ -60,10 +66,27 @@ class CurrentOrders:
         with materialized(newer_changes(updates.select(stored.columns), applied)) as changes:
             merge(self._table, changes, changes.select("order_id"))
 
+    def defer(self, updates: DataFrame, batch_id: int) -> None:
+        """Log a stream's batch, all or nothing. The log is applied whenever it has grown as large as the table."""
+        stored = self._table.read()
+        changes = latest_changes(updates.select(stored.columns))
+        self._pending.append(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        if estimated_bytes(self._pending.read()) >= estimated_bytes(stored):
+            self.apply(self._pending.read())
+            self._clear_pending()
+
     def read(self) -> DataFrame:
         """The orders as they stand; `last_update_id` is null for rows that the log never touched."""
-        live = self._table.read().where(~F.col("is_deleted"))
-        return live.select(*ORDER_COLUMNS, F.col("update_id").alias("last_update_id"))
+        # The log is taken first: if it is applied meanwhile, its changes are merely seen twice.
+        pending = self._pending.read() if self._pending.folders() else None
+        stored = self._table.read()
+        if pending is not None:
+            stored = with_changes(stored, newer_changes(pending, stored.where(F.col("update_id").isNotNull())))
+        return stored.where(~F.col("is_deleted")).select(*ORDER_COLUMNS, F.col("update_id").alias("last_update_id"))
+
+    def _clear_pending(self) -> None:
+        if self._pending.folders():
+            self._pending.overwrite(self._pending.read(()))
 
 
 class CurrentRevenue:

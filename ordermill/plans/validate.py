@@ -29,7 +29,7 @@ def validate(
     for suite in suites:
         save_suite(warehouse, suite)
     stored = [load_suite(warehouse, suite.name) for suite in suites]
-    outcomes = warehouse.overwrite("validation_results", evaluation.run_suites(tables, stored))
+    outcomes = warehouse.publish("validation_results", evaluation.run_suites(tables, stored))
     report_verdicts(outcomes)
     return outcomes
 
@@ -50,12 +50,13 @@ def validate_months(warehouse: Warehouse, orders: DataFrame, months: Collection[
     """Validate each purchase month of `orders`, or only the yyyy-MM `months`, as a batch of its own.
 
     Only those months' outcomes are replaced in `validation_history`, which is returned whole. Orders without
-    a readable purchase time form the null month. The row-count check applies to whole tables and is left out.
+    a readable purchase time form the null month, which `months` calls 'none'. The row-count check applies to whole
+    tables and is left out.
     """
     batches = orders.withColumn("month", month_start(purchase_time()))
-    if months is not None:
-        batches = batches.where(month_label("month").isin(list(months)))
     history = warehouse.atomic("validation_history", month_label("month"))
+    if months is not None:
+        batches = history.rows_in(batches, months)
     with materialized(evaluation.run_checks(batches, ORDERS_SUITE.checks_on_rows, by=["month"])) as outcomes:
         history.replace_partitions(outcomes, history.partitions_of(outcomes) if months is None else months)
     return history.read()
@@ -68,7 +69,7 @@ def extract_violations(
     checks = {suite.table: [] for suite in suites}
     for suite in suites:
         checks[suite.table] += suite.checks
-    stored = warehouse.overwrite_all(
+    stored = warehouse.publish_all(
         {f"unexpected_{table}": violations.violating_rows(tables[table], checks[table]) for table in checks}
     )
     return union_by_table(

@@ -4,7 +4,7 @@ Spark's overwrite mode clears its target before it writes, which won't do for ta
 or read while they change. Here every write goes to a new folder and takes effect only when a numbered
 commit file lists it, next to the partitions that it left alone:
 
-    TABLE/data/WRITE_ID/part=2024-05/*.parquet
+    TABLE/data/0000000007-WRITE_ID/part=2024-05/*.parquet
     TABLE/commits/0000000007.json
 """
 
@@ -33,6 +33,7 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
     batch_id: int = -1
+    write_id: str | None = None
 
 
 class AtomicTable:
@@ -62,6 +63,10 @@ class AtomicTable:
         """The folders that hold the committed rows, or only those of some partitions, oldest first."""
         return self._paths([name for name in self._latest().folders if _is_among(name, partitions)])
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold committed rows."""
+        return set(map(_partition_of, self._latest().folders))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or only those of some partitions."""
         commit = self._latest()
@@ -76,6 +81,10 @@ class AtomicTable:
             return {WHOLE_TABLE}
         return {row[0] for row in rows.select(self._label).distinct().collect()}
 
+    def rows_in(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of the given rows that belong to the named partitions."""
+        return rows.where((F.lit(WHOLE_TABLE) if self._label is None else self._label).isin(list(partitions)))
+
     def overwrite(
         self, rows: DataFrame, batch_id: int | None = None, audit: Callable[[DataFrame], None] | None = None
     ) -> None:
@@ -106,22 +115,29 @@ class AtomicTable:
             rows = self.read(crowded).unionByName(rows)
             kept = [name for name in kept if not _is_among(name, crowded)]
 
-        written = self._write_aside(rows)
+        write_id = f"{base.version + 1:010d}-{uuid4().hex}"
+        written = self._write_aside(rows, write_id)
         if before_commit:
             before_commit(self._scan(written, rows.schema))
         last_batch = base.batch_id if batch_id is None else batch_id
-        commit = Commit(base.version + 1, kept + written, rows.schema.jsonValue(), last_batch)
+        commit = Commit(base.version + 1, kept + written, rows.schema.jsonValue(), last_batch, write_id)
         files.create_json(self.spark, self._commit_path(commit.version), asdict(commit))
         self._seen = commit
 
     def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that only older versions use. They are left for the owner's retention job to remove."""
+        """Folders that only older versions use, and those of failed writes that a later commit has overtaken.
+
+        They are left for the owner's retention job to remove.
+        """
         commits = [self._commit(version) for version in range(self._latest().version, 0, -1)]
         live = {name for commit in commits[: max(keep_versions, 1)] for name in commit.folders}
-        return self._paths(sorted({name for commit in commits for name in commit.folders} - live))
+        committed = {name for commit in commits for name in commit.folders}
+        writes = files.names_in(self.spark, f"{self.path}/data") if commits else []
+        succeeded = {commit.write_id for commit in commits} | {name.partition("/")[0] for name in committed}
+        failed = {name for name in writes if name < f"{len(commits) + 1:010d}"} - succeeded
+        return self._paths(sorted((committed - live) | failed))
 
-    def _write_aside(self, rows: DataFrame) -> list[str]:
-        write_id = uuid4().hex
+    def _write_aside(self, rows: DataFrame, write_id: str) -> list[str]:
         target = f"{self.path}/data/{write_id}"
         if self._label is None:
             rows.write.parquet(f"{target}/part={WHOLE_TABLE}")

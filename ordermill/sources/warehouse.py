@@ -13,6 +13,7 @@ from ordermill.functions.columns import quoted
 from ordermill.session import map_concurrently
 from ordermill.sources import files
 from ordermill.sources.atomic import MAX_FOLDERS_PER_PARTITION, AtomicTable
+from ordermill.sources.keyed import KeyedTable
 from ordermill.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -36,25 +37,13 @@ class Warehouse:
         return f"{self.location}/{name}"
 
     def data_path(self, name: str) -> str:
-        """The folder with the current Parquet files of a table that was overwritten or published."""
+        """The folder with the current Parquet files of a published table."""
         table = self.atomic(name)
         folders = table.folders() if table.exists() else [self.path(name)]
         if len(folders) != 1:
             raise ValueError(f"Table {name} is merged into and has no single folder; use Warehouse.read")
         return folders[0]
 
-    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a derived table in place and return it as stored. After a failure it must be built again."""
-        entry = self._replaceable(name)
-        rows.write.saveAsTable(entry, format="parquet", mode="overwrite", path=self.path(name))
-        log.info("Wrote table %s to %s", name, self.path(name))
-        return self.spark.table(entry)
-
-    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several independent tables side by side, and return them as stored."""
-        stored = map_concurrently(self.spark, lambda name: self.overwrite(name, tables[name]), tables)
-        return dict(zip(tables, stored))
-
     def publish(self, name: str, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Replace a table all or nothing, and return it as stored.
 
@@ -72,6 +61,15 @@ class Warehouse:
         log.info("Published table %s at %s", name, folder)
         return stored
 
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`publish` several independent tables side by side."""
+        stored = map_concurrently(self.spark, lambda name: self.publish(name, tables[name]), tables)
+        return dict(zip(tables, stored))
+
+    def keyed(self, name: str) -> KeyedTable:
+        """A table in which a stream replaces and removes rows by key."""
+        return KeyedTable(self.spark, self.path(f"keyed/{name}"))
+
     def atomic(self, name: str, partition: Column | None = None) -> AtomicTable:
         """A table that is merged into, or read while it is replaced."""
         return AtomicTable(self.spark, self.path(name), partition)
@@ -99,8 +97,14 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
-        table = self.atomic(name)
-        return table.read() if table.exists() else self.spark.table(self._registered(name))
+        for table in (self.atomic(name), self.keyed(name)):
+            if table.exists():
+                return table.read()
+        return self.spark.table(self._registered(name))
+
+    def count(self, name: str) -> int:
+        """The number of rows of a table or view. Of a table, only the files' footers are read."""
+        return self.read(name).count()
 
     def _register(self, entry: str, path: str, schema: StructType | None = None) -> None:
         if self.spark.catalog.tableExists(entry):

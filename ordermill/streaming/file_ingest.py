@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.operators.merge import merge
 from ordermill.session import map_concurrently
 from ordermill.sources.deliveries import FILE_KEY, field, file_records, latest_files, parse_files
-from ordermill.sources.scratch import materialized
+from ordermill.sources.scratch import materialized, removing_intermediates
 from ordermill.sources.tables import RAW_COLUMNS, RAW_TABLES
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runtime import start
@@ -26,6 +26,7 @@ def ingest_files(warehouse: Warehouse, delivered: DataFrame, every: str | None =
     """
     ledger = warehouse.batch_log(LEDGER)
 
+    @removing_intermediates(warehouse.spark)
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = latest_files(batch, ledger.read() if ledger.exists() else None)
         routed = parse_files(arrived).withColumns({"kept_in": _destination(), "batch_id": F.lit(batch_id)})
@@ -84,5 +85,5 @@ def _rows_for(table: str, parsed: DataFrame) -> DataFrame:
         *origin,
         "record_no",
         *(field(name).alias(name) for name in columns),
-        F.map_from_arrays(others, F.transform(others, field)).alias("other_fields"),
+        F.map_from_arrays(others, F.transform(others, lambda name: field(name))).alias("other_fields"),
     )

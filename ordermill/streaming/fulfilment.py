@@ -2,18 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.amounts import percentage
+from ordermill.functions.columns import as_rows
 from ordermill.functions.times import month_label
-from ordermill.models.history import CHANGE_ORDER, latest_changes
-from ordermill.operators.lookup import lookup, shuffled_lookup
-from ordermill.operators.merge import Rollup, merge
+from ordermill.models.history import CHANGE_ORDER
+from ordermill.operators.lookup import lookup_and_group
 from ordermill.plans.changes import CurrentOrders
+from ordermill.sources.atomic import AtomicTable
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming.histories import OrderHistories
 from ordermill.streaming.runtime import start
 
 CLOSING_STATUSES = ("delivered", "canceled")
@@ -24,40 +26,64 @@ def maintain_current_orders(
 ) -> StreamingQuery:
     """Keep `current_orders` equal to the export `orders` with all changes so far merged in.
 
-    The table remembers each order's last change, so the job needs no state and a replayed batch does nothing.
+    The table remembers each order's last change, so the job needs no state. Read it with `CurrentOrders.read`.
     """
     table = CurrentOrders(warehouse)
     if not table.exists():
         table.start_from(orders)
-    return start(updates, warehouse, "current_orders", lambda batch, _: table.apply(batch), "append", every)
+    return start(updates, warehouse, "current_orders", table.defer, "append", every)
 
 
 def maintain_status_board(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `status_board` current: orders per current status, their share, and the longest unchanged.
 
-    The state holds each order's latest change and passes on only the orders that a batch mentions. They are
-    merged into `order_statuses`, stored by month of change. A minimum cannot be taken back when an order moves
-    on, so the months that orders leave or enter are counted again, and the board is added up from the months.
+    An order's history tells which status it leaves and which it enters. Those moves are logged in `order_statuses`
+    and added to a tally per status and month of change. A minimum cannot be taken back, so a month's moves are read
+    again when, and only when, its longest unchanged order leaves.
     """
-    month = month_label("changed_at")
-    orders = Rollup(warehouse.atomic("order_statuses", month), warehouse.atomic("status_months", month), _count_months)
-    table = warehouse.atomic("status_board")
-
-    def on_batch(batch: DataFrame, _: int) -> None:
-        with materialized(batch, warehouse.spark) as changes:
-            orders.merge(changes.where(~F.col("is_deleted")), changes, "order_id")
-        statuses = orders.summary.read().groupBy("order_status")
+    changes = updates.select("order_id", *CHANGE_ORDER, "order_status", "is_deleted")
+    histories = OrderHistories(warehouse, "status_changes", changes)
+    log = warehouse.atomic("order_statuses", month_label("changed_at"))
+    tally, table = warehouse.atomic("status_months"), warehouse.atomic("status_board")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with histories.recall(batch, batch_id) as recalled, materialized(_moves(recalled.rows)) as moves:
+            log.append(moves, batch_id)
+            tally.overwrite(_count_months(_standing_after(moves, tally, log)), batch_id)
+        statuses = tally.read().groupBy("order_status")
         board = statuses.agg(F.sum("orders").alias("orders"), F.min("changed_at").alias("oldest_change"))
         table.overwrite(board.withColumn("pct_of_total", percentage("orders", "sum(orders) OVER ()", 1)))
 
-    current = latest_changes(updates.select("order_id", *CHANGE_ORDER, "order_status", "is_deleted"))
-    return start(current, warehouse, "status_board", on_batch, "update", every)
+    return start(histories.stream, warehouse, "status_board", on_batch, "update", every)
+
+
+def _moves(changes: DataFrame) -> DataFrame:
+    """By how many `orders` a batch changes the count of each status and time of change."""
+    change = F.struct(*CHANGE_ORDER, "order_status", "is_deleted")
+    enters = {"change": F.max(change), "orders": F.lit(1)}
+    leaves = {"change": F.max(F.when(~F.col("is_new"), change)), "orders": F.lit(-1)}
+    steps = changes.groupBy("order_id").agg(as_rows([enters, leaves]))
+    return _net(steps.select("change.*", "orders").where(~F.col("is_deleted")))
+
 
+def _net(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("order_status", "changed_at").agg(F.sum("orders").alias("orders")).where("orders != 0")
 
-def _count_months(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("order_status", month_label("changed_at").alias("month")).agg(
-        F.count("*").alias("orders"), F.min("changed_at").alias("changed_at")
-    )
+
+def _standing_after(moves: DataFrame, tally: AtomicTable, log: AtomicTable) -> DataFrame:
+    """Counts that add up to the new tally, among which the earliest positive one has each month's oldest change."""
+    if not tally.exists():
+        return moves
+    before = tally.read()
+    stale = log.partitions_of(before.drop("orders").intersect(moves.where("orders < 0").drop("orders")))
+    carried = before.unionByName(moves).where(~month_label("changed_at").isin(list(stale)))
+    return carried.unionByName(_net(log.read(stale)))
+
+
+def _count_months(counts: DataFrame) -> DataFrame:
+    oldest = F.min(F.when(F.col("orders") > 0, F.col("changed_at")))
+    months = counts.groupBy("order_status", month_label("changed_at").alias("month"))
+    return months.agg(oldest.alias("changed_at"), F.sum("orders").alias("orders")).drop("month")
 
 
 def alert_slow_shipments(
@@ -67,53 +93,63 @@ def alert_slow_shipments(
 
     Time is the feed's own, its greatest `changed_at` so far. A batch judges the orders it mentions and those
     whose deadline it passes, so an alert needs no further update to be raised, and a late one can withdraw it.
+    Shipments wait for their deadline in a table partitioned by its day, of which only the days passed are read.
     """
-    log = warehouse.batch_log("shipment_events")
-    alerts = warehouse.atomic("slow_shipments", month_label("shipped_at"))
+    events = _shipment_events(updates)
+    histories = OrderHistories(warehouse, "shipment_events", events, F.max("changed_at").alias("now"))
+    clock, alerts = warehouse.atomic("feed_clock"), warehouse.keyed("slow_shipments")
+    deadline = F.col("shipped_at") + F.lit(allowed)
+    waiting = warehouse.atomic("waiting_shipments", F.to_date(deadline))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log.append(_shipment_events(batch).withColumn("batch_id", F.lit(batch_id)), batch_id)
-        events = log.read()
-        is_new = F.col("batch_id") == batch_id
-        before, now = _feed_times(events, is_new)
-        deadline = F.col("changed_at") + F.lit(allowed)
-        falls_due = (F.col("event") == "shipped") & (before <= deadline) & (deadline < now)
-        events = events.where(F.col("order_id").isNotNull())
-        with materialized(events.where(is_new | falls_due).select("order_id").distinct()) as affected:
-            is_slow = F.coalesce("closed_at", now) > F.col("shipped_at") + F.lit(allowed)
-            merge(alerts, _shipments(events, affected).where(is_slow), affected, batch_id)
+        with histories.recall(batch, batch_id) as recalled, materialized(_shipments(recalled.rows)) as shipments:
+            times = _advance(clock, recalled.orders, batch_id)
+            before, now = (F.lit(time).cast("timestamp_ntz") for time in times)
+            waiting.append(_notices(shipments).where(deadline >= now).withColumn("batch_id", F.lit(batch_id)), batch_id)
+            days_passed = [day for day in waiting.partitions() if times[0] and times[0][:10] <= day <= times[1][:10]]
+            overdue = _still_open(waiting.read(days_passed).where((before <= deadline) & (deadline < now)))
+
+            is_slow = F.coalesce("closed_at", now) > deadline
+            slow = shipments.where(is_slow).select("order_id", "shipped_at", "closed_at")
+            raised = slow.unionByName(overdue.join(shipments, "order_id", "left_anti"), allowMissingColumns=True)
+            alerts.change(raised, batch_id, removed_keys=shipments.where(~is_slow).select("order_id"))
 
-    return start(updates, warehouse, "slow_shipments", on_batch, "append", every)
+    return start(histories.stream, warehouse, "slow_shipments", on_batch, "update", every)
 
 
 def _shipment_events(updates: DataFrame) -> DataFrame:
-    """The distinct shippings and closings. All other updates shrink to one row that carries the feed's time."""
+    """Shippings and closings. All other updates lose their order_id, and only move the feed's time on."""
     status = F.col("order_status")
     event = F.when(F.col("is_deleted") | status.isin(*CLOSING_STATUSES), "closed").when(status == "shipped", "shipped")
-    is_event = F.col("event").isNotNull()
-    return (
-        updates.withColumn("event", F.when(F.col("order_id").isNotNull(), event))
-        .groupBy("event", F.when(is_event, F.col("order_id")).alias("order_id"), F.when(is_event, F.col("changed_at")))
-        .agg(F.max("changed_at").alias("changed_at"))
-        .select("order_id", "event", "changed_at")
-    )
-
-
-def _feed_times(events: DataFrame, is_new: Column) -> list[Column]:
-    """The feed's time before and after the new events. They pass through text so that no zone touches them."""
-    times = [F.max(F.when(~is_new, F.col("changed_at"))), F.max("changed_at")]
-    found = events.agg(*(time.cast("string") for time in times)).first()
-    return [F.lit(time).cast("timestamp_ntz") for time in found]
-
-
-def _shipments(events: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """For those of the given orders that were shipped, the first shipping and the first closing from then on."""
-    relevant = lookup(events, order_ids, "order_id", "left_semi")
-    shippings = relevant.where(F.col("event") == "shipped")
-    shipped = shippings.groupBy("order_id").agg(F.min("changed_at").alias("shipped_at"))
-    closes = (F.col("event") == "closed") & (F.col("changed_at") >= F.col("shipped_at"))
-    return (
-        shuffled_lookup(relevant, shipped, "order_id", "inner", sample_from=events)
-        .groupBy("order_id", "shipped_at")
-        .agg(F.min(F.when(closes, F.col("changed_at"))).alias("closed_at"))
-    )
+    order_id = F.when(event.isNotNull(), F.col("order_id"))
+    return updates.select(order_id.alias("order_id"), event.alias("event"), "changed_at")
+
+
+def _advance(clock: AtomicTable, orders: DataFrame, batch_id: int) -> Row:
+    """Store the feed's time before and after a batch, and return both as text, which no zone touches."""
+    times = orders.select(F.lit(None).cast("timestamp_ntz").alias("before"), "now")
+    if clock.exists():
+        times = times.union(clock.read().select("now", "now"))
+    clock.overwrite(times.agg(*(F.max(name).alias(name) for name in times.columns)), batch_id)
+    return clock.read().select(*(F.col(name).cast("string") for name in times.columns)).first()
+
+
+def _shipments(events: DataFrame) -> DataFrame:
+    """Per shipped order: the first shipping, the first closing from then on, and the first shipping known before."""
+    time = F.col("changed_at")
+    firsts = [F.min(time).alias("shipped_at"), F.min(F.when(~F.col("is_new"), time)).alias("shipped_before")]
+    shipped = events.where(F.col("event") == "shipped").groupBy("order_id").agg(*firsts)
+    closed_at = F.min(F.when((F.col("event") == "closed") & (time >= F.col("shipped_at")), time)).alias("closed_at")
+    return lookup_and_group(events, shipped, "order_id", lambda joined: joined.groupBy(shipped.columns).agg(closed_at))
+
+
+def _notices(shipments: DataFrame) -> DataFrame:
+    """Whether each shipment `is_open`. One that an earlier shipping has just displaced no longer is."""
+    current = {"shipped_at": F.col("shipped_at"), "is_open": F.col("closed_at").isNull()}
+    displaced = {"shipped_at": F.nullif("shipped_before", "shipped_at"), "is_open": F.lit(False)}
+    return shipments.select("order_id", as_rows([current, displaced]))
+
+
+def _still_open(notices: DataFrame) -> DataFrame:
+    latest = notices.groupBy("order_id", "shipped_at").agg(F.max_by("is_open", "batch_id").alias("is_open"))
+    return latest.where("is_open").drop("is_open")

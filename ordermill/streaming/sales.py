@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.amounts import TOTAL, rounded_ratio
-from ordermill.functions.times import month_label
 from ordermill.models.dimensions import with_category
 from ordermill.models.orders import ORDER_KEY, order_heads
 from ordermill.operators.combine import union_all
-from ordermill.operators.lookup import lookup, shuffled_lookup
-from ordermill.operators.merge import merge
+from ordermill.operators.lookup import lookup_and_group
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming.histories import OrderHistories
 from ordermill.streaming.runtime import first_arrivals, running_totals, start
 
 
@@ -21,47 +20,32 @@ def maintain_order_metrics(
 ) -> StreamingQuery:
     """Keep `live_order_metrics` equal to `order_metrics` of all orders and items so far, whichever came first.
 
-    A stream-to-stream join would hold every row in state and pair up the rows of a repeated order. Instead,
-    each batch adds its subtotals per order to a log, and only the orders it touches are put together again.
-    Their ids are written out first, so that a small batch is broadcast and the log is scanned but not shuffled.
+    A stream-to-stream join would pair up the rows of a repeated order. Instead, the orders that a batch touches are
+    put together again from their histories and replace their stored rows.
     """
-    log = warehouse.batch_log("order_subtotals")
-    metrics = warehouse.atomic("live_order_metrics", month_label("order_purchase_timestamp"))
+    items = order_items.select("order_id", "price", F.col("order_item_id").isNotNull().cast("int").alias("counted"))
+    sides = [order_heads(orders).withColumn("is_item", F.lit(False)), items.withColumn("is_item", F.lit(True))]
+    histories = OrderHistories(warehouse, "order_parts", union_all(sides))
+    metrics = warehouse.keyed("live_order_metrics")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        subtotals = batch.groupBy(*ORDER_KEY, "is_item").agg(
-            F.count("*").alias("rows"),
-            F.max("delivery_days").alias("delivery_days"),
-            F.sum("price").alias("value"),
-            F.count("order_item_id").alias("items"),
-        )
-        log.append(subtotals.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        history = log.read()
-        if not metrics.exists():
-            metrics.append(_assemble_orders(history, history), batch_id)
-            return
-        with materialized(history.where(F.col("batch_id") == batch_id).select("order_id").distinct()) as touched:
-            relevant = lookup(history, touched, "order_id", "left_semi")
-            merge(metrics, _assemble_orders(relevant, history), touched, batch_id)
+        with histories.recall(batch, batch_id) as recalled:
+            metrics.change(_assemble_orders(recalled.rows), batch_id)
 
-    items = order_items.where(F.col("order_id").isNotNull()).select("order_id", "order_item_id", "price")
-    sides = [order_heads(orders).withColumn("is_item", F.lit(False)), items.withColumn("is_item", F.lit(True))]
-    return start(union_all(sides), warehouse, "live_order_metrics", on_batch, "append", every)
+    return start(histories.stream, warehouse, "live_order_metrics", on_batch, "update", every)
 
 
-def _assemble_orders(subtotals: DataFrame, sample_from: DataFrame) -> DataFrame:
-    heads = subtotals.where(~F.col("is_item")).select(*ORDER_KEY, "rows", "delivery_days")
-    sums = [F.sum("value").alias("value"), F.sum("items").alias("items")]
-    totals = subtotals.where("is_item").groupBy("order_id").agg(*sums)
-    return (
-        shuffled_lookup(heads, totals.hint("merge"), "order_id", "inner", sample_from)
-        .groupBy(*ORDER_KEY)
-        .agg(
-            F.sum(F.col("value") * F.col("rows")).cast(TOTAL).alias("total_value"),
-            F.sum(F.col("items") * F.col("rows")).alias("items_count"),
-            F.max("delivery_days").alias("delivery_days"),
-        )
-    )
+def _assemble_orders(parts: DataFrame) -> DataFrame:
+    copies = F.col("copies")
+    heads = parts.where(~F.col("is_item")).select(*ORDER_KEY, copies, "delivery_days")
+    sums = [F.sum(F.col("price") * copies).cast(TOTAL).alias("value"), F.sum(F.col("counted") * copies).alias("items")]
+    totals = parts.where("is_item").groupBy("order_id").agg(*sums).hint("merge")
+    figures = [
+        F.sum(F.col("value") * copies).cast(TOTAL).alias("total_value"),
+        F.sum(F.col("items") * copies).alias("items_count"),
+        F.max("delivery_days").alias("delivery_days"),
+    ]
+    return lookup_and_group(heads, totals, "order_id", lambda joined: joined.groupBy(*ORDER_KEY).agg(*figures))
 
 
 def maintain_category_revenue(

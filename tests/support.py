@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -24,6 +25,7 @@ SCHEMAS = {
     "csv_files": CSV_FILES_SCHEMA,
     "check_rules": RULES_SCHEMA,
 }
+SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -93,12 +95,13 @@ def read_rows(folder, name):
 
 
 def run_sql(folder, sql):
-    """The column names and rows of a DuckDB statement over a data folder."""
+    """The columns, as (name, Spark's name of the type), and the rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        types = (SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in result.types)
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_rows(actual, expected):
@@ -111,7 +114,7 @@ def assert_rows(actual, expected):
 
 def assert_matches_sql(actual, folder, sql):
     columns, rows = run_sql(folder, sql)
-    assert actual.columns == columns, f"{actual.columns} != {columns}"
+    assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
     assert_rows(actual, rows)
 
 
@@ -121,6 +124,22 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read_by(spark, action):
+    """How many rows the tasks of an action read from files."""
+    context = spark._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last_before = next((stage.stageId() for stage in stages()), -1)
+    action()
+    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > last_before, stages()))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -12,7 +12,7 @@ from ordermill.sources import atomic, files
 from ordermill.sources.scratch import materialize, materialized, removing_intermediates, shared_folder
 from ordermill.sources.tables import small_table
 from ordermill.sources.warehouse import Warehouse
-from tests.support import assert_rows
+from tests.support import assert_rows, crash_before_commit
 
 
 @pytest.fixture
@@ -29,16 +29,16 @@ def table(warehouse, rows):
 
 def test_tables_outlast_the_catalog(spark, tmp_path, rows):
     location = str(tmp_path / "it's a folder")
-    Warehouse(spark, location).overwrite("facts", rows((1, "jan")))
+    Warehouse(spark, location).publish("facts", rows((1, "jan")))
     later = Warehouse(spark, location, database="fresh_catalog")
     assert_rows(later.read("facts"), [(1, "jan")])
-    assert_rows(later.overwrite("facts", rows((2, "feb"))), [(2, "feb")])
+    assert_rows(later.publish("facts", rows((2, "feb"))), [(2, "feb")])
 
 
 def test_views_follow_their_tables_and_can_be_replaced(warehouse, rows):
-    warehouse.overwrite("facts", rows((1, "jan")))
+    warehouse.publish("facts", rows((1, "jan")))
     assert_rows(warehouse.define_view("ids", "SELECT id FROM {facts}"), [(1,)])
-    warehouse.overwrite("facts", rows((2, "feb")))
+    warehouse.publish("facts", rows((2, "feb")))
     assert_rows(warehouse.read("ids"), [(2,)])
     assert_rows(warehouse.define_view("ids", "SELECT -id AS id FROM {facts}"), [(-2,)])
 
@@ -71,7 +71,7 @@ def test_attached_files_may_be_partitioned_and_are_never_touched(spark, warehous
     for path in (first, second, first):
         warehouse.attach("facts", path)
         assert_rows(warehouse.read("facts"), spark.read.parquet(path).collect())
-    warehouse.overwrite("facts", rows((4, "apr")))
+    warehouse.publish("facts", rows((4, "apr")))
     assert [spark.read.parquet(path).count() for path in (first, second)] == [2, 1]
     with pytest.raises(ValueError, match="its own table"):
         warehouse.attach("facts", first)
@@ -81,11 +81,11 @@ def test_a_name_that_someone_else_manages_is_not_taken_over(spark, tmp_path, row
     spark.sql("CREATE DATABASE shared LOCATION ?", [str(tmp_path / "shared")])
     rows((1, "jan")).write.saveAsTable("shared.theirs")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), database="shared")
-    warehouse.overwrite("other", rows())
+    warehouse.publish("other", rows())
     with pytest.raises(ValueError, match="managed"):
         warehouse.attach("theirs", warehouse.path("other"))
     with pytest.raises(ValueError, match="managed"):
-        warehouse.overwrite("theirs", rows())
+        warehouse.publish("theirs", rows())
     assert_rows(warehouse.read("theirs"), [(1, "jan")])
 
 
@@ -148,6 +148,27 @@ def test_obsolete_folders_are_listed_and_left_alone(table, rows):
     assert folder.endswith("part=feb") and Path(folder).is_dir()
 
 
+def test_the_folder_of_a_crashed_write_is_listed_once_it_cannot_commit_any_more(table, rows):
+    with crash_before_commit("facts"):
+        table.append(rows((6, "jun")))
+    assert table.obsolete_folders() == []
+    table.append(rows((7, "jul")))
+    (folder,) = table.obsolete_folders()
+    assert Path(folder, "part=jun").is_dir()
+
+
+def test_a_keyed_table_reads_the_same_before_and_after_its_changes_are_folded_in(warehouse, rows):
+    keyed, expected, was_folded = warehouse.keyed("facts"), {n: f"m{n}" for n in range(300)}, set()
+    keyed.change(rows(*expected.items(), (1, "second row")).coalesce(1), 0)
+    for batch_id in (1, 2, 2, 3, 4):
+        keyed.change(rows((batch_id, "new")), batch_id, removed_keys=rows((100 + batch_id, None)).select("id"))
+        expected[batch_id] = "new"
+        expected.pop(100 + batch_id, None)
+        assert_rows(warehouse.read("facts"), expected.items())
+        was_folded.add(all("part=base" in path for path in keyed.read().inputFiles()))
+    assert was_folded == {False, True}
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_block(spark, rows):
     with materialized(rows((1, "jan"))) as stored:
         written = stored.inputFiles()[0]

@@ -1,6 +1,6 @@
 """The streaming jobs after each delivery, across restarts and crashes between a write and its commit."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from unittest.mock import patch
@@ -9,9 +9,11 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
-from ordermill.plans.changes import CurrentOrders
+from ordermill.cli import STREAMS
+from ordermill.plans.changes import ORDER_COLUMNS, CurrentOrders
 from ordermill.sources.atomic import AtomicTable
 from ordermill.streaming import feed_health, file_ingest, fulfilment, sales
+from ordermill.streaming.histories import ROWS_IN_STATE
 from ordermill.streaming.runtime import read_inbox
 from tests.by_hand import load_ledger
 from tests.support import (
@@ -24,6 +26,7 @@ from tests.support import (
     item,
     order,
     read_rows,
+    rows_read_by,
     update,
 )
 
@@ -135,6 +138,45 @@ def test_an_alert_is_raised_by_time_alone_and_withdrawn_by_a_late_update(deliver
     assert_rows(alerts_after(update(8, "b", "2024-01-31", "shipped")), [])
 
 
+def test_a_waiting_shipment_is_dropped_when_it_closes_or_an_earlier_shipping_displaces_it(deliver, warehouse):
+    job = fulfilment.alert_slow_shipments
+    deliver(job, order_updates=[update(n, order_id, "2024-03-05", "shipped") for n, order_id in enumerate("abc")])
+    deliver(job, order_updates=[update(3, "a", "2024-03-06"), update(4, "b", "2024-03-04", "shipped")])
+    with crash_before_commit("slow_shipments"):
+        deliver(job, order_updates=[update(5, "d", "2024-04-01", "created")])
+    deliver(job, order_updates=[])
+    alerts = [("b", datetime(2024, 3, 4), None), ("c", datetime(2024, 3, 5), None)]
+    assert_rows(warehouse.read("slow_shipments"), alerts)
+
+
+def test_an_order_with_more_rows_than_state_holds_is_still_exact(deliver, warehouse):
+    items = [item("hot", f"{number}.00") for number in range(3 * ROWS_IN_STATE)]
+    deliver(sales.maintain_order_metrics, raw_orders=[order("hot")], raw_order_items=items[:100])
+    deliver(sales.maintain_order_metrics, raw_orders=[order("hot", "c2")], raw_order_items=items[100:])
+    metrics = warehouse.read("live_order_metrics").select("customer_id", "total_value", "items_count")
+    assert_rows(metrics, [(customer, sum(range(len(items))), len(items)) for customer in ("c1", "c2")])
+
+
+@pytest.mark.parametrize("name", ["order_metrics", "upsert_orders", "status_board", "slow_shipments"])
+def test_a_batch_of_one_order_reads_no_more_after_ten_times_the_history(spark, deliver, warehouse, name):
+    export = spark.range(20_000).selectExpr(*(f"md5(concat(id, '{name}')) AS {name}" for name in ORDER_COLUMNS))
+    job = partial(STREAMS[name].job, orders=export) if STREAMS[name].tables else STREAMS[name].job
+
+    def send(numbers, status, day):
+        if name == "order_metrics":
+            ids = list(map(str, numbers))
+            deliver(job, raw_orders=list(map(order, ids)), raw_order_items=list(map(item, ids)))
+        else:
+            times = {number: datetime(2024, 3, day) + timedelta(seconds=number) for number in numbers}
+            deliver(job, order_updates=[update(day * 10_000 + n, str(n), str(at), status) for n, at in times.items()])
+
+    send(range(200), "shipped", day=1)
+    with_short_history = rows_read_by(spark, lambda: send([50], "delivered", day=2))
+    send(range(200, 2000), "shipped", day=1)
+    with_long_history = rows_read_by(spark, lambda: send([60], "delivered", day=3))
+    assert 0 < with_long_history <= with_short_history + 10 < 200
+
+
 def test_a_resent_file_replaces_its_records_whatever_the_arrival_order(deliver, warehouse):
     # The badly quoted files are made up for the test.
     first = [csv_file(1, "orders", "order_id\nold", "x"), csv_file(2, "orders", 'order_id\n"cut', "y")]
