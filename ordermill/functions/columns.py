@@ -16,6 +16,17 @@ def column_named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def storable_names(header_names: Iterable[str]) -> list[str]:
+    """Table columns can be neither nameless nor alike but for case; such names get trailing underscores."""
+    names, taken = [], {""}
+    for name in header_names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     """Generator: one output row per mapping of names to values. All mappings have the same names.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 _QUOTED = r'(?:"[^"]*+")++'
 _FIELD = rf'(?>{_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
 _WELL_QUOTED_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
+# Whole fields, in which a quote that does not open its field is data, and then a quoted field without an end.
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 # A field and its comma. The group leaves out the field's outer quotes, if it has any.
 _FIELD_BEFORE_COMMA = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
@@ -27,6 +29,11 @@ def is_well_quoted(text: Column) -> Column:
     return text.rlike(_WELL_QUOTED_FILE)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
 def has_record(text: Column) -> Column:
     """Whether the text holds anything but line ends."""
     return text.rlike(r"[^\r\n]|\r(?!\n)")
@@ -34,16 +41,17 @@ def has_record(text: Column) -> Column:
 
 def header_of(text: Column) -> Column:
     """The fields of the first record of well-quoted text."""
-    return _fields(F.regexp_extract(text, _RECORD, 0))
+    return fields_of(F.regexp_extract(text, _RECORD, 0))
 
 
 def records_of(text: Column) -> Column:
     """The records after the header of well-quoted text, each an array of fields; empty lines are skipped."""
     records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    return F.transform(F.filter(records, lambda _, position: position > 0), _fields)
+    return F.transform(F.filter(records, lambda _, position: position > 0), fields_of)
 
 
-def _fields(record: Column) -> Column:
+def fields_of(record: Column) -> Column:
+    """The fields of one record, without their quotes."""
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_BEFORE_COMMA), 1)
     unescaped = F.transform(as_written, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
     return F.when(record.contains('"'), unescaped).otherwise(F.split(record, ","))

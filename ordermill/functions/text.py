@@ -4,26 +4,79 @@ import re
 import unicodedata
 
 import pandas as pd
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# POSIX character classes, as Java writes them.
+# POSIX character classes, and the ASCII characters in each.
 _POSIX_CLASSES = {
-    "[:alnum:]": r"\p{Alnum}",
-    "[:alpha:]": r"\p{Alpha}",
-    "[:ascii:]": r"\p{ASCII}",
-    "[:blank:]": r"\p{Blank}",
-    "[:cntrl:]": r"\p{Cntrl}",
-    "[:digit:]": r"\p{Digit}",
-    "[:graph:]": r"\p{Graph}",
-    "[:lower:]": r"\p{Lower}",
-    "[:print:]": r"\p{Print}",
-    "[:punct:]": r"\p{Punct}",
-    "[:space:]": r"\p{Space}",
-    "[:upper:]": r"\p{Upper}",
-    "[:word:]": r"\w",
-    "[:xdigit:]": r"\p{XDigit}",
+    "[:alnum:]": "0-9A-Za-z",
+    "[:alpha:]": "A-Za-z",
+    "[:ascii:]": r"\x00-\x7f",
+    "[:blank:]": r"\x20\t",
+    "[:cntrl:]": r"\x00-\x1f\x7f",
+    "[:digit:]": "0-9",
+    "[:graph:]": "!-~",
+    "[:lower:]": "a-z",
+    "[:print:]": r"\x20-~",
+    "[:punct:]": r"!-/:-@\[-`{-~",
+    "[:space:]": r"\x20\t-\r",
+    "[:upper:]": "A-Z",
+    "[:word:]": "0-9A-Z_a-z",
+    "[:xdigit:]": "0-9A-Fa-f",
 }
+# Escapes that the `regex` module would read otherwise than Java does, spelled out.
+_JAVA_ESCAPES = {
+    r"\d": "[0-9]",
+    r"\D": "[^0-9]",
+    r"\s": r"[\x20\t-\r]",
+    r"\S": r"[^\x20\t-\r]",
+    r"\w": "[0-9A-Z_a-z]",
+    r"\W": "[^0-9A-Z_a-z]",
+    r"\z": r"\Z",
+    r"\Z": r"(?=\n?\Z)",
+}
+# Escapes, and groups that are repeated without a small limit and not possessively.
+_ESCAPE_OR_REPEATED_GROUP = re.compile(r"\\.|(\)(?:[*+]|\{\d+,\}|\{(?:\d+,)?\d{3,}\})(?!\+))", re.DOTALL)
+
+
+def contains_match(text: Column, perl_pattern: str) -> Column:
+    """Whether a text that is not null contains a match of a user's Perl-style pattern.
+
+    Java's engine takes stack for every repetition of a group, so a long text would kill its task. Patterns with such
+    a group run in the `regex` module, which backtracks on the heap, once per distinct value of a batch.
+    """
+    portable = _heap_pattern(perl_pattern) if any(_ESCAPE_OR_REPEATED_GROUP.findall(perl_pattern)) else None
+    if portable is None:
+        return text.rlike(java_pattern(perl_pattern))
+
+    # Nested functions travel by value, so executors don't need this package installed.
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return texts.isin([value for value in set(texts.dropna()) if portable.search(value)])
+
+    return search(text)
+
+
+def _heap_pattern(perl_pattern: str) -> regex.Pattern | None:
+    """The pattern for the `regex` module, meaning what it does in Java; None if only Java can read it."""
+
+    def spell_out(found: re.Match) -> str:
+        if found["quoted"] is not None:
+            return regex.escape(found["quoted"])
+        return rf"\U{found['code']:0>8}" if found["code"] else _JAVA_ESCAPES.get(found[0], found[0])
+
+    escapes = r"(?s)\\Q(?P<quoted>.*?)(?:\\E|\Z)|\\x\{(?P<code>\w+)\}|\\."
+    try:
+        return regex.compile("(?V1-f)" + re.sub(escapes, spell_out, _without_posix_classes(perl_pattern)))
+    except regex.error:
+        return None
+
+
+def _without_posix_classes(pattern: str) -> str:
+    for name, members in _POSIX_CLASSES.items():
+        pattern = pattern.replace(name, f"[{members}]")
+    return pattern
 
 
 def java_pattern(perl_pattern: str) -> str:
@@ -31,7 +84,7 @@ def java_pattern(perl_pattern: str) -> str:
 
     POSIX classes and (?P<name>...) groups work, and only a line feed ends a line.
     """
-    pattern = re.sub(r"\[:\w+:]", lambda found: _POSIX_CLASSES.get(found[0], found[0]), perl_pattern)
+    pattern = _without_posix_classes(perl_pattern)
     # Java allows no underscores in group names, so the groups are numbered instead.
     for number, name in enumerate(re.findall(r"\(\?P<(\w+)>", pattern)):
         pattern = pattern.replace(f"(?P<{name}>", f"(?<group{number}>").replace(f"(?P={name})", rf"\k<group{number}>")

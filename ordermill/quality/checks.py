@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from ordermill.functions.columns import column_named
-from ordermill.functions.text import java_pattern
+from ordermill.functions.text import contains_match
 
 # Checks that judge each row by itself, and checks that need each value's number of rows.
 ROW_CHECKS = ("not_null", "in_set", "between", "match_regex")
@@ -83,7 +83,7 @@ class Check:
             case "between":
                 return value.isNotNull() & ~self._within_bounds(value)
             case "match_regex":
-                return value.isNotNull() & ~value.rlike(java_pattern(self.regex))
+                return value.isNotNull() & ~contains_match(value, self.regex)
         raise ValueError(f"{self.label} cannot be judged from one row")
 
 

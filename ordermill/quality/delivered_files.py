@@ -6,12 +6,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import as_rows
 from ordermill.functions.text import matches_whole
 from ordermill.operators.lookup import lookup
 from ordermill.quality.checks import Suite
 from ordermill.quality.evaluation import run_suites
-from ordermill.session import map_concurrently
-from ordermill.sources.deliveries import field, file_records, parse_latest, typed_field
+from ordermill.sources.deliveries import DOUBLE_TEXT, FILE_KEY, field, file_records, number_field, parse_latest
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import RAW_COLUMNS
 
@@ -66,18 +66,38 @@ def check_format(files: DataFrame, table: str, column: str, pattern: str) -> Dat
 
 
 def validate_files(files: DataFrame, suites: Sequence[Suite]) -> DataFrame:
-    """The outcomes of the suites' checks on rows, for each readable file that has records.
+    """One row per file and thing that is wrong with it; a file without any row is fit to load.
 
-    Each file is a batch of its own, so a violation points at the delivery that brought it. A number that
-    doesn't parse counts as null. Checks on a whole table, such as its size, are left out.
+    `check_type` is a broken file's fault, 'numeric' for values of a numeric column that are no numbers, or one of the
+    suites' checks on rows. Each file is a batch of its own, so a violation points at the delivery that brought it.
+    Numbers are read as ingest reads them. Checks on a whole table, such as its size, are left out.
     """
     per_file = [replace(suite, checks=suite.checks_on_rows) for suite in suites]
+    parsed = materialize(parse_latest(files).select(*FILE_KEY, "fault", "header", "records"))
 
     def checked_columns(table: str) -> DataFrame:
-        wanted = {check.column for suite in per_file if suite.table == table for check in suite.checks}
-        typed = [typed_field(name, data_type) for name, data_type in RAW_COLUMNS[table].items() if name in wanted]
-        return materialize(file_records(parse_latest(files, table)).select("file_name", *typed))
+        types = RAW_COLUMNS[table]
+        columns = [field(name) if types[name] == "string" else number_field(name) for name in types]
+        records = file_records(parsed.where(F.col("table_name") == table))
+        return records.select("file_name", *columns).toDF("file_name", *types)
 
-    tables = list(dict.fromkeys(suite.table for suite in suites))
-    records = map_concurrently(files.sparkSession, checked_columns, tables)
-    return run_suites(dict(zip(tables, records)), per_file, by=["file_name"])
+    outcomes = run_suites({suite.table: checked_columns(suite.table) for suite in suites}, per_file, by=["file_name"])
+    flaws = _flaws_of_form(parsed)
+    return flaws.unionByName(outcomes.where(~F.col("success")).select(flaws.columns))
+
+
+def _flaws_of_form(parsed: DataFrame) -> DataFrame:
+    """Each parsed file's fault, which counts once, and its values that should be numbers but are not."""
+
+    def flaw(check_type: Column, column: str, count: Column) -> dict[str, Column]:
+        counts = {"element_count": F.greatest(F.size("records"), F.lit(0)), "unexpected_count": count}
+        return {"check_type": check_type, "column_name": F.lit(column), **counts}
+
+    def non_numbers(table: str, name: str) -> Column:
+        unreadable = F.filter("records", lambda fields: ~matches_whole(field(name, fields), DOUBLE_TEXT))
+        return F.when(F.col("table_name") == table, F.size(unreadable))
+
+    flaws = [flaw(F.col("fault"), "*", F.col("fault").isNotNull().cast("int"))]
+    for table, types in RAW_COLUMNS.items():
+        flaws += [flaw(F.lit("numeric"), name, non_numbers(table, name)) for name in types if types[name] != "string"]
+    return parsed.select(*FILE_KEY, as_rows(flaws)).where(F.col("unexpected_count") > 0)

@@ -9,9 +9,15 @@ from ordermill.models.cleaning import best_row
 from ordermill.operators.lookup import lookup
 from ordermill.sources.scratch import materialize
 
+ZIP_PREFIX_RANGE = (0, 99_999)
+
 
 def zip_state_conflicts(customers: DataFrame) -> DataFrame:
     """Zip prefixes that occur with several states, and the state that most of their rows have."""
+    return _states_by_zip(customers).where(F.col("state_count") > 1)
+
+
+def _states_by_zip(customers: DataFrame) -> DataFrame:
     place = ["customer_zip_code_prefix", "customer_state"]
     return (
         customers.dropna(subset=place)
@@ -24,7 +30,6 @@ def zip_state_conflicts(customers: DataFrame) -> DataFrame:
             commonest("customer_state", "rows").alias("likely_state"),
             (F.sum("rows") - F.max("rows")).alias("conflicting_rows"),
         )
-        .where(F.col("state_count") > 1)
     )
 
 
@@ -45,14 +50,15 @@ def repair_customers(customers: DataFrame) -> DataFrame:
     """One row per account with the proposed repairs applied; `repairs` lists the columns that they changed.
 
     The account's most complete row survives, ties by its values. Its city gets the commonest spelling, and its
-    state becomes the one that more than half of its zip prefix's rows name, where those rows disagree.
+    state becomes the one that more than half of its zip prefix's states are, provided that the prefix is valid.
     """
     values = [F.col(name) for name in customers.columns if name != "customer_id"]
     gaps = sum(value.isNull().cast("int") for value in values)
     accounts = best_row(customers.dropna(subset="customer_id"), "customer_id", [gaps, *values])
 
     cities = spelling_variants(customers, "customer_city").select("customer_city", "preferred")
-    states = zip_state_conflicts(customers).where("2 * conflicting_rows < row_count")
+    located = customers.where(F.col("customer_zip_code_prefix").between(*ZIP_PREFIX_RANGE))
+    states = _states_by_zip(located).where("2 * conflicting_rows < row_count")
     # Once written, the proposals' real sizes decide whether they are broadcast.
     proposed = accounts
     for proposals in (cities, states.select("customer_zip_code_prefix", "likely_state")):

@@ -121,18 +121,20 @@ def learned_price_bounds(
     histogram = materialize(
         with_category(dated, products, "inner").groupBy(CATEGORY, "is_checked", "price").agg(F.count("*").alias("rows"))
     )
-    rows, log_price = F.col("rows"), F.log("price")
-    count, total = F.sum(rows), F.sum(rows * log_price)
-    variance = F.try_divide(F.sum(rows * log_price**2) - total**2 / count, count - 1)
-    margin = deviations * F.sqrt(F.greatest(variance, F.lit(0.0)))
+    rows, log_price, mean = F.col("rows"), F.log("price"), F.col("mean")
+    training = histogram.where(~F.col("is_checked") & (F.col("price") > 0))
+    means = training.groupBy(CATEGORY).agg((F.sum(rows * log_price) / F.sum(rows)).alias("mean"))
+    # Centring before squaring keeps the spread of large and nearly equal prices from drowning in rounding errors.
+    margin = deviations * F.sqrt(F.try_divide(F.sum(rows * (log_price - mean) ** 2), F.sum(rows) - 1))
     bounds = (
-        histogram.where(~F.col("is_checked") & (F.col("price") > 0))
-        .groupBy(CATEGORY)
+        lookup(training, means, CATEGORY, "inner")
+        .groupBy(CATEGORY, mean)
         .agg(
-            count.alias("training_rows"),
-            F.round(F.exp(total / count - margin), 2).alias("lower_bound"),
-            F.round(F.exp(total / count + margin), 2).alias("upper_bound"),
+            F.sum(rows).alias("training_rows"),
+            F.round(F.exp(mean - margin), 2).alias("lower_bound"),
+            F.round(F.exp(mean + margin), 2).alias("upper_bound"),
         )
+        .drop(mean)
         .where(F.col("training_rows") >= min_rows)
     )
     checked = F.when(F.col("is_checked"), rows).otherwise(0)

@@ -4,13 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import LongType, NumericType, StringType, StructField
 
 from ordermill.functions.amounts import sum_or_zero
 from ordermill.functions.columns import as_rows, column_named, commonest
 from ordermill.operators.combine import union_all
 from ordermill.sources.tables import small_table
 
+CONTROL_TOTALS_SCHEMA = (
+    "column_name string, column_no int, data_type string, "
+    "row_count bigint, null_count bigint, total_chars bigint, value_sum decimal(38,2)"
+)
+
 
 def value_frequencies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `rows` that hold each `value` (as text, null included) of every column, from one scan per table.
@@ -67,17 +72,20 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def control_totals(table: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, and the characters of text or the sum of numbers. A cheap proof of a load."""
+    """Per column: its type, rows, nulls, and the characters of text or the sum of numbers. A cheap proof of a load."""
 
-    def totals(field: StructField) -> dict[str, Column]:
+    def totals(number: int, field: StructField) -> dict[str, Column]:
         value = column_named(field.name)
         is_text, is_number = isinstance(field.dataType, StringType), isinstance(field.dataType, NumericType)
+        exact = value.cast("decimal(20,0)") if isinstance(field.dataType, LongType) else value
         return {
             "column_name": F.lit(field.name),
+            "column_no": F.lit(number),
+            "data_type": F.lit(field.dataType.simpleString()),
             "row_count": F.count("*"),
             "null_count": F.count_if(value.isNull()),
             "total_chars": F.lit(sum_or_zero(F.length(value)) if is_text else None).cast("bigint"),
-            "value_sum": F.lit(sum_or_zero(value) if is_number else None).cast("double"),
+            "value_sum": F.lit(sum_or_zero(exact) if is_number else None).try_cast("decimal(38,2)"),
         }
 
-    return table.agg(as_rows(map(totals, table.schema)))
+    return table.agg(as_rows(totals(number, field) for number, field in enumerate(table.schema, 1)))

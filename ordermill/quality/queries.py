@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import with_doubles
+from ordermill.models.history import latest_changes, with_changes
 from ordermill.operators.combine import union_by_table
 from ordermill.quality import (
     audits,
@@ -26,6 +27,7 @@ from ordermill.quality import (
 )
 from ordermill.quality.suites import CHECKED_TABLES, FEED_CHECKS, ORDER_ITEMS_SUITE, ORDERS_SUITE, STANDING_SUITES
 from ordermill.sources import deliveries
+from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import RAW_TABLES, read_raw, read_raw_by_name, read_table
 from ordermill.sources.warehouse import Warehouse
 
@@ -44,7 +46,7 @@ def run_check_rules(spark: SparkSession, data_dir: str, target: str | None = Non
     """Run users' stored rules on the raw tables, and write each one's outcome next to its parameters."""
     tables = _read_as_rules_name_them(spark, data_dir, list(RAW_TABLES))
     outcomes = rules.run_rules(read_table(spark, data_dir, "check_rules"), tables)
-    stored = Warehouse(spark, target).overwrite("rule_outcomes", outcomes)
+    stored = Warehouse(spark, target).publish("rule_outcomes", outcomes)
     return stored.select(
         "rule_id", "suite_name", "status", "element_count", "unexpected_count", "observed_value", "suite_passed"
     )
@@ -53,7 +55,7 @@ def run_check_rules(spark: SparkSession, data_dir: str, target: str | None = Non
 def suggest_check_suites(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Propose a suite for each raw table without one, and write the proposals as a rules table."""
     tables = _read_as_rules_name_them(spark, data_dir, [name for name in RAW_TABLES if name not in CHECKED_TABLES])
-    stored = Warehouse(spark, target).overwrite("suggested_rules", suggestions.suggest_rules(tables))
+    stored = Warehouse(spark, target).publish("suggested_rules", suggestions.suggest_rules(tables))
     return stored.withColumn("value_set", F.to_json("value_set")).drop("fault", "suite_passed").orderBy("rule_id")
 
 
@@ -124,6 +126,13 @@ def pending_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.pending_changes(orders, log)
 
 
+def check_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which violations of the order checks the change log brings, mends or leaves, order by order."""
+    orders, log = read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "order_updates")
+    merged = with_changes(orders, materialize(latest_changes(log)))
+    return violations.compare_violations(orders, merged, ORDERS_SUITE.checks, "order_id")
+
+
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's number of orders, judged against the same weekday lately."""
     return monitors.daily_volume_anomalies(*read_raw(spark, data_dir, "orders"))
@@ -157,7 +166,7 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write one row per account, with the usual spelling of its city and the likely state of its zip prefix."""
     repaired = master_data.repair_customers(*read_raw(spark, data_dir, "customers"))
-    return Warehouse(spark, target).overwrite("repaired_customers", repaired)
+    return Warehouse(spark, target).publish("repaired_customers", repaired)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,11 +187,8 @@ def zip_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing checks that each delivered file would break, found before it is loaded."""
-    outcomes = delivered_files.validate_files(read_table(spark, data_dir, "csv_files"), STANDING_SUITES)
-    return outcomes.where(~F.col("success")).select(
-        "table_name", "file_name", "check_type", "column_name", "element_count", "unexpected_count"
-    )
+    """What is wrong with each delivered file, found before it is loaded: its form, its numbers, the standing checks."""
+    return delivered_files.validate_files(read_table(spark, data_dir, "csv_files"), STANDING_SUITES)
 
 
 def approx_unique_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +200,7 @@ def approx_unique_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_customer_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write one customer sketch per day, and estimate customers per day, month, year and overall from them."""
     daily = sketches.daily_customer_sketches(*read_raw(spark, data_dir, "orders"))
-    return sketches.roll_up_customers(Warehouse(spark, target).overwrite("daily_customer_sketches", daily))
+    return sketches.roll_up_customers(Warehouse(spark, target).publish("daily_customer_sketches", daily))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

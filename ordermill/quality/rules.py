@@ -1,49 +1,50 @@
 """Users' own checks, kept as rows of a rules table."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.combine import union_all
 from ordermill.quality.checks import Check, Suite
 from ordermill.quality.evaluation import run_suites
+from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import small_table
 
 RULES_SCHEMA = (
     "rule_id bigint, suite_name string, table_name string, check_type string, column_name string, "
     "min_value double, max_value double, value_set array<string>, regex string, severity string"
 )
-# Rules are configuration: they are collected and become part of a query plan, so their number is limited.
-MAX_RULES = 10_000
+# Checks become part of a query plan, so this many run at a time.
+CHECKS_PER_CHUNK = 200
 
+_SETTINGS = ("table_name", "check_type", "column_name", "min_value", "max_value", "value_set", "regex")
+_FIGURES = ("status", "fault", "element_count", "unexpected_count", "observed_value")
 
-def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+
+def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame], checks_per_chunk: int = CHECKS_PER_CHUNK) -> DataFrame:
     """Every rule with its figures, its `status` and whether its whole suite passed.
 
-    A rule that cannot run gets the status 'error' and a `fault` that says why; the others run regardless,
-    all rules of a table in shared scans, and a rule that was entered twice only once.
+    A rule that cannot run gets the status 'error' and a `fault` that says why, and the others run regardless. There
+    may be any number of rules: those that ask the same run once, in chunks whose checks share their table's scans.
     """
-    numbers: dict[str, dict[Check, int]] = defaultdict(dict)
-    placements = [
-        (rule_id, numbers[table].setdefault(check, len(numbers[table]))) for rule_id, table, check in _read_rules(rules)
-    ]
-    outcomes = run_suites(tables, [Suite(table, table, tuple(checks)) for table, checks in numbers.items()])
-
-    status = F.when(F.col("fault").isNotNull(), "error").when(F.col("success"), "passed").otherwise("failed")
-    figures = ["status", "fault", "element_count", "unexpected_count", "observed_value"]
-    place = ["table_name", "check_no"]
+    keyed = rules.withColumn("_check", F.sha2(F.to_json(F.struct(*_SETTINGS)), 256))
+    distinct = keyed.select("_check", *_SETTINGS).distinct().orderBy("table_name", "column_name").toLocalIterator()
+    outcomes = [materialize(_run_chunk(chunk, tables)) for chunk in batched(distinct, checks_per_chunk)]
     return (
-        rules.join(small_table(rules.sparkSession, placements, "rule_id bigint, check_no int"), "rule_id")
-        .join(outcomes.withColumn("status", status).select(*place, *figures), place)
-        .select(*rules.columns, *figures)
+        keyed.join(union_all(outcomes or [_run_chunk((), tables)]), "_check")
+        .select(*rules.columns, *_FIGURES)
         .withColumn("suite_passed", F.bool_and(F.col("status") == "passed").over(Window.partitionBy("suite_name")))
     )
 
 
-def _read_rules(rules: DataFrame) -> list[tuple[int, str, Check]]:
-    settings = ("check_type", "column_name", "min_value", "max_value", "value_set", "regex", "severity")
-    rows = rules.select("rule_id", "table_name", *settings).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules: run them a few suites at a time")
-    return [(rule_id, table, Check(*given)) for rule_id, table, *given in rows]
+def _run_chunk(chunk: Sequence[Row], tables: Mapping[str, DataFrame]) -> DataFrame:
+    numbers: dict[str, dict[Check, int]] = defaultdict(dict)
+    named = ((key, table or "", Check(*given)) for key, table, *given in chunk)
+    placements = [(key, table, numbers[table].setdefault(check, len(numbers[table]))) for key, table, check in named]
+    outcomes = run_suites(tables, [Suite(table, table, tuple(checks)) for table, checks in numbers.items()])
+    status = F.when(F.col("fault").isNotNull(), "error").when(F.col("success"), "passed").otherwise("failed")
+    placed = small_table(outcomes.sparkSession, placements, "_check string, table_name string, check_no int")
+    return placed.join(outcomes.withColumn("status", status), ["table_name", "check_no"]).select("_check", *_FIGURES)

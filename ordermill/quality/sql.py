@@ -241,12 +241,17 @@ REPAIRED_CUSTOMERS_SQL = f"""
                      customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
         )
     ),
+    majorities AS (
+        SELECT customer_zip_code_prefix, customer_state AS likely_state FROM raw_customers
+        WHERE customer_zip_code_prefix BETWEEN 0 AND 99999 AND customer_state NOTNULL
+        GROUP BY customer_zip_code_prefix, customer_state
+        QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY customer_zip_code_prefix)
+    ),
     proposed AS (
-        SELECT accounts.*, coalesce(preferred, customer_city) AS city,
-               if(2 * conflicting_rows < zips.row_count, likely_state, customer_state) AS state
+        SELECT accounts.*, coalesce(preferred, customer_city) AS city, coalesce(likely_state, customer_state) AS state
         FROM accounts
         LEFT JOIN ({CITY_SPELLING_VARIANTS_SQL}) USING (customer_city)
-        LEFT JOIN ({ZIP_STATE_CONFLICTS_SQL}) zips USING (customer_zip_code_prefix)
+        LEFT JOIN majorities USING (customer_zip_code_prefix)
     )
     SELECT customer_id, customer_unique_id, customer_zip_code_prefix, city AS customer_city, state AS customer_state,
            source_rows,
@@ -312,3 +317,33 @@ PENDING_ORDER_CHANGES_SQL = f"""
            rows_before, rows_after, if(change = 'changed', varied, NULL) AS changed_columns
     FROM compared WHERE rows_before <> rows_after OR (rows_after = 1 AND varied <> '')
 """
+
+CHECK_REGRESSIONS_SQL = f"""
+    WITH latest AS (
+        SELECT * FROM order_updates WHERE order_id NOTNULL
+        QUALIFY 1 = row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, update_id DESC)
+    ),
+    versions AS (
+        SELECT *, false AS is_later FROM raw_orders
+        UNION ALL BY NAME SELECT *, true AS is_later FROM raw_orders ANTI JOIN latest USING (order_id)
+        UNION ALL BY NAME SELECT *, true AS is_later FROM latest WHERE NOT is_deleted
+    ),
+    judged AS (
+        SELECT order_id, is_later, checks.*
+        FROM (SELECT *, count(order_id) OVER (PARTITION BY is_later, order_id) AS copies FROM versions),
+        LATERAL (VALUES
+            ('not_null', 'order_id', order_id ISNULL),
+            ('not_null', 'customer_id', customer_id ISNULL),
+            ('not_null', 'order_purchase_timestamp', order_purchase_timestamp ISNULL),
+            ('unique', 'order_id', copies > 1),
+            ('in_set', 'order_status', order_status NOT IN {STATUSES})
+        ) checks(check_type, column_name, is_broken)
+    )
+    SELECT check_type, column_name, order_id,
+           count(*) FILTER (is_broken AND NOT is_later) AS violations_before,
+           count(*) FILTER (is_broken AND is_later) AS violations_after,
+           CASE WHEN violations_before > 0 AND violations_after > 0 THEN 'persisting'
+                WHEN violations_after > 0 THEN if(bool_and(is_later), 'new', 'regressed')
+                ELSE if(bool_or(is_later), 'fixed', 'removed') END AS verdict
+    FROM judged GROUP BY check_type, column_name, order_id HAVING bool_or(is_broken)
+"""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import sum_or_zero
 from ordermill.functions.text import java_pattern
-from ordermill.operators.ordering import top_per_group
 from ordermill.quality import checks
 from ordermill.quality.profiling import value_frequencies
 from ordermill.quality.rules import RULES_SCHEMA, run_rules
@@ -23,11 +22,10 @@ from ordermill.sources.tables import small_table
 
 # The share of rows that must meet a check for it to be proposed.
 MOSTLY = 0.95
-MAX_SET_SIZE = 50
+# A vocabulary that keeps growing soon has more values than this times the square root of its rows.
+OPEN_VOCABULARY_FACTOR = 5
 # A value this many times rarer than its peers is taken for dirt.
 RARITY = 20
-# Fewer values than this say too little about a column's domain, range or uniqueness.
-MIN_VALUES = 20
 # Text formats to try, the most specific first.
 FORMATS = (
     r"^[0-9a-f]{16}$",
@@ -49,9 +47,9 @@ def suggest_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     spark = next(iter(tables.values())).sparkSession
     proposals = [
-        (column.table_name, *found)
+        (column.table_name, check, reason + _caveat(column))
         for column in _describe(tables)
-        for found in _propose(column, is_first=column.column_name == tables[column.table_name].columns[0])
+        for check, reason in _propose(column, is_first=column.column_name == tables[column.table_name].columns[0])
     ]
     rows = [
         (number, f"{table}_suggested", table, *astuple(check), reason)
@@ -62,7 +60,7 @@ def suggest_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _describe(tables: Mapping[str, DataFrame]) -> list[Row]:
-    """One summary row of bounded size per column."""
+    """One summary row per column, from the counts of all its values."""
     rows, value = F.col("rows"), F.col("value")
 
     def rows_where(condition: Column) -> Column:
@@ -79,40 +77,62 @@ def _describe(tables: Mapping[str, DataFrame]) -> list[Row]:
             .groupBy("column_no")
             .agg(F.sort_array(F.collect_list(F.struct("low", "high", "rows"))).alias("bins"))
         )
-        leaders = (
-            top_per_group(frequencies.dropna(subset="value"), ["column_no"], [rows.desc(), value], MAX_SET_SIZE, "rank")
-            .groupBy("column_no")
-            .agg(F.map_from_entries(F.collect_list(F.struct(value, rows))).alias("leaders"))
-        )
         totals = frequencies.groupBy("column_no", "table_name", "column_name").agg(
             F.sum(rows).alias("rows"),
             rows_where(value.isNotNull()).alias("values"),
             F.count(value).alias("distinct"),
             F.array(*(rows_where(value.rlike(java_pattern(text))) for text in FORMATS)).alias("format_rows"),
         )
-        described = totals.join(bins, "column_no", "left").join(leaders, "column_no", "left").collect()
+        sets = _closed_sets(frequencies.where(value.isNotNull() & F.col("number").isNull()))
+        described = totals.join(bins, "column_no", "left").join(sets, "column_no", "left").collect()
     return sorted(described, key=lambda column: column.column_no)
 
 
+def _closed_sets(frequencies: DataFrame) -> DataFrame:
+    """The `members` of each column that keeps to a set of values, and their `member_rows`.
+
+    A value is a member unless it is a rarity among those that repeat. Only a set that has proved to be closed is
+    gathered, so none is larger than a few times the square root of its column's rows.
+    """
+    rows, is_member = F.col("rows"), F.col("is_member")
+    # Both broadcast frames have one row per column.
+    typical = F.broadcast(frequencies.where(rows > 1).groupBy("column_no").agg(F.avg(rows).alias("typical")))
+    judged = frequencies.join(typical, "column_no")
+    judged = judged.withColumn("is_member", (rows > 1) & (rows * RARITY >= F.col("typical")))
+    covers = F.sum(F.when(is_member, rows)) >= MOSTLY * F.sum(rows)
+    is_small = F.count_if(is_member) <= F.least(OPEN_VOCABULARY_FACTOR * F.sqrt(F.sum(rows)), F.sum(rows) / 5)
+    closed = judged.groupBy("column_no").agg((covers & is_small).alias("is_closed")).where("is_closed")
+    return (
+        judged.where(is_member)
+        .join(F.broadcast(closed), "column_no")
+        .groupBy("column_no")
+        .agg(F.sort_array(F.collect_list("value")).alias("members"), F.sum(rows).alias("member_rows"))
+    )
+
+
 def _propose(column: Row, is_first: bool) -> Iterator[tuple[checks.Check, str]]:
     name = column.column_name
     if is_first:
         yield checks.row_count(column.rows // 2, column.rows * 2), f"the table has {column.rows} rows today"
     if column.values >= MOSTLY * column.rows:
         yield checks.not_null(name), f"{column.values} of {column.rows} rows have a value"
-    if column.values < MIN_VALUES:
-        return
     if column.bins:
         yield _range(column)
-    else:
+    elif column.values:
         yield from _text_checks(column, is_first)
 
 
+def _caveat(column: Row) -> str:
+    """By the rule of three, n values cannot rule out exceptions in 3/n of all rows."""
+    return f"; thin evidence: only {column.values} values" if column.values * (1 - MOSTLY) < 3 else ""
+
+
 def _range(column: Row) -> tuple[checks.Check, str]:
     """A range around all but the outermost 0.5% of values on each side."""
     bins, tail = sorted(column.bins), 0.005 * column.values
     lowest, highest = _first_beyond(bins, tail), _first_beyond(bins[::-1], tail)
-    if column.distinct <= MAX_SET_SIZE and column.values >= 5 * column.distinct:
+    # Counts and codes are small whole numbers, each of which has a bin to itself.
+    if sum(found.rows for found in bins if found.low == found.high) >= MOSTLY * column.values:
         low = _end_of_tail(bins[bins.index(lowest) :: -1]).low
         high = _end_of_tail(bins[bins.index(highest) :]).high
     else:
@@ -149,12 +169,9 @@ def _first_beyond(bins: list[Row], rows: float) -> Row:
 
 def _text_checks(column: Row, is_first: bool) -> Iterator[tuple[checks.Check, str]]:
     name, proportion = column.column_name, column.distinct / column.values
-    # A value belongs to a closed set unless it is a rarity among the set's typical members.
-    typical = sum(column.leaders.values()) / len(column.leaders)
-    members = {value: rows for value, rows in column.leaders.items() if rows >= max(2, typical / RARITY)}
-    if sum(members.values()) >= MOSTLY * column.values and proportion <= 0.2:
-        share = sum(members.values()) / column.values
-        yield checks.in_set(name, sorted(members)), f"{len(members)} values make up {share:.1%} of the column"
+    if column.members:
+        share = column.member_rows / column.values
+        yield checks.in_set(name, column.members), f"{len(column.members)} values make up {share:.1%} of the column"
         return
     fitting = [(text, rows) for text, rows in zip(FORMATS, column.format_rows) if rows >= MOSTLY * column.values]
     for text, rows in fitting[:1]:

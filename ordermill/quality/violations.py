@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import as_rows, column_named
@@ -15,21 +15,42 @@ from ordermill.quality.evaluation import require_runnable
 
 def violating_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The whole rows that break a row-level or unique check, with the labels of their `broken_checks`."""
-    require_runnable(table, checks)
-    flagged, labels = table, []
-    for number, check in enumerate(checks):
-        if check.check_type == "unique":
-            mark = f"_repeated_{number}"
-            repeated = _offenders(table, check).select(F.col("value").alias(check.column), F.lit(True).alias(mark))
-            flagged = lookup(flagged, repeated, check.column, sample_from=table)
-            labels.append(F.when(F.col(mark), check.label))
-        elif check.check_type in ROW_CHECKS:
-            labels.append(F.when(check.is_violated(), check.label))
+    flagged, breaks = _flag_rows(table, checks)
+    labels = [F.when(is_broken, check.label) for check, is_broken in breaks.items()]
     broken = F.array_compact(F.array(*labels).cast("array<string>")).alias("broken_checks")
     any_broken = F.coalesce(*labels, F.lit(None)).isNotNull()
     return flagged.where(any_broken).select(*map(column_named, table.columns), broken)
 
 
+def compare_violations(before: DataFrame, after: DataFrame, checks: Sequence[Check], key: str) -> DataFrame:
+    """Per check and `key` that breaks it in either version of a table: its violating rows in each, and a verdict.
+
+    A violation is 'persisting'; or 'regressed' or 'new', by whether the key had rows before; or 'fixed' or 'removed',
+    by whether it has rows after. Both versions meet in one aggregate per key, so a repeated key multiplies nothing.
+    """
+
+    def marks(table: DataFrame, is_later: bool) -> DataFrame:
+        flagged, breaks = _flag_rows(table, on_rows)
+        return flagged.select(column_named(key), F.lit(is_later), *breaks.values()).toDF("key", "is_later", *flags)
+
+    def outcome(check: Check, flag: str) -> dict[str, Column]:
+        is_later = F.col("is_later")
+        earlier, later = F.count_if(F.col(flag) & ~is_later), F.count_if(F.col(flag) & is_later)
+        verdict = (
+            F.when((earlier > 0) & (later > 0), "persisting")
+            .when(later > 0, F.when(F.bool_and(is_later), "new").otherwise("regressed"))
+            .when(earlier > 0, F.when(F.bool_or(is_later), "fixed").otherwise("removed"))
+        )
+        named = {"check_type": F.lit(check.check_type), "column_name": F.lit(check.column)}
+        return {**named, "violations_before": earlier, "violations_after": later, "verdict": verdict}
+
+    on_rows = Suite("compared", "table", tuple(checks)).checks_on_rows
+    flags = [f"breaks_{number}" for number in range(len(on_rows))]
+    outcomes = marks(before, False).union(marks(after, True)).groupBy("key").agg(as_rows(map(outcome, on_rows, flags)))
+    figures = ("violations_before", "violations_after", "verdict")
+    return outcomes.dropna(subset="verdict").select("check_type", "column_name", F.col("key").alias(key), *figures)
+
+
 def list_violations(violating: DataFrame, checks: Sequence[Check], id_column: str) -> DataFrame:
     """Unfold `violating_rows` into one row per row and broken check, with its `row_id` and `bad_value`."""
     candidates = as_rows(
@@ -69,6 +90,20 @@ def commonest_offenders(tables: Mapping[str, DataFrame], suites: Iterable[Suite]
     return leaders.join(totals, "check_no").drop("check_no")
 
 
+def _flag_rows(table: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, dict[Check, Column]]:
+    """The table with marks for its repeated values, and on it the condition that a row breaks each check on rows."""
+    require_runnable(table, checks)
+    flagged, breaks = table, {}
+    for number, check in enumerate(checks):
+        if check.check_type == "unique":
+            mark = f"_repeated_{number}"
+            repeated = _offenders(table, check).select(F.col("value").alias(check.column), F.lit(True).alias(mark))
+            flagged, breaks[check] = lookup(flagged, repeated, check.column, sample_from=table), F.col(mark)
+        elif check.check_type in ROW_CHECKS:
+            breaks[check] = check.is_violated()
+    return flagged, breaks
+
+
 def _offenders(table: DataFrame, check: Check) -> DataFrame:
     """Each `value` that breaks a check, with its `row_count`."""
     value = column_named(check.column)

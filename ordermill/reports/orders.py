@@ -6,32 +6,38 @@ from pyspark.sql import functions as F
 from ordermill.functions.amounts import percentage, rounded_ratio
 from ordermill.functions.times import elapsed_seconds
 from ordermill.models.domain import FINAL_STATUSES, ORDER_STATUSES
+from ordermill.models.history import status_history
 from ordermill.models.orders import order_months
 from ordermill.operators.lookup import lookup
 
 
-def status_transitions(history: DataFrame) -> DataFrame:
-    """Per step from one status to the next: how often it is taken, after how long, and whether it is in order.
+def status_transitions(updates: DataFrame) -> DataFrame:
+    """Per step from one status to the next, and its `verdict`: how often it is taken, and after how long.
 
-    `history` is a stored `status_history`. Each period meets only its successor, joined on order and version,
-    so even an order with very many periods is spread over all tasks.
+    A step with a deletion in between is 'restored', and its time includes that of the deletion. Each period meets
+    only the next two, grouped by order and version, so even an order with very many is spread over all tasks.
     """
-    earlier = history.select(
-        "order_id",
-        (F.col("version") + 1).alias("version"),
-        F.col("order_status").alias("from_status"),
-        elapsed_seconds(F.col("valid_from"), F.col("valid_to")).alias("seconds"),
+    # With the deletion as part of the status, the time for which an order is gone becomes a period of its own.
+    state = F.struct("is_deleted", F.when(~F.col("is_deleted"), F.col("order_status")).alias("status"))
+    history = status_history(updates.withColumns({"order_status": state, "is_deleted": F.lit(False)}))
+    period, distance = F.struct("order_status.*", "valid_from"), F.col("distance")
+    steps = (
+        history.select("order_id", "version", period.alias("period"), F.explode(F.lit([0, 1, 2])).alias("distance"))
+        .groupBy("order_id", F.col("version") - distance)
+        .agg(F.array(*(F.max(F.when(distance == step, F.col("period"))) for step in range(3))).alias("periods"))
     )
-    later = history.select("order_id", "version", F.col("order_status").alias("to_status"))
+    source, following, after_that = (F.col("periods")[step] for step in range(3))
+    target = F.when(following["is_deleted"], after_that).otherwise(following)
+    verdict = F.when(following["is_deleted"], "restored").otherwise(_judge_step(source["status"], target["status"]))
     return (
-        earlier.join(later, ["order_id", "version"])
-        .groupBy("from_status", "to_status")
+        steps.where(~source["is_deleted"] & target.isNotNull())
+        .withColumn("seconds", elapsed_seconds(source["valid_from"], target["valid_from"]))
+        .groupBy(source["status"].alias("from_status"), target["status"].alias("to_status"), verdict.alias("verdict"))
         .agg(
             F.count("*").alias("transitions"),
             rounded_ratio("sum(seconds)", "3600 * count(*)", 1).alias("avg_hours"),
             rounded_ratio("max(seconds)", "3600", 1).alias("max_hours"),
         )
-        .withColumn("verdict", _judge_step(F.col("from_status"), F.col("to_status")))
     )
 
 
@@ -39,7 +45,6 @@ def _judge_step(source: Column, target: Column) -> Column:
     start, end = (F.zeroifnull(F.array_position(F.lit(list(ORDER_STATUSES)), status)) for status in (source, target))
     return (
         F.when(F.least(start, end) == 0, "unknown_status")
-        .when(start == end, "restored")
         .when(source.isin(*FINAL_STATUSES), "reopened")
         .when(end < start, "backward")
         .otherwise("forward")

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.amounts import with_doubles
-from ordermill.models.history import status_history
 from ordermill.models.orders import customer_stats
 from ordermill.models.queries import read_order_metrics
 from ordermill.reports import business, categories, customers, delivery, orders
-from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import read_raw, read_table
 
 
@@ -113,8 +111,7 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how fast orders go from each status to each other, and which steps are out of order."""
-    history = materialize(status_history(read_table(spark, data_dir, "order_updates")))
-    return with_doubles(orders.status_transitions(history))
+    return with_doubles(orders.status_transitions(read_table(spark, data_dir, "order_updates")))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:

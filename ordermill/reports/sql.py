@@ -1,6 +1,6 @@
 """What the reports must return, stated plainly in DuckDB SQL over the source tables. Tests compare the two."""
 
-from ordermill.models.sql import ORDER_STATUS_HISTORY_SQL, STATUSES, WITH_MODELS, mean, ratio, segment, time_of
+from ordermill.models.sql import STATUSES, WITH_MODELS, mean, ratio, segment, time_of
 
 KPI_SUMMARY_SQL = f"""{WITH_MODELS}
     SELECT count(DISTINCT order_id) AS total_orders, {mean("value", 2)} AS avg_order_value,
@@ -200,22 +200,32 @@ REVIEW_SCORE_BY_DELAY_SQL = f"""{WITH_MODELS},
 """
 
 STATUS_TRANSITIONS_SQL = f"""
-    WITH steps AS (
-        SELECT order_status AS from_status, lead(order_status) OVER life AS to_status,
-               date_sub('second', valid_from, valid_to) AS seconds
-        FROM ({ORDER_STATUS_HISTORY_SQL})
-        WINDOW life AS (PARTITION BY order_id ORDER BY version)
-        QUALIFY lead(version) OVER life NOTNULL
+    WITH changes AS (
+        SELECT DISTINCT order_id, changed_at, update_id, is_deleted, if(is_deleted, NULL, order_status) AS status
+        FROM order_updates WHERE order_id NOTNULL
+    ),
+    starts AS (
+        SELECT *, lag(is_deleted) OVER life AS is_restored FROM changes
+        WINDOW life AS (PARTITION BY order_id ORDER BY changed_at, update_id)
+        QUALIFY NOT is_deleted AND (is_restored IS NOT FALSE OR status IS DISTINCT FROM lag(status) OVER life)
+    ),
+    steps AS (
+        SELECT lag(status) OVER life AS from_status, status AS to_status, is_restored,
+               date_sub('second', lag(changed_at) OVER life, changed_at) AS seconds
+        FROM starts
+        WINDOW life AS (PARTITION BY order_id ORDER BY changed_at, update_id)
+        QUALIFY row_number() OVER life > 1
     )
-    SELECT from_status, to_status, count(*) AS transitions,
-           {ratio("sum(seconds)", "3600 * count(*)", 1)} AS avg_hours, {ratio("max(seconds)", "3600", 1)} AS max_hours,
-           CASE WHEN (from_status IN {STATUSES} AND to_status IN {STATUSES}) IS NOT TRUE THEN 'unknown_status'
-                WHEN from_status = to_status THEN 'restored'
+    SELECT from_status, to_status,
+           CASE WHEN is_restored THEN 'restored'
+                WHEN (from_status IN {STATUSES} AND to_status IN {STATUSES}) IS NOT TRUE THEN 'unknown_status'
                 WHEN from_status IN ('delivered', 'canceled', 'unavailable') THEN 'reopened'
                 WHEN list_position(list_value{STATUSES}, to_status)
                      < list_position(list_value{STATUSES}, from_status) THEN 'backward'
-                ELSE 'forward' END AS verdict
-    FROM steps GROUP BY from_status, to_status
+                ELSE 'forward' END AS verdict,
+           count(*) AS transitions,
+           {ratio("sum(seconds)", "3600 * count(*)", 1)} AS avg_hours, {ratio("max(seconds)", "3600", 1)} AS max_hours
+    FROM steps GROUP BY from_status, to_status, verdict
 """
 
 PAYMENT_MIX_SQL = f"""{WITH_MODELS}

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import csv_text
 from ordermill.functions.text import matches_whole
+from ordermill.operators.lookup import lookup
+from ordermill.sources.scratch import materialize
 
 FILE_KEY = ["table_name", "file_name"]
 # The types that a delivered column can have, narrowest first, and the text that the numeric ones accept.
@@ -20,13 +22,17 @@ DECLARED_TYPE_TEXT = {"int": "-?[0-9]{1,9}", "decimal(18,2)": r"-?[0-9]{1,16}(\.
 
 
 def latest_files(files: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
-    """Of the files sent under one name for one table, the last one, unless it or a later one is in `loaded`."""
-    latest = files.groupBy(*FILE_KEY).agg(F.max("file_id").alias("file_id"))
-    if loaded is not None:
-        known = loaded.select(*FILE_KEY, F.col("file_id").alias("known_id"))
-        latest = latest.join(known, FILE_KEY, "left").where("known_id IS NULL OR file_id > known_id")
-    # A hash join deals the files out evenly for parsing and sorts no text; a task holds only its files' ids.
-    return files.join(latest.hint("shuffle_hash"), "file_id", "left_semi")
+    """Of the files sent under one name for one table, the last one, unless it or a later one is in `loaded`.
+
+    Only names and ids are shuffled. While the superseded ids are few, they are broadcast to where the texts lie.
+    """
+    ids = files.select(*FILE_KEY, "file_id")
+    # A loaded file supersedes itself as well.
+    rivals = ids if loaded is None else ids.union(loaded.select(*FILE_KEY, F.col("file_id") + 1))
+    name = F.struct(*FILE_KEY).alias("name")
+    latest = rivals.groupBy(name).agg(F.max("file_id").alias("latest_id"))
+    superseded = ids.select(name, "file_id").join(latest, "name").where("file_id < latest_id").select("file_id")
+    return lookup(files, materialize(superseded), "file_id", "left_anti", sample_from=ids)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -62,9 +68,14 @@ def file_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def field(name: Column | str) -> Column:
+def field(name: Column | str, fields: Column | str = "fields") -> Column:
     """A record's value in the first column of exactly this name; null if it is empty or absent."""
-    return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
+    return F.nullif(F.get(fields, F.array_position("header", name).cast("int") - 1), F.lit(""))
+
+
+def number_field(name: str) -> Column:
+    """A `field` as the number that ingest would load; null if it is none."""
+    return F.when(matches_whole(field(name), DOUBLE_TEXT), field(name).try_cast("double"))
 
 
 def field_fits(name: str, data_type: str) -> Column:

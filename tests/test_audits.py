@@ -74,6 +74,13 @@ def test_customers_are_repaired_only_where_a_majority_agrees(spark):
     )
 
 
+def test_a_unanimous_zip_fills_a_state_and_an_invalid_zip_changes_none(spark):
+    places = [(1, "QA"), (1, None), (-1, "QB"), (-1, "QB"), (-1, "QC")]
+    customers = [(str(n), "p", prefix, "rio", state) for n, (prefix, state) in enumerate(places)]
+    repaired = repair_customers(small_table(spark, customers, raw_schema("customers"))).where("repairs != ''")
+    assert_rows(repaired.select("customer_id", "customer_state"), [("1", "QA")])
+
+
 def test_the_revenue_bridge_adds_up_to_the_cent(spark, awkward_dir):
     lines = dict(revenue_bridge(*read_raw(spark, awkward_dir, "orders", "order_items", "products")).collect())
     assert all(lines.values())

@@ -12,7 +12,7 @@ from ordermill.quality.evaluation import run_checks, run_suites
 from ordermill.quality.rules import run_rules
 from ordermill.quality.suggestions import suggest_rules
 from ordermill.quality.suites import ORDERS_SUITE, load_suite, save_suite
-from ordermill.quality.violations import violating_rows
+from ordermill.quality.violations import compare_violations, violating_rows
 from ordermill.sources.tables import RAW_COLUMNS, small_table
 from tests.support import assert_rows, frame, read_rows
 
@@ -61,6 +61,47 @@ def test_perl_spellings_that_java_lacks_are_understood(table, regex):
     assert run_checks(table, [checks.match_regex("odd.name", regex)]).first().success
 
 
+def test_a_repeated_group_gets_a_verdict_on_long_text_and_stops_no_other_rule(spark):
+    reviews = frame(spark, "raw_reviews", {"review_text": "word word\n" * 20_000}, {"review_text": "?"}, {})
+    on_text = {"suite_name": "s", "table_name": "raw_reviews", "column_name": "review_text"}
+    asked = [("match_regex", r"^(.|\n)*$"), ("match_regex", r"^(\w+\s){1,}$"), ("not_null", None)]
+    rules = ({**on_text, "rule_id": n, "check_type": kind, "regex": regex} for n, (kind, regex) in enumerate(asked))
+    outcomes = run_rules(frame(spark, "check_rules", *rules), {"raw_reviews": reviews})
+    expected = [(0, "passed", 0), (1, "failed", 1), (2, "failed", 1)]
+    assert_rows(outcomes.select("rule_id", "status", "unexpected_count"), expected)
+
+
+def test_any_number_of_rules_runs_in_chunks(spark, table):
+    many = spark.range(10_001).selectExpr(
+        "id AS rule_id", "'facts' AS table_name", "'row_count' AS check_type", "double(id % 10) AS min_value"
+    )
+    rules = frame(spark, "check_rules").unionByName(many, allowMissingColumns=True)
+    outcomes = run_rules(rules, {"facts": table}, checks_per_chunk=4).select("rule_id", "status")
+    assert_rows(outcomes, [(number, "passed" if number % 10 <= 6 else "failed") for number in range(10_001)])
+
+
+def test_violations_are_compared_between_two_versions(spark):
+    before, after = (
+        small_table(spark, rows, "id string, n int")
+        for rows in (
+            [("kept", None), ("kept", None), ("mended", None), ("gone", None), ("spoilt", 1), (None, None)],
+            [("kept", None), ("mended", 1), ("spoilt", None), ("added", None), ("sound", 1), (None, None)],
+        )
+    )
+    assert_rows(
+        compare_violations(before, after, [checks.not_null("n"), checks.unique("id")], "id").drop("check_type"),
+        [
+            ("n", "kept", 2, 1, "persisting"),
+            ("id", "kept", 2, 0, "fixed"),
+            ("n", "mended", 1, 0, "fixed"),
+            ("n", "gone", 1, 0, "removed"),
+            ("n", "spoilt", 0, 1, "regressed"),
+            ("n", "added", 0, 1, "new"),
+            ("n", None, 1, 1, "persisting"),
+        ],
+    )
+
+
 def test_violating_rows_come_whole_with_all_their_reasons(table):
     found = violating_rows(table, [checks.unique("n"), checks.not_null("odd.name"), checks.row_count(9)])
     expected = [("a", 1, ["unique:n"]), (None, 0, ["not_null:odd.name"]), (None, 1, ["unique:n", "not_null:odd.name"])]
@@ -150,6 +191,17 @@ def test_suggested_ranges_keep_thin_tails_and_use_round_bounds(spark):
     assert_rows(rules.select("column_name", "min_value", "max_value"), ranges)
 
 
+def test_a_large_set_is_suggested_whole_and_thin_evidence_is_named(spark):
+    tables = {
+        "many": spark.range(5200).selectExpr("concat('kind_', id % 52) AS category"),
+        "few": spark.range(12).selectExpr("if(id < 6, 'yes', 'no') AS answer"),
+    }
+    sets = {rule.table_name: rule for rule in suggest_rules(tables).where("check_type = 'in_set'").collect()}
+    assert (len(sets["many"].value_set), sets["many"].unexpected_count) == (52, 0)
+    assert sets["few"].value_set == ["no", "yes"]
+    assert ["thin evidence" in sets[name].reason for name in tables] == [False, True]
+
+
 def test_every_suggested_rule_can_run(spark, any_dir):
     proposed = queries.suggest_check_suites(spark, any_dir).collect()
     unchecked = ("raw_products", "raw_sellers", "raw_payments", "raw_reviews")

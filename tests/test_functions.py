@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import csv_text, times
 from ordermill.functions.amounts import rounded_ratio
-from ordermill.functions.text import fold_spelling, java_pattern
+from ordermill.functions.text import contains_match, fold_spelling, java_pattern
 from ordermill.sources.tables import small_table
 from tests.support import settings
 
@@ -101,3 +101,13 @@ def test_patterns_behave_as_in_perl(spark):
     texts = [["12"], ["12\n"], ["12\r"], ["digit"]]
     matched = evaluate(spark, "t string", texts, F.col("t").rlike(java_pattern("^[[:digit:]]+$")))
     assert matched == [(True,), (True,), (False,), (False,)]
+
+
+def test_both_engines_read_a_pattern_alike(spark):
+    texts = ["", "ab", "AB 12\n", "é٣", "a.b\r\nc", "ß", "[x]-", "\u00a0", "😀😀"]
+    atoms = [r"\w", r"[\d\s]", r"[^\W]", ".", r"\p{L}", "[[:punct:]x]", r"\Q.b\E|a", r"\x{1F600}", "(?i:ss|b|a)"]
+    patterns = [f"^(?:{atom})+{end}" for atom in atoms for end in ("", "$", r"\z", r"\Z")]
+    text = F.col("text")
+    differing = [F.when(contains_match(text, given) != text.rlike(java_pattern(given)), given) for given in patterns]
+    rows = small_table(spark, zip(texts), "text string").coalesce(1)
+    assert rows.select("text", F.explode(F.array_compact(F.array(*differing)))).collect() == []

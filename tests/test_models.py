@@ -100,12 +100,25 @@ def test_a_deletion_breaks_a_status_period(spark, as_if_large):
 def test_steps_between_statuses_are_timed_and_judged(spark):
     statuses = ["created", "shipped", "approved", "canceled", "delivered", "lost"]
     log = [update(n, "a", f"2024-01-01 0{n}:{n}0:00", status) for n, status in enumerate(statuses)]
-    steps = status_transitions(status_history(frame(spark, "order_updates", *log)))
+    steps = status_transitions(frame(spark, "order_updates", *log))
     verdicts = ["forward", "backward", "forward", "reopened", "unknown_status"]
     expected = [(status, Decimal("1.2"), verdict) for status, verdict in zip(statuses, verdicts)]
     assert_rows(steps.select("from_status", "avg_hours", "verdict"), expected)
 
 
+def test_a_step_across_a_deletion_is_a_restoration(spark):
+    log = [
+        update(1, "a", "2024-01-01 00:00:00", "created"),
+        update(2, "a", "2024-01-01 01:00:00", "created", deleted=True),
+        update(3, "a", "2024-01-11 01:00:00", "approved"),
+        update(4, "a", "2024-01-11 02:00:00", "approved", deleted=True),
+        update(5, "a", "2024-01-11 02:00:00", "shipped"),
+        update(6, "a", "2024-01-12 00:00:00", "shipped", deleted=True),
+    ]
+    steps = [("created", "approved", "restored", 1, 241, 241), ("approved", "shipped", "restored", 1, 1, 1)]
+    assert_rows(status_transitions(frame(spark, "order_updates", *log)), steps)
+
+
 def test_repeated_orders_do_not_multiply_payments(spark):
     paid = [("a", "card", 1), ("a", "card", 2), ("a", "wallet", 1), ("unknown", "card", 9)]
     payments = [{"order_id": key, "payment_method": way, "payment_value": Decimal(value)} for key, way, value in paid]
