@@ -96,10 +96,10 @@ def _query(spark: SparkSession, options: Namespace) -> bool:
 
 def _ingest(spark: SparkSession, options: Namespace) -> bool:
     """Load a folder of CSV exports into raw tables."""
-    statuses = ingest.load_folder(_store(spark, options), options.folder, _sources(options))
-    for table, status in statuses.items():
-        print(f"{table}: {status}")
-    return "failed" not in statuses.values()
+    loads = ingest.load_folder(_store(spark, options), options.folder, _sources(options))
+    for table, (status, rows) in loads.items():
+        print(f"{table}: {status}" if rows is None else f"{table}: {status} {rows} rows")
+    return all(load.status != "failed" for load in loads.values())
 
 
 def _ingest_files(spark: SparkSession, options: Namespace) -> bool:
@@ -132,21 +132,22 @@ def _validate(spark: SparkSession, options: Namespace) -> bool:
 
 def _model(spark: SparkSession, options: Namespace) -> bool:
     """Build the staging views and marts, then test them."""
-    results = modelling.build_and_test(_warehouse(spark, options))
+    results = modelling.build_and_test(_store(spark, options))
     _show(results)
     return _all_succeeded(results)
 
 
 def _views(spark: SparkSession, options: Namespace) -> bool:
-    """Define the five business views in the catalog."""
-    _show(reporting.publish_views(_warehouse(spark, options)))
+    """Define the five business views, and show a control total of each."""
+    _show(reporting.publish_views(_store(spark, options)))
     return True
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> bool:
     """Ingest, transform, validate and model; a run that was stopped resumes under the same id."""
-    warehouse = _warehouse(spark, options)
-    _show(nightly.run_nightly(warehouse, options.folder, options.run_id, _sources(options), options.last_stage))
+    database = Database.from_environment(spark) if options.jdbc else None
+    run = (options.folder, options.run_id, _sources(options), options.last_stage, database)
+    _show(nightly.run_nightly(_warehouse(spark, options), *run))
     return True
 
 
@@ -160,7 +161,7 @@ def _stream(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _obsolete(spark: SparkSession, options: Namespace) -> bool:
-    """List the folders of a merged table that only its old versions use, for a retention job."""
+    """List the folders of a table that only its old versions or failed writes use, for a retention job."""
     for folder in _warehouse(spark, options).atomic(options.table).obsolete_folders(options.keep_versions):
         print(folder)
     return True
@@ -183,7 +184,7 @@ def _parser() -> ArgumentParser:
 
     def add_exports(added: ArgumentParser) -> ArgumentParser:
         added.add_argument("--folder", required=True, help="folder of CSV exports, by default TABLE.csv each")
-        added.add_argument("--sources", nargs="+", metavar="TABLE=GLOB", help="other files; types are inferred")
+        added.add_argument("--sources", nargs="+", metavar="TABLE=GLOB", help="other tables or file names")
         return added
 
     query = command("query", _query, needs_warehouse=False)
@@ -204,10 +205,10 @@ def _parser() -> ArgumentParser:
     validating = command("validate", _validate, jdbc="check the tables of")
     validating.add_argument("--suites", nargs="+", help="stored suites to run instead of the standing ones")
 
-    command("model", _model)
-    command("views", _views)
+    command("model", _model, needs_warehouse=False, jdbc="read from and write to")
+    command("views", _views, needs_warehouse=False, jdbc="read from and write to")
 
-    night = add_exports(command("nightly", _nightly))
+    night = add_exports(command("nightly", _nightly, jdbc="keep the tables in"))
     night.add_argument("--run-id", required=True, help="name of this run, such as the night's date")
     night.add_argument("--last-stage", choices=nightly.STAGES, default=nightly.STAGES[-1])
 
@@ -235,7 +236,8 @@ def _store(spark: SparkSession, options: Namespace) -> Warehouse | Database:
 
 def _sources(options: Namespace) -> dict[str, CsvSource]:
     pairs = (source.split("=", 1) for source in options.sources or ())
-    return {table: CsvSource(pattern) for table, pattern in pairs} or RAW_SOURCES
+    known = {table: source.schema for table, source in RAW_SOURCES.items()}
+    return {table: CsvSource(pattern, known.get(table)) for table, pattern in pairs} or RAW_SOURCES
 
 
 def _all_succeeded(outcomes: DataFrame) -> bool:

@@ -7,13 +7,15 @@ fails leaves its table as it was and doesn't stop the others.
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from itertools import starmap
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import storable_names
 from ordermill.functions.times import parse_time
 from ordermill.operators.combine import union_all
-from ordermill.quality.profiling import control_totals
+from ordermill.quality.profiling import CONTROL_TOTALS_SCHEMA, control_totals
 from ordermill.session import map_concurrently
 from ordermill.sources import deliveries, files
 from ordermill.sources.csv_folder import RAW_SOURCES, CsvSource, read_csv
@@ -25,38 +27,39 @@ from ordermill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# More header names than this in one table's files means that they are not files of one table.
-MAX_COLUMNS = 1_000
+
+class Load(NamedTuple):
+    """What became of a table: 'loaded' with so many rows, 'missing' or 'failed'."""
+
+    status: str
+    rows: int | None = None
 
 
 def load_folder(
     target: Warehouse | Database, folder: str, sources: Mapping[str, CsvSource] = RAW_SOURCES
-) -> dict[str, str]:
-    """Replace one table per source from a folder of exports; return 'loaded', 'missing' or 'failed' for each."""
+) -> dict[str, Load]:
+    """Replace one table per source from a folder of exports."""
     spark = target.spark
 
-    def load(table: str) -> str:
+    def load(table: str) -> Load:
         if not files.count_matches(spark, f"{folder}/{sources[table].pattern}"):
             return _skip(table)
-        target.publish(table, read_csv(spark, folder, sources[table]))
-        log.info("Loaded table %s", table)
-        return "loaded"
+        return _replace(target, table, read_csv(spark, folder, sources[table]))
 
     return _load_each(spark, list(sources), load)
 
 
 def ingest_folder(warehouse: Warehouse, folder: str, sources: Mapping[str, CsvSource] = RAW_SOURCES) -> DataFrame:
-    """`load_folder`, reporting control totals per loaded column, and one row '*' per source not loaded."""
-    statuses = load_folder(warehouse, folder, sources)
+    """`load_folder`, reporting `control_totals` per loaded column, and one row '*' per source not loaded."""
+    loads = load_folder(warehouse, folder, sources)
     not_loaded = small_table(
         warehouse.spark,
-        [(table, "*", status) for table, status in statuses.items() if status != "loaded"],
-        "table_name string, column_name string, status string, "
-        "row_count bigint, null_count bigint, total_chars bigint, value_sum double",
+        [(table, status, "*") for table, (status, _) in loads.items() if status != "loaded"],
+        f"table_name string, status string, {CONTROL_TOTALS_SCHEMA}",
     )
     loaded = [
         control_totals(warehouse.read(table)).withColumns({"table_name": F.lit(table), "status": F.lit(status)})
-        for table, status in statuses.items()
+        for table, (status, _) in loads.items()
         if status == "loaded"
     ]
     return union_all([not_loaded, *loaded])
@@ -69,28 +72,25 @@ def ingest_deliveries(warehouse: Warehouse, delivered: DataFrame, tables: Sequen
     file fails its whole table.
     """
     spark = warehouse.spark
-    wanted = deliveries.parse_latest(delivered, *tables).select("fault", "header", "records", "table_name")
-    with materialized(wanted, partition_by=("table_name",)) as parsed:
-        tallies = parsed.groupBy("table_name").agg(F.count("*"), F.count("fault")).collect()
-        counts = dict.fromkeys(tables, (0, 0)) | {table: (sent, broken) for table, sent, broken in tallies}
-        rows_loaded = {}
+    parsed = deliveries.parse_latest(delivered, *tables)
+    tallies = parsed.groupBy("table_name").agg(F.count("*"), F.count("fault")).collect()
+    counts = dict.fromkeys(tables, (0, 0)) | {table: (sent, broken) for table, sent, broken in tallies}
+    sound = parsed.where(F.col("table_name").isin([table for table, (_, broken) in counts.items() if not broken]))
+    with materialized(sound.select("header", "records", "table_name"), partition_by=("table_name",)) as stored:
 
-        def load(table: str) -> str:
+        def load(table: str) -> Load:
             sent, broken = counts[table]
             if not sent:
                 return _skip(table)
             if broken:
                 log.error("Table %s was not loaded: %d of its %d files are broken", table, broken, sent)
-                return "failed"
-            records = _typed_records(parsed.where(F.col("table_name") == table))
-            rows_loaded[table] = warehouse.publish(table, records).count()
-            log.info("Loaded %d rows into table %s", rows_loaded[table], table)
-            return "loaded"
+                return Load("failed")
+            return _replace(warehouse, table, _typed_records(stored.where(F.col("table_name") == table)))
 
-        statuses = _load_each(spark, list(counts), load)
+        loads = _load_each(spark, list(counts), load)
     return small_table(
         spark,
-        [(table, status, *counts[table], rows_loaded.get(table)) for table, status in statuses.items()],
+        [(table, status, *counts[table], rows) for table, (status, rows) in loads.items()],
         "table_name string, status string, file_count bigint, broken_files bigint, rows_loaded bigint",
     )
 
@@ -119,7 +119,7 @@ def load_items(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     records = deliveries.file_records(deliveries.parse_latest(delivered, "order_items"))
     with materialized(records.select("file_name", "record_no", reason.alias("reason"), "header", "fields")) as judged:
         typed = [field(name).try_cast(data_type).alias(name) for name, data_type in columns.items()]
-        loaded, quarantined = warehouse.overwrite_all(
+        loaded, quarantined = warehouse.publish_all(
             {
                 "order_items": judged.where(F.col("reason").isNull()).select("file_name", "record_no", *typed),
                 "order_items_quarantine": judged.where(F.col("reason").isNotNull()),
@@ -130,37 +130,29 @@ def load_items(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
 
 
 def _typed_records(parsed: DataFrame) -> DataFrame:
-    columns = deliveries.infer_columns(parsed).orderBy("position", "column_name").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_COLUMNS} different columns")
-    names = _storable_names([column.column_name for column in columns])
-    return deliveries.file_records(parsed).select(
-        [field(column.column_name).cast(column.inferred_type).alias(name) for column, name in zip(columns, names)]
-    )
+    columns = sorted(deliveries.infer_columns(parsed).select("position", "column_name", "inferred_type").collect())
+    typed = [field(column.column_name).cast(column.inferred_type) for column in columns]
+    return deliveries.file_records(parsed).select(typed).toDF(*storable_names(column.column_name for column in columns))
 
 
-def _storable_names(header_names: Sequence[str]) -> list[str]:
-    """Table columns can be neither nameless nor alike but for case; such names get trailing underscores."""
-    names, taken = [], {""}
-    for name in header_names:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names.append(name)
-    return names
+def _replace(target: Warehouse | Database, table: str, rows: DataFrame) -> Load:
+    target.publish(table, rows)
+    loaded = Load("loaded", target.count(table))
+    log.info("Loaded %d rows into table %s", loaded.rows, table)
+    return loaded
 
 
-def _load_each(spark: SparkSession, tables: Sequence[str], load: Callable[[str], str]) -> dict[str, str]:
-    def attempt(table: str) -> str:
+def _load_each(spark: SparkSession, tables: Sequence[str], load: Callable[[str], Load]) -> dict[str, Load]:
+    def attempt(table: str) -> Load:
         try:
             return load(table)
         except Exception:
             log.exception("Table %s was not loaded", table)
-            return "failed"
+            return Load("failed")
 
     return dict(zip(tables, map_concurrently(spark, attempt, tables)))
 
 
-def _skip(table: str) -> str:
+def _skip(table: str) -> Load:
     log.warning("No files for table %s: skipped", table)
-    return "missing"
+    return Load("missing")

@@ -6,16 +6,17 @@ from datetime import datetime, timezone
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ordermill.operators.combine import union_by_table
 from ordermill.plans.ingest import load_folder
 from ordermill.plans.modelling import MODEL_OUTPUTS, build_and_test, define_staging_views
-from ordermill.plans.transform import TRANSFORM_TABLES, transform
+from ordermill.plans.transform import TRANSFORM_TABLES, transform, transform_in_database
 from ordermill.plans.validate import validate
 from ordermill.quality.suites import CHECKED_TABLES
+from ordermill.session import map_concurrently
 from ordermill.sources import files
 from ordermill.sources.csv_folder import RAW_SOURCES, CsvSource
+from ordermill.sources.database import Database
+from ordermill.sources.tables import small_table
 from ordermill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,18 +30,21 @@ def run_nightly(
     run_id: str,
     sources: Mapping[str, CsvSource] = RAW_SOURCES,
     last_stage: str = STAGES[-1],
+    database: Database | None = None,
 ) -> DataFrame:
     """Run the stages up to `last_stage` on a folder of CSV exports; return each output's stage and rows.
 
     A finished stage is recorded under `run_id`, such as the night's date. Calling again with that id skips
     it, and redoes an unfinished stage from its start, which is safe because stages only replace tables.
     Failed checks are logged and stored, and don't stop the run. A source that fails to load does.
+    With a `database`, the tables live there, and the warehouse keeps only the run's records and validation results.
     """
+    store = database or warehouse
     actions = {
-        "ingest": lambda: _ingest(warehouse, folder, sources),
-        "transform": lambda: _transform(warehouse),
-        "validate": lambda: _validate(warehouse),
-        "model": lambda: _model(warehouse),
+        "ingest": lambda: _ingest(store, folder, sources),
+        "transform": lambda: _transform(store),
+        "validate": lambda: _validate(warehouse, store),
+        "model": lambda: _model(store),
     }
     stage_of = {}
     for stage in STAGES[: STAGES.index(last_stage) + 1]:
@@ -49,38 +53,41 @@ def run_nightly(
             log.info("Stage %s of run %s is already finished", stage, run_id)
             if stage == "model":
                 # Views live in the catalog, which may not have outlasted the stop.
-                define_staging_views(warehouse)
+                define_staging_views(store)
         else:
             log.info("Starting stage %s of run %s", stage, run_id)
             outputs = actions[stage]()
             finished_at = datetime.now(timezone.utc).isoformat()
             files.create_json(warehouse.spark, record, {"outputs": outputs, "finished_at": finished_at})
         stage_of |= dict.fromkeys(files.read_json(warehouse.spark, record)["outputs"], stage)
-    return union_by_table(
-        {
-            table: warehouse.read(table).agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
-            for table, stage in stage_of.items()
-        }
-    )
 
+    def report(table: str) -> tuple[str, str, int]:
+        return table, stage_of[table], (warehouse if stage_of[table] == "validate" else store).count(table)
 
-def _ingest(warehouse: Warehouse, folder: str, sources: Mapping[str, CsvSource]) -> list[str]:
-    statuses = load_folder(warehouse, folder, sources)
+    reports = map_concurrently(warehouse.spark, report, stage_of)
+    return small_table(warehouse.spark, reports, "table_name string, stage string, row_count bigint")
+
+
+def _ingest(store: Warehouse | Database, folder: str, sources: Mapping[str, CsvSource]) -> list[str]:
+    statuses = {table: load.status for table, load in load_folder(store, folder, sources).items()}
     if "failed" in statuses.values() or "loaded" not in statuses.values():
         raise RuntimeError(f"Ingest from {folder} is incomplete: {statuses}")
     return [table for table, status in statuses.items() if status == "loaded"]
 
 
-def _transform(warehouse: Warehouse) -> list[str]:
-    transform(warehouse, warehouse.read("orders"), warehouse.read("order_items"))
+def _transform(store: Warehouse | Database) -> list[str]:
+    if isinstance(store, Database):
+        transform_in_database(store)
+    else:
+        transform(store, store.read("orders"), store.read("order_items"))
     return list(TRANSFORM_TABLES)
 
 
-def _validate(warehouse: Warehouse) -> list[str]:
-    validate(warehouse, {table: warehouse.read(table) for table in CHECKED_TABLES})
+def _validate(warehouse: Warehouse, store: Warehouse | Database) -> list[str]:
+    validate(warehouse, {table: store.read(table) for table in CHECKED_TABLES})
     return ["validation_results"]
 
 
-def _model(warehouse: Warehouse) -> list[str]:
-    build_and_test(warehouse)
+def _model(store: Warehouse | Database) -> list[str]:
+    build_and_test(store)
     return list(MODEL_OUTPUTS)

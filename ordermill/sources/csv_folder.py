@@ -1,11 +1,24 @@
-"""CSV exports on a file system, read and written so that no character is lost."""
+"""CSV exports on a file system, read and written so that no character is lost.
 
+Each file is read by its own header, and by as many tasks as its size calls for. A first pass looks for quoted line
+breaks. Where there are none, every line is a record. Otherwise the number of quotes in the splits before each split
+tells whether it starts inside a field, and the few records that cross a split's edge are joined afterwards.
+"""
+
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ordermill.sources.tables import RAW_TABLES, raw_schema
+from ordermill.functions import csv_text
+from ordermill.functions.columns import column_named, storable_names
+from ordermill.functions.text import matches_whole
+from ordermill.operators.combine import union_all
+from ordermill.sources.deliveries import BIGINT_TEXT, DOUBLE_TEXT, INFERRED_TYPES
+from ordermill.sources.tables import RAW_TABLES, raw_schema, small_table
 
 # RFC 4180: a quote is escaped by doubling it, and white space is data.
 CSV_DIALECT = {
@@ -20,14 +33,12 @@ CSV_DIALECT = {
 class CsvSource:
     """The files of one table.
 
-    `pattern` is a file, folder or glob within the export folder. Without a `schema`, an extra pass finds the
-    wholly numeric columns. A file that may hold quoted line breaks must be read by one task; turn `multiline`
-    off for sources that never have any, and Spark splits their large files.
+    `pattern` is a file, folder or glob within the export folder. `schema` declares the types of the columns that
+    are known. If the files have others, an extra pass finds which of those are wholly numeric.
     """
 
     pattern: str
     schema: str | None = None
-    multiline: bool = True
 
 
 # The usual export: NAME.csv, a file or a folder of files, for each raw table.
@@ -35,11 +46,37 @@ RAW_SOURCES = {table: CsvSource(f"{table}.csv", raw_schema(table)) for table in
 
 
 def read_csv(spark: SparkSession, folder: str, source: CsvSource) -> DataFrame:
-    """Read a source strictly: a header or value that doesn't fit the schema fails the read. Empty text is null."""
+    """The records of a source, with the columns that its headers name, in their order.
+
+    Empty and absent fields are null, and empty lines are skipped. A value that doesn't fit its declared type, a record
+    with more fields than its header, and a quote that is never closed all fail the read.
+    """
     path = f"{folder}/{source.pattern}"
-    options = {**CSV_DIALECT, "multiLine": source.multiline, "mode": "FAILFAST", "enforceSchema": False}
-    schema = source.schema or _numbers_or_text(spark.read.csv(path, inferSchema=True, **options).schema)
-    return spark.read.csv(path, schema, **options)
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_block_length AS split_bytes",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
+        "octet_length(value) - octet_length(replace(value, '\"')) AS quotes",
+    )
+    splits = _survey(lines)
+    files_by_header = defaultdict(list)
+    for split in splits:
+        if split.split == 0 and split.header:
+            files_by_header[tuple(storable_names(split.header))].append(split.file)
+    if not files_by_header:
+        raise ValueError(f"No file at {path} has a header")
+
+    records = None if all(split.is_plain for split in splits) else _join_lines(lines, splits)
+    parts = []
+    for header, names in files_by_header.items():
+        rows = _read_plain(spark, path, len(header)) if records is None else _split_records(records, len(header))
+        own = rows.where(F.col("file").isin(names)) if len(files_by_header) > 1 else rows
+        first_field = _unless(F.col("is_too_wide"), "A record has more fields than its header", F.col("_0"))
+        parts.append(own.withColumn("_0", first_field).drop("file", "is_too_wide").toDF(*header))
+    declared = StructType.fromDDL(source.schema) if source.schema else ()
+    return _typed(union_all(parts), {field.name: field.dataType.simpleString() for field in declared})
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -47,10 +84,93 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.csv(path, quoteAll=True, emptyValue="", **CSV_DIALECT)
 
 
-def _numbers_or_text(inferred: StructType) -> StructType:
-    return StructType(
-        [
-            StructField(field.name, field.dataType if isinstance(field.dataType, NumericType) else StringType())
-            for field in inferred
-        ]
+def _survey(lines: DataFrame) -> list[Row]:
+    """One row per split, as in Spark's own list of tasks: its first line's fields, its quotes, whether it is plain."""
+    line = _without_return(F.col("line"))
+    # Spark's own reader would also end a line at a lone carriage return, and skip one of only white space.
+    is_odd = csv_text.ends_in_quotes(line) | line.contains("\r") | line.rlike(r"\A[\x00-\x20]++\z")
+    first_line = F.min_by(line, F.when(line != "", F.col("position")))
+    # An aggregate that collects also spares the one over text a sort of all lines.
+    splits = lines.groupBy("file", "split", "split_bytes").agg(
+        first_line.alias("header"), F.sum("quotes").alias("quotes"), F.collect_set(is_odd).alias("oddities")
     )
+    header = csv_text.fields_of(csv_text.without_byte_order_mark(F.col("header")))
+    surveyed = splits.withColumns({"header": header, "is_plain": ~F.array_contains("oddities", True)})
+    return sorted(surveyed.collect(), key=lambda split: (split.file, split.split))
+
+
+def _read_plain(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """`_split_records` for files in which every line is a record, by Spark's own reader."""
+    schema = ", ".join([*(f"_{place} string" for place in range(width)), "misfit string"])
+    rows = spark.read.csv(path, schema, columnNameOfCorruptRecord="misfit", **CSV_DIALECT)
+    is_too_wide = F.size(csv_text.fields_of(F.col("misfit"))) > width
+    return rows.withColumns({"file": F.col("_metadata.file_path"), "is_too_wide": is_too_wide}).drop("misfit")
+
+
+def _split_records(records: DataFrame, width: int) -> DataFrame:
+    """The first `width` fields of each record as _0, _1, ..., its `file`, and whether it `is_too_wide`."""
+    fields = [F.nullif(F.get("fields", place), F.lit("")).alias(f"_{place}") for place in range(width)]
+    split = records.withColumn("fields", csv_text.fields_of(F.col("record")))
+    return split.select(*fields, "file", (F.size("fields") > width).alias("is_too_wide"))
+
+
+def _join_lines(lines: DataFrame, splits: list[Row]) -> DataFrame:
+    """Each `file`'s records after its header, put together from their lines split by split."""
+    quotes_so_far, starts = defaultdict(int), []
+    for split in splits:
+        starts.append((split.file, split.split, split.split_bytes, quotes_so_far[split.file]))
+        quotes_so_far[split.file] += split.quotes
+    known = small_table(lines.sparkSession, starts, "file string, split bigint, split_bytes bigint, earlier bigint")
+
+    so_far = Window.partitionBy("file", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = _unless(F.isnull("earlier"), "The files or their splits changed during the read", F.col("earlier"))
+    quotes, opens = F.col("quotes_to_end"), F.col("opens")
+    numbered = (
+        lines.join(F.broadcast(known), ["file", "split", "split_bytes"], "left")
+        .withColumn("quotes_to_end", earlier + F.sum("quotes").over(so_far))
+        .withColumns({"opens": (quotes - F.col("quotes")) % 2 == 0, "closes": quotes % 2 == 0})
+        .where(~opens | ~F.col("line").isin("", "\r"))
+        .withColumn("record_no", F.count_if(opens).over(so_far))
+        .where("split > 0 OR record_no > 1")
+    )
+    pieces = _concatenate(numbered, ["file", "split", "record_no"], ["position"])
+    # At most two pieces per split are not whole records.
+    across_splits = Window.partitionBy("file").orderBy("split", "record_no")
+    fragments = pieces.where("NOT (opens AND closes)").withColumn("whole_no", F.count_if(opens).over(across_splits))
+    mended = _concatenate(fragments, ["file", "whole_no"], ["split", "record_no"])
+
+    record = _without_return(F.col("line"))
+    is_broken = ~F.col("closes") | (record.contains("\n") & ~csv_text.is_well_quoted(record))
+    records = union_all([pieces.where("opens AND closes"), mended])
+    return records.select("file", _unless(is_broken, "A quote is stray or never closed", record).alias("record"))
+
+
+def _concatenate(lines: DataFrame, record: list[str], order: list[str]) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "line")))["line"]
+    ends = (F.bool_or(name).alias(name) for name in ("opens", "closes"))
+    return lines.groupBy(*record).agg(F.array_join(in_order, "\n").alias("line"), *ends)
+
+
+def _typed(texts: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    def narrowest(text: Column) -> Column:
+        width = F.when(matches_whole(text, BIGINT_TEXT), 0).when(matches_whole(text, DOUBLE_TEXT), 1)
+        return F.lit(list(INFERRED_TYPES))[F.ifnull(F.max(width.when(text.isNotNull(), 2)), F.lit(2))]
+
+    def strictly(name: str) -> Column:
+        text, value = column_named(name), column_named(name).try_cast(types[name])
+        return _unless(text.isNotNull() & value.isNull(), f"A value of {name} is no {types[name]}", value)
+
+    types = dict(declared)
+    if unknown := [name for name in texts.columns if name not in types]:
+        types.update(zip(unknown, texts.agg(*(narrowest(column_named(name)) for name in unknown)).first()))
+    typed = (column_named(name) if types[name] == "string" else strictly(name) for name in texts.columns)
+    return texts.select(*typed).toDF(*texts.columns)
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _unless(is_faulty: Column, message: str, value: Column) -> Column:
+    """The value, or an error that fails the read."""
+    return F.when(is_faulty, F.raise_error(message)).otherwise(value)

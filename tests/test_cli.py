@@ -15,6 +15,7 @@ def test_list_describes_every_query(capsys):
 def test_the_jobs_chain_through_one_warehouse(spark, export_dir, warehouse, tmp_path, capsys):
     place = ["--warehouse", warehouse.location]
     assert main(["ingest", "--folder", export_dir, *place]) == 0
+    assert "orders: loaded 2 rows" in capsys.readouterr().out
     assert [main([command, *place]) for command in ("transform", "validate", "model", "views")] == [0, 1, 0, 0]
     assert "orders: FAILED row_count" in capsys.readouterr().out
     assert main(["validate", "--suites", "customers_suite", *place]) == 0

@@ -1,13 +1,18 @@
 """Loading folders of CSV exports."""
 
+import csv
+import io
+import random
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.plans.ingest import ingest_folder, load_folder
-from ordermill.sources.csv_folder import CsvSource, write_csv
+from ordermill.sources.csv_folder import CsvSource, read_csv, write_csv
 from ordermill.sources.tables import RAW_TABLES, read_raw_by_name
-from tests.support import assert_rows, read_rows
+from tests.support import assert_rows, read_rows, settings
 
 NOTES = {"notes": CsvSource("notes*.csv", "id int, text string")}
 
@@ -25,32 +30,58 @@ def exports(tmp_path):
 def test_every_character_survives_export_and_load(spark, awkward_dir, warehouse, tmp_path):
     for name, table in read_raw_by_name(spark, awkward_dir).items():
         write_csv(table, f"{tmp_path}/{name}.csv")
-    assert set(load_folder(warehouse, str(tmp_path)).values()) == {"loaded"}
+    assert {load.status for load in load_folder(warehouse, str(tmp_path)).values()} == {"loaded"}
     for name in RAW_TABLES:
         rows = read_rows(awkward_dir, f"raw_{name}")
         assert_rows(warehouse.read(name), [[None if value == "" else value for value in row.values()] for row in rows])
 
 
 def test_files_from_other_tools_load(warehouse, exports):
-    folder = exports(notes_1='﻿id,text\r\n1,"a\nb"\r\n\r\n2,""\r\n', notes_2="id,text\n3, c ", notes_3="id,text\n")
-    assert load_folder(warehouse, folder, NOTES) == {"notes": "loaded"}
+    from_windows = '\ufeffid,text\r\n1,"a\nb"\r\n\r\n2,""\r\n'
+    folder = exports(notes_1=from_windows, notes_2="id,text\n3, c ", notes_3="id,text\n")
+    assert load_folder(warehouse, folder, NOTES) == {"notes": ("loaded", 3)}
     assert_rows(warehouse.read("notes"), [(1, "a\nb"), (2, None), (3, " c ")])
 
 
+@pytest.mark.parametrize("note", ['5" disk', '"two\nlines"'])
+def test_each_file_is_read_by_its_own_header_with_the_declared_types(spark, exports, note):
+    folder = exports(items_1=f"batch,price,note,id\n7,1.5,{note},1\n7,2\n7\n", items_2="id,price\n3,0.10")
+    loaded = read_csv(spark, folder, CsvSource("items*.csv", "id int, price decimal(18,2), absent string"))
+    assert loaded.dtypes == [("batch", "bigint"), ("price", "decimal(18,2)"), ("note", "string"), ("id", "int")]
+    short = [(7, 2, None, None), (7, None, None, None)]
+    assert_rows(loaded, [(7, Decimal("1.50"), note.strip('"'), 1), *short, (None, Decimal("0.10"), None, 3)])
+
+
+@pytest.mark.parametrize("line_breaks", [(), ("\n", "\r\n", "\n\n", "\r")])
+def test_one_large_file_is_read_by_many_tasks(spark, as_if_large, exports, line_breaks):
+    draw, fragments = random.Random(0), ["id,text", '"', '""', ",", " ", "\\", "é😀", *line_breaks]
+    lengths = [3000 if number == 500 else draw.randint(0, 12) for number in range(2000)]
+    rows = [(number, "".join(draw.choices(fragments, k=length)) or None) for number, length in enumerate(lengths)]
+    written = io.StringIO()
+    csv.writer(written).writerows([("id", "text"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        loaded = read_csv(spark, exports(notes=written.getvalue()), NOTES["notes"])
+        placed = loaded.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in placed) == rows
+    assert len({row.task for row in placed}) >= 8
+
+
 # Each file is corrupted on purpose, made up for the test.
-@pytest.mark.parametrize("damaged", ["id,text\nseven,x\n", "text,id\n1,2\n", "id,text\n1,a,surplus\n"])
+@pytest.mark.parametrize(
+    "damaged", ["id,text\nseven,x\n", "id,text\n1,a,,surplus\n", 'id,text\n1,"a\nb",c\n', 'id,text\n1,"cut\n2,b\n', ""]
+)
 def test_a_failing_source_keeps_its_table_and_stops_no_other(warehouse, exports, caplog, damaged):
     load_folder(warehouse, exports(notes="id,text\n1,kept\n"), NOTES)
     sources = {**NOTES, "other": CsvSource("other.csv"), "absent": CsvSource("absent.csv")}
     report = ingest_folder(warehouse, exports(notes=damaged, other="n\n5\n"), sources)
-    nothing = (None,) * 4
-    not_loaded = [("notes", "*", "failed", *nothing), ("absent", "*", "missing", *nothing)]
-    assert_rows(report, [*not_loaded, ("other", "n", "loaded", 1, 0, None, 5.0)])
+    outcomes = [("notes", "*", "failed", None), ("absent", "*", "missing", None), ("other", "n", "loaded", 5)]
+    assert_rows(report.select("table_name", "column_name", "status", "value_sum"), outcomes)
+    assert_rows(report.select("row_count", "null_count", "total_chars"), [(1, 0, None), *[(None, None, None)] * 2])
     assert_rows(warehouse.read("notes"), [(1, "kept")])
     assert "No files for table absent" in caplog.text
 
 
 def test_without_a_schema_numbers_are_inferred_and_times_stay_text(warehouse, exports):
     folder = exports(places="zip,share,seen\n01001,0.5,2024-01-01 10:00:00\n,1,\n")
-    load_folder(warehouse, folder, {"places": CsvSource("places.csv", multiline=False)})
+    load_folder(warehouse, folder, {"places": CsvSource("places.csv")})
     assert_rows(warehouse.read("places"), [(1001, 0.5, "2024-01-01 10:00:00"), (None, 1.0, None)])

@@ -10,12 +10,16 @@ from ordermill.models.domain import ORDER_STATUSES
 from ordermill.plans import queries as jobs
 from ordermill.plans.ingest import ingest_deliveries, load_items
 from ordermill.quality import queries as reports
-from ordermill.sources.tables import RAW_TABLES
+from ordermill.quality.checks import Suite, between
+from ordermill.quality.delivered_files import validate_files
+from ordermill.sources.deliveries import parse_latest
+from ordermill.sources.tables import RAW_COLUMNS, RAW_TABLES, read_table
 from tests.by_hand import latest_files, readable_files
-from tests.support import assert_rows, csv_file, frame
+from tests.support import assert_rows, csv_file, executed_plan, frame
 
 INTEGER = r"-?[0-9]{1,9}"
 AMOUNT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
+NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 
 def fits(pattern, *values):
@@ -50,26 +54,55 @@ def test_checks_that_each_file_breaks(spark, any_dir):
     def unknown(values):
         return sum(value not in (None, *ORDER_STATUSES) for value in values)
 
-    def beyond(limit, pattern):
-        return lambda values: sum(not 0 <= Decimal(text) <= limit for text in values if text and fits(pattern, text))
+    def beyond(limit):
+        return lambda values: sum(not 0 <= Decimal(text) <= limit for text in values if text and fits(NUMBER, text))
+
+    def non_numbers(values):
+        return sum(not fits(NUMBER, text) for text in values)
 
     counters = [
         *(("orders", "not_null", name, nulls) for name in ("order_id", "customer_id", "order_purchase_timestamp")),
         ("orders", "unique", "order_id", repeats),
         ("orders", "in_set", "order_status", unknown),
         *(("order_items", "not_null", name, nulls) for name in ("order_id", "product_id", "seller_id")),
-        ("order_items", "between", "price", beyond(10_000, AMOUNT)),
-        ("order_items", "between", "freight_value", beyond(5_000, AMOUNT)),
+        ("order_items", "between", "price", beyond(10_000)),
+        ("order_items", "between", "freight_value", beyond(5_000)),
         *(("customers", "not_null", name, nulls) for name in ("customer_id", "customer_state")),
-        ("customers", "between", "customer_zip_code_prefix", beyond(99_999, INTEGER)),
+        ("customers", "between", "customer_zip_code_prefix", beyond(99_999)),
     ]
+    for table, types in RAW_COLUMNS.items():
+        counters += [(table, "numeric", name, non_numbers) for name in types if types[name] != "string"]
     expected = [
         (table, file.name, check_type, column, len(file.records), unexpected)
         for table, check_type, column, count in counters
         for file in readable_files(any_dir, table)
         if (unexpected := count([file.value(record, column) for record in file.records]))
     ]
-    assert_rows(reports.validate_delivered_files(spark, any_dir), expected)
+    flaws = reports.validate_delivered_files(spark, any_dir)
+    assert_rows(flaws.where("column_name != '*'"), expected)
+    broken = [(file.table, file.name) for file in latest_files(any_dir) if file.is_broken]
+    assert_rows(flaws.where("column_name = '*'").select("table_name", "file_name"), broken)
+
+
+def test_odd_numbers_and_a_file_cut_off_inside_a_quote_do_not_pass(spark):
+    # The faulty files are made up for the test.
+    texts = {"odd": "price\n20000.125\n1e5\n-3.505\nfree\n1", "cut": 'price\n"1', "clean": "price\n2"}
+    delivered = (csv_file(number, "order_items", text, name) for number, (name, text) in enumerate(texts.items()))
+    prices = Suite("prices", "order_items", (between("price", 0, 10_000),))
+    flaws = validate_files(frame(spark, "csv_files", *delivered), [prices]).drop("table_name", "column_name")
+    assert_rows(flaws, [("odd", "between", 5, 3), ("odd", "numeric", 5, 1), ("cut", "bad_quoting", 0, 1)])
+
+
+def test_a_file_with_over_a_thousand_columns_loads(spark, warehouse):
+    text = "\n".join(",".join(f"{prefix}{number}" for number in range(1001)) for prefix in ("c", ""))
+    report = ingest_deliveries(warehouse, frame(spark, "csv_files", csv_file(1, "orders", text)), ["orders"])
+    assert_rows(report, [("orders", "loaded", 1, 0, 1)])
+    assert_rows(warehouse.read("orders"), [range(1001)])
+
+
+def test_file_texts_are_parsed_where_they_are_scanned(spark, sample_dir):
+    plan = executed_plan(parse_latest(read_table(spark, sample_dir, "csv_files")))
+    assert "Exchange hashpartitioning" not in plan and "LeftAnti, BuildRight" in plan
 
 
 def test_loaded_reviews(spark, any_dir):
@@ -110,7 +143,7 @@ def test_inferred_types(spark, any_dir):
             values[file.table, column] += filter(None, (file.value(record, column) for record in file.records))
 
     def narrowest(texts):
-        patterns = {"bigint": r"[+-]?[0-9]{1,18}", "double": r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"}
+        patterns = {"bigint": r"[+-]?[0-9]{1,18}", "double": NUMBER}
         return next((name for name, pattern in patterns.items() if texts and fits(pattern, *texts)), "string")
 
     expected = [(*key, count, len(values[key]), narrowest(values[key])) for key, count in files.items()]

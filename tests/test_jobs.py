@@ -3,10 +3,11 @@
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from ordermill.plans import nightly, queries
 from ordermill.plans.modelling import MartRejected, publish_gated_mart
+from ordermill.plans.transform import transform
 from ordermill.plans.validate import validate_months
 from ordermill.quality.checks import Suite, row_count
 from ordermill.quality.suites import CUSTOMERS_SUITE, load_suite
@@ -61,6 +62,17 @@ def test_validating_a_month_again_replaces_only_that_month(spark, warehouse):
     sizes(january, february, order("c", purchased="junk"))
     assert_rows(sizes(january, january), [(datetime(2024, 1, 1), 2), (datetime(2024, 2, 1), 1), (None, 1)])
     assert_rows(sizes(january, months=["2024-02"]), [(datetime(2024, 1, 1), 2), (None, 1)])
+    undated = order("d", purchased=None)
+    assert_rows(sizes(january, undated, undated, months=["none"]), [(datetime(2024, 1, 1), 2), (None, 2)])
+
+
+def test_a_failed_transform_leaves_the_views_readable(spark, small_dir, warehouse):
+    queries.publish_business_views(spark, small_dir, warehouse.location)
+    before = warehouse.read("v_delivery_quality").collect()
+    unreadable = spark.range(1).selectExpr("'a' AS order_id", "1 AS order_item_id", "int(raise_error('boom')) AS price")
+    with pytest.raises(PySparkException, match="boom"):
+        transform(warehouse, warehouse.read("orders"), unreadable)
+    assert before and warehouse.read("v_delivery_quality").collect() == before
 
 
 def test_published_views_equal_the_reports_and_follow_their_tables(spark, sample_dir, small_dir, warehouse):
