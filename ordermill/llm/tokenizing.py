@@ -1,6 +1,7 @@
 """Token ids of whole documents, from a vocabulary file of the `tokenizers` library."""
 
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -19,6 +20,7 @@ ENCODING_SLICE_BYTES = 4 << 20
 REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 128
+_IS_LETTER = np.array([chr(code) in string.ascii_letters for code in range(256)])
 _SEPARATOR = "~"
 _SPACING_PROBE = " One two,  it's\n\n3\tfour\v\f\r(five) "
 
@@ -52,6 +54,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._separator, whole, *by_word = self._ids([_SEPARATOR, _SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_white_space = len(self._separator) == 1 and whole == list(chain.from_iterable(by_word))
+        self._splitting_marks = self._find_splitting_marks()
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,11 +62,32 @@ class _Encoder:
         if not self._drops_white_space:
             ids, counts = self._encode_each(texts.fill_null("").to_pylist())
             return ids, arrays.offsets_of(counts)
-        words = Words(texts)
+        words = Words(self._detach_marks(texts))
         distinct = pc.dictionary_encode(words.strings)
         data, offsets = arrays.bytes_of(self._look_up(distinct.dictionary).take(distinct.indices))
         return data.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
 
+    def _find_splitting_marks(self) -> bytes:
+        """For each byte, whether it is punctuation before which the tokenizer always ends a run of letters."""
+        splitter = self._tokenizer.pre_tokenizer
+        reserved = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+
+        def pieces(*texts: str) -> list[str]:
+            return [piece for text in texts for piece, _ in splitter.pre_tokenize_str(text)]
+
+        def splits(mark: str) -> bool:
+            return all(pieces(f"Ab{mark}{rest}") == pieces("Ab", mark + rest) for rest in ("", "s", "1", mark))
+
+        marks = {mark for mark in string.punctuation if splitter and mark not in reserved and splits(mark)}
+        return bytes(chr(code) in marks for code in range(256))
+
+    def _detach_marks(self, texts: pa.Array) -> pa.Array:
+        """Put a space between a letter and such a mark, so that a word is the same word before any of them."""
+        data, offsets = arrays.bytes_of(texts.fill_null(""))
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._splitting_marks), bool))
+        marks = marks[_IS_LETTER[data[marks - 1]]]
+        return arrays.binary_array(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, as bytes. The most recently used words are remembered for the next call."""
         places = pc.index_in(self._known_words, words)

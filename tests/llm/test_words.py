@@ -1,5 +1,7 @@
 """Words, windows, token ids and batches, against plain Python."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -66,6 +68,12 @@ def test_encoding_word_by_word_changes_no_id(texts):
     assert_encodes_like_the_library(texts, "word_bpe_49k.json")
 
 
+def test_punctuation_after_letters_changes_no_id():
+    rests = ("", "s", "re", "9", "\u0338", ".", "<|endoftext|>")
+    texts = [f"{mark}It{mark}{rest} x'l{mark}l" for mark in string.punctuation for rest in rests]
+    assert_encodes_like_the_library(texts, "word_bpe_49k.json")
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 30)
     for seed in (1, 2, 1, 3):
