@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
-from ordermill.llm.execution import SLICE_BYTES, SPANS, Columns, key_runs, map_batches, whole_groups, whole_text
+from ordermill.llm.columns import whole_text
+from ordermill.llm.execution import SLICE_BYTES, SPANS, Columns, key_runs, map_batches, whole_groups
 from ordermill.operators.lookup import lookup
 from ordermill.sources.scratch import materialize
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
-from ordermill.llm.execution import SPANS, temporary_name, text_function, whole_text, with_fields
+from ordermill.llm.columns import temporary_name, whole_text, with_fields
+from ordermill.llm.execution import SPANS, text_function
 from ordermill.llm.words import NON_ALPHANUMERIC, Words, number_windows, window_hashes, window_starts
 from ordermill.operators.ordering import with_positions
 from ordermill.sources.scratch import materialize

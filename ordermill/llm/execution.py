@@ -7,7 +7,6 @@ from contextlib import ExitStack, closing, contextmanager
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +29,6 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 Store = Callable[[DataFrame], DataFrame]
 
 
-def whole_text(name: str = "text") -> Column:
-    """A text column as the operators see it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
-
-
-def temporary_name() -> str:
-    """A column name that no input has."""
-    return f"_{uuid4().hex}"
-
-
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, replacing columns of the same names."""
-    name = temporary_name()
-    rows = rows.withColumn(name, struct)
-    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
-
-
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts into slices of about `slice_bytes`. No text is ever cut."""
     return arrays.slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
@@ -92,7 +74,7 @@ def whole_groups(
     Only a group that weighs more than `group_limit` may be handed on in several batches.
     """
     unfinished = None
-    for batch in batches:
+    for batch in filter(len, batches):
         batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
         edges = np.append(key_runs(batch, *keys)[0], len(batch))
         weights = arrays.segment_sums(batch[weight].to_numpy(), edges)

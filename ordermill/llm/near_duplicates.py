@@ -18,18 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
-from ordermill.llm.execution import (
-    Columns,
-    Store,
-    key_runs,
-    map_batches,
-    temporary_name,
-    text_function,
-    whole_groups,
-    whole_text,
-    with_fields,
-    workspace,
-)
+from ordermill.llm.columns import temporary_name, whole_text, with_fields
+from ordermill.llm.execution import Columns, Store, key_runs, map_batches, text_function, whole_groups, workspace
 from ordermill.llm.minhash import SKETCH_SCHEMA, MinHash
 from ordermill.operators.components import connected_components
 from ordermill.operators.lookup import lookup

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
 from ordermill.llm.bin_packing import best_fit_decreasing, lower_bound
-from ordermill.llm.execution import Columns, map_batches, temporary_name, text_slices, whole_groups, whole_text
+from ordermill.llm.columns import temporary_name, whole_text
+from ordermill.llm.execution import Columns, map_batches, text_slices, whole_groups
 from ordermill.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, DocumentTokenizer
 from ordermill.sources.scratch import materialize
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.execution import whole_text
+from ordermill.llm.columns import whole_text
 
 CONTEXT_CHARACTERS = 40
 SUPPORT, DOUBT, MIN_SCORE = 0.3, 0.2, 0.5

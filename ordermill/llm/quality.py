@@ -15,16 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
-from ordermill.llm.execution import (
-    Columns,
-    Store,
-    map_batches,
-    temporary_name,
-    text_function,
-    whole_text,
-    with_fields,
-    workspace,
-)
+from ordermill.llm.columns import temporary_name, whole_text, with_fields
+from ordermill.llm.execution import Columns, Store, map_batches, text_function, workspace
 from ordermill.llm.isolation_forest import IsolationForest
 from ordermill.llm.labels import bounded_sample, labels_by_document
 from ordermill.llm.words import Words, number_windows, window_starts

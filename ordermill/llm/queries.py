@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import packing, quality, sharding, token_store, toxicity
+from ordermill.llm.columns import whole_text
 from ordermill.llm.decontamination import find_contamination
-from ordermill.llm.execution import whole_text
 from ordermill.llm.minhash import MinHash
 from ordermill.llm.near_duplicates import near_duplicate_groups
 from ordermill.llm.pii import find_pii

@@ -19,18 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.execution import (
-    SPANS,
-    Columns,
-    Store,
-    map_batches,
-    temporary_name,
-    text_function,
-    text_slices,
-    whole_text,
-    with_fields,
-    workspace,
-)
+from ordermill.llm.columns import temporary_name, whole_text, with_fields
+from ordermill.llm.execution import SPANS, Columns, Store, map_batches, text_function, text_slices, workspace
 from ordermill.llm.super_kmers import PARCEL_SCHEMA, SPAN_SCHEMA, Splitter, SuperKmers, spans_of
 from ordermill.llm.words import Words
 from ordermill.sources.scratch import materialize

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import arrays, grammar
-from ordermill.llm.execution import Columns, map_batches, text_slices, whole_text, workspace
+from ordermill.llm.columns import whole_text
+from ordermill.llm.execution import Columns, map_batches, text_slices, workspace
 from ordermill.llm.grammar import Grammar
 from ordermill.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, DocumentTokenizer
 

@@ -15,16 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
-from ordermill.llm.execution import (
-    Columns,
-    Store,
-    map_batches,
-    text_function,
-    text_slices,
-    whole_text,
-    with_fields,
-    workspace,
-)
+from ordermill.llm.columns import whole_text, with_fields
+from ordermill.llm.execution import Columns, Store, map_batches, text_function, text_slices, workspace
 from ordermill.llm.labels import bounded_sample, labels_by_document
 from ordermill.llm.lexicon import STEM_MARK, Matcher, fold, fold_term
 from ordermill.llm.words import Words, shingles, window_hashes
