@@ -20,7 +20,7 @@ def status_transitions(updates: DataFrame) -> DataFrame:
     # With the deletion as part of the status, the time for which an order is gone becomes a period of its own.
     state = F.struct("is_deleted", F.when(~F.col("is_deleted"), F.col("order_status")).alias("status"))
     history = status_history(updates.withColumns({"order_status": state, "is_deleted": F.lit(False)}))
-    period, distance = F.struct("order_status.*", "valid_from"), F.col("distance")
+    period, distance = F.col("order_status").withField("valid_from", F.col("valid_from")), F.col("distance")
     steps = (
         history.select("order_id", "version", period.alias("period"), F.explode(F.lit([0, 1, 2])).alias("distance"))
         .groupBy("order_id", F.col("version") - distance)
