@@ -22,13 +22,13 @@ BASE_PII_KINDS = ("email", "ip", "card", "phone")
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(pieces_with_checksums(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """`packed_pieces` for given documents. A checksum stands in for each piece's ids."""
+def pieces_with_checksums(documents: DataFrame) -> DataFrame:
+    """`cut_into_pieces` with the standard vocabulary, and `ids_crc32`, by which a reader can verify a piece."""
     pieces = packing.cut_into_pieces(documents, DocumentTokenizer.named(VOCABULARY_FILE, end_id=0))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
