@@ -1,4 +1,4 @@
-"""From raw documents to a packing plan for training: filter, deduplicate, decontaminate, mask and pack.
+"""From raw documents to packed training sequences: filter, deduplicate, decontaminate, mask and pack.
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder with the `labels` and `benchmark` tables,
 and works on all that the stage before it kept. All but the last return the columns they were given, extra ones
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import remove_contaminated_documents
 from ordermill.llm.near_duplicates import remove_near_duplicates
+from ordermill.llm.packing import assemble_sequences, pack_pieces
 from ordermill.llm.pii import mask_pii
 from ordermill.llm.quality import fit_quality_model, remove_low_quality
-from ordermill.llm.queries import packing_plan
+from ordermill.llm.queries import pieces_with_checksums
 from ordermill.session import build_session
 from ordermill.sources.scratch import materialize, removing_intermediates
 from ordermill.sources.tables import read_table
@@ -46,8 +47,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeated or not, in sequences of 2,048 tokens. A null text is one end token."""
-    return packing_plan(docs)
+    """Place the token ids of every row, repeated or not, in sequences of 2,048. A null text is one end token."""
+    return pack_pieces(pieces_with_checksums(docs))
 
 
 STAGES = [
@@ -71,11 +72,11 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packing plan")
+    parser.add_argument("output", help="new folder for the sequences, one per row")
     arguments = parser.parse_args()
     spark = build_session()
     with removing_intermediates(spark):
-        run(spark, arguments.data).write.parquet(arguments.output)
+        assemble_sequences(run(spark, arguments.data)).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
