@@ -142,8 +142,10 @@ def _assemble(roles: pa.Array, texts: pa.Array, turn_offsets: np.ndarray) -> Col
     output = np.frombuffer(buffer, np.uint8)
     for number, (strings, choice) in enumerate(segments):
         data, starts = arrays.bytes_of(strings)
-        targets = offsets[number : -1 : len(segments)]
-        output[arrays.ranges(targets, lengths[:, number])] = data[arrays.ranges(starts[choice], lengths[:, number])]
+        sources, targets, sizes = starts[choice], offsets[number : -1 : len(segments)], lengths[:, number]
+        # An index takes eight times the room of its byte, so a long conversation is scattered slice by slice.
+        for some in arrays.slices_by_weight(sizes, SLICE_BYTES):
+            output[arrays.ranges(targets[some], sizes[some])] = data[arrays.ranges(sources[some], sizes[some])]
 
     characters = np.column_stack([pc.utf8_length(strings).to_numpy()[choice] for strings, choice in segments])
     positions = arrays.offsets_of(characters.ravel())

@@ -60,7 +60,7 @@ def pack_pieces(
 
     Adds, or replaces, sequence_id and offset (gapless from 0 in each sequence), and the certificate of the
     row's partition: partition_id, partition_sequences, and partition_bound, which no packing of that partition can
-    undercut. Only lengths are moved while packing; `exchanges` is the most rounds of exchange between partitions.
+    undercut. Only lengths are moved while packing; `exchanges` is how often a partition exchanges at most.
 
     Equal rows each get their own place, ties in length go by input order, and no rows give no rows. A row whose
     length is null or out of range gets a null place.
@@ -99,16 +99,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _exchange_between_gaps(places: DataFrame, capacity: int, exchanges: int) -> DataFrame:
-    """Pair up the partitions that use more bins than their bound, anew in each round, while that saves bins."""
+    """Pair up the partitions that use more bins than their bound, anew each time, while that saves bins."""
     has_gap = F.col("bins") > F.col("bound")
     certified, last_gap = [], math.inf
-    for round_number in range(exchanges):
+    for attempt in range(exchanges):
         gaps = places.where(has_gap).groupBy("partition").agg(F.max(F.col("bins") - F.col("bound")).alias("gap"))
         open_partitions, total_gap = gaps.agg(F.count("*"), F.sum("gap")).first()
         if open_partitions < 2 or total_gap >= last_gap:
             break
         # This window sees one row per partition.
-        rank = F.row_number().over(Window.orderBy(F.xxhash64("partition", F.lit(round_number)), "partition"))
+        rank = F.row_number().over(Window.orderBy(F.xxhash64("partition", F.lit(attempt)), "partition"))
         pairs = gaps.select("partition", F.floor((rank - 1) / 2).alias("group"))
         certified.append(places.where(~has_gap))
         places, last_gap = _per_group(places.join(pairs, "partition"), partial(_exchange, capacity=capacity)), total_gap

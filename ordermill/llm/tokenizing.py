@@ -17,7 +17,8 @@ from ordermill.llm.words import Words
 ID_TYPE = np.dtype("<u4")
 # Larger slices hold fewer distinct words for their size.
 ENCODING_SLICE_BYTES = 4 << 20
-REMEMBERED_WORDS = 1_000_000
+# Room for the words, and their ids, that a Python worker remembers.
+MEMORY_BYTES = 48 << 20
 
 _WORDS_PER_CALL = 128
 _IS_LETTER = np.array([chr(code) in string.ascii_letters for code in range(256)])
@@ -97,10 +98,18 @@ class _Encoder:
         order = np.empty(len(words), np.int64)
         order[np.concatenate([used_at, new_at])] = np.arange(len(words))
         ids, unused = found.take(order), pc.invert(is_used)
-        self._known_words = pa.concat_arrays([words, self._known_words.filter(unused)])[:REMEMBERED_WORDS]
-        self._known_ids = pa.concat_arrays([ids, self._known_ids.filter(unused)])[:REMEMBERED_WORDS]
+        self._known_words = pa.concat_arrays([words, self._known_words.filter(unused)])
+        self._known_ids = pa.concat_arrays([ids, self._known_ids.filter(unused)])
+        self._forget_surplus()
         return ids
 
+    def _forget_surplus(self) -> None:
+        """Keep as many of the first words as fit into MEMORY_BYTES with their ids and their two offsets each."""
+        words, ids = self._known_words, self._known_ids
+        bytes_before = arrays.bytes_of(words)[1] + arrays.bytes_of(ids)[1] + 16 * np.arange(len(words) + 1)
+        fitting = np.searchsorted(bytes_before, MEMORY_BYTES, side="right") - 1
+        self._known_words, self._known_ids = words[:fitting], ids[:fitting]
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         if not len(words):
             return words

@@ -70,7 +70,7 @@ def test_best_fit_takes_the_fullest_bin_and_not_the_first():
 def test_partitions_with_gaps_save_sequences_by_exchange(spark):
     draw = random.Random(1)
     pieces = lengths(spark, [draw.randint(20, 50) for _ in range(1200)])
-    alone, exchanged = (count_valid_sequences(pack_pieces(pieces, 100, 60, rounds), 100) for rounds in (0, 3))
+    alone, exchanged = (count_valid_sequences(pack_pieces(pieces, 100, 60, times), 100) for times in (0, 3))
     assert exchanged < alone
 
 

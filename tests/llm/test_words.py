@@ -75,6 +75,6 @@ def test_punctuation_after_letters_changes_no_id():
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 1000)
     for seed in (1, 2, 1, 3):
         assert_encodes_like_the_library([prose(seed, 25), prose(seed + 1, 10)], "word_bpe_49k.json")
