@@ -5,7 +5,6 @@ good. Being unusual is not being bad, so an aspect rejects documents only from t
 the labels show that this does more good than harm. An aspect that the labels do not support rejects nothing.
 """
 
-import math
 import string
 from dataclasses import dataclass, replace
 
@@ -20,7 +19,7 @@ from ordermill.llm.execution import Columns, Store, map_batches, text_function,
 from ordermill.llm.isolation_forest import IsolationForest
 from ordermill.llm.labels import bounded_sample, labels_by_document
 from ordermill.llm.words import Words, number_windows, window_starts
-from ordermill.operators.lookup import lookup
+from ordermill.operators.lookup import fits_broadcast, lookup
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -104,8 +103,12 @@ def fit_quality_model(
     learn from, the model rejects nothing beyond the base rules.
     """
     with workspace(documents.sparkSession) as store:
-        statistics = store(rule_statistics(documents.select("doc_id", "text")).where("NOT base_failed").drop("text"))
-        labelled = store(lookup(statistics, labels_by_document(labels, "quality"), "doc_id", "inner"))
+        verdicts, texts = store(labels_by_document(labels, "quality")), documents.select("doc_id", "text")
+        # Few labels pick their documents first. With many, measuring all documents is cheaper than shuffling them.
+        if fits_broadcast(verdicts):
+            texts = lookup(texts, verdicts, "doc_id", "left_semi")
+        statistics = store(rule_statistics(texts).where("NOT base_failed").drop("text"))
+        labelled = store(lookup(statistics, verdicts, "doc_id", "inner"))
         good = bounded_sample(labelled.where("label"), max_training_rows).toArrow()
         if not len(good):
             return QualityModel({}, {})
@@ -151,7 +154,7 @@ def _calibrate(model: QualityModel, labelled: DataFrame, store: Store) -> dict[s
             break
         # The middle of the equally good steps leaves the same margin to good and to bad documents.
         steps = np.flatnonzero(from_step_on[best] == from_step_on[best].max())
-        thresholds[aspects[best]] = threshold = int(steps[math.floor(len(steps) / 2)]) / _SCORE_STEPS
+        thresholds[aspects[best]] = threshold = int(steps[len(steps) // 2]) / _SCORE_STEPS
         kept = kept.where(F.col(aspects[best]) < threshold)
     return thresholds
 
