@@ -11,6 +11,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from ordermill.llm import arrays
 from ordermill.llm.execution import Columns
@@ -74,16 +75,15 @@ class MinHash:
             least.append(int(np.argmax(reaching >= negligible)))
         return least
 
-    def reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def reaches[Counts: (np.ndarray, Column)](self, part: Counts, whole: Counts) -> Counts:
         """Whether part / whole is at least the similarity, in exact integer arithmetic."""
         return part * self._threshold.denominator >= whole * self._threshold.numerator
 
     def sketch(self, texts: pa.Array) -> Columns:
         """The columns of SKETCH_SCHEMA. A text without words has no bands and so meets no other."""
         words = Words(texts, fold_case=True)
-        padded, starts, counts = shingles(words, words.hashes, self.shingle_words)
-        hashed = (arrays.mix(window_hashes(padded, self.shingle_words)[starts]) >> np.uint64(32)).astype(np.uint32)
-        has_words = counts > 0
+        hashes, counts = self._hash_shingles(words)
+        hashed, has_words = hashes.astype(np.uint32), counts > 0
         firsts, permuted = arrays.offsets_of(counts[has_words])[:-1], np.empty_like(hashed)
         factors = arrays.mix(np.arange(self.hashes) + 1 + self.seed * self.hashes).astype(np.uint32) | 1
         least = np.array([np.minimum.reduceat(np.multiply(hashed, factor, permuted), firsts) for factor in factors])
@@ -118,6 +118,10 @@ class MinHash:
         """The distinct shingles of the texts, numbered exactly and listed text after text, and each set's size."""
         return self._exact_sets(Words(texts, fold_case=True))
 
+    def shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of every shingle of the texts, repeats included, and how many each text has."""
+        return self._hash_shingles(Words(texts, fold_case=True))
+
     @cached_property
     def _threshold(self) -> Fraction:
         return Fraction(self.similarity).limit_denominator(1_000_000)
@@ -125,6 +129,10 @@ class MinHash:
     def _bands_needed(self, length: int) -> int:
         return math.ceil(math.log(self.miss_probability / 2) / math.log1p(-(self.similarity**length)))
 
+    def _hash_shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        padded, starts, counts = shingles(words, words.hashes, self.shingle_words)
+        return arrays.mix(window_hashes(padded, self.shingle_words)[starts]).view(np.int64), counts
+
     def _exact_sets(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         padded, starts, counts = shingles(words, arrays.number_distinct(words.strings)[0] + 1, self.shingle_words)
         members = np.sort(arrays.owners(counts) << 32 | number_windows(padded, starts, self.shingle_words)[0])

@@ -1,26 +1,24 @@
 """Grouping near copies: MinHash bands propose, a sequential Bayesian test prunes, and the full sets confirm.
 
-No list of candidate pairs is ever shuffled. Equal texts are reduced to one. The least doc_id of a band's bucket is
-its pivot, and all buckets with one pivot form a neighbourhood, so any two documents that share a band meet in one.
-Neighbourhoods are searched in tiles of bounded size, first by signature and then, for the survivors, by text, and a
-tile reports only which of its groups have merged.
-
-A large neighbourhood is cut into blocks that each get the pivot, which joins a flood of near copies in linear time.
-Only its members that are then still outside its largest group are compared across blocks. Nothing is capped.
+No list of candidate pairs is ever shuffled, and nothing is capped. Equal texts are reduced to one, and texts that
+share a band are laid out in tiles (see `neighbourhoods`). A tile is searched first by signature and then, for the
+survivors, by text, and reports only which of its groups have merged.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm import arrays
+from ordermill.llm import arrays, neighbourhoods
 from ordermill.llm.columns import temporary_name, whole_text, with_fields
 from ordermill.llm.execution import Columns, Store, key_runs, map_batches, text_function, whole_groups, workspace
 from ordermill.llm.minhash import SKETCH_SCHEMA, MinHash
+from ordermill.llm.neighbourhoods import TILE
+from ordermill.operators.combine import union_all
 from ordermill.operators.components import connected_components
 from ordermill.operators.lookup import lookup
 from ordermill.operators.ordering import top_per_group
@@ -28,11 +26,9 @@ from ordermill.sources.scratch import materialize
 
 BLOCK_BYTES = 2 << 20
 # Every document weighs this much beyond its text, which bounds the rows of a block as well as its bytes.
-DOCUMENT_OVERHEAD_BYTES = 2048
+DOCUMENT_OVERHEAD_BYTES = 8192
 
 _PAIRS_AT_A_TIME = 1 << 17
-_TILE = ("pivot", "first_block", "second_block")
-_TEXT_KEY = ["doc_id", "fingerprint"]
 
 
 def near_duplicate_groups(
@@ -54,16 +50,8 @@ def near_duplicate_groups(
 
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         distinct = store(top_per_group(linkable, ["fingerprint"], ["doc_id"], 1, "rank").drop("rank"))
-        members = _neighbourhoods(distinct, block_bytes, store)
-        search = partial(_search_tiles, texts=_texts_of(members, texts, store), minhash=minhash, limit=block_bytes)
-
-        links = _links_between_equal_texts(linkable, distinct).unionByName(search(_tiles_within_blocks(members)))
-        components = connected_components(links)
-        grouped = _with_component(sketches.withColumn("component", F.col("doc_id")), components)
-        split = members.where(F.col("blocks") > 1).withColumn("component", F.col("doc_id"))
-        if not split.isEmpty():
-            tiles = _tiles_across_blocks(store(_with_component(split, components)), block_bytes, store)
-            grouped = _with_component(grouped, connected_components(search(tiles)))
+        merges = _merge_near_copies(distinct, _links_of_equals(linkable, distinct), texts, minhash, block_bytes, store)
+        grouped = reduce(_with_component, merges, sketches.withColumn("component", F.col("doc_id")))
         kept = F.col("doc_id").eqNullSafe(F.col("component")).alias("kept")
         return materialize(grouped.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept))
 
@@ -85,7 +73,7 @@ def _fingerprint() -> Column:
     return F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
 
 
-def _links_between_equal_texts(linkable: DataFrame, distinct: DataFrame) -> DataFrame:
+def _links_of_equals(linkable: DataFrame, distinct: DataFrame) -> DataFrame:
     firsts = distinct.select("fingerprint", F.col("doc_id").alias("merged_into"))
     copies = lookup(linkable.select("fingerprint", F.col("doc_id").alias("component")), firsts, "fingerprint")
     return copies.where(F.col("component") != F.col("merged_into")).drop("fingerprint")
@@ -97,77 +85,48 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("merged_into", "component")).drop("merged_into")
 
 
-def _neighbourhoods(sketches: DataFrame, block_bytes: int, store: Store) -> DataFrame:
-    """A row per pivot and document that shares a bucket with it, itself included, and the pivot's number of blocks."""
-    buckets = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    ends = buckets.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    pivots = store(ends.where(F.col("pivot") < F.col("last")).drop("last"))
-    neighbours = lookup(buckets, pivots, "bucket", "inner").select("pivot", "doc_id").distinct()
-    members = store(neighbours.join(sketches.drop("bands"), "doc_id"))
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
-    return lookup(members, store(sizes.where(F.col("blocks") > 1)), "pivot").fillna({"blocks": 1})
+def _merge_near_copies(
+    sketches: DataFrame, links: DataFrame, texts: DataFrame, minhash: MinHash, block_bytes: int, store: Store
+) -> list[DataFrame]:
+    """Tables of merged components that, one after the other, join what `links` and the texts' near copies connect."""
+    members, crowded = neighbourhoods.find_neighbourhoods(sketches, block_bytes, store)
+    texts = _texts_of(members, texts, store)
+    search = partial(_search_tiles, texts=texts, minhash=minhash, limit=block_bytes)
+    if crowded.isEmpty():
+        return [connected_components(links.union(search(neighbourhoods.whole_tiles(members))))]
+
+    members, is_crowded = lookup(members, crowded, "pivot"), F.col("blocks").isNotNull()
+    crowds = neighbourhoods.thin_crowds(members.where(is_crowded), texts, minhash, store)
+    tiles = [neighbourhoods.whole_tiles(members.where(~is_crowded)), neighbourhoods.tiles_within_blocks(crowds)]
+    within = connected_components(links.union(search(union_all(tiles))))
+    across = neighbourhoods.tiles_across_blocks(store(_with_component(crowds, within)), block_bytes, store)
+    return [within, connected_components(search(across))]
 
 
 def _texts_of(members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """The distinct texts of all documents in neighbourhoods, so that the corpus is joined only once."""
-    needed = texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    return store(needed.withColumn("fingerprint", _fingerprint()).dropDuplicates(_TEXT_KEY))
-
-
-def _block_among(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("fingerprint"), blocks)
-
-
-def _tiles_within_blocks(members: DataFrame) -> DataFrame:
-    """One tile per block, each with the pivot."""
-    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    blocks = F.when(F.col("doc_id") == F.col("pivot"), every_block).otherwise(F.array(_block_among("blocks")))
-    block = F.col("block")
-    placed = members.withColumn("block", F.explode(blocks))
-    return placed.withColumns({"first_block": block, "second_block": block, "component": F.col("doc_id")})
-
-
-def _tiles_across_blocks(members: DataFrame, block_bytes: int, store: Store) -> DataFrame:
-    """Tiles in which each member outside its neighbourhood's largest component meets every other member."""
-    weight, block, other = F.col("weight"), F.col("block"), F.col("other_block")
-    layout = (
-        members.groupBy("pivot", "component")
-        .agg(F.sum(weight).alias("weight"))
-        .groupBy("pivot")
-        .agg(
-            F.max(F.struct(weight, "component"))["component"].alias("largest"),
-            F.ceil((F.sum(weight) - F.max(weight)) / block_bytes).alias("outer_blocks"),
-            F.ceil(F.max(weight) / block_bytes).alias("inner_blocks"),
-        )
-    )
-    outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
-    is_outside = F.col("component") != F.col("largest")
-    partners = F.sequence(F.lit(0).cast("long"), F.when(is_outside, outer + inner).otherwise(outer) - 1)
-    return (
-        lookup(members, store(layout.where(outer > 0)), "pivot", "inner")
-        .withColumn("block", F.when(is_outside, _block_among(outer)).otherwise(outer + _block_among(inner)))
-        .withColumn("other_block", F.explode(partners))
-        .withColumns({"first_block": F.least(block, other), "second_block": F.greatest(block, other)})
-    )
+    wanted = members.select("doc_id", "fingerprint").hint("shuffle_hash")
+    needed = texts.withColumn("fingerprint", _fingerprint()).join(wanted, wanted.columns, "left_semi")
+    return store(needed.drop("doc_id").dropDuplicates(["fingerprint"]))
 
 
 def _search_tiles(tiles: DataFrame, texts: DataFrame, minhash: MinHash, limit: int) -> DataFrame:
     """Links (component, merged_into) that connect what the near copies within each tile connect."""
 
     def per_tile(rows: DataFrame, compute: partial, schema: str) -> DataFrame:
-        ordered = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
-        return map_batches(ordered, lambda batches: map(compute, whole_groups(batches, _TILE, "weight", limit)), schema)
+        ordered = rows.repartition(*TILE).sortWithinPartitions(*TILE, "block", "component")
+        return map_batches(ordered, lambda batches: map(compute, whole_groups(batches, TILE, "weight", limit)), schema)
 
-    tiles = tiles.select(*_TILE, "block", *_TEXT_KEY, "component", "weight", "n_shingles", "signature")
+    tiles = tiles.select(*TILE, "block", "fingerprint", "component", "weight", "n_shingles", "signature")
     survivors = per_tile(tiles, partial(_keep_survivors, minhash), tiles.schema.toDDL())
-    with_texts = survivors.join(texts, _TEXT_KEY)
+    with_texts = survivors.join(texts, "fingerprint")
     return per_tile(with_texts, partial(_verify, minhash), "component long, merged_into long")
 
 
 def _surviving_pairs(minhash: MinHash, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows in one tile and different components that pruning leaves, sorted by their first row."""
-    firsts, sizes = key_runs(tiles, *_TILE)
-    block_firsts, block_sizes = key_runs(tiles, *_TILE, "block")
+    firsts, sizes = key_runs(tiles, *TILE)
+    block_firsts, block_sizes = key_runs(tiles, *TILE, "block")
     row, component = np.arange(len(tiles)), tiles["component"].to_numpy()
     # A row meets the rest of its tile: from the next row on within one block, from the next block on across two.
     within = tiles["first_block"].to_numpy() == tiles["second_block"].to_numpy()

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ordermill.llm import queries
+from ordermill.llm import neighbourhoods, queries
 from ordermill.llm.minhash import HASHES_PER_BATCH, MinHash
 from ordermill.llm.near_duplicates import near_duplicate_groups, remove_near_duplicates
 from tests.llm import brute_force
@@ -27,10 +27,31 @@ def test_a_loose_flood_in_many_blocks_a_chain_and_pairs_at_the_threshold(spark,
     # 17 of 20 shingles is just 0.85, and 16 of 19 is just below.
     pairs = [" ".join(words(seed, count)) for seed, count in (("on", 22), ("on", 19), ("off", 21), ("off", 18))]
     rows = [(number * 37 % 401, text) for number, text in enumerate(flood + twins + chain + pairs)]
-    groups = near_duplicate_groups(documents(spark, rows), MinHash(3, 0.85), block_bytes=20_000)
+    groups = near_duplicate_groups(documents(spark, rows), MinHash(3, 0.85), block_bytes=60_000)
     assert_rows(groups, brute_force.near_duplicates(rows, 3, 0.85))
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, monkeypatch):
+    rows = [(number, " ".join(words("passage", 80) + words(number, 20))) for number in range(400)]
+    rows += [(400 + number, f"{text} more") for number, text in rows[:5]]
+    across_blocks, compared = neighbourhoods.tiles_across_blocks, set()
+
+    def recording(crowds, *others):
+        compared.update(row.doc_id for row in crowds.collect())
+        return across_blocks(crowds, *others)
+
+    monkeypatch.setattr(neighbourhoods, "tiles_across_blocks", recording)
+    groups = near_duplicate_groups(documents(spark, rows), MinHash(3, 0.85), block_bytes=100_000)
+    assert_rows(groups, brute_force.near_duplicates(rows, 3, 0.85))
+    assert compared == {*range(5), *range(400, 405)}
+
+
+def test_many_texts_under_one_id_make_one_node(spark):
+    originals = [words(number, 120) for number in range(60)]
+    rows = [(7, " ".join(text)) for text in originals] * 2 + [(n, edited(originals[n], n, 1)) for n in range(0, 60, 3)]
+    assert_rows(near_duplicate_groups(documents(spark, rows)), brute_force.near_duplicates(rows, 5, 0.8))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     original = words(1, 200)
     rows = [(3, edited(original, 3, 1)), (2, edited(original, 2, 1)), *[(5, prose(5, 60)), (None, "same")] * 2]
