@@ -7,16 +7,14 @@ _BETWEEN_SPACES = r"[^\x20\x09-\x0D]+"
 _ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _with_words(table: str, text: str, word: str) -> str:
-    return f"""MATERIALIZED (
-        SELECT *, row_number() OVER () AS row_no, regexp_extract_all(coalesce({text}, ''), '{word}') AS words
-        FROM {table}
-    )"""
+def _with_words(table: str, key: str, text: str, word: str) -> str:
+    words = f"regexp_extract_all(coalesce({text}, ''), '{word}')"
+    return f"MATERIALIZED (SELECT {key}, row_number() OVER () AS row_no, {words} AS words FROM {table})"
 
 
 BENCHMARK_CONTAMINATION_SQL = f"""
-    WITH texts AS {_with_words("documents", _LOWERED, _ALPHANUMERIC)},
-    items AS {_with_words("benchmark", _LOWERED, _ALPHANUMERIC)},
+    WITH texts AS {_with_words("documents", "doc_id", _LOWERED, _ALPHANUMERIC)},
+    items AS {_with_words("benchmark", "item_id", _LOWERED, _ALPHANUMERIC)},
     windows AS (
         SELECT item_id::VARCHAR AS item_id, least(len(words), 10) AS width,
                unnest([array_to_string(words[i : i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
@@ -39,7 +37,7 @@ BENCHMARK_CONTAMINATION_SQL = f"""
 """
 
 NEAR_DUPLICATES_SQL = f"""
-    WITH RECURSIVE texts AS {_with_words("documents", _LOWERED, _BETWEEN_SPACES)},
+    WITH RECURSIVE texts AS {_with_words("documents", "doc_id", _LOWERED, _BETWEEN_SPACES)},
     shingles AS (
         SELECT DISTINCT row_no,
                unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) shingle
@@ -63,7 +61,7 @@ NEAR_DUPLICATES_SQL = f"""
 """
 
 REPEATED_PASSAGES_SQL = f"""
-    WITH texts AS {_with_words("documents", "text", _BETWEEN_SPACES)},
+    WITH texts AS {_with_words("documents", "doc_id", "text", _BETWEEN_SPACES)},
     windows AS (
         SELECT row_no, doc_id, unnest(range(1, len(words) - 11)) AS start,
                unnest([array_to_string(words[i : i + 12], ' ') FOR i IN range(1, len(words) - 11)]) AS phrase

@@ -2,15 +2,15 @@
 
 import pytest
 
-from tests.llm.corpora import odd_benchmark, odd_documents, write_corpus
+from tests.llm.corpora import CLASHING_NAMES, odd_benchmark, odd_documents, write_corpus
 
 
 @pytest.fixture(scope="session")
 def odd_corpus_dir(spark, tmp_path_factory):
     labels = [(8, 1, 0), (11, 1, 1), (11, 1, 1), (12, 0, None), (13, None, 0), (14, 1, 0), (14, 0, 1), (None, 1, 1)]
-    return write_corpus(
-        tmp_path_factory.mktemp("odd"), documents=odd_documents(), benchmark=odd_benchmark(), labels=labels
-    )
+    turns = [(1, 0, "user", None), (1, 0, None, ""), *[(None, None, "assistant", "made up")] * 2]
+    tables = {"documents": odd_documents(), "benchmark": odd_benchmark(), "labels": labels, "conversations": turns}
+    return write_corpus(tmp_path_factory.mktemp("odd"), CLASHING_NAMES, **tables)
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,7 @@ def empty_corpus_dir(spark, tmp_path_factory):
 
 @pytest.fixture(params=["sample", "odd_corpus", "empty_corpus"])
 def corpus_dir(request):
-    """Each kind of corpus in turn; the odd one is planned as if it were large."""
+    """Each kind of corpus in turn; the odd one has extra columns in all tables, and is planned as if it were large."""
     if request.param == "odd_corpus":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -18,6 +18,12 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "conversations": "conv_id long, turn long, role string, text string",
 }
+# Names that the operators give to their results or to columns of their own.
+CLASHING_NAMES = """
+    block bucket bytes chunk component component_id count end fingerprint fold formatted group ids item kept key label
+    length n_hit n_removed n_shingles n_words offset origin part piece pii pivot rank row score shard size slot spans
+    start text_key weight
+""".split()
 _SYLLABLES = "ba de fo gu ha ke mo nu pa re so tu wa ze".split()
 
 
@@ -89,12 +95,14 @@ def with_clashing_columns(rows, *names):
     return rows.select("*", *(F.lit("extra").alias(name) for name in (*names, "odd.name")))
 
 
-def write_corpus(folder, **tables):
+def write_corpus(folder, extra_columns=(), **tables):
     """Write a data folder from rows as tuples. Missing values are null, and tables that are not given are empty."""
     for name, ddl in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, schema), Path(folder) / f"{name}.parquet")
+        written = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in tables.get(name, ())], schema)
+        for extra in extra_columns:
+            written = written.append_column(extra, pa.array(["extra"] * len(written)))
+        pq.write_table(written, Path(folder) / f"{name}.parquet")
     return str(folder)
 
 

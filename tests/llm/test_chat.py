@@ -42,9 +42,9 @@ def test_the_template_and_the_loss_mask(spark):
     assert formatted[36:43] == r"né<\/s>"
 
 
-def test_sample_conversations_read_back(spark, sample_dir):
-    turns = [tuple(row.values()) for row in read_rows(sample_dir, "conversations")]
-    audit = audit_formatting(read_table(spark, sample_dir, "conversations"))
+def test_stored_conversations_read_back(spark, corpus_dir):
+    turns = [tuple(row.values())[:4] for row in read_rows(corpus_dir, "conversations")]
+    audit = audit_formatting(read_table(spark, corpus_dir, "conversations"))
     assert_rows(audit.select(*DIGESTS), brute_force.conversation_digests(turns))
 
 

@@ -13,7 +13,7 @@ QUESTION = "What is the sum of two and two, in words? Answer briefly."
 
 
 def test_hits_match_brute_force(spark, corpus_dir):
-    benchmark = [tuple(row.values()) for row in read_rows(corpus_dir, "benchmark")]
+    benchmark = [(row["item_id"], row["text"]) for row in read_rows(corpus_dir, "benchmark")]
     expected = brute_force.contamination(read_documents(corpus_dir), benchmark)
     assert_rows(queries.benchmark_contamination(spark, corpus_dir), expected)
 

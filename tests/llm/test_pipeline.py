@@ -9,8 +9,6 @@ from tests.llm import brute_force
 from tests.llm.corpora import edited, odd_documents, prose, with_clashing_columns, words, write_corpus
 from tests.support import assert_rows
 
-CLASHING_NAMES = ("kept", "n_words", "n_hit", "pii", "component", "label", "weight", "length", "offset")
-
 
 def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path):
     texts = {doc_id: prose(doc_id, 150) for doc_id in range(60)}
@@ -43,7 +41,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path):
     ],
 )
 def test_stages_take_odd_rows_and_keep_their_columns(spark, odd_corpus_dir, tmp_path, name, doc_ids):
-    docs = with_clashing_columns(read_table(spark, odd_corpus_dir, "documents"), *CLASHING_NAMES)
+    docs = with_clashing_columns(read_table(spark, odd_corpus_dir, "documents"))
     unlabelled = write_corpus(tmp_path, benchmark=read_table(spark, odd_corpus_dir, "benchmark").collect())
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, unlabelled)
     assert result.dtypes == docs.dtypes
@@ -51,7 +49,7 @@ def test_stages_take_odd_rows_and_keep_their_columns(spark, odd_corpus_dir, tmp_
 
 
 def test_packing_takes_odd_rows(spark, odd_corpus_dir):
-    docs = with_clashing_columns(read_table(spark, odd_corpus_dir, "documents"), *CLASHING_NAMES)
+    docs = with_clashing_columns(read_table(spark, odd_corpus_dir, "documents"))
     packed = corpus_pipeline.pack(spark, docs, odd_corpus_dir).select("doc_id", "piece", "start", "length", "ids_crc32")
     assert_rows(packed, brute_force.pieces(odd_documents()))
 
