@@ -53,11 +53,13 @@ def remove_repeated_passages(
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), text_key.alias("text_key"), whole_text().alias("text")
     )
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with workspace(spark) as store:
         plain = Splitter(window_words, min(minimiser_words, window_words), 1, np.empty(0, np.uint64))
-        splitter = spark.sparkContext.broadcast(_balanced(plain, texts, bucket_bytes, store))
+        splitter = spark.sparkContext.broadcast(_balanced(plain, texts, tasks, bucket_bytes, store))
         parcels = map_batches(texts, lambda batches: _send(batches, splitter.value, held_bytes), PARCEL_SCHEMA)
-        buckets = parcels.repartition("bucket").sortWithinPartitions("bucket")
+        # Bucket numbers are already even, and hashing them again would give some tasks twice as many as others.
+        buckets = parcels.repartitionById(tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
         spans = map_batches(buckets, lambda batches: _count(batches, window_words, held_bytes), SPAN_SCHEMA)
         per_text = spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         removals = materialize(per_text)
@@ -70,7 +72,7 @@ def remove_repeated_passages(
     return with_fields(joined, cut(text, F.col(removed))).drop(doc_id, key, removed)
 
 
-def _balanced(splitter: Splitter, texts: DataFrame, bucket_bytes: int, store: Store) -> Splitter:
+def _balanced(splitter: Splitter, texts: DataFrame, tasks: int, bucket_bytes: int, store: Store) -> Splitter:
     """Size the buckets, and find the minimisers that would fill half of one, from a sample of the documents."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -81,7 +83,7 @@ def _balanced(splitter: Splitter, texts: DataFrame, bucket_bytes: int, store: St
     sample = map_batches(texts.select("text").sample(SAMPLE_FRACTION, seed=0), weigh, "minimiser long, bytes double")
     loads = store(sample.groupBy("minimiser").agg(F.sum("bytes").alias("bytes")))
     total = loads.agg(F.sum("bytes")).first()[0] or 0
-    buckets = max(math.ceil(total / bucket_bytes), 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = tasks * max(math.ceil(total / bucket_bytes / tasks), 2)
     # At most n minimisers can each have more than 1/n of the total.
     hot = loads.where(F.col("bytes") > total / min(2 * buckets, MOST_HOT_MINIMISERS)).toArrow()["minimiser"]
     return replace(splitter, buckets=buckets, hot_minimisers=np.sort(hot.to_numpy().view(np.uint64)))
