@@ -105,7 +105,7 @@ def hot_keys(rows: DataFrame, key: str, max_keys: int) -> dict[Any, float]:
 
 def hot_key_shares(rows: DataFrame, key: str, max_keys: int) -> DataFrame:
     """`hot_keys` as a frame. The tasks that count the keys also filter them, so at most `max_keys` leave them."""
-    sample = rows.select(column_named(key).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    counted, total = F.col("count"), sample.agg(F.count("*")).scalar()
-    hot = sample.groupBy("key").count().where((counted >= MIN_SAMPLED_ROWS) & (counted * max_keys >= total))
+    counts = rows.select(column_named(key).alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
+    counted, total = F.col("count"), counts.agg(F.sum("count")).scalar()
+    hot = counts.where((counted >= MIN_SAMPLED_ROWS) & (counted * max_keys >= total))
     return hot.select("key", F.try_divide(counted, total).alias("share"))
