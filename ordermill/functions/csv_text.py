@@ -50,6 +50,11 @@ def records_of(text: Column) -> Column:
     return F.transform(F.filter(records, lambda _, position: position > 0), fields_of)
 
 
+def field_count(record: Column) -> Column:
+    """The number of fields of one record."""
+    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD_BEFORE_COMMA))
+
+
 def fields_of(record: Column) -> Column:
     """The fields of one record, without their quotes."""
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_BEFORE_COMMA), 1)

@@ -60,15 +60,15 @@ def read_csv(spark: SparkSession, folder: str, source: CsvSource) -> DataFrame:
         "value AS line",
         "octet_length(value) - octet_length(replace(value, '\"')) AS quotes",
     )
-    splits = _survey(lines)
+    splits = _describe_splits(lines)
     files_by_header = defaultdict(list)
     for split in splits:
-        if split.split == 0 and split.header:
+        if split.header:
             files_by_header[tuple(storable_names(split.header))].append(split.file)
     if not files_by_header:
         raise ValueError(f"No file at {path} has a header")
 
-    records = None if all(split.is_plain for split in splits) else _join_lines(lines, splits)
+    records = None if _is_plain(lines, splits) else _join_lines(lines, splits)
     parts = []
     for header, names in files_by_header.items():
         rows = _read_plain(spark, path, len(header)) if records is None else _split_records(records, len(header))
@@ -84,26 +84,33 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.csv(path, quoteAll=True, emptyValue="", **CSV_DIALECT)
 
 
-def _survey(lines: DataFrame) -> list[Row]:
-    """One row per split, as in Spark's own list of tasks: its first line's fields, its quotes, whether it is plain."""
-    line = _without_return(F.col("line"))
+def _describe_splits(lines: DataFrame) -> list[Row]:
+    """One row per split, as in Spark's own list of tasks: its `quotes`, its `oddities` and any `header`."""
+    line = F.col("line")
+    is_filled = ~line.isin("", "\r")
     # Spark's own reader would also end a line at a lone carriage return, and skip one of only white space.
-    is_odd = csv_text.ends_in_quotes(line) | line.contains("\r") | line.rlike(r"\A[\x00-\x20]++\z")
-    first_line = F.min_by(line, F.when(line != "", F.col("position")))
-    # An aggregate that collects also spares the one over text a sort of all lines.
+    is_misread = (line.contains("\r") & line.rlike(r"\r(?!\z)")) | (is_filled & line.rlike(r"\A[\x00-\x20]++\z"))
+    # The aggregate that collects also spares the one over text a sort of all lines.
     splits = lines.groupBy("file", "split", "split_bytes").agg(
-        first_line.alias("header"), F.sum("quotes").alias("quotes"), F.collect_set(is_odd).alias("oddities")
+        F.min_by(line, F.when(is_filled & (F.col("split") == 0), F.col("position"))).alias("line"),
+        F.sum("quotes").alias("quotes"),
+        F.collect_set(F.when(is_misread, "spacing").when(F.col("quotes") % 2 == 1, "quote")).alias("oddities"),
     )
-    header = csv_text.fields_of(csv_text.without_byte_order_mark(F.col("header")))
-    surveyed = splits.withColumns({"header": header, "is_plain": ~F.array_contains("oddities", True)})
-    return sorted(surveyed.collect(), key=lambda split: (split.file, split.split))
+    header = csv_text.fields_of(csv_text.without_byte_order_mark(_without_return(line)))
+    return sorted(splits.withColumn("header", header).collect(), key=lambda split: (split.file, split.split))
+
+
+def _is_plain(lines: DataFrame, splits: list[Row]) -> bool:
+    """Whether Spark's own reader can take every line for a record. An unpaired quote may be just an inch mark."""
+    oddities = {oddity for split in splits for oddity in split.oddities}
+    return not oddities or (oddities == {"quote"} and lines.where(csv_text.ends_in_quotes(F.col("line"))).isEmpty())
 
 
 def _read_plain(spark: SparkSession, path: str, width: int) -> DataFrame:
     """`_split_records` for files in which every line is a record, by Spark's own reader."""
     schema = ", ".join([*(f"_{place} string" for place in range(width)), "misfit string"])
     rows = spark.read.csv(path, schema, columnNameOfCorruptRecord="misfit", **CSV_DIALECT)
-    is_too_wide = F.size(csv_text.fields_of(F.col("misfit"))) > width
+    is_too_wide = csv_text.field_count(F.col("misfit")) > width
     return rows.withColumns({"file": F.col("_metadata.file_path"), "is_too_wide": is_too_wide}).drop("misfit")
 
 

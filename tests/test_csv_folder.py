@@ -1,6 +1,7 @@
 """Loading folders of CSV exports."""
 
 import csv
+import gzip
 import io
 import random
 from decimal import Decimal
@@ -66,6 +67,17 @@ def test_one_large_file_is_read_by_many_tasks(spark, as_if_large, exports, line_
     assert len({row.task for row in placed}) >= 8
 
 
+@pytest.mark.parametrize("odd", ["  ", "a\rb", "#1", "\\N", "text"])
+def test_lines_that_look_like_nothing_or_like_the_header_are_records(spark, exports, odd):
+    loaded = read_csv(spark, exports(notes=f"\ntext\r\n{odd}\r\n\r\nlast"), NOTES["notes"])
+    assert_rows(loaded, [(odd,), ("last",)])
+
+
+def test_a_compressed_file_with_line_breaks_loads(spark, tmp_path):
+    (tmp_path / "my notes.csv.gz").write_bytes(gzip.compress(b'id,text\n1,"a\nb"\n'))
+    assert_rows(read_csv(spark, str(tmp_path), CsvSource("*.gz")), [(1, "a\nb")])
+
+
 # Each file is corrupted on purpose, made up for the test.
 @pytest.mark.parametrize(
     "damaged", ["id,text\nseven,x\n", "id,text\n1,a,,surplus\n", 'id,text\n1,"a\nb",c\n', 'id,text\n1,"cut\n2,b\n', ""]
