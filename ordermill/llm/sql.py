@@ -12,19 +12,27 @@ def _with_words(table: str, key: str, text: str, word: str) -> str:
     return f"MATERIALIZED (SELECT {key}, row_number() OVER () AS row_no, {words} AS words FROM {table})"
 
 
+def _phrases(texts: str, widths: str) -> str:
+    """For each width and each word's place, the phrase of that many words from there, or up to the end of its text."""
+    return f"""(
+        SELECT *, string_agg(word, ' ') OVER (
+            PARTITION BY row_no, width ORDER BY start ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+        ) AS phrase
+        FROM (
+            SELECT * EXCLUDE (words), len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) start
+            FROM {texts}
+        ), ({widths}) widths(width)
+    )"""
+
+
 BENCHMARK_CONTAMINATION_SQL = f"""
     WITH texts AS {_with_words("documents", "doc_id", _LOWERED, _ALPHANUMERIC)},
     items AS {_with_words("benchmark", "item_id", _LOWERED, _ALPHANUMERIC)},
     windows AS (
-        SELECT item_id::VARCHAR AS item_id, least(len(words), 10) AS width,
-               unnest([array_to_string(words[i : i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
-        FROM items WHERE len(words) > 0
-    ),
-    phrases AS (
-        SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS start,
-               unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) phrase
-        FROM texts, (SELECT DISTINCT width FROM windows)
+        SELECT item_id::VARCHAR AS item_id, least(n_words, 10) AS width, phrase
+        FROM {_phrases("items", "SELECT 10")} WHERE start <= greatest(n_words - 9, 1)
     ),
+    phrases AS {_phrases("texts", "SELECT DISTINCT width FROM windows")},
     hits AS (
         SELECT row_no, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
                string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
@@ -39,9 +47,8 @@ BENCHMARK_CONTAMINATION_SQL = f"""
 NEAR_DUPLICATES_SQL = f"""
     WITH RECURSIVE texts AS {_with_words("documents", "doc_id", _LOWERED, _BETWEEN_SPACES)},
     shingles AS (
-        SELECT DISTINCT row_no,
-               unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) shingle
-        FROM texts WHERE len(words) > 0
+        SELECT DISTINCT row_no, phrase AS shingle
+        FROM {_phrases("texts", "SELECT 3")} WHERE start <= greatest(n_words - 2, 1)
     ),
     sizes AS (SELECT row_no, doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (row_no) GROUP BY ALL),
     links AS (
@@ -62,11 +69,7 @@ NEAR_DUPLICATES_SQL = f"""
 
 REPEATED_PASSAGES_SQL = f"""
     WITH texts AS {_with_words("documents", "doc_id", "text", _BETWEEN_SPACES)},
-    windows AS (
-        SELECT row_no, doc_id, unnest(range(1, len(words) - 11)) AS start,
-               unnest([array_to_string(words[i : i + 12], ' ') FOR i IN range(1, len(words) - 11)]) AS phrase
-        FROM texts
-    ),
+    windows AS (FROM {_phrases("texts", "SELECT 13")} WHERE start <= n_words - 12),
     removed AS (
         SELECT row_no, unnest(range(start, start + 13)) AS place
         FROM (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase))
