@@ -32,7 +32,7 @@ EXACT_PARTS = {
     ),
     queries.customer_value_clusters: (
         """SELECT customer_id, sum(price)::DOUBLE AS lifetime_value, count(DISTINCT order_id) AS total_orders,
-                  max(max(purchase_ts::DATE)) OVER () - max(purchase_ts::DATE) AS recency_days
+                  (max(max(purchase_ts::DATE)) OVER () - max(purchase_ts::DATE))::INT AS recency_days
            FROM timed_orders JOIN raw_order_items USING (order_id)
            WHERE customer_id NOTNULL AND purchase_ts NOTNULL AND price >= 0 GROUP BY customer_id""",
         lambda cluster: cluster in (1, 2, 3),
