@@ -7,8 +7,6 @@ many frequent pairs at once, and where two of them overlap the more frequent one
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from ordermill.llm import arrays
 from ordermill.llm.tokenizing import ID_TYPE
@@ -20,6 +18,11 @@ SYMBOLS_PER_MARK = 256
 
 FIELDS = "symbol_bytes int, terminals binary, rules binary, expansion_lengths binary, marks binary, symbols binary"
 
+# 2^64 divided by the golden ratio, for multiplicative hashing. Its upper half is odd as well.
+_HASH_FACTOR = 0x9E3779B97F4A7C15
+# So many pairs stay in the processor's caches while they are looked up.
+_PAIRS_AT_A_TIME = 1 << 14
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -96,7 +99,7 @@ def _replace_frequent_pairs(symbols: np.ndarray, next_symbol: int, allowance: in
     by_frequency = ordered[firsts[frequent[np.argsort(-counts[frequent], kind="stable")[:allowance]]]]
 
     unranked = len(by_frequency)
-    rank = pc.index_in(pairs, pa.array(by_frequency)).fill_null(unranked).to_numpy()
+    rank = _rank_pairs(pairs, by_frequency)
     around = np.pad(rank, 1, constant_values=unranked)
     places = np.flatnonzero((rank < unranked) & (rank <= around[:-2]) & (rank <= around[2:]))
     # Winners are neighbours only in a run of one symbol, where every second of them has to give way.
@@ -111,3 +114,23 @@ def _replace_frequent_pairs(symbols: np.ndarray, next_symbol: int, allowance: in
     stays = np.ones(len(symbols), bool)
     stays[places + 1] = False
     return symbols.compress(stays), by_frequency[pays].view(symbols.dtype).reshape(-1, 2)
+
+
+def _rank_pairs(pairs: np.ndarray, by_frequency: np.ndarray) -> np.ndarray:
+    """Each pair's place in `by_frequency`, or the length of that if it has none.
+
+    Pairs are found by one probe of a sparse table. Of the few that share a slot, the rarer waits for a later pass.
+    """
+    unranked, pair_bits = len(by_frequency), 8 * pairs.itemsize
+    slot_bits = unranked.bit_length() + 4
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return keys * (_HASH_FACTOR >> 64 - pair_bits) >> pair_bits - slot_bits
+
+    table = np.full(1 << slot_bits, unranked, np.min_scalar_type(unranked))
+    np.minimum.at(table, slots(by_frequency), np.arange(unranked, dtype=table.dtype))
+    listed, ranks = np.pad(by_frequency, (0, 1)), []
+    for some in np.array_split(pairs, len(pairs) // _PAIRS_AT_A_TIME + 1):
+        proposed = table.take(slots(some))
+        ranks.append(np.maximum(proposed, (listed.take(proposed) != some) * table.dtype.type(unranked)))
+    return np.concatenate(ranks)

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ordermill.llm import arrays
+from ordermill.llm.execution import text_slices
 from ordermill.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
@@ -20,6 +21,9 @@ ENCODING_SLICE_BYTES = 4 << 20
 # Room for the words, and their ids, that a Python worker remembers.
 MEMORY_BYTES = 48 << 20
 
+# Texts are split into words in portions that stay in the processor's caches.
+_SPLITTING_BYTES = 128 << 10
+_SLOT_BITS = 22
 _WORDS_PER_CALL = 128
 _IS_LETTER = np.array([chr(code) in string.ascii_letters for code in range(256)])
 _SEPARATOR = "~"
@@ -56,17 +60,20 @@ class _Encoder:
         self._separator, whole, *by_word = self._ids([_SEPARATOR, _SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_white_space = len(self._separator) == 1 and whole == list(chain.from_iterable(by_word))
         self._splitting_marks = self._find_splitting_marks()
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        # A slot holds the place of the last known word that hashed to it. Place 0 is no word.
+        self._known_words = self._known_ids = pa.array([b""], pa.large_binary())
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and offsets into them."""
-        if not self._drops_white_space:
+        if not self._drops_white_space or not len(texts):
             ids, counts = self._encode_each(texts.fill_null("").to_pylist())
             return ids, arrays.offsets_of(counts)
-        words = Words(self._detach_marks(texts))
-        distinct = pc.dictionary_encode(words.strings)
+        portions = (Words(self._detach_marks(texts[rows])) for rows in text_slices(texts, _SPLITTING_BYTES))
+        strings, counts = zip(*((words.strings, words.counts) for words in portions))
+        distinct = pc.dictionary_encode(pa.concat_arrays(strings))
         data, offsets = arrays.bytes_of(self._look_up(distinct.dictionary).take(distinct.indices))
-        return data.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
+        return data.view(ID_TYPE), offsets[arrays.offsets_of(np.concatenate(counts))] // ID_TYPE.itemsize
 
     def _find_splitting_marks(self) -> bytes:
         """For each byte, whether it is punctuation before which the tokenizer always ends a run of letters."""
@@ -90,25 +97,25 @@ class _Encoder:
         return arrays.binary_array(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, as bytes. The most recently used words are remembered for the next call."""
-        places = pc.index_in(self._known_words, words)
-        is_used, used_at = places.is_valid(), places.drop_null().to_numpy()
-        new_at = np.delete(np.arange(len(words)), used_at)
-        found = pa.concat_arrays([self._known_ids.filter(is_used), self._encode_words(words.take(new_at))])
-        order = np.empty(len(words), np.int64)
-        order[np.concatenate([used_at, new_at])] = np.arange(len(words))
-        ids, unused = found.take(order), pc.invert(is_used)
-        self._known_words = pa.concat_arrays([words, self._known_words.filter(unused)])
-        self._known_ids = pa.concat_arrays([ids, self._known_ids.filter(unused)])
+        """The ids of distinct words, as bytes. A word's hash proposes a known word, and its bytes decide."""
+        slots = (Words(words).hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._known_words.take(places), words))
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words)
+        places[new] = self._slots[slots[new]] = len(self._known_words) + np.arange(len(new))
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        ids = self._known_ids.take(places)
         self._forget_surplus()
         return ids
 
     def _forget_surplus(self) -> None:
-        """Keep as many of the first words as fit into MEMORY_BYTES with their ids and their two offsets each."""
-        words, ids = self._known_words, self._known_ids
-        bytes_before = arrays.bytes_of(words)[1] + arrays.bytes_of(ids)[1] + 16 * np.arange(len(words) + 1)
-        fitting = np.searchsorted(bytes_before, MEMORY_BYTES, side="right") - 1
-        self._known_words, self._known_ids = words[:fitting], ids[:fitting]
+        """Beyond MEMORY_BYTES, forget the later half of the words. Common words come early, so they stay."""
+        while self._known_words.nbytes + self._known_ids.nbytes > MEMORY_BYTES and len(self._known_words) > 1:
+            half = len(self._known_words) // 2
+            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
+            self._slots[self._slots >= half] = 0
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         if not len(words):

@@ -1,6 +1,7 @@
 """Words, windows, token ids and batches, against plain Python."""
 
 import string
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,3 +79,14 @@ def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 1000)
     for seed in (1, 2, 1, 3):
         assert_encodes_like_the_library([prose(seed, 25), prose(seed + 1, 10)], "word_bpe_49k.json")
+
+
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 3)
+    monkeypatch.setattr(tokenizing, "_encoder", cache(tokenizing._Encoder))
+    for seed in (1, 2, 1, 3):
+        assert_encodes_like_the_library([prose(seed, 25), None, prose(seed + 1, 10)], "word_bpe_49k.json")
+
+
+def test_texts_that_are_split_in_several_portions_keep_their_order():
+    assert_encodes_like_the_library([prose(seed, 9000 * (seed % 3)) for seed in range(12)], "word_bpe_49k.json")
