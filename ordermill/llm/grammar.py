@@ -93,11 +93,7 @@ def _replace_frequent_pairs(symbols: np.ndarray, next_symbol: int, allowance: in
     """One pass: the shorter sequence, and the at most `allowance` rules for the symbols from `next_symbol` on."""
     # Each symbol and its right neighbour, read as one integer of twice the width.
     pairs = np.ndarray(len(symbols) - 1, f"<u{2 * symbols.itemsize}", symbols, strides=symbols.itemsize).copy()
-    ordered = np.sort(pairs)
-    firsts, counts = arrays.runs(ordered)
-    frequent = np.flatnonzero(counts >= MIN_USES)
-    by_frequency = ordered[firsts[frequent[np.argsort(-counts[frequent], kind="stable")[:allowance]]]]
-
+    by_frequency = _frequent_pairs(pairs)[:allowance]
     unranked = len(by_frequency)
     rank = _rank_pairs(pairs, by_frequency)
     around = np.pad(rank, 1, constant_values=unranked)
@@ -107,15 +103,25 @@ def _replace_frequent_pairs(symbols: np.ndarray, next_symbol: int, allowance: in
     _, run_lengths = arrays.runs(overlapping - np.arange(len(overlapping)))
     places = np.delete(places, overlapping[arrays.ranges(0, run_lengths) % 2 == 0] + 1)
 
-    pays = np.bincount(rank[places], minlength=unranked) >= MIN_USES
-    places = places[pays[rank[places]]]
-    symbols = symbols.copy()
-    symbols[places] = (next_symbol + np.cumsum(pays) - 1)[rank[places]]
+    winners = rank.take(places)
+    pays = np.bincount(winners, minlength=unranked) >= MIN_USES
+    is_replaced = pays.take(winners)
+    places, symbols = places[is_replaced], symbols.copy()
+    symbols[places] = (next_symbol + np.cumsum(pays) - 1).astype(symbols.dtype).take(winners[is_replaced])
     stays = np.ones(len(symbols), bool)
     stays[places + 1] = False
     return symbols.compress(stays), by_frequency[pays].view(symbols.dtype).reshape(-1, 2)
 
 
+def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
+    """The distinct pairs that occur at least MIN_USES times, the most frequent first."""
+    ordered = np.sort(pairs)
+    # Each of them makes one stretch of places from which the next MIN_USES are all equal.
+    is_long_run = np.pad(ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES], 1)
+    firsts, ends = np.flatnonzero(np.diff(is_long_run)).reshape(-1, 2).T
+    return ordered[firsts[np.argsort(firsts - ends, kind="stable")]]
+
+
 def _rank_pairs(pairs: np.ndarray, by_frequency: np.ndarray) -> np.ndarray:
     """Each pair's place in `by_frequency`, or the length of that if it has none.
 
