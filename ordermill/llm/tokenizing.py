@@ -4,12 +4,13 @@ import os
 import string
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ordermill.llm import arrays
 from ordermill.llm.execution import text_slices
@@ -60,6 +61,7 @@ class _Encoder:
         self._separator, whole, *by_word = self._ids([_SEPARATOR, _SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_white_space = len(self._separator) == 1 and whole == list(chain.from_iterable(by_word))
         self._splitting_marks = self._find_splitting_marks()
+        self._ends_word = self._find_word_ends()
         # A slot holds the place of the last known word that hashed to it. Place 0 is no word.
         self._known_words = self._known_ids = pa.array([b""], pa.large_binary())
         self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
@@ -89,6 +91,14 @@ class _Encoder:
         marks = {mark for mark in string.punctuation if splitter and mark not in reserved and splits(mark)}
         return bytes(chr(code) in marks for code in range(256))
 
+    def _find_word_ends(self) -> np.ndarray:
+        """For each id, whether it is marked as the end of a word. None is, unless a word can end so in any byte."""
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
+            ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends_word
+
     def _detach_marks(self, texts: pa.Array) -> pa.Array:
         """Put a space between a letter and such a mark, so that a word is the same word before any of them."""
         data, offsets = arrays.bytes_of(texts.fill_null(""))
@@ -120,10 +130,23 @@ class _Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         if not len(words):
             return words
-        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        groups = (strings[first : first + _WORDS_PER_CALL] for first in range(0, len(strings), _WORDS_PER_CALL))
-        ids, counts = map(np.concatenate, zip(*map(self._encode_together, groups)))
-        return arrays.binary_array(ids, arrays.offsets_of(counts) * ID_TYPE.itemsize)
+        strings = words.cast(pa.large_string())
+        is_marked = pc.utf8_is_alpha(strings).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        marked, others = np.flatnonzero(is_marked), np.flatnonzero(~is_marked)
+        encoded = [
+            encode(list(group))
+            for encode, rows in ((self._encode_letters, marked), (self._encode_together, others))
+            for group in batched(strings.take(rows).to_numpy(zero_copy_only=False).tolist(), _WORDS_PER_CALL)
+        ]
+        ids, counts = map(np.concatenate, zip(*encoded))
+        order = np.argsort(np.concatenate([marked, others]), kind="stable")
+        return arrays.binary_array(ids, arrays.offsets_of(counts) * ID_TYPE.itemsize).take(order)
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """`_encode_each` in one call for words of letters. Each has a marked end; any with two needs separators."""
+        ids = np.array(self._ids([" ".join(words)])[0], ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_together(words)
 
     def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """`_encode_each` in one call, with a separator after each word, unless a word yields its id too."""

@@ -2,6 +2,7 @@
 
 import string
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,12 @@ def test_punctuation_after_letters_changes_no_id():
     assert_encodes_like_the_library(texts, "word_bpe_49k.json")
 
 
+def test_words_of_any_letter_get_the_ids_of_the_library():
+    letters = [chr(code) for code in range(0x20000) if chr(code).isalpha() and not 0x3400 <= code < 0xD800]
+    texts = [" ".join(f"{letter} a{letter}b" for letter in some) for some in batched(letters, 7)]
+    assert_encodes_like_the_library(texts, "word_bpe_49k.json")
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 1000)
     for seed in (1, 2, 1, 3):
