@@ -7,14 +7,15 @@ A store is a folder with two Parquet tables, so Spark commits its files and any
 - `parts` has one row per part with the tokens before it. It is written last and marks the store as complete.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import arrays, grammar
@@ -22,6 +23,7 @@ from ordermill.llm.columns import whole_text
 from ordermill.llm.execution import Columns, map_batches, text_slices, workspace
 from ordermill.llm.grammar import Grammar
 from ordermill.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, DocumentTokenizer
+from ordermill.session import estimated_bytes
 
 _SHARDS = (
     "part int, tokens_before long, tokens long, first_doc_id long, last_doc_id long, "
@@ -43,8 +45,8 @@ def write_token_store(
     """Tokenise every row's `text` and write a store to `folder`, which must not hold one yet.
 
     A shard holds whole documents with about `shard_text_bytes` of text. A null or empty text is the end id alone.
-    Null doc_ids come first. Rows that share a doc_id are all stored, in the order of a hash of their texts. Other
-    columns are ignored, and no rows give a store without documents.
+    Null doc_ids come first. Rows that share a doc_id are all stored, within a part in the order of a hash of their
+    texts; very many are spread over neighbouring parts. Other columns are ignored, and no rows give an empty store.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -65,10 +67,8 @@ def write_token_store(
 
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    # With the input partition in the order, even copies of one row can be split between parts.
-    keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    order = ("doc_id", "text_hash", "origin")
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = _sort_into_parts(texts, min(tasks, estimated_bytes(documents) // shard_text_bytes + 1))
     with workspace(spark):
         map_batches(ordered, compress, _SHARDS).write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
     # This window sees one row per task of the write.
@@ -107,6 +107,28 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids_between: tuple[in
     return map_batches(shards.join(parts, "part"), expand, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _sort_into_parts(texts: DataFrame, parts: int) -> DataFrame:
+    """Sort rows by doc_id into about even partitions. The cuts are found on the ids alone, so texts are read once."""
+    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    ids = texts.select(key.alias("key"), F.monotonically_increasing_id().alias("row"))
+    firsts = ids.repartitionByRange(parts, "key", "row").groupBy(F.spark_partition_id()).agg(F.min("key"))
+    cuts = sorted(first for _, first in firsts.collect())[1:]
+    listed = F.from_json(F.lit(json.dumps(cuts)), "array<long>")
+    steps = F.lit([1 << level for level in range(len(cuts).bit_length(), -1, -1)])
+
+    def count_cuts(holds: Callable[[Column], Column]) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(holds(F.get(listed, passed + step - 1)), passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # An id that starts several parts is spread over them, by input partition too so that even copies of a row are.
+    before, last = count_cuts(lambda cut: cut < key), count_cuts(lambda cut: cut <= key)
+    spread = F.when(last > before + 1, F.pmod(F.hash("text", F.spark_partition_id()), last - before)).otherwise(0)
+    placed = texts.withColumn("part", last - spread).repartitionById(len(cuts) + 1, "part")
+    return placed.drop("part").sortWithinPartitions("doc_id", F.xxhash64("text"))
+
+
 def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
 
