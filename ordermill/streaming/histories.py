@@ -1,8 +1,9 @@
 """Giving each batch the whole history of the orders that it mentions, without a scan of stored tables.
 
 An ordinary order's rows are kept in keyed state. So that no state value grows without bound, an order with more than
-ROWS_IN_STATE rows is read back from a log instead, and only batches that mention such an order scan that log. Rows
-are counted before the shuffle, so a hot order arrives as one value per task.
+ROWS_IN_STATE rows is read back from a log instead, and only batches that mention such an order scan that log. The
+state has one entry per order: rows reach the log beside it, without a shuffle. Those for the state are counted before
+the shuffle, so a hot order arrives as one value per task.
 """
 
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.combine import union_all
 from ordermill.operators.lookup import lookup
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
@@ -31,39 +33,40 @@ class Recalled(NamedTuple):
 class OrderHistories:
     """Start a query on `stream` in the output mode 'update', and pass each of its batches to `recall`.
 
-    `figures` are further aggregates per order. Rows without an order_id count only in those.
+    `figures` are further aggregates per order. Rows without an order_id count only in those, and so do the rows of
+    `tallied`, which are not kept but still make a batch recall their orders.
     """
 
-    def __init__(self, warehouse: Warehouse, log_name: str, rows: DataFrame, *figures: Column):
+    def __init__(
+        self, warehouse: Warehouse, log_name: str, rows: DataFrame, *figures: Column, tallied: DataFrame | None = None
+    ):
         self._spark, self._log = warehouse.spark, warehouse.batch_log(log_name)
         # Spark keeps a batch's time when it replays it.
-        stamped = rows.withColumn("_arrival", F.unix_micros(F.current_timestamp()))
+        arrival = F.unix_micros(F.current_timestamp())
+        stamped = rows.withColumn("_arrival", arrival)
         self._schema = stamped.drop("order_id").schema
-        encoded = F.when(F.col("order_id").isNotNull(), F.to_json(F.struct(*self._schema.names), _EXACT_TIMES))
+        row, has_order = F.struct(*self._schema.names), F.col("order_id").isNotNull()
+        encoded = stamped.withColumn("_row", F.when(has_order, F.to_json(row, _EXACT_TIMES)))
+        counted = encoded if tallied is None else union_all([encoded, tallied.withColumn("_arrival", arrival)])
         # A frequent-items sketch is exact until it has seen more rows than it tracks.
-        remembered = F.expr(
-            f"approx_top_k(_row, {ROWS_IN_STATE}, {ROWS_IN_STATE}) FILTER (WHERE _logged IS NULL AND _row IS NOT NULL)"
-        )
-        # Each row is counted twice: for its order, and by itself for the log.
-        both_grains = F.explode(F.array_distinct(F.array(F.lit(None), "_row")))
-        self.stream = (
-            stamped.withColumn("_row", encoded)
-            .withColumn("_logged", both_grains)
-            .groupBy("order_id", "_logged")
-            .agg(F.count("*").alias("copies"), F.max("_arrival").alias("_latest"), remembered.alias("_rows"), *figures)
+        remembered = F.expr(f"approx_top_k(_row, {ROWS_IN_STATE}, {ROWS_IN_STATE}) FILTER (WHERE _row IS NOT NULL)")
+        orders = counted.groupBy("order_id").agg(
+            F.count("_row").alias("copies"), F.max("_arrival").alias("_latest"), remembered.alias("_rows"), *figures
         )
+        self.stream = union_all([orders, stamped.where(has_order).select("order_id", row.alias("_logged"))])
 
     @contextmanager
     def recall(self, batch: DataFrame, batch_id: int) -> Iterator[Recalled]:
         """Log a batch of `stream`, and yield all that is known of its orders."""
         with materialized(batch, self._spark) as counted:
-            arrived = counted.dropna(subset="_logged").select("order_id", F.col("_logged").alias("item"), "copies")
+            arrived = counted.where(F.col("_logged").isNotNull()).select("order_id", F.col("_logged").alias("item"))
             self._log.append(arrived.withColumn("batch_id", F.lit(batch_id)), batch_id)
             orders, fits = counted.where(F.col("_logged").isNull()), F.col("copies") <= ROWS_IN_STATE
             held = orders.where(fits).select("order_id", "_latest", F.inline("_rows").alias("item", "copies"))
-            crowded = orders.where(~fits).select("order_id", "_latest").dropna()
+            known = held.withColumn("item", F.from_json("item", self._schema, _EXACT_TIMES))
+            crowded = orders.where(~fits).select("order_id", "_latest")
             if not crowded.isEmpty():
-                held = held.unionByName(lookup(self._log.read(), crowded, "order_id", "inner").drop("batch_id"))
-            decoded = held.withColumn("item", F.from_json("item", self._schema, _EXACT_TIMES))
+                logged = lookup(self._log.read(), crowded, "order_id", "inner").drop("batch_id")
+                known = known.unionByName(logged.withColumn("copies", F.lit(1)))
             is_new = (F.col("item._arrival") == F.col("_latest")).alias("is_new")
-            yield Recalled(decoded.select("order_id", "item.*", "copies", is_new).drop("_arrival"), orders)
+            yield Recalled(known.select("order_id", "item.*", "copies", is_new).drop("_arrival"), orders)

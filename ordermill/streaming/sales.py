@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.functions.amounts import TOTAL, rounded_ratio
 from ordermill.models.dimensions import with_category
 from ordermill.models.orders import ORDER_KEY, order_heads
-from ordermill.operators.combine import union_all
 from ordermill.operators.lookup import lookup_and_group
 from ordermill.sources.scratch import materialized
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.histories import OrderHistories
+from ordermill.streaming.histories import OrderHistories, Recalled
 from ordermill.streaming.runtime import first_arrivals, running_totals, start
 
 
@@ -21,25 +20,25 @@ def maintain_order_metrics(
     """Keep `live_order_metrics` equal to `order_metrics` of all orders and items so far, whichever came first.
 
     A stream-to-stream join would pair up the rows of a repeated order. Instead, the orders that a batch touches are
-    put together again from their histories and replace their stored rows.
+    put together again from their order rows and the running totals of their items, and replace their stored rows.
     """
     items = order_items.select("order_id", "price", F.col("order_item_id").isNotNull().cast("int").alias("counted"))
-    sides = [order_heads(orders).withColumn("is_item", F.lit(False)), items.withColumn("is_item", F.lit(True))]
-    histories = OrderHistories(warehouse, "order_parts", union_all(sides))
+    totals = [F.sum("price").cast(TOTAL).alias("value"), F.sum("counted").alias("items")]
+    histories = OrderHistories(warehouse, "order_parts", order_heads(orders), *totals, tallied=items)
     metrics = warehouse.keyed("live_order_metrics")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with histories.recall(batch, batch_id) as recalled:
-            metrics.change(_assemble_orders(recalled.rows), batch_id)
+            metrics.change(_assemble_orders(recalled), batch_id)
 
     return start(histories.stream, warehouse, "live_order_metrics", on_batch, "update", every)
 
 
-def _assemble_orders(parts: DataFrame) -> DataFrame:
+def _assemble_orders(recalled: Recalled) -> DataFrame:
     copies = F.col("copies")
-    heads = parts.where(~F.col("is_item")).select(*ORDER_KEY, copies, "delivery_days")
-    sums = [F.sum(F.col("price") * copies).cast(TOTAL).alias("value"), F.sum(F.col("counted") * copies).alias("items")]
-    totals = parts.where("is_item").groupBy("order_id").agg(*sums).hint("merge")
+    heads = recalled.rows.select(*ORDER_KEY, copies, "delivery_days")
+    # An order's count is null until its first item arrives.
+    totals = recalled.orders.where(F.col("items").isNotNull()).select("order_id", "value", "items").hint("merge")
     figures = [
         F.sum(F.col("value") * copies).cast(TOTAL).alias("total_value"),
         F.sum(F.col("items") * copies).alias("items_count"),

@@ -157,6 +157,31 @@ def test_an_order_with_more_rows_than_state_holds_is_still_exact(deliver, wareho
     assert_rows(metrics, [(customer, sum(range(len(items))), len(items)) for customer in ("c1", "c2")])
 
 
+def test_an_order_repeated_more_often_than_state_holds_is_still_exact(deliver, warehouse):
+    customers = [f"c{number}" for number in range(2 * ROWS_IN_STATE)]
+    heads = [order("hot", customer) for customer in customers for _ in range(2)]
+    deliver(sales.maintain_order_metrics, raw_orders=heads[:101], raw_order_items=[item("hot", "1.00")])
+    deliver(sales.maintain_order_metrics, raw_orders=heads[101:], raw_order_items=[item("hot", "2.00", position=None)])
+    metrics = warehouse.read("live_order_metrics").select("customer_id", "total_value", "items_count")
+    assert_rows(metrics, [(customer, 6, 2) for customer in customers])
+
+
+@pytest.mark.parametrize("name", ["order_metrics", "status_board", "slow_shipments"])
+def test_the_state_has_one_entry_per_order_however_many_rows_arrive(deliver, name):
+    started = []
+
+    def job(*arguments):
+        started.append(STREAMS[name].job(*arguments))
+        return started[-1]
+
+    ids = list(enumerate("abc" * 20))
+    if name == "order_metrics":
+        deliver(job, raw_orders=list(map(order, "abc")), raw_order_items=[item(key, f"{n}.00") for n, key in ids])
+    else:
+        deliver(job, order_updates=[update(n, key, f"2024-03-01 00:00:{n:02d}", "shipped") for n, key in ids])
+    assert sum(state.numRowsUpdated for batch in started[0].recentProgress for state in batch.stateOperators) == 3
+
+
 @pytest.mark.parametrize("name", ["order_metrics", "upsert_orders", "status_board", "slow_shipments"])
 def test_a_batch_of_one_order_reads_no_more_after_ten_times_the_history(spark, deliver, warehouse, name):
     export = spark.range(20_000).selectExpr(*(f"md5(concat(id, '{name}')) AS {name}" for name in ORDER_COLUMNS))
