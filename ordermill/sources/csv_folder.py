@@ -68,13 +68,16 @@ def read_csv(spark: SparkSession, folder: str, source: CsvSource) -> DataFrame:
     if not files_by_header:
         raise ValueError(f"No file at {path} has a header")
 
-    records = None if _is_plain(lines, splits) else _join_lines(lines, splits)
+    is_plain = _is_plain(lines, splits)
     parts = []
     for header, names in files_by_header.items():
-        rows = _read_plain(spark, path, len(header)) if records is None else _split_records(records, len(header))
-        own = rows.where(F.col("file").isin(names)) if len(files_by_header) > 1 else rows
+        is_own = F.col("file").isin(names) if len(files_by_header) > 1 else F.lit(True)
+        if is_plain:
+            own = _read_plain(spark, path, len(header)).where(is_own).drop("file")
+        else:
+            own = _split_records(_join_lines(lines.where(is_own), splits), len(header))
         first_field = _unless(F.col("is_too_wide"), "A record has more fields than its header", F.col("_0"))
-        parts.append(own.withColumn("_0", first_field).drop("file", "is_too_wide").toDF(*header))
+        parts.append(own.withColumn("_0", first_field).drop("is_too_wide").toDF(*header))
     declared = StructType.fromDDL(source.schema) if source.schema else ()
     return _typed(union_all(parts), {field.name: field.dataType.simpleString() for field in declared})
 
@@ -85,13 +88,14 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def _describe_splits(lines: DataFrame) -> list[Row]:
-    """One row per split, as in Spark's own list of tasks: its `quotes`, its `oddities` and any `header`."""
+    """One row per split, as in Spark's own list of tasks: its `task`, `quotes`, `oddities` and any `header`."""
     line = F.col("line")
     is_filled = ~line.isin("", "\r")
     # Spark's own reader would also end a line at a lone carriage return, and skip one of only white space.
     is_misread = (line.contains("\r") & line.rlike(r"\r(?!\z)")) | (is_filled & line.rlike(r"\A[\x00-\x20]++\z"))
     # The aggregate that collects also spares the one over text a sort of all lines.
-    splits = lines.groupBy("file", "split", "split_bytes").agg(
+    splits = lines.withColumn("task", F.spark_partition_id()).groupBy("file", "split", "split_bytes").agg(
+        F.min("task").alias("task"),
         F.min_by(line, F.when(is_filled & (F.col("split") == 0), F.col("position"))).alias("line"),
         F.sum("quotes").alias("quotes"),
         F.collect_set(F.when(is_misread, "spacing").when(F.col("quotes") % 2 == 1, "quote")).alias("oddities"),
@@ -107,7 +111,7 @@ def _is_plain(lines: DataFrame, splits: list[Row]) -> bool:
 
 
 def _read_plain(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """`_split_records` for files in which every line is a record, by Spark's own reader."""
+    """`_split_records` and each record's `file`, by Spark's own reader, for files in which every line is a record."""
     schema = ", ".join([*(f"_{place} string" for place in range(width)), "misfit string"])
     rows = spark.read.csv(path, schema, columnNameOfCorruptRecord="misfit", **CSV_DIALECT)
     is_too_wide = csv_text.field_count(F.col("misfit")) > width
@@ -115,41 +119,50 @@ def _read_plain(spark: SparkSession, path: str, width: int) -> DataFrame:
 
 
 def _split_records(records: DataFrame, width: int) -> DataFrame:
-    """The first `width` fields of each record as _0, _1, ..., its `file`, and whether it `is_too_wide`."""
+    """The first `width` fields of each record as _0, _1, ..., and whether it `is_too_wide`."""
     fields = [F.nullif(F.get("fields", place), F.lit("")).alias(f"_{place}") for place in range(width)]
     split = records.withColumn("fields", csv_text.fields_of(F.col("record")))
-    return split.select(*fields, "file", (F.size("fields") > width).alias("is_too_wide"))
+    return split.select(*fields, (F.size("fields") > width).alias("is_too_wide"))
 
 
 def _join_lines(lines: DataFrame, splits: list[Row]) -> DataFrame:
-    """Each `file`'s records after its header, put together from their lines split by split."""
-    quotes_so_far, starts = defaultdict(int), []
+    """Each file's records after its header, put together from their lines split by split.
+
+    A task sorts only the lines that one task read, and without their file's path, so its memory depends on
+    spark.sql.files.maxPartitionBytes and not on the size of a file that can be split.
+    """
+    file_numbers, quotes_so_far, starts = {}, defaultdict(int), []
     for split in splits:
-        starts.append((split.file, split.split, split.split_bytes, quotes_so_far[split.file]))
+        file_no = file_numbers.setdefault(split.file, len(file_numbers))
+        starts.append((split.file, split.split, split.split_bytes, file_no, split.task, quotes_so_far[split.file]))
         quotes_so_far[split.file] += split.quotes
-    known = small_table(lines.sparkSession, starts, "file string, split bigint, split_bytes bigint, earlier bigint")
+    schema = "file string, split bigint, split_bytes bigint, file_no int, task int, earlier bigint"
+    known = small_table(lines.sparkSession, starts, schema)
 
-    so_far = Window.partitionBy("file", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    by_split = ["task", "file_no", "split"]
+    so_far = Window.partitionBy(*by_split).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     earlier = _unless(F.isnull("earlier"), "The files or their splits changed during the read", F.col("earlier"))
     quotes, opens = F.col("quotes_to_end"), F.col("opens")
     numbered = (
         lines.join(F.broadcast(known), ["file", "split", "split_bytes"], "left")
+        .select(*by_split, "earlier", "position", "line", "quotes")
+        .repartitionById(max(split.task for split in splits) + 1, "task")
         .withColumn("quotes_to_end", earlier + F.sum("quotes").over(so_far))
         .withColumns({"opens": (quotes - F.col("quotes")) % 2 == 0, "closes": quotes % 2 == 0})
         .where(~opens | ~F.col("line").isin("", "\r"))
         .withColumn("record_no", F.count_if(opens).over(so_far))
         .where("split > 0 OR record_no > 1")
     )
-    pieces = _concatenate(numbered, ["file", "split", "record_no"], ["position"])
+    pieces = _concatenate(numbered, [*by_split, "record_no"], ["position"])
     # At most two pieces per split are not whole records.
-    across_splits = Window.partitionBy("file").orderBy("split", "record_no")
+    across_splits = Window.partitionBy("file_no").orderBy("split", "record_no")
     fragments = pieces.where("NOT (opens AND closes)").withColumn("whole_no", F.count_if(opens).over(across_splits))
-    mended = _concatenate(fragments, ["file", "whole_no"], ["split", "record_no"])
+    mended = _concatenate(fragments, ["file_no", "whole_no"], ["split", "record_no"])
 
     record = _without_return(F.col("line"))
     is_broken = ~F.col("closes") | (record.contains("\n") & ~csv_text.is_well_quoted(record))
     records = union_all([pieces.where("opens AND closes"), mended])
-    return records.select("file", _unless(is_broken, "A quote is stray or never closed", record).alias("record"))
+    return records.select(_unless(is_broken, "A quote is stray or never closed", record).alias("record"))
 
 
 def _concatenate(lines: DataFrame, record: list[str], order: list[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -67,6 +68,15 @@ def test_one_large_file_is_read_by_many_tasks(spark, as_if_large, exports, line_
     assert len({row.task for row in placed}) >= 8
 
 
+def test_no_task_joins_more_lines_than_one_split_holds_however_large_the_file(spark, as_if_large, exports):
+    records = [f'{number:04d},"one\ntwo"\r\n' for number in range(5000)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        loaded = read_csv(spark, exports(notes="id,text\r\n" + "".join(records)), NOTES["notes"])
+        placed = loaded.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in placed) == [(number, "one\ntwo") for number in range(5000)]
+    assert max(Counter(row.task for row in placed).values()) <= 2048 // len(records[0])
+
+
 @pytest.mark.parametrize("odd", ["  ", "a\rb", "#1", "\\N", "text"])
 def test_lines_that_look_like_nothing_or_like_the_header_are_records(spark, exports, odd):
     loaded = read_csv(spark, exports(notes=f"\ntext\r\n{odd}\r\n\r\nlast"), NOTES["notes"])
