Stop nightly_run from counting its tables again

Symptom: nightly_run started a count job for each table after loading it, and one for every table and view each time it reported, also for stages that a restart skipped.
Evidence: On the small input, 34 of 79 scans and 2.18 of 5.87 million rows read served only row counts.
Fix: Warehouse.publish counts rows in the writing tasks and stores the number beside the files, where Warehouse.count finds it. Other tables are counted as before. The report takes the staging views' counts from the model tests that have just run.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1654 -> 1326 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 14.69 -> 14.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 6558 -> 4515 s, shuffle 16.64 -> 16.64 GB, spill 0.00 -> 0.00 GB, read 88.22 -> 85.34 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1680 -> 1521 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 14.13 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -46,7 +46,7 @@ def run_nightly(
         "validate": lambda: _validate(warehouse, store),
         "model": lambda: _model(store),
     }
-    stage_of = {}
+    stage_of, tested_rows = {}, {}
     for stage in STAGES[: STAGES.index(last_stage) + 1]:
         record = warehouse.path(f"runs/{quote(run_id, safe='')}/{stage}.json")
         if files.exists(warehouse.spark, record):
@@ -59,10 +59,14 @@ def run_nightly(
             outputs = actions[stage]()
             finished_at = datetime.now(timezone.utc).isoformat()
             files.create_json(warehouse.spark, record, {"outputs": outputs, "finished_at": finished_at})
+            if stage == "model":
+                # Counting a view scans its table, and the tests have just done so.
+                tested_rows = dict(store.read("test_results").select("model_name", "model_rows").collect())
         stage_of |= dict.fromkeys(files.read_json(warehouse.spark, record)["outputs"], stage)
 
     def report(table: str) -> tuple[str, str, int]:
-        return table, stage_of[table], (warehouse if stage_of[table] == "validate" else store).count(table)
+        owner = warehouse if stage_of[table] == "validate" else store
+        return table, stage_of[table], tested_rows[table] if table in tested_rows else owner.count(table)
 
     reports = map_concurrently(warehouse.spark, report, stage_of)
     return small_table(warehouse.spark, reports, "table_name string, stage string, row_count bigint")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from hashlib import sha256
 from string import Formatter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,9 @@ from ordermill.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+# Lies beside the files of each published version. Parquet readers skip names that start with an underscore.
+_ROW_COUNT_FILE = "_row_count.json"
+
 
 class Warehouse:
     """Parquet tables under `location`, registered in the catalog database `database` for SQL clients.
@@ -48,16 +51,19 @@ class Warehouse:
         """Replace a table all or nothing, and return it as stored.
 
         The rows are written aside. Until that has succeeded and `audit` has seen them without raising,
-        every reader keeps the earlier contents.
+        every reader keeps the earlier contents. The writing tasks count the rows, for `count`.
         """
         table, entry = self.atomic(name), self._replaceable(name)
         earlier = table.read().dtypes if table.exists() else None
-        table.overwrite(rows, audit=audit)
+        # Spark takes the figures of a job's last stage once per partition, so repeated tasks double nothing.
+        written = Observation()
+        table.overwrite(rows.observe(written, F.count("*").alias("rows")), audit=audit)
         stored, (folder,) = table.read(), table.folders()
         if stored.dtypes == earlier and self.spark.catalog.tableExists(entry):
             self.spark.sql(f"ALTER TABLE {entry} SET LOCATION ?", [folder])
         else:
             self._register(entry, folder, stored.schema)
+        files.create_json(self.spark, f"{folder}/{_ROW_COUNT_FILE}", written.get["rows"])
         log.info("Published table %s at %s", name, folder)
         return stored
 
@@ -103,7 +109,10 @@ class Warehouse:
         return self.spark.table(self._registered(name))
 
     def count(self, name: str) -> int:
-        """The number of rows of a table or view. Of a table, only the files' footers are read."""
+        """The number of rows of a table or view. A table that is still as it was published is not read for it."""
+        folders = self.atomic(name).folders()
+        if len(folders) == 1 and files.exists(self.spark, counted := f"{folders[0]}/{_ROW_COUNT_FILE}"):
+            return files.read_json(self.spark, counted)
         return self.read(name).count()
 
     def _register(self, entry: str, path: str, schema: StructType | None = None) -> None:

@@ -1,6 +1,7 @@
 """What the batch jobs leave behind, also after reruns and stops."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -13,6 +14,7 @@ from ordermill.quality.checks import Suite, row_count
 from ordermill.quality.suites import CUSTOMERS_SUITE, load_suite
 from ordermill.reports import sql as report_sql
 from ordermill.reports.business import BUSINESS_VIEWS
+from ordermill.sources.csv_folder import write_csv
 from ordermill.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, frame, item, order, write_folder
 
@@ -121,6 +123,22 @@ def test_the_nightly_run_resumes_where_it_stopped(spark, export_dir, warehouse,
     assert all(now != then for now, then in zip(written_files(), before))
 
 
+def test_the_nightly_report_counts_nothing_again_whatever_the_rows(spark, warehouse, tmp_path):
+    tables = {
+        "orders": [order("a"), order("a"), order("b", customer=None, purchased="junk"), order(None), order("")],
+        "order_items": [item("a"), item("a"), item("b", "-1.00"), item("b", None), item(None)],
+        "customers": [],
+    }
+    for name, rows in tables.items():
+        write_csv(frame(spark, f"raw_{name}", *rows), f"{tmp_path}/{name}.csv")
+    with patch.object(type(spark.range(0)), "count", side_effect=AssertionError("counted again")):
+        report = nightly.run_nightly(warehouse, str(tmp_path), "2024-03-01").collect()
+    counts = {row.table_name: row.row_count for row in report}
+    assert counts == {name: warehouse.read(name).count() for name in counts}
+    expected = {"orders": 5, "order_metrics": 2, "stg_orders": 3, "stg_order_items": 2, "stg_customers": 0}
+    assert {name: counts[name] for name in expected} == expected
+
+
 def test_a_night_without_exports_does_not_count_as_finished(warehouse, tmp_path):
     for _ in range(2):
         with pytest.raises(RuntimeError, match="incomplete"):

@@ -12,7 +12,7 @@ from ordermill.sources import atomic, files
 from ordermill.sources.scratch import materialize, materialized, removing_intermediates, shared_folder
 from ordermill.sources.tables import small_table
 from ordermill.sources.warehouse import Warehouse
-from tests.support import assert_rows, crash_before_commit
+from tests.support import assert_rows, crash_before_commit, rows_read_by
 
 
 @pytest.fixture
@@ -64,6 +64,25 @@ def test_a_new_catalog_finds_a_published_table(spark, warehouse, rows):
     assert_rows(later.define_view("ids", "SELECT id FROM {facts}"), [(2,)])
 
 
+@pytest.mark.parametrize("values", [[], [(1, "jan"), (1, "jan"), (None, None)]])
+def test_a_published_table_is_counted_without_reading_it(spark, warehouse, rows, values):
+    warehouse.publish("facts", rows((7, "earlier")))
+    warehouse.publish("facts", rows(*values))
+    with crash_before_commit("facts"):
+        warehouse.publish("facts", rows((8, "lost")))
+    reopened = Warehouse(spark, warehouse.location)
+    assert reopened.count("facts") == len(values)
+    assert rows_read_by(spark, lambda: reopened.count("facts")) == 0
+
+
+def test_a_table_without_a_current_recorded_count_is_counted_anew(warehouse, rows):
+    warehouse.publish("facts", rows((1, "jan")))
+    warehouse.atomic("facts").append(rows((2, "feb"), (3, "feb")))
+    assert warehouse.count("facts") == 3
+    warehouse.atomic("facts").overwrite(rows((2, "feb"), (3, "feb")))
+    assert warehouse.count("facts") == 2
+
+
 def test_attached_files_may_be_partitioned_and_are_never_touched(spark, warehouse, rows, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     rows((1, "jan"), (2, "feb")).write.parquet(first, partitionBy="month")
