@@ -3,12 +3,18 @@
 Each file is read by its own header, and by as many tasks as its size calls for. A first pass looks for quoted line
 breaks. Where there are none, every line is a record. Otherwise the number of quotes in the splits before each split
 tells whether it starts inside a field, and the few records that cross a split's edge are joined afterwards.
+
+The first pass also finds the types of undeclared columns, from all their values. They hold if every line is a record
+and all files have the same header. Otherwise the types are taken from the finished records.
 """
 
+import csv
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +23,9 @@ from ordermill.functions import csv_text
 from ordermill.functions.columns import column_named, storable_names
 from ordermill.functions.text import matches_whole
 from ordermill.operators.combine import union_all
+from ordermill.sources import files
 from ordermill.sources.deliveries import BIGINT_TEXT, DOUBLE_TEXT, INFERRED_TYPES
+from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import RAW_TABLES, raw_schema, small_table
 
 # RFC 4180: a quote is escaped by doubling it, and white space is data.
@@ -27,6 +35,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_HEADER_BYTES = 65_536
 
 
 @dataclass(frozen=True)
@@ -34,7 +43,7 @@ class CsvSource:
     """The files of one table.
 
     `pattern` is a file, folder or glob within the export folder. `schema` declares the types of the columns that
-    are known. If the files have others, an extra pass finds which of those are wholly numeric.
+    are known. Any other column becomes a number if it is wholly numeric.
     """
 
     pattern: str
@@ -60,7 +69,11 @@ def read_csv(spark: SparkSession, folder: str, source: CsvSource) -> DataFrame:
         "value AS line",
         "octet_length(value) - octet_length(replace(value, '\"')) AS quotes",
     )
-    splits = _describe_splits(lines)
+    declared = StructType.fromDDL(source.schema) if source.schema else ()
+    types = {field.name: field.dataType.simpleString() for field in declared}
+    expected = _expected_header(lines)
+    unknown = {name: place for place, name in enumerate(expected) if name not in types}
+    splits = _describe_splits(lines, list(unknown.values()), len(expected))
     files_by_header = defaultdict(list)
     for split in splits:
         if split.header:
@@ -78,8 +91,13 @@ def read_csv(spark: SparkSession, folder: str, source: CsvSource) -> DataFrame:
             own = _split_records(_join_lines(lines.where(is_own), splits), len(header))
         first_field = _unless(F.col("is_too_wide"), "A record has more fields than its header", F.col("_0"))
         parts.append(own.withColumn("_0", first_field).drop("is_too_wide").toDF(*header))
-    declared = StructType.fromDDL(source.schema) if source.schema else ()
-    return _typed(union_all(parts), {field.name: field.dataType.simpleString() for field in declared})
+    texts = union_all(parts)
+    if is_plain and list(files_by_header) == [expected]:
+        types |= {name: _type_at(place, splits) for name, place in unknown.items()}
+    elif not is_plain and any(name not in types for name in texts.columns):
+        # Finding the types and loading both need the records, and putting those together takes a shuffle.
+        texts = materialize(texts)
+    return _typed(texts, types)
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -87,23 +105,70 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.csv(path, quoteAll=True, emptyValue="", **CSV_DIALECT)
 
 
-def _describe_splits(lines: DataFrame) -> list[Row]:
-    """One row per split, as in Spark's own list of tasks: its `task`, `quotes`, `oddities` and any `header`."""
-    line = F.col("line")
+def _expected_header(lines: DataFrame) -> tuple[str, ...]:
+    """The names at the start of the first file. They only tell the first pass where to look, and may be wrong."""
+    first = min(lines.inputFiles(), default=None)
+    try:
+        start = files.read_start(lines.sparkSession, unquote(first), _HEADER_BYTES) if first else b""
+    except Py4JJavaError:
+        # Whether an unreadable file fails the read is for Spark's settings to say.
+        return ()
+    records = csv.reader(start.decode("utf-8-sig", "replace").splitlines())
+    return tuple(storable_names(next(filter(None, records), ())))
+
+
+def _describe_splits(lines: DataFrame, places: Sequence[int], width: int) -> list[Row]:
+    """One row per split, as in Spark's own list of tasks: its `task`, `quotes`, `oddities` and any `header`.
+
+    For each of the `places` among `width` fields, type_PLACE is the greatest `_type_no` in the lines below the header.
+    """
+    line, position = F.col("line"), F.col("position")
     is_filled = ~line.isin("", "\r")
+    header_position = F.when(is_filled & (F.col("split") == 0), position)
+
+    def widest(name: str) -> Column:
+        last_seen = {no: F.max(F.when(F.col(name) == no, position)) for no in range(len(INFERRED_TYPES))}
+        header_at = F.ifnull(F.min(header_position), F.lit(-1))
+        return F.greatest(*(F.when(last > header_at, no) for no, last in last_seen.items())).alias(name)
+
     # Spark's own reader would also end a line at a lone carriage return, and skip one of only white space.
     is_misread = (line.contains("\r") & line.rlike(r"\r(?!\z)")) | (is_filled & line.rlike(r"\A[\x00-\x20]++\z"))
+    judged = _with_type_nos(lines, places, width) if places else lines
     # The aggregate that collects also spares the one over text a sort of all lines.
-    splits = lines.withColumn("task", F.spark_partition_id()).groupBy("file", "split", "split_bytes").agg(
+    splits = judged.withColumn("task", F.spark_partition_id()).groupBy("file", "split", "split_bytes").agg(
         F.min("task").alias("task"),
-        F.min_by(line, F.when(is_filled & (F.col("split") == 0), F.col("position"))).alias("line"),
+        F.min_by(line, header_position).alias("line"),
         F.sum("quotes").alias("quotes"),
         F.collect_set(F.when(is_misread, "spacing").when(F.col("quotes") % 2 == 1, "quote")).alias("oddities"),
+        *(widest(f"type_{place}") for place in places),
     )
     header = csv_text.fields_of(csv_text.without_byte_order_mark(_without_return(line)))
     return sorted(splits.withColumn("header", header).collect(), key=lambda split: (split.file, split.split))
 
 
+def _with_type_nos(lines: DataFrame, places: Sequence[int], width: int) -> DataFrame:
+    """Add type_PLACE, the `_type_no` of each line's field in that place, as `_read_plain` would read the line."""
+    record, has_quotes = _without_return(F.col("line")), F.col("quotes") > 0
+    schema = ", ".join(f"_{place} string" for place in range(width))
+    # Unlike the file reader, from_csv would end the record at U+FFFF.
+    parsed = F.from_csv(F.replace(record, F.lit("\uffff"), F.lit("?")), schema, CSV_DIALECT)
+    cut = F.split(record, ",", max(places) + 2)
+    read = lines.withColumns({"parsed": F.when(has_quotes, parsed), "cut": F.when(~has_quotes, cut)})
+    fields = {place: F.coalesce(f"parsed._{place}", F.nullif(F.get("cut", place), F.lit(""))) for place in places}
+    return read.withColumns({f"type_{place}": _type_no(field) for place, field in fields.items()})
+
+
+def _type_no(text: Column) -> Column:
+    """The number of the first of the INFERRED_TYPES that a text fits; null for null."""
+    numeric = F.when(matches_whole(text, BIGINT_TEXT), 0).when(matches_whole(text, DOUBLE_TEXT), 1)
+    return numeric.when(text.isNotNull(), 2)
+
+
+def _type_at(place: int, splits: list[Row]) -> str:
+    """The narrowest type that fits a place's values in all splits. A column without values is text."""
+    return INFERRED_TYPES[max({split[f"type_{place}"] for split in splits} - {None}, default=2)]
+
+
 def _is_plain(lines: DataFrame, splits: list[Row]) -> bool:
     """Whether Spark's own reader can take every line for a record. An unpaired quote may be just an inch mark."""
     oddities = {oddity for split in splits for oddity in split.oddities}
@@ -173,8 +238,7 @@ def _concatenate(lines: DataFrame, record: list[str], order: list[str]) -> DataF
 
 def _typed(texts: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     def narrowest(text: Column) -> Column:
-        width = F.when(matches_whole(text, BIGINT_TEXT), 0).when(matches_whole(text, DOUBLE_TEXT), 1)
-        return F.lit(list(INFERRED_TYPES))[F.ifnull(F.max(width.when(text.isNotNull(), 2)), F.lit(2))]
+        return F.lit(list(INFERRED_TYPES))[F.ifnull(F.max(_type_no(text)), F.lit(2))]
 
     def strictly(name: str) -> Column:
         text, value = column_named(name), column_named(name).try_cast(types[name])

@@ -43,6 +43,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(located)]
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first `size` bytes of a file, decompressed as Spark's readers would."""
+    streams = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    with closing(streams.createInputStream(spark._jsc.hadoopConfiguration(), locate(spark, path)[1])) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
     system, located = locate(spark, path)

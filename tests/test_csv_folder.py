@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ordermill.plans.ingest import ingest_folder, load_folder
 from ordermill.sources.csv_folder import CsvSource, read_csv, write_csv
+from ordermill.sources.files import count_matches
+from ordermill.sources.scratch import shared_folder
 from ordermill.sources.tables import RAW_TABLES, read_raw_by_name
-from tests.support import assert_rows, read_rows, settings
+from tests.support import assert_rows, executed_plan, read_rows, rows_read_by, settings
 
 NOTES = {"notes": CsvSource("notes*.csv", "id int, text string")}
 
@@ -107,3 +109,53 @@ def test_without_a_schema_numbers_are_inferred_and_times_stay_text(warehouse, ex
     folder = exports(places="zip,share,seen\n01001,0.5,2024-01-01 10:00:00\n,1,\n")
     load_folder(warehouse, folder, {"places": CsvSource("places.csv")})
     assert_rows(warehouse.read("places"), [(1001, 0.5, "2024-01-01 10:00:00"), (None, 1.0, None)])
+
+
+@pytest.mark.parametrize("name, pack", [("my notes%20.csv", bytes), ("notes.csv.gz", gzip.compress)])
+def test_undeclared_columns_cost_no_pass_of_their_own(spark, warehouse, tmp_path, name, pack):
+    lines = ["\ufeffbatch,id,text,share", *(f'7,{number},"a,b",0.5' for number in range(50)), "7,1", "7,1", ",,,2"]
+    (tmp_path / name).write_bytes(pack("\r\n".join(lines).encode()))
+    sources = {"notes": CsvSource("*notes*", NOTES["notes"].schema)}
+    assert rows_read_by(spark, lambda: load_folder(warehouse, str(tmp_path), sources)) <= 2 * len(lines)
+    types = [("batch", "bigint"), ("id", "int"), ("text", "string"), ("share", "double")]
+    assert warehouse.read("notes").dtypes == types
+
+
+# The odd and badly quoted records are made up for the test.
+@pytest.mark.parametrize(
+    "last, data_type, value",
+    [
+        ("a", "bigint", None),
+        ('a,""', "bigint", None),
+        ('"a,""b"",c","2"', "bigint", 2),
+        ('5" disk,2.5', "double", 2.5),
+        ('a"b,c"d', "string", 'c"d'),
+        ('\uffff,"2.5"', "double", 2.5),
+        ("a, 2", "string", " 2"),
+        ("text,extra", "string", "extra"),
+        ('"a\nb,c\nd",2', "bigint", 2),
+    ],
+)
+def test_the_last_record_of_many_splits_still_decides_a_type(spark, exports, last, data_type, value):
+    folder = exports(notes="\r\n".join(["", "text,extra", *["a,1"] * 200, last, ""]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        extra = read_csv(spark, folder, NOTES["notes"]).select("extra")
+        assert extra.dtypes == [("extra", data_type)]
+        assert_rows(extra, [*[("1" if data_type == "string" else 1,)] * 200, (value,)])
+
+
+@pytest.mark.parametrize("second", ["2024,n,x\n,2,b\n", "x,n,2024\nb,2\n"])
+def test_headers_are_not_values_and_types_follow_names(spark, exports, second):
+    loaded = read_csv(spark, exports(notes_1="2024,n,x\n,1,1\n", notes_2=second), NOTES["notes"])
+    assert loaded.dtypes == [("2024", "string"), ("n", "bigint"), ("x", "string")]
+    assert_rows(loaded, [(None, 1, "1"), (None, 2, "b")])
+
+
+def test_lines_are_joined_once_for_both_the_types_and_the_load(spark, warehouse, exports):
+    folder = exports(notes='id,text,batch\n1,"a\nb",7\n1,"a\nb",7\n,,\n')
+    assert "Exchange" not in executed_plan(read_csv(spark, folder, NOTES["notes"]))
+    steps = f"{shared_folder(spark)}/ordermill/step-*"
+    before = count_matches(spark, steps)
+    load_folder(warehouse, folder, NOTES)
+    assert count_matches(spark, steps) == before
+    assert_rows(warehouse.read("notes"), [(1, "a\nb", 7), (1, "a\nb", 7), (None, None, None)])
