@@ -38,7 +38,9 @@ class KeyedTable:
             self._log.overwrite(_marked(self.read(), None))
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. While no changes wait to be folded in, they are just the base."""
+        if self._log.partitions() <= {_BASE}:
+            return self._log.read([_BASE]).drop(*_MARKS)
         stored = self._log.read()
         key, batch_id = stored.columns[0], F.col("_batch_id")
         newest = stored.where(batch_id.isNotNull()).groupBy(key).agg(F.max(batch_id).alias("_newest"))

@@ -12,7 +12,7 @@ from ordermill.sources import atomic, files
 from ordermill.sources.scratch import materialize, materialized, removing_intermediates, shared_folder
 from ordermill.sources.tables import small_table
 from ordermill.sources.warehouse import Warehouse
-from tests.support import assert_rows, crash_before_commit, rows_read_by
+from tests.support import assert_rows, crash_before_commit, executed_plan, rows_read_by
 
 
 @pytest.fixture
@@ -188,6 +188,16 @@ def test_a_keyed_table_reads_the_same_before_and_after_its_changes_are_folded_in
     assert was_folded == {False, True}
 
 
+@pytest.mark.parametrize("values", [[], [(1, "jan"), (1, "jan"), (2, None)]])
+def test_a_keyed_table_without_waiting_changes_is_read_by_a_plain_scan(as_if_large, warehouse, rows, values):
+    warehouse.keyed("facts").change(rows(), 0)
+    warehouse.keyed("facts").change(rows(*values), 1, removed_keys=rows((3, None)).select("id"))
+    current = warehouse.read("facts")
+    assert current.dtypes == rows().dtypes
+    assert_rows(current, values)
+    assert "Exchange" not in executed_plan(current)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_block(spark, rows):
     with materialized(rows((1, "jan"))) as stored:
         written = stored.inputFiles()[0]
