@@ -48,13 +48,14 @@ def shuffled_lookup(
 
 
 def lookup_and_group(
-    facts: DataFrame, dimension: DataFrame, key: str, group: Callable[[DataFrame], DataFrame]
+    facts: DataFrame, dimension: DataFrame, key: str, group: Callable[[DataFrame], DataFrame], may_be_hot: bool = True
 ) -> DataFrame:
     """An inner `shuffled_lookup` followed by `group`, an aggregate by the key and maybe further columns.
 
     Only the rows of hot keys are salted and shuffled again; for all others the join's shuffle serves the grouping.
+    A caller that knows every key to have few rows turns `may_be_hot` off, and saves the scan for hot keys.
     """
-    hot = _hot_pieces(facts, key)
+    hot = _hot_pieces(facts, key) if may_be_hot else None
     if hot is None:
         return group(facts.join(dimension, key))
     hot_ids = F.broadcast(hot.select(F.col("_hot_key").alias(key)))

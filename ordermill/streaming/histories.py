@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.operators.combine import union_all
@@ -24,10 +24,14 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class Recalled(NamedTuple):
-    """`rows` of a batch's orders, each with its `copies` and whether it `is_new`; and one row per order."""
+    """`rows` of a batch's orders, each with its `copies` and whether it `is_new`; and one row per order.
+
+    Unless the batch `has_crowded` orders, none of them has more than ROWS_IN_STATE rows.
+    """
 
     rows: DataFrame
     orders: DataFrame
+    has_crowded: bool
 
 
 class OrderHistories:
@@ -56,17 +60,21 @@ class OrderHistories:
         self.stream = union_all([orders, stamped.where(has_order).select("order_id", row.alias("_logged"))])
 
     @contextmanager
-    def recall(self, batch: DataFrame, batch_id: int) -> Iterator[Recalled]:
-        """Log a batch of `stream`, and yield all that is known of its orders."""
-        with materialized(batch, self._spark) as counted:
-            arrived = counted.where(F.col("_logged").isNotNull()).select("order_id", F.col("_logged").alias("item"))
+    def recall(self, batch: DataFrame, batch_id: int, only: Column | None = None) -> Iterator[Recalled]:
+        """Log a batch of `stream`, and yield all that is known of its orders, or of those whose figures meet `only`."""
+        # Unlike a test of the struct `_logged`, this one lets Parquet skip the files with the other kind of rows.
+        is_order = F.col("copies").isNotNull()
+        wanted = batch if only is None else batch.where(~is_order | only)
+        fits, written = F.col("copies") <= ROWS_IN_STATE, Observation()
+        with materialized(wanted.observe(written, F.count_if(~fits).alias("crowded")), self._spark) as counted:
+            arrived = counted.where(~is_order).select("order_id", F.col("_logged").alias("item"))
             self._log.append(arrived.withColumn("batch_id", F.lit(batch_id)), batch_id)
-            orders, fits = counted.where(F.col("_logged").isNull()), F.col("copies") <= ROWS_IN_STATE
+            orders, has_crowded = counted.where(is_order), written.get["crowded"] > 0
             held = orders.where(fits).select("order_id", "_latest", F.inline("_rows").alias("item", "copies"))
             known = held.withColumn("item", F.from_json("item", self._schema, _EXACT_TIMES))
-            crowded = orders.where(~fits).select("order_id", "_latest")
-            if not crowded.isEmpty():
+            if has_crowded:
+                crowded = orders.where(~fits).select("order_id", "_latest")
                 logged = lookup(self._log.read(), crowded, "order_id", "inner").drop("batch_id")
                 known = known.unionByName(logged.withColumn("copies", F.lit(1)))
             is_new = (F.col("item._arrival") == F.col("_latest")).alias("is_new")
-            yield Recalled(known.select("order_id", "item.*", "copies", is_new).drop("_arrival"), orders)
+            yield Recalled(known.select("order_id", "item.*", "copies", is_new).drop("_arrival"), orders, has_crowded)

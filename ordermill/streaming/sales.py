@@ -28,7 +28,9 @@ def maintain_order_metrics(
     metrics = warehouse.keyed("live_order_metrics")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with histories.recall(batch, batch_id) as recalled:
+        # An order has metrics once both its sides have arrived. Its count of items is null until the first one does.
+        is_matched = (F.col("copies") > 0) & F.col("items").isNotNull()
+        with histories.recall(batch, batch_id, only=is_matched) as recalled:
             metrics.change(_assemble_orders(recalled), batch_id)
 
     return start(histories.stream, warehouse, "live_order_metrics", on_batch, "update", every)
@@ -37,14 +39,15 @@ def maintain_order_metrics(
 def _assemble_orders(recalled: Recalled) -> DataFrame:
     copies = F.col("copies")
     heads = recalled.rows.select(*ORDER_KEY, copies, "delivery_days")
-    # An order's count is null until its first item arrives.
-    totals = recalled.orders.where(F.col("items").isNotNull()).select("order_id", "value", "items").hint("merge")
+    totals = recalled.orders.select("order_id", "value", "items").hint("merge")
     figures = [
         F.sum(F.col("value") * copies).cast(TOTAL).alias("total_value"),
         F.sum(F.col("items") * copies).alias("items_count"),
         F.max("delivery_days").alias("delivery_days"),
     ]
-    return lookup_and_group(heads, totals, "order_id", lambda joined: joined.groupBy(*ORDER_KEY).agg(*figures))
+    return lookup_and_group(
+        heads, totals, "order_id", lambda rows: rows.groupBy(*ORDER_KEY).agg(*figures), may_be_hot=recalled.has_crowded
+    )
 
 
 def maintain_category_revenue(

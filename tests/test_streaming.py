@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermill.cli import STREAMS
+from ordermill.operators import lookup
 from ordermill.plans.changes import ORDER_COLUMNS, CurrentOrders
 from ordermill.sources.atomic import AtomicTable
 from ordermill.streaming import feed_health, file_ingest, fulfilment, sales
@@ -166,6 +167,36 @@ def test_an_order_repeated_more_often_than_state_holds_is_still_exact(deliver, w
     assert_rows(metrics, [(customer, 6, 2) for customer in customers])
 
 
+def test_a_batch_is_read_back_only_for_its_log_and_its_matched_orders(spark, as_if_large, deliver, warehouse):
+    orders, items = [order(str(n)) for n in range(100)], [item(str(n)) for n in range(90, 200)]
+    read = rows_read_by(spark, lambda: deliver(sales.maintain_order_metrics, raw_orders=orders, raw_order_items=items))
+    matched, from_inbox = 10, 2 * len(orders) + len(items)
+    assert warehouse.count("live_order_metrics") == matched
+    assert read <= from_inbox + len(orders) + 2 * matched
+
+
+def test_null_ids_never_match_but_empty_ids_null_values_and_repeats_do(deliver, warehouse):
+    blank = order("", customer=None, status=None, purchased="junk")
+    orders = [order(None), blank, blank, order("a"), order("a"), order("alone")]
+    items = [item(None), item("", None, position=None), item("a", "1.00"), item("a", "1.00"), item("stray")]
+    deliver(sales.maintain_order_metrics, raw_orders=orders[::2], raw_order_items=items[::2])
+    deliver(sales.maintain_order_metrics, raw_orders=orders[1::2], raw_order_items=items[1::2])
+    deliver(sales.maintain_order_metrics, raw_orders=[], raw_order_items=[item("stray")])
+    metrics = warehouse.read("live_order_metrics").select("order_id", "customer_id", "total_value", "items_count")
+    assert_rows(metrics, [("", None, None, 0), ("a", "c1", 4, 4)])
+
+
+def test_a_crowded_order_that_waited_for_its_items_is_recalled_and_spread(as_if_large, deliver, warehouse):
+    heads = [order("hot", f"c{number}") for number in range(3 * ROWS_IN_STATE)]
+    with patch.object(lookup, "_salted_join", wraps=lookup._salted_join) as salting:
+        deliver(sales.maintain_order_metrics, raw_orders=heads, raw_order_items=[])
+        assert not salting.called
+        deliver(sales.maintain_order_metrics, raw_orders=[], raw_order_items=[item("hot", "1.00")])
+        assert any("value" in call.args[1].columns for call in salting.call_args_list)
+    metrics = warehouse.read("live_order_metrics").select("customer_id", "total_value")
+    assert_rows(metrics, [(head["customer_id"], 1) for head in heads])
+
+
 @pytest.mark.parametrize("name", ["order_metrics", "status_board", "slow_shipments"])
 def test_the_state_has_one_entry_per_order_however_many_rows_arrive(deliver, name):
     started = []
